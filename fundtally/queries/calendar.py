@@ -1,0 +1,22 @@
+"""The days for which the entry points work unless they are given others."""
+
+from datetime import date, timedelta
+
+# The first and the last day that the stored tables cover.
+OPENING_DAY = date(2022, 1, 1)
+CLOSING_DAY = date(2025, 6, 30)
+# The day up to which files have landed.
+LANDING_DAY = date(2025, 7, 10)
+
+
+def previous_quarter_end(day: date) -> date:
+    """The last day of the quarter before the one that the day falls in."""
+    return date(day.year, day.month - (day.month - 1) % 3, 1) - timedelta(1)
+
+
+def quarter_ends(first_day: date, last_day: date) -> list[date]:
+    """The last days of quarters between two days, both included."""
+    ends, day = [], last_day + timedelta(1)
+    while (day := previous_quarter_end(day)) >= first_day:
+        ends.insert(0, day)
+    return ends
