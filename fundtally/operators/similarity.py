@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtally.operators.keyed import attach
-from fundtally.session import materialize
+from fundtally.session import materialize, materialize_all
 
 _CLOSE_MATCH = 0.85
 # Keeps floating-point error from ruling out a pair that is exactly at the bar.
@@ -24,6 +24,17 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
+def trigram_similarity(ours: Column | str, theirs: Column | str) -> Column:
+    """The share of all trigrams of two texts that they have in common; null if there are none."""
+    shared = F.size(F.array_intersect(ours, theirs))
+    return F.try_divide(shared, F.size(ours) + F.size(theirs) - shared)
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """A text's digest stands for it among its trigrams, so that a long text is not copied to each."""
+    return rows.where(F.length("text") >= 3).select("text").distinct().withColumn("digest", F.unhex(F.md5("text")))
+
+
 def _tokens(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.explode(trigrams("text")).alias("trigram"))
 
@@ -67,8 +78,7 @@ def _best_of(pairs: DataFrame, texts: DataFrame, candidates: DataFrame, bar: flo
     ours = texts.withColumn("ours", trigrams("text"))
     theirs = candidates.toDF("match", "match_digest").withColumn("theirs", trigrams("match"))
     compared = attach(attach(pairs, theirs, ["match_digest"]), ours, ["digest"])
-    shared = F.size(F.array_intersect("ours", "theirs"))
-    similarity = shared / (F.size("ours") + F.size("theirs") - shared)
+    similarity = trigram_similarity("ours", "theirs")
     best = compared.groupBy("text", "digest").agg(F.max(F.struct(similarity.alias("similarity"), "match")).alias("best"))
     return best.select("text", "digest", "best.match", "best.similarity").where(F.col("similarity") >= bar)
 
@@ -78,10 +88,7 @@ def best_matches(texts: DataFrame, candidates: DataFrame, floor: float) -> DataF
 
     Texts whose best candidate is below the floor, and those without a trigram, are left out.
     """
-    texts, candidates = (
-        materialize(side.where(F.length("text") >= 3).select("text").distinct()).withColumn("digest", F.unhex(F.md5("text")))
-        for side in (texts, candidates)
-    )
+    texts, candidates = materialize_all(_distinct_texts(texts), _distinct_texts(candidates))
     equal = texts.join(candidates, "text", "left_semi")
     found = [equal.withColumns({"match": F.col("text"), "similarity": F.lit(1.0)})]
 

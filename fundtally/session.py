@@ -72,3 +72,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize tables that do not depend on each other side by side."""
+    spark = tables[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, *[table.checkpoint for table in tables])
