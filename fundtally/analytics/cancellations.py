@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from fundtally.functions.entries import CANCELLATION_PREFIX
 from fundtally.functions.money import or_zero
 from fundtally.operators.keyed import keep_matching
-from fundtally.operators.ordered import running_max, running_sum, slice_large_groups, with_running
+from fundtally.operators.ordered import OrderedGroups
 from fundtally.schemas import POSITION
 from fundtally.session import materialize
 
-_ALIKE = [*POSITION, "base_type", "amount"]
-_IN_TIME = ["trade_date", "cancels", "src_order"]
+_ALIKE = OrderedGroups([*POSITION, "base_type", "amount"], ["trade_date", "cancels", "src_order"])
 
 
 def match_cancellations(entries: DataFrame) -> DataFrame:
@@ -24,17 +23,29 @@ def match_cancellations(entries: DataFrame) -> DataFrame:
     cancels = F.col("type").startswith(CANCELLATION_PREFIX)
     base_type = F.when(cancels, F.substr("type", F.lit(len(CANCELLATION_PREFIX) + 1))).otherwise(F.col("type"))
     rows = entries.dropna(subset=["txn_id", *POSITION, "type", "trade_date", "value"]).select(
-        "txn_id", *POSITION, "trade_date", "src_order", cancels.alias("cancels"), base_type.alias("base_type"), F.abs("value").alias("amount")
+        "txn_id",
+        *POSITION,
+        "trade_date",
+        "src_order",
+        cancels.alias("cancels"),
+        base_type.alias("base_type"),
+        F.abs("value").alias("amount"),
     )
-    rows = slice_large_groups(materialize(keep_matching(rows, rows.where("cancels"), _ALIKE)), _ALIKE, _IN_TIME)
+    # Few groups have a cancellation at all, and only those are put in order.
+    return _ALIKE.process(materialize(keep_matching(rows, rows.where("cancels"), _ALIKE.keys)), _pair_off)
 
+
+def _pair_off(rows: DataFrame) -> DataFrame:
     is_original = ~F.col("cancels")
-    rows = with_running(rows, _ALIKE, _IN_TIME, "stacked", running_sum(F.when(is_original, 1).otherwise(-1)))
-    rows = rows.withColumn("height", or_zero("stacked") + is_original.cast("int"))
-    last_original = running_max(F.when(is_original, F.struct("trade_date", "src_order", "txn_id")))
-    return with_running(rows, [*_ALIKE, "height"], _IN_TIME, "original", last_original).where("cancels").select(
+    as_original = F.when(is_original, F.struct("trade_date", "src_order", "txn_id"))
+    paired = (
+        rows.transform(_ALIKE.running, "stacked", F.sum, F.when(is_original, 1).otherwise(-1))
+        .withColumn("height", or_zero("stacked") + is_original.cast("int"))
+        .transform(_ALIKE.running, "original", F.max, as_original, within=["height"])
+    )
+    return paired.where("cancels").select(
         F.col("txn_id").alias("cancel_id"),
-        *_ALIKE,
+        *_ALIKE.keys,
         F.col("original.txn_id").alias("original_id"),
         F.datediff("trade_date", "original.trade_date").alias("days_to_cancel"),
     )

@@ -11,7 +11,7 @@ from fundtally.functions.entries import PAYMENT_TYPES, PAYOUT_TYPES, cash_moved
 from fundtally.functions.instructions import has_ids, is_buy
 from fundtally.functions.money import or_zero, share, total
 from fundtally.operators.keyed import attach
-from fundtally.operators.ordered import running_min, running_sum, slice_large_groups, with_running
+from fundtally.operators.ordered import OrderedGroups
 from fundtally.schemas import POSITION, TOTAL
 from fundtally.session import materialize
 
@@ -53,24 +53,30 @@ def commitment_drawdown(entries: DataFrame, register: DataFrame) -> DataFrame:
     ones. Instructions and payment days go on one scale of levels, read from the top down, so the
     earliest day above an instruction is its funding date. No instruction is paired with every day.
     """
-    oldest_first = [F.asc_nulls_last("instruction_date"), F.asc("src_order")]
-    commitment = F.col("original_commitment")
-    buys = register.where(has_ids() & is_buy() & (commitment > 0)).select("src_order", *POSITION, commitment, "instruction_date")
-    buys = with_running(slice_large_groups(buys, POSITION, oldest_first), POSITION, oldest_first, "earlier", running_sum(commitment))
-    buys = buys.select("src_order", *POSITION, commitment, (or_zero("earlier") + commitment).alias("level"))
+    commitment, instructed = F.col("original_commitment"), F.col("instruction_date")
+    oldest_first = OrderedGroups(POSITION, [instructed.isNull(), instructed, "src_order"])
+    buys = (
+        register.where(has_ids() & is_buy() & (commitment > 0))
+        .select("src_order", *POSITION, commitment, instructed)
+        .transform(oldest_first.with_running, "committed_before", F.sum, commitment)
+        .select("src_order", *POSITION, commitment, (or_zero("committed_before") + commitment).alias("level"))
+    )
 
     days = _payments(entries).groupBy(*POSITION, "trade_date").agg(F.sum("paid_in").alias("paid"))
     days = days.withColumn("level", F.sum("paid").over(Window.partitionBy(*POSITION).orderBy("trade_date")))
     scale = materialize(buys.unionByName(days, allowMissingColumns=True))
 
-    top_down = [F.desc("level"), F.asc_nulls_first("src_order")]
-    dated = with_running(
-        slice_large_groups(scale, POSITION, top_down), POSITION, top_down, "funded_on", running_min(F.col("trade_date"))
-    )
+    top_down = OrderedGroups(POSITION, [-F.col("level"), "src_order"])
+    dated = top_down.with_running(scale, "funded_on", F.min, F.col("trade_date")).where(F.col("src_order").isNotNull())
     net_paid = scale.groupBy(*POSITION).agg(total("paid").alias("net_paid"))
     remaining = F.least(F.greatest(F.col("level") - F.col("net_paid"), F.lit(0)), commitment).cast(TOTAL)
-    return attach(dated.where(F.col("src_order").isNotNull()), net_paid, POSITION).select(
-        "src_order", *POSITION, commitment, (commitment - remaining).alias("allocated"), remaining.alias("remaining"), "funded_on"
+    return attach(dated, net_paid, POSITION).select(
+        "src_order",
+        *POSITION,
+        commitment,
+        (commitment - remaining).alias("allocated"),
+        remaining.alias("remaining"),
+        "funded_on",
     )
 
 

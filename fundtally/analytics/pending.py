@@ -1,36 +1,39 @@
 """Finding, by name, the platform's funds behind instructions that are still marked pending."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.instructions import is_pending
-from fundtally.functions.text import null_if_in, simplify_name
-from fundtally.operators.keyed import attach, first_per_key
+from fundtally.functions.instructions import has_ids, is_pending
+from fundtally.functions.text import simplify_name
+from fundtally.operators.keyed import attach, first_per_key, pair_with
 from fundtally.operators.similarity import best_matches
 from fundtally.schemas import POSITION
+from fundtally.session import materialize
 
 LEAST_SIMILARITY = 0.7
 
+_NAMES = ["owner_name", "fund_name"]
 
-def pending_now_held(register: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Propose ids for pending instructions whose owner and fund, by name, are among the holdings."""
-    names = ["owner_name", "fund_name"]
 
-    def named(rows: DataFrame, kept: list[str], *columns: str) -> DataFrame:
-        simplified = [null_if_in(simplify_name(column)).alias(name) for column, name in zip(columns, names)]
-        return rows.select(*kept, *simplified).dropna()
+def _simplified(*columns: str) -> list[Column]:
+    return [simplify_name(column).alias(name) for column, name in zip(columns, _NAMES)]
+
 
-    held = named(holdings, POSITION, "position_owner", "security_name").distinct()
-    pending = named(register.where(is_pending()), ["src_order"], "legal_entity", "investment")
-    counted = attach(pending, held.groupBy(*names).agg(F.count("*").alias("candidates")), names)
-    return attach(counted, held, names).select("src_order", *POSITION, "candidates").where(F.col("owner_id").isNotNull())
+def pending_now_held(register: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Propose ids for pending instructions whose owner and fund, by name, are among the holdings."""
+    held = holdings.where(has_ids()).select(*POSITION, *_simplified("position_owner", "security_name")).distinct()
+    pending = register.where(is_pending()).select("src_order", *_simplified("legal_entity", "investment"))
+    named = pending.where((F.col("owner_name") != "") & (F.col("fund_name") != ""))
+    counted = attach(named, held.groupBy(*_NAMES).agg(F.count("*").alias("candidates")), _NAMES)
+    return pair_with(counted, held, _NAMES).select("src_order", *POSITION, "candidates")
 
 
 def name_candidates(register: DataFrame, snapshots: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Suggest for each pending instruction the fund whose name is most like the one that was typed."""
     typed = register.where(is_pending()).select("src_order", simplify_name("investment").alias("text"))
-    funds = snapshots.select("entity_id", "security_name").dropna().distinct().withColumn("text", simplify_name("security_name"))
-    one_per_name = first_per_key(funds, ["text"], ["entity_id", "security_name"]).withColumnRenamed("text", "match")
-    suggestions = attach(best_matches(typed, funds, least_similarity), one_per_name, ["match"])
-    suggested = attach(typed, suggestions, ["text"]).where(F.col("similarity").isNotNull())
-    return suggested.select("src_order", "entity_id", "security_name", "similarity")
+    names = snapshots.select("entity_id", "security_name").dropna().distinct()
+    funds = names.withColumn("text", simplify_name("security_name"))
+    funds = materialize(first_per_key(funds, ["text"], ["entity_id", "security_name"]))
+    matches = best_matches(typed, funds, least_similarity)
+    suggestions = attach(matches, funds.withColumnRenamed("text", "match"), ["match"])
+    return pair_with(typed, suggestions, ["text"]).select("src_order", "entity_id", "security_name", "similarity")

@@ -5,6 +5,16 @@ import re
 from pyspark.sql import SparkSession
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches the path and nothing else."""
+    folder, separator, name = _escaped(path).rpartition("/")
+    return f"{folder}{separator}{{{name}}}"
+
+
 class Files:
     """Looks at and marks folders on the file system of the given location. It cannot delete."""
 
@@ -16,14 +26,17 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path is that of a single file."""
+        return self._system.isFile(self._path(path))
+
     def qualified(self, path: str) -> str:
         """The path in full, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a glob pattern."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-        found = self._system.globStatus(self._path(f"{literal}/{pattern}"))
+        found = self._system.globStatus(self._path(f"{_escaped(folder)}/{pattern}"))
         return [status.getPath().toString() for status in found or []]
 
     def names_in(self, folder: str) -> list[str]:

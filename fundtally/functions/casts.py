@@ -1,46 +1,52 @@
-"""Typing of the text found in cells and JSON values. Junk becomes null and never fails a job."""
+"""Typing of the text found in cells and JSON values. Junk becomes null and never fails a job.
+
+Spark's own casts are too forgiving: they take '2024-7' and '2024-07-01 or so' for dates. So a value
+must first match its pattern as a whole, apart from white space around it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from fundtally.functions.text import strip
 from fundtally.schemas import DATE, LONG, MONEY, TEXT
 
-_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,4})?$"
-_ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
-_US_DAY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_PADDING = r"\p{IsWhite_Space}*+"
+_WHOLE_NUMBER = r"([+-]?\d++)(?:\.0*+)?"
+_NUMBER = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?)"
+_YEAR = r"(?:19|[2-9]\d)\d\d"
+_ISO_DAY = rf"({_YEAR}-\d\d-\d\d)"
+_US_DAY = rf"(\d\d?/\d\d?/{_YEAR})"
 
 # Spreadsheets count days from 1899-12-30; the range is that of the years 1900 to 9999.
 _DAY_ZERO = "1899-12-30"
 _DAY_COUNTS = (2, 2_958_465)
 
 
+def _matching(text: Column | str, pattern: str) -> Column:
+    """The group of the pattern, or '' if the text is anything else."""
+    return F.regexp_extract(text, rf"\A{_PADDING}{pattern}{_PADDING}\z", 1)
+
+
 def coerce_id(text: Column | str) -> Column:
-    """A whole number within 64 bits, such as '12' or '12.0', read without losing a digit."""
-    text = strip(text)
-    number = text.try_cast("decimal(38,19)")
-    return (
-        F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), F.substring_index(text, ".", 1).try_cast(LONG))
-        .when(text.rlike(_NUMBER) & text.rlike("[eE]") & (number % 1 == 0), number.try_cast(LONG))
-    )
+    """A whole number within 64 bits, such as '12', '12.0' or '1.2E1', read without losing a digit."""
+    scientific = _matching(text, _NUMBER).try_cast("decimal(38,19)")
+    if_whole = F.when(scientific % 1 == 0, scientific.try_cast(LONG))
+    return F.when(F.rlike(text, F.lit("[eE]")), if_whole).otherwise(_matching(text, _WHOLE_NUMBER).try_cast(LONG))
 
 
 def parse_amount(text: Column | str) -> Column:
     """A plain or scientific number as money, with halves rounded away from zero."""
-    text = strip(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast(MONEY))
+    return _matching(text, _NUMBER).try_cast(MONEY)
 
 
 def parse_date(text: Column | str) -> Column:
-    """A spreadsheet day count, yyyy-MM-dd or M/d/yyyy, in the years 1900 to 9999."""
-    text = strip(text)
-    days = F.floor(text.try_cast("decimal(38,29)"))
-    counted = F.when(days.between(*_DAY_COUNTS), F.date_add(F.lit(_DAY_ZERO).cast(DATE), days.cast("int")))
-    written = F.regexp_replace(text, _US_DAY, "$3-$1-$2").try_cast(DATE)
+    """M/d/yyyy, yyyy-MM-dd or a spreadsheet's day count, in the years 1900 to 9999."""
+    year_first = F.regexp_replace(_matching(text, _US_DAY), "(.+)/(.+)/(.+)", "$3-$1-$2")
+    days = _matching(text, _NUMBER).try_cast("decimal(38,29)").cast("int")
     return (
-        F.when(text.rlike(_NUMBER), counted)
-        .when(text.rlike(f"{_ISO_DAY}|{_US_DAY}") & (F.year(written) >= 1900), written)
+        F.when(F.contains(text, F.lit("/")), year_first.try_cast(DATE))
+        .when(F.rlike(text, F.lit(r"\d-")), _matching(text, _ISO_DAY).try_cast(DATE))
+        .when(days.between(*_DAY_COUNTS), F.date_add(F.lit(_DAY_ZERO).cast(DATE), days))
     )
 
 

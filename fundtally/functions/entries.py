@@ -48,7 +48,12 @@ def posting_rank() -> Column:
     return F.coalesce(F.unix_date("posted_date"), F.lit(_AFTER_ALL_DAYS))
 
 
-def latest_version(columns: Sequence[str], arrival: Sequence[str] = ("src_order",), among: Column | None = None) -> Column:
-    """Aggregate: the columns of the latest posted row as a struct; the last to arrive wins a tie."""
+def latest_version(
+    columns: Sequence[str], arrival: Sequence[str] = ("src_order",), among: Column | None = None
+) -> Column:
+    """Aggregate: the columns of the latest posted row as a struct; the last to arrive wins a tie.
+
+    With `among`, only the rows that meet that condition compete, and without any it is null.
+    """
     rank = F.struct(posting_rank(), *arrival)
     return F.max_by(F.struct(*columns), rank if among is None else F.when(among, rank))

@@ -16,11 +16,6 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(TOTAL)
 
 
-def absolute_total(amount: Column | str) -> Column:
-    """Aggregate: the size of the sum. Owners differ in the sign they book, but entries still offset."""
-    return F.abs(total(amount))
-
-
 def net_cancellations(gross: Column, cancelled: Column) -> Column:
     """What is left of a total after its cancellations, never less than nothing."""
     return F.greatest(gross - cancelled, F.lit(0)).cast(TOTAL)

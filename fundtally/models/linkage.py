@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.text import null_if_in, simplify_name
 from fundtally.operators.keyed import first_per_key
-from fundtally.operators.ordered import running_sum, slice_large_groups, with_running
+from fundtally.operators.ordered import OrderedGroups
 from fundtally.operators.similarity import trigram_similarity, trigrams
 from fundtally.session import materialize, materialize_all
 
@@ -100,9 +100,9 @@ def _proposals(desks: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("src_order").isNull().alias("from_desk"),
         F.posexplode(F.array(*blocks)).alias("rule_no", "block"),
     )
-    queue, in_time = ["block", "rule_no", "from_desk"], [F.asc_nulls_last("day"), "desk_row", "src_order"]
-    rows = slice_large_groups(rows.where(F.col("block").isNotNull()), queue, in_time)
-    pairs = with_running(rows, queue, in_time, "turn", running_sum(F.lit(1))).groupBy("block", "rule_no", "turn").agg(
+    queues = OrderedGroups(["block", "rule_no", "from_desk"], [F.col("day").isNull(), "day", "desk_row", "src_order"])
+    queued = queues.with_running(rows.where(F.col("block").isNotNull()), "turn", F.sum, F.lit(1))
+    pairs = queued.groupBy("block", "rule_no", "turn").agg(
         F.max("desk_row").alias("desk_row"), F.max("src_order").alias("src_order")
     )
     complete = pairs.where(F.col("desk_row").isNotNull() & F.col("src_order").isNotNull())

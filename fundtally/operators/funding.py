@@ -9,22 +9,28 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.instructions import has_ids, is_unidentified
 from fundtally.functions.money import add_prior_capital, or_zero, total, unfunded_capital
-from fundtally.operators.keyed import attach
+from fundtally.operators.keyed import attach, attach_every
 from fundtally.operators.register import any_unfunded, sum_commitments
 from fundtally.schemas import POSITION
 
-FUNDING_COLUMNS = ["original_commitment", "total_contributions", "capital_returned", "unfunded_capital", "market_value"]
+FUNDING_COLUMNS = [
+    "original_commitment",
+    "total_contributions",
+    "capital_returned",
+    "unfunded_capital",
+    "market_value",
+]
 HELD_AMOUNTS = ["market_value", "total_contributions", "capital_returned"]
 
 
 def attach_holdings(rows: DataFrame, holdings: DataFrame) -> DataFrame:
     """Add the platform's figures for each row's position, once per holding."""
-    return attach(rows, holdings.select(*POSITION, *HELD_AMOUNTS), POSITION)
+    return attach_every(rows, holdings.select(*POSITION, *HELD_AMOUNTS), POSITION)
 
 
 def attach_transfer_adjustments(rows: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Add the capital that moved before each row's position was transferred in, once per adjustment."""
-    return attach(rows, adjustments.select(*POSITION, "prior_calls", "prior_returned"), POSITION)
+    return attach_every(rows, adjustments.select(*POSITION, "prior_calls", "prior_returned"), POSITION)
 
 
 def _settle(rows: DataFrame, commitment: str) -> DataFrame:

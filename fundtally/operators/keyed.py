@@ -6,7 +6,7 @@ shuffle, and joined back with the functions here.
 
 These joins treat null as a value. Besides matching rows without ids to each other, that makes Spark
 shuffle both sides straight into the join, the shape in which adaptive execution can divide a hot
-key among many tasks. A side is broadcast only if Spark finds it small enough.
+key among many tasks. A side is broadcast only if it is found to be small.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundtally.session import shuffle_tasks
+
+# Groups up to this size are never worth dividing, however small their table is.
+SMALL_GROUP = 20_000
+# The most 64-bit digests that are broadcast: some 64 MB as a hash table.
+BROADCAST_DIGESTS = 2_000_000
+
+_BUCKETS_PER_TASK = 4
+
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = {key: f"_their_{key}" for key in keys}
@@ -22,10 +31,27 @@ def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> D
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the other columns of the facts to each row: nulls without a match, copies for several."""
+    """Add to each row the other columns of the one fact with its key, or nulls if there is none."""
     return _join(rows, facts, keys, "left")
 
 
+def pair_with(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once for every fact with its key. Rows without any are left out."""
+    return _join(rows, facts, keys, "inner")
+
+
+def attach_every(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`attach` for facts that may repeat a key: a row comes out once for each of its matches.
+
+    Spark divides a hot key only on the preserved side of an outer join. So if the facts have a hot
+    key of their own, they get a row of nulls for each key they lack and the join becomes an inner one.
+    """
+    if hot_key_test(facts, keys) is None:
+        return attach(rows, facts, keys)
+    unmatched = drop_matching(rows.select(*keys).distinct(), facts, keys)
+    return pair_with(rows, facts.unionByName(unmatched, allowMissingColumns=True), keys)
+
+
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in the other table."""
     return _join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
@@ -36,13 +62,42 @@ def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) ->
     return _join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str) -> DataFrame:
+def split_touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a batch may affect, and those that it certainly does not.
+
+    All rows of a key fall on the same side. If the batch is counted to be small, the digests of its
+    keys are broadcast and the stored rows divided without a shuffle. A larger one may affect them all.
+    """
+    if batch.count() > BROADCAST_DIGESTS:
+        return stored, stored.limit(0)
+    digests = F.broadcast(batch.select(F.xxhash64(*keys).alias("_digest")))
+    in_batch = F.xxhash64(*keys) == F.col("_digest")
+    return stored.join(digests, in_batch, "left_semi"), stored.join(digests, in_batch, "left_anti")
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition met by every key with more than one task's share of the rows; None if no key has.
+
+    Rows are counted per hash bucket rather than per key, so what is shuffled and collected depends
+    on the number of tasks and not on the data. Keys that share a hot key's bucket meet it too.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = max(SMALL_GROUP, sum(sizes.values()) / tasks)
+    hot_buckets = [number for number, size in sizes.items() if size > fair_share]
+    return bucket.isin(hot_buckets) if hot_buckets else None
+
+
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
+) -> DataFrame:
     """The first rows of each key, numbered from 1 in the column `place`.
 
     Spark applies the limit in every input partition before it shuffles, so a hot key sends only
-    `count` rows from each. Leading with a hash lets the sorts compare numbers instead of text.
+    `count` rows from each.
     """
-    ranking = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    ranking = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
 
 

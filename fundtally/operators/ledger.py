@@ -14,12 +14,14 @@ from fundtally.functions.entries import NETTED_TYPES, has_type, latest_version,
 from fundtally.functions.instructions import has_ids
 from fundtally.functions.text import WHITE_SPACE
 from fundtally.operators.keyed import first_per_key
-from fundtally.operators.ordered import running_max, running_min, running_sum, slice_large_groups, with_running
+from fundtally.operators.ordered import OrderedGroups
 from fundtally.schemas import ENTRY_COLUMNS, TOTAL, VERSION_COLUMNS
 
 # Each daily export repeats this many earlier days, to catch entries that were booked late.
 LOOKBACK_DAYS = 5
 
+_AS_DELIVERED = OrderedGroups(["txn_id"], ["src_order"])
+
 
 def dedupe_latest(deliveries: DataFrame, arrival: Sequence[str] = ("src_order",)) -> DataFrame:
     """The current version of each transaction; the `arrival` columns break ties, greatest first."""
@@ -39,10 +41,14 @@ def lookback(rows: DataFrame, day_column: str, as_of: date, days: int) -> DataFr
 def recent_entries(deliveries: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The current entries traded in the lookback period, with their age in days.
 
-    Versions are settled before dates are tested, or an entry restated to an earlier day would
-    come back through its old version.
+    Versions are settled before trade dates are tested, or an entry restated to an earlier day would
+    come back through its old version. But a row posted before every row of the period cannot replace
+    any of them, and that keeps the older ledger out of the shuffle.
     """
-    recent = lookback(dedupe_latest(deliveries), "trade_date", as_of, days)
+    posted = F.col("posted_date")
+    first_posting = lookback(deliveries, "trade_date", as_of, days).agg(F.min(posted)).scalar()
+    rivals = deliveries.where(posted.isNull() | (posted >= first_posting))
+    recent = lookback(dedupe_latest(rivals), "trade_date", as_of, days)
     return recent.select(*ENTRY_COLUMNS, F.datediff(F.lit(as_of), "trade_date").alias("days_old"))
 
 
@@ -68,7 +74,8 @@ def union_transactions(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 def upsert_transactions(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Apply a batch to the history: one row per transaction, with the `action` the batch had on it."""
-    contest = union_transactions(history, batch).groupBy("txn_id").agg(
+    transactions = union_transactions(history, batch).groupBy("txn_id")
+    contest = transactions.agg(
         latest_version([*VERSION_COLUMNS, "src_order", "from_batch"], ["from_batch", "src_order"]).alias("winner"),
         latest_version(VERSION_COLUMNS, among=~F.col("from_batch")).alias("stored"),
         F.bool_or("from_batch").alias("delivered"),
@@ -89,24 +96,26 @@ def version_history(deliveries: DataFrame) -> DataFrame:
     A delivery opens a version if it is posted no earlier than the version in force and differs
     from it. Redeliveries, and old versions that arrive after their correction, leave no trace.
     """
-    key, arrival = ["txn_id"], ["src_order"]
-    rows = slice_large_groups(deliveries.where(F.col("txn_id").isNotNull()), key, arrival)
+    return _AS_DELIVERED.process(deliveries.where(F.col("txn_id").isNotNull()), _versions)
+
 
+def _versions(deliveries: DataFrame) -> DataFrame:
     content = F.struct(*VERSION_COLUMNS)
     claim = F.struct(posting_rank().alias("rank"), "src_order", content.alias("content"))
-    rows = with_running(rows, key, arrival, "in_force", running_max(claim))
     replaces = (posting_rank() >= F.col("in_force.rank")) & (content != F.col("in_force.content"))
-    versions = rows.where(F.col("in_force").isNull() | replaces)
-
-    versions = with_running(versions, key, arrival, "earlier_versions", running_sum(F.lit(1)))
-    successor = running_min(F.struct("src_order", "export_date"))
-    versions = with_running(versions, key, [F.desc("src_order")], "successor", successor, backwards=True)
+    versions = (
+        deliveries.transform(_AS_DELIVERED.running, "in_force", F.max, claim)
+        .where(F.col("in_force").isNull() | replaces)
+        .withColumn("value_change", (F.col("value") - F.col("in_force.content.value")).cast(TOTAL))
+        .transform(_AS_DELIVERED.running, "earlier_versions", F.sum, F.lit(1))
+        .transform(_AS_DELIVERED.running, "successor", F.min, F.struct("src_order", "export_date"), backwards=True)
+    )
     return versions.select(
         *ENTRY_COLUMNS,
         (F.coalesce("earlier_versions", F.lit(0)) + 1).cast("int").alias("version_no"),
         F.col("export_date").alias("valid_from"),
         F.col("successor.export_date").alias("valid_to"),
-        (F.col("value") - F.col("in_force.content.value")).cast(TOTAL).alias("value_change"),
+        "value_change",
     )
 
 
@@ -117,7 +126,10 @@ def _is_misspelt_type() -> Column:
 
 
 def with_problems(deliveries: DataFrame) -> DataFrame:
-    """Add `problems`: each way in which the reconciliation would drop, merge or miscount the row."""
+    """Add `problems`: each way in which the reconciliation would drop, merge or miscount the row.
+
+    It is null for a sound row.
+    """
     checks = {
         **{f"no_{name}": F.col(name).isNull() for name in ("txn_id", "posted_date", "trade_date", "type", "value")},
         "no_position": ~has_ids(),
@@ -125,4 +137,4 @@ def with_problems(deliveries: DataFrame) -> DataFrame:
         "misspelt_type": _is_misspelt_type(),
     }
     found = F.array(*[F.when(failed, problem).otherwise("") for problem, failed in checks.items()])
-    return deliveries.withColumn("problems", F.array_remove(found, ""))
+    return deliveries.withColumn("problems", F.when(F.greatest(*checks.values()), F.array_remove(found, "")))

@@ -1,101 +1,91 @@
 """Running figures and line numbers over ordered groups of any size.
 
-A window hands a whole group to one task. Where a group is too large for that, the rows are cut into
-slices of consecutive rows instead. Each slice runs its own window, and what a group carries over
-from its earlier slices is worked out from one summary row per slice.
+A window hands a whole group to one task. A group that is too large for that is cut into slices of
+consecutive rows instead. Each slice runs its own window, and what it carries over from the slices
+before it is worked out from one summary row per slice.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fundtally.operators.keyed import attach
+from fundtally.operators.keyed import attach, hot_key_test
 from fundtally.session import materialize
 
-SLICE = "_slice"
-_ROW_IN_SLICE = "_row_in_slice"
+_SLICE = "_slice"
+_PLACE = "_place_in_slice"
 
-# Groups up to this size are never worth slicing, however small the table is.
-SMALL_GROUP = 20_000
 
-
-class Running(NamedTuple):
-    """A figure over earlier rows: its value, how to aggregate it, and how to join two parts of it."""
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def running_sum(value: Column) -> Running:
-    """The sum over earlier rows."""
-    return Running(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
-
-
-def running_max(value: Column) -> Running:
-    """The greatest value among earlier rows."""
-    return Running(value, F.max, F.greatest)
-
-
-def running_min(value: Column) -> Running:
-    """The least value among earlier rows."""
-    return Running(value, F.min, F.least)
+def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows across partitions, note each row's partition and place, and fix the result."""
-    return materialize(
-        rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), _ROW_IN_SLICE: F.monotonically_increasing_id()})
-    )
-
-
-def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Prepare rows for `with_running`: slice them if a group outgrows an even share of the table."""
-    sizes = rows.groupBy(*keys).count()
-    largest, everything = sizes.agg(F.max("count"), F.sum("count")).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if largest is None or largest <= max(SMALL_GROUP, everything / partitions):
-        return rows
-    return sort_into_slices(rows, [*keys, *order]).drop(_ROW_IN_SLICE)
-
-
-def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    noted = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(noted))
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, figure: Running, backwards: bool = False
-) -> DataFrame:
-    """Add a figure over the rows that precede each row in its group; null for the first row.
+def number_lines(sliced: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows of `sort_into_slices` from 1 for each value of the leading sort key.
 
-    The rows come from `slice_large_groups`, and may have been filtered or given further keys since.
-    `backwards` says that the order is the reverse of the one they were sliced by.
+    The key must have only a few values, such as a status: one offset per value and slice is
+    broadcast, and the rows stay where they are.
     """
-    aggregate = figure.aggregate(figure.value)
-    if SLICE not in rows.columns:
-        return rows.withColumn(name, aggregate.over(_earlier(keys, order)))
-
-    part = [*keys, SLICE]
-    earlier_slices = _earlier(keys, [F.desc(SLICE) if backwards else F.asc(SLICE)])
-    summaries = rows.groupBy(*part).agg(aggregate.alias("_carried"))
-    carried = summaries.withColumn("_carried", figure.aggregate(F.col("_carried")).over(earlier_slices))
-    return (
-        attach(rows, carried.where(F.col("_carried").isNotNull()), part)
-        .withColumn(name, figure.combine(aggregate.over(_earlier(part, order)), F.col("_carried")))
-        .drop("_carried")
-    )
-
-
-def number_lines(sliced: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number each group from 1. The rows come unfiltered from `sort_into_slices`, keys leading."""
-    part = [*keys, SLICE]
-    parts = sliced.groupBy(*part).agg(F.count("*").alias("_rows"), F.min(_ROW_IN_SLICE).alias("_first"))
-    lines_before = F.coalesce(F.sum("_rows").over(_earlier(keys, [SLICE])), F.lit(0))
-    shifts = parts.select(*part, (lines_before + 1 - F.col("_first")).alias("_shift"))
-    return (
-        attach(sliced, shifts, part)
-        .withColumn(name, F.col(_ROW_IN_SLICE) + F.col("_shift"))
-        .drop(SLICE, _ROW_IN_SLICE, "_shift")
-    )
+    slices = sliced.groupBy(key, _SLICE).agg(F.count("*").alias("_rows"), F.min(_PLACE).alias("_first"))
+    lines_before = F.coalesce(F.sum("_rows").over(_earlier([key], [_SLICE])), F.lit(0))
+    offsets = slices.select(key, _SLICE, (lines_before + 1 - F.col("_first")).alias("_offset"))
+    numbered = attach(sliced, F.broadcast(offsets), [key, _SLICE]).withColumn(name, F.col(_PLACE) + F.col("_offset"))
+    return numbered.drop(_SLICE, _PLACE, "_offset")
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Groups of rows with equal `keys`, each in ascending `order` with nulls first."""
+
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+
+    def process(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply steps that use `running`: to ordinary groups as they are, and to hot groups in slices."""
+        is_hot = hot_key_test(rows, self.keys)
+        if is_hot is None:
+            return steps(rows)
+        sliced = sort_into_slices(rows.where(is_hot), [*self.keys, *self.order])
+        return steps(rows.where(~is_hot)).unionByName(steps(sliced).drop(_SLICE, _PLACE))
+
+    def running(
+        self,
+        rows: DataFrame,
+        name: str,
+        aggregate: Callable[[str], Column],
+        value: Column,
+        *,
+        within: Sequence[str] = (),
+        backwards: bool = False,
+    ) -> DataFrame:
+        """Add the sum, min or max of a value over the earlier rows of each row's group; null for the first.
+
+        `within` divides the groups further, and `backwards` looks at the later rows instead.
+        """
+        keys = [*self.keys, *within]
+        direction = F.desc if backwards else F.asc
+        rows, figure = rows.withColumn(name, value), aggregate(name)
+        if _SLICE not in rows.columns:
+            return rows.withColumn(name, figure.over(_earlier(keys, [direction(part) for part in self.order])))
+
+        # What a slice carries over enters its window as an extra first row, the only one without a place.
+        summaries = rows.groupBy(*keys, _SLICE).agg(figure.alias(name))
+        carried = summaries.withColumn(name, figure.over(_earlier(keys, [direction(_SLICE)])))
+        has_place = F.col(_PLACE).isNotNull()
+        return (
+            rows.unionByName(carried.where(F.col(name).isNotNull()), allowMissingColumns=True)
+            .withColumn(name, figure.over(_earlier([*keys, _SLICE], [has_place, direction(_PLACE)])))
+            .where(has_place)
+        )
+
+    def with_running(self, rows: DataFrame, name: str, aggregate: Callable[[str], Column], value: Column) -> DataFrame:
+        """`process` with a single `running` figure as its only step."""
+        return self.process(rows, lambda part: self.running(part, name, aggregate, value))

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from fundtally.functions.instructions import first_given, has_ids, is_buy, is_pending, is_subscription, match_name
 from fundtally.functions.money import total
 from fundtally.functions.text import is_false_like, normalize_text, null_if_in, strip
-from fundtally.schemas import POSITION
+from fundtally.schemas import POSITION, REGISTER, conform_schema
+
+# Names that hold for a whole position, though not each of its rows repeats them.
+_SHARED_NAMES = ("top_owner", "top_owner_id", "advisor")
 
 
 def is_blank_row(rows: DataFrame) -> Column:
@@ -25,6 +28,26 @@ def drop_blank_rows(register: DataFrame) -> DataFrame:
     return register.where(~is_blank_row(register))
 
 
+def register_defaults() -> dict[str, Column]:
+    """What stands in for each column that a register may lack altogether."""
+    return {
+        "legal_entity": F.col("top_owner"),
+        "last_trade_date": F.col("first_trade_date"),
+        **dict.fromkeys(("top_owner_id", "advisor", "investment", "received"), F.lit("")),
+        **dict.fromkeys(("initial_trade_executed", "fully_funded", "completed"), F.lit(None)),
+    }
+
+
+def conform_register(rows: DataFrame) -> DataFrame:
+    """A stored register with all its columns. Defaults fill the absent ones, but leave blank rows blank."""
+    absent = set(REGISTER.names) - set(rows.columns)
+    if "first_trade_date" not in rows.columns:
+        absent.discard("last_trade_date")
+    defaults = register_defaults()
+    fills = {name: F.when(~is_blank_row(rows), defaults[name]) for name in absent & defaults.keys()}
+    return conform_schema(rows, REGISTER, "register_rows", fills)
+
+
 def classify_instructions(register: DataFrame) -> DataFrame:
     """Each instruction's cleaned names, whether it is pending, and which of its flags say "no"."""
     return drop_blank_rows(register).select(
@@ -102,12 +125,9 @@ def require_identity(register: DataFrame) -> DataFrame:
 
 def position_attributes() -> list[Column]:
     """Aggregates: a position's first row, and the first family and advisor given on any of its rows."""
-    first_row = F.struct(*POSITION, strip("account").alias("account"), match_name().alias("instrument"), "completed")
-    names = [
-        F.coalesce(first_given(null_if_in(strip(name))), F.lit("")).alias(name)
-        for name in ("top_owner", "top_owner_id", "advisor")
-    ]
-    return [F.min("src_order").alias("first_order"), F.min_by(first_row, "src_order").alias("first_row"), *names]
+    first_row = F.min_by(F.struct(*POSITION, "account", "instrument", "completed"), "src_order")
+    names = [F.coalesce(first_given(null_if_in(F.col(name))), F.lit("")).alias(name) for name in _SHARED_NAMES]
+    return [F.min("src_order").alias("first_order"), first_row.alias("first_row"), *names]
 
 
 def latest_buy() -> Column:
@@ -118,16 +138,22 @@ def latest_buy() -> Column:
 
 
 def consolidate_positions(register: DataFrame) -> DataFrame:
-    """One row per position, with its summed commitments and the dates of its latest buy."""
-    pending = is_pending()
-    identity = [
-        pending.alias("pending"),
-        F.when(pending, F.col("top_owner")).alias("pending_family"),
-        F.when(pending, strip("investment")).alias("pending_name"),
-        *[F.when(~pending, F.col(key)).alias(f"received_{key}") for key in POSITION],
-    ]
-    positions = require_identity(register).groupBy(*identity).agg(
-        *position_attributes(), sum_commitments().alias("original_commitment"), latest_buy().alias("latest_buy")
+    """One row per position, with its summed commitments and the dates of its latest buy.
+
+    A pending position is a family's investment by name; a received one is a pair of ids.
+    """
+    pending = F.col("pending")
+    identity = {
+        **{f"received_{name}": F.when(~pending, F.col(name)) for name in POSITION},
+        **{f"pending_{name}": F.when(pending, F.col(name)) for name in ("top_owner", "instrument")},
+    }
+    positions = (
+        require_identity(register)
+        .withColumns({"pending": is_pending(), "instrument": match_name()})
+        .withColumns(identity)
+        .withColumns({name: strip(name) for name in ("account", *_SHARED_NAMES)})
+        .groupBy(*identity, pending)
+        .agg(*position_attributes(), sum_commitments().alias("original_commitment"), latest_buy().alias("latest_buy"))
     )
     return positions.select(
         "first_order",

@@ -15,11 +15,11 @@ from fundtally.operators.activity import (
     position_activity,
     summarize_activity,
 )
-from fundtally.operators.keyed import first_per_key, keep_matching
+from fundtally.operators.keyed import first_per_key, split_touched
 from fundtally.operators.ledger import dedupe_latest
 from fundtally.schemas import DATE, ENTRY_TYPES, INT, LONG, POSITION, TEXT, VERSION_COLUMNS, schema_of
 from fundtally.sinks.editions import Editions
-from fundtally.sinks.tables import StoredTable
+from fundtally.sinks.tables import StoredTable, in_fewer_files
 
 _MOVEMENTS = schema_of(**ENTRY_TYPES, src_order=LONG, weight=INT)
 _CHANGES = schema_of(owner_id=LONG, entity_id=LONG, change=TEXT, **ACTIVITY_TYPES, batch_no=LONG)
@@ -32,16 +32,16 @@ class ActivityStore:
     It rests on a journal of movements: a version that takes effect has weight 1, the one it
     replaces is entered again with weight -1, and a mere redelivery has weight 0. The movements of
     a transaction give its current version and those of a position its current figures, so a batch
-    picks both out of the journal by key and never aggregates the whole ledger.
+    picks both out of the journal by key instead of aggregating the whole ledger.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._movements = StoredTable(spark, f"{root}/movements", _MOVEMENTS)
+        self._journal = StoredTable(spark, f"{root}/movements", _MOVEMENTS)
         self._changes = StoredTable(spark, f"{root}/summary", _CHANGES)
 
     def summary(self) -> DataFrame:
         """The activity of every position after the batches applied so far."""
-        return _standing(self._changes.read()).drop("change", "batch_no")
+        return _standing(self._changes.read())
 
     def changes(self, batch_no: int) -> DataFrame:
         """The positions that a batch inserted, updated or deleted."""
@@ -51,35 +51,33 @@ class ActivityStore:
         """Apply a batch. Numbers must rise; a batch that was stopped or done may be applied again."""
         if batch_no < self._changes.next_version():
             return
-        if self._changes.last_version() is None:
-            self._movements.append(_opening_movements(deliveries), batch_no)
-            changes = position_activity(self._movements.read()).withColumn("change", F.lit("inserted"))
+        if self._changes.exists():
+            known, _ = split_touched(self._journal.read(before=batch_no), deliveries, ["txn_id"])
+            self._journal.append(_movements(known, deliveries), batch_no)
+            changes = self._changes_from(self._journal.appended(batch_no))
         else:
-            changes = self._update(deliveries, batch_no)
+            self._journal.append(dedupe_latest(deliveries).withColumn("weight", F.lit(1)), batch_no)
+            changes = position_activity(self._journal.read()).withColumn("change", F.lit("inserted"))
         self._changes.append(changes.withColumn("batch_no", F.lit(batch_no).cast(LONG)), batch_no)
-        self._movements.compact(_opening_movements)
-        self._changes.compact(_standing)
-
-    def _update(self, deliveries: DataFrame, batch_no: int) -> DataFrame:
-        known = keep_matching(self._movements.read(before=batch_no), deliveries, ["txn_id"])
-        self._movements.append(_movements(known, deliveries), batch_no)
-
-        affected = counted_entries(self._movements.appended(batch_no).where(F.col("weight") != 0))
-        journal = counted_entries(self._movements.read().where(F.col("weight") != 0))
-        subtotals = keep_matching(journal, affected, POSITION).groupBy(*POSITION, "type", "trade_date").agg(
+        self._journal.compact(in_fewer_files)
+        self._changes.compact(_last_changes)
+
+    def _changes_from(self, movements: DataFrame) -> DataFrame:
+        affected = _effective(movements)
+        journal, _ = split_touched(_effective(self._journal.read()), affected, POSITION)
+        earlier_changes, _ = split_touched(self._changes.read(), affected, POSITION)
+        # Days are kept apart so that a last date can fall back when its only entry is withdrawn.
+        days = journal.groupBy(*POSITION, "type", "trade_date").agg(
             F.sum("weight").alias("entries"), F.sum(F.col("weight") * F.col("value")).alias("value")
         )
-        before = _standing(keep_matching(self._changes.read(), affected, POSITION))
-        return activity_changes(before, summarize_activity(subtotals.where(F.col("entries") > 0)))
-
-
-def _opening_movements(versions: DataFrame) -> DataFrame:
-    return dedupe_latest(versions).withColumn("weight", F.lit(1))
+        return activity_changes(_standing(earlier_changes), summarize_activity(days.where(F.col("entries") > 0)))
 
 
 def _movements(known: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What the deliveries add to the journal, given the movements known of their transactions."""
     version = [*VERSION_COLUMNS, "src_order"]
-    contest = known.unionByName(deliveries, allowMissingColumns=True).groupBy("txn_id").agg(
+    transactions = known.unionByName(deliveries, allowMissingColumns=True).groupBy("txn_id")
+    contest = transactions.agg(
         latest_version(version, among=F.col("weight").isNotNull()).alias("old"), latest_version(version).alias("new")
     )
     old, new = F.col("old"), F.col("new")
@@ -92,16 +90,24 @@ def _movements(known: DataFrame, deliveries: DataFrame) -> DataFrame:
     return contest.select("txn_id", F.inline(movements))
 
 
+def _effective(movements: DataFrame) -> DataFrame:
+    return counted_entries(movements.where(F.col("weight") != 0))
+
+
+def _last_changes(changes: DataFrame) -> DataFrame:
+    return first_per_key(changes, POSITION, [F.desc("batch_no")])
+
+
 def _standing(changes: DataFrame) -> DataFrame:
-    return first_per_key(changes, POSITION, [F.desc("batch_no")]).where(F.col("change") != "deleted")
+    return _last_changes(changes).where(F.col("change") != "deleted").drop("change", "batch_no")
 
 
 def backfill_activity(deliveries: DataFrame, days: Sequence[date], root: str) -> DataFrame:
     """Store the summary as it was known on each day, keeping the snapshots that are already complete."""
     snapshots = Editions(deliveries.sparkSession, root, "known_on")
     complete = snapshots.published()
-    missing = [day for day in days if str(day) not in complete]
+    missing = sorted({day for day in days if str(day) not in complete})
     if missing:
         snapshots.publish_partitions(activity_as_known_on(deliveries, missing), [str(day) for day in missing])
         complete = snapshots.published()
-    return snapshots.read([complete[str(day)] for day in days], _SNAPSHOTS)
+    return snapshots.read([complete[str(day)] for day in sorted(set(days))], _SNAPSHOTS)

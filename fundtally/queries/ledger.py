@@ -61,7 +61,7 @@ def ledger_validation(spark: SparkSession, data_dir: str, output: str | None = N
 
 def ledger_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each position's entries by type, without distributions that are only income."""
-    return activity.totals_by_type(Book(spark, data_dir).entries)
+    return activity.totals_by_type(activity.counted_entries(Book(spark, data_dir).entries))
 
 
 def ledger_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

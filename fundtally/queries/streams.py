@@ -1,4 +1,8 @@
-"""The streaming jobs, each run until it has caught up with the tables of a folder."""
+"""The streaming jobs, each run until it has caught up with the tables of a folder.
+
+Called again with the same `output`, a job resumes from its checkpoint there and takes only the files
+that have landed since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,56 +10,85 @@ from fundtally.schemas import LEDGER, LEDGER_EXPORTS, REGISTER, RESPONSES
 from fundtally.session import scratch_folder
 from fundtally.sources.book import Book
 from fundtally.streaming import holdings, ledger, register
-from fundtally.streaming.jobs import replay_table
+from fundtally.streaming.jobs import watch_in_steps, watch_table
 
 
 def _deliveries(book: Book) -> DataFrame:
-    return replay_table(book.spark, book.path("ledger_entries"), LEDGER)
+    return watch_table(book.spark, book.path("ledger_entries"), LEDGER)
 
 
 def _instructions(book: Book) -> DataFrame:
-    return replay_table(book.spark, book.path("register_rows"), REGISTER)
+    return watch_table(book.spark, book.path("register_rows"), REGISTER)
+
+
+def stream_latest_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain the current version of each transaction from a stream of deliveries.
+
+    A correction takes effect however late it comes, and an old version that follows it changes nothing.
+    """
+    book, root = Book(spark, data_dir), output or scratch_folder(spark, "latest")
+    deliveries = watch_in_steps(spark, book.path("ledger_entries"), LEDGER, root)
+    return ledger.latest_transactions(deliveries, root).catch_up()
 
 
-def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the current version of each transaction from a stream of deliveries."""
-    return ledger.latest_transactions(_deliveries(Book(spark, data_dir)), scratch_folder(spark, "latest")).catch_up()
+def stream_position_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain the position summary from a stream of deliveries and corrections.
 
+    After every batch it equals `position_activity` over all rows so far, so last dates can move
+    backwards and positions can disappear.
+    """
+    book, root = Book(spark, data_dir), output or scratch_folder(spark, "activity")
+    return ledger.position_activity(_deliveries(book), root).catch_up()
 
-def stream_position_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the position summary from a stream of deliveries and corrections."""
-    return ledger.position_activity(_deliveries(Book(spark, data_dir)), scratch_folder(spark, "activity")).catch_up()
 
+def stream_ledger_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain a table of transactions from a stream of ledger workbooks.
 
-def stream_ledger_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain a table of transactions from a stream of ledger workbooks."""
-    files = replay_table(spark, Book(spark, data_dir).path("ledger_exports"), LEDGER_EXPORTS)
-    return ledger.exported_transactions(files, scratch_folder(spark, "exported")).catch_up()
+    Each transaction shows the file and row of its current version and how often it was delivered.
+    """
+    book, root = Book(spark, data_dir), output or scratch_folder(spark, "exported")
+    files = watch_table(spark, book.path("ledger_exports"), LEDGER_EXPORTS)
+    return ledger.exported_transactions(files, root).catch_up()
 
 
-def stream_lookback_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the number and value of distinct entry versions in each day's lookback period."""
-    return ledger.lookback_volumes(_deliveries(Book(spark, data_dir)), scratch_folder(spark, "volumes")).catch_up()
+def stream_lookback_volumes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain the number and value of distinct entry versions in each day's lookback period.
 
+    This is how much each daily export has to repeat. One row per last day of a period and type.
+    """
+    book, root = Book(spark, data_dir), output or scratch_folder(spark, "volumes")
+    return ledger.lookback_volumes(_deliveries(book), root).catch_up()
 
-def stream_holdings_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain each portfolio's newest holdings from a stream of poll responses."""
-    responses = replay_table(spark, Book(spark, data_dir).path("holdings_responses"), RESPONSES)
-    return holdings.portfolio_snapshots(responses, scratch_folder(spark, "snapshots")).catch_up()
 
+def stream_holdings_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain each portfolio's newest holdings from a stream of poll responses.
 
-def stream_position_open_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    A newer snapshot replaces the older one as a whole. One row per portfolio sums up what is stored.
+    """
+    book, root = Book(spark, data_dir), output or scratch_folder(spark, "snapshots")
+    responses = watch_table(spark, book.path("holdings_responses"), RESPONSES)
+    return holdings.portfolio_snapshots(responses, root).catch_up()
+
+
+def stream_position_open_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain each position's open flag and subscription date from a stream of instructions."""
-    return register.position_open_flags(_instructions(Book(spark, data_dir)), scratch_folder(spark, "flags")).catch_up()
+    book, root = Book(spark, data_dir), output or scratch_folder(spark, "flags")
+    return register.position_open_flags(_instructions(book), root).catch_up()
+
+
+def stream_unregistered_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Alert on money that flows into positions which the register, and so the report, does not list.
 
+    A redelivery raises no second alert; a restated amount, date, type or position does.
+    """
+    book, root = Book(spark, data_dir), output or scratch_folder(spark, "alerts")
+    return register.unregistered_payments(_deliveries(book), book.register, root).catch_up()
 
-def stream_unregistered_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on money that flows into positions which the register, and so the report, does not list."""
-    book = Book(spark, data_dir)
-    return register.unregistered_payments(_deliveries(book), book.register, scratch_folder(spark, "alerts")).catch_up()
 
+def stream_instruction_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Join a stream of buy instructions with the stream of payments made in the 30 days after them.
 
-def stream_instruction_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join a stream of buy instructions with the stream of payments made in the 30 days after them."""
-    book = Book(spark, data_dir)
-    return register.instruction_payments(_instructions(book), _deliveries(book), scratch_folder(spark, "matches")).catch_up()
+    It tells a desk that its instruction has been acted on. Either side may arrive first.
+    """
+    book, root = Book(spark, data_dir), output or scratch_folder(spark, "matches")
+    return register.instruction_payments(_instructions(book), _deliveries(book), root).catch_up()

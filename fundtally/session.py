@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.errors import ReconciliationError
 
+# What the jobs count on. They can be set on a running session.
 JOB_SETTINGS = {
     # Split the partition of a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sorts of a join when every partition of its lookup side proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Stream state never expires here, so it belongs on disk and is checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,12 +23,16 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For an application that runs nothing but these jobs.
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many steps. With one class loader and room in the cache, each is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -45,6 +52,20 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to every core, ahead of work that costs far more than moving their bytes.
+
+    Spark sizes tasks by bytes, and would leave packed files and long documents to a few of them.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism), *keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under spark.checkpoint.dir, which every executor can reach."""
     context = spark.sparkContext

@@ -11,17 +11,27 @@ Each root has one writer at a time.
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtally.errors import CorruptTableError
+from fundtally.errors import CorruptTableError, NoInputError
 from fundtally.files import Files
+from fundtally.schemas import no_rows
 
 _SEAL = "_PUBLISHED"
 
 
+class Edition(NamedTuple):
+    """A complete output: its label, its folder and its size in bytes when it was sealed."""
+
+    label: str
+    folder: str
+    size: int
+
+
 class Editions:
     """The outputs kept under one root, each filed under a label such as a day or a version."""
 
@@ -31,54 +41,63 @@ class Editions:
         self.key = key
         self._files = Files(spark, root)
 
-    def published(self) -> dict[str, str]:
-        """The folder of each complete edition, in the order of the labels."""
-        strangers = [name for name in self._files.names_in(self.root) if not name.startswith((f"{self.key}=", "_", "."))]
-        if strangers:
-            raise CorruptTableError(f"{self.root} holds something that was not published there: {strangers[0]}")
+    def published(self) -> dict[str, Edition]:
+        """The complete editions by label, in the order of the labels."""
+        for name in self._files.names_in(self.root):
+            if not name.startswith((f"{self.key}=", "_", ".")):
+                raise CorruptTableError(f"{self.root} holds something that was not published there: {name}")
         seals = self._files.matching(self.root, f"{self.key}=*/attempt=*/{_SEAL}.*")
-        folders = [seal.rpartition("/")[0] for seal in seals]
-        return dict(sorted((folder.split("/")[-2].partition("=")[2], folder) for folder in folders))
+        return {edition.label: edition for edition in sorted(map(_sealed_by, seals))}
 
     def next_number(self) -> str:
         """For editions that replace each other: a label that sorts after all published ones."""
         return f"{int(max(self.published(), default=0)) + 1:010d}"
 
-    def latest(self) -> str | None:
-        """The folder of the edition with the greatest label, if any is complete."""
-        return next(reversed(self.published().values()), None)
+    def current_folder(self) -> str:
+        """The folder of the edition with the greatest label."""
+        published = self.published()
+        if not published:
+            raise NoInputError(f"Nothing has been published under {self.root}.")
+        return self.verified(published[max(published)])
 
     @contextmanager
     def publishing(self, label: str) -> Iterator[str]:
         """Give a new folder to write to, and publish it if the block ends without an error."""
         folder = self._folder(label, _new_attempt())
         yield folder
-        self._files.touch(self._seal_of(folder))
+        self._seal(folder)
 
     def publish_partitions(self, rows: DataFrame, labels: Sequence[str]) -> None:
         """Publish many editions with one Spark job. The key column gives the label of each row."""
         attempt = _new_attempt()
         rows.withColumn("attempt", F.lit(attempt)).write.partitionBy(self.key, "attempt").parquet(self.root, "append")
         for label in labels:
-            self._files.touch(self._seal_of(self._folder(label, attempt)))
+            self._seal(self._folder(label, attempt))
 
-    def verified(self, folder: str) -> str:
+    def verified(self, edition: Edition) -> str:
         """The folder of an edition, or an error if its files are no longer those that were sealed."""
-        if not self._files.exists(self._seal_of(folder)):
-            raise CorruptTableError(f"{folder} has changed since it was published")
-        return folder
+        if self._files.bytes_in(edition.folder) != edition.size:
+            raise CorruptTableError(f"{edition.folder} has changed since it was published")
+        return edition.folder
 
-    def read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def read(self, editions: Sequence[Edition], schema: StructType) -> DataFrame:
         """The Parquet rows of some editions. A damaged file fails the job; it is never skipped."""
+        if not editions:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).options(basePath=self.root, ignoreCorruptFiles=False)
-        return reader.parquet(*map(self.verified, folders)).select(schema.names)
+        return reader.parquet(*map(self.verified, editions)).select(schema.names)
 
     def _folder(self, label: str, attempt: str) -> str:
         return f"{self.root}/{self.key}={label}/attempt={attempt}"
 
-    def _seal_of(self, folder: str) -> str:
+    def _seal(self, folder: str) -> None:
         """The seal is empty, so it appears at once, and its name records the size of the edition."""
-        return f"{folder}/{_SEAL}.{self._files.bytes_in(folder)}"
+        self._files.touch(f"{folder}/{_SEAL}.{self._files.bytes_in(folder)}")
+
+
+def _sealed_by(seal: str) -> Edition:
+    folder, _, size = seal.rpartition(f"/{_SEAL}.")
+    return Edition(folder.split("/")[-2].partition("=")[2], folder, int(size))
 
 
 def _new_attempt() -> str:

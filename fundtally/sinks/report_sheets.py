@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtally.errors import NoInputError
 from fundtally.operators.ordered import number_lines, sort_into_slices
 from fundtally.operators.report import project_report, report_order, split_open_closed
 from fundtally.session import side_by_side
@@ -33,13 +32,10 @@ def export_sheets(report: DataFrame, root: str) -> DataFrame:
             for status, rows in split_open_closed(ordered).items()
         ]
         side_by_side(report.sparkSession, *writes)
-    return number_lines(ordered, ["status"], "line_no")
+    return number_lines(ordered, "status", "line_no")
 
 
 def read_sheet(spark: SparkSession, root: str, status: str) -> DataFrame:
     """One list of the current export, as text under its headings."""
-    exports = Editions(spark, root, "export")
-    folder = exports.latest()
-    if folder is None:
-        raise NoInputError(f"{root} holds no complete export")
-    return spark.read.options(**_CSV, multiLine=True).csv(f"{exports.verified(folder)}/{status}")
+    folder = Editions(spark, root, "export").current_folder()
+    return spark.read.options(**_CSV, multiLine=True).csv(f"{folder}/{status}")

@@ -1,32 +1,34 @@
 """The report as workbooks, one for each advisor, with an Open and a Closed sheet.
 
-Spark sorts, numbers and renders the rows across the cluster. What is left for the task of a workbook
-is to compress them. A sheet has room for about a million rows; an advisor with more gets further
-volumes, so that no task ever receives more than two full sheets.
+Spark brings each workbook's rows together and sorts them; a task then streams them into the file.
+A sheet has room for about a million rows. An advisor with more gets further volumes, which other
+tasks write, so however large an advisor is, the work on one file is bounded by two full sheets.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from fundtally.files import Files
 from fundtally.functions.labels import CLOSED, OPEN
 from fundtally.functions.money import total
 from fundtally.functions.text import group_name
-from fundtally.operators.ordered import number_lines, sort_into_slices
+from fundtally.operators.ordered import OrderedGroups
 from fundtally.operators.report import REPORT_HEADINGS, report_order, sheet_headings
 from fundtally.schemas import TOTAL
+from fundtally.session import materialize, spread
 from fundtally.sinks import xlsx
 from fundtally.sinks.editions import Editions
-from fundtally.sources.workbooks import scan_workbooks, sheet_rows, workbook_files
+from fundtally.sources.landed_files import workbook_files
+from fundtally.sources.workbooks import scan_workbooks, sheet_rows
 
 # The rows that fit below the heading of a sheet.
 SHEET_CAPACITY = 1_048_575
@@ -34,31 +36,21 @@ SHEET_CAPACITY = 1_048_575
 # The background of each open reason: light green, red and orange.
 REASON_COLOURS = {"In Buy Process": "E6FFE6", "Not Received": "FFE6E6", "Unfunded Capital": "FFE6CC"}
 
-_MANIFEST = "advisor string, volume bigint, file_name string"
-_XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
-# Characters that XML cannot carry, and underscores that would be taken for the start of an escape.
-_NEEDS_CELL_ESCAPE = re.compile(r"[^\t\n\x20-\U0000fffd\U00010000-\U0010ffff]|_(?=x[0-9A-Fa-f]{4})")
+_WORKBOOK = ["recipient", "volume"]
+_MANIFEST = "recipient string, volume bigint, file_name string"
 
+# The packing code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def _row_xml(report: DataFrame, status: str) -> Column:
-    """A report row as the `<row>` element of its sheet. A null has no cell."""
-    row_no = F.col("row_no").cast("string")
-    highlight = F.array_position(F.lit(list(REASON_COLOURS)), F.col("open_reason"))
-    reason_style = F.when(highlight > 0, highlight - 1 + xlsx.FIRST_HIGHLIGHT_STYLE).otherwise(0).cast("string")
-    cells = []
-    for index, name in enumerate(sheet_headings(status)):
-        value = F.col(name).cast("string")
-        if isinstance(report.schema[name].dataType, DecimalType):
-            content = [f'{xlsx.DOLLAR_STYLE}"><v>', value, "</v></c>"]
-        else:
-            for character, entity in _XML_ESCAPES.items():
-                value = F.replace(value, F.lit(character), F.lit(entity))
-            style = reason_style if name == "open_reason" else "0"
-            content = [style, '" t="inlineStr"><is><t xml:space="preserve">', value, "</t></is></c>"]
-        cells.append(F.concat(*map(F.lit, [f'<c r="{xlsx.column_letter(index)}', row_no, '" s="', *content])))
-    return F.concat_ws("", F.lit('<row r="'), row_no, F.lit('">'), *cells, F.lit("</row>"))
+def _with_volume(report: DataFrame, sheet_capacity: int) -> DataFrame:
+    """Address each row to a workbook. Lines are only counted off if some sheet would overflow."""
+    sheets = OrderedGroups(["recipient", "status"], report_order())
+    rows = materialize(report.withColumn("recipient", group_name("advisor")))
+    if rows.groupBy(*sheets.keys).count().where(F.col("count") > sheet_capacity).isEmpty():
+        return rows.withColumn("volume", F.lit(1))
+    numbered = sheets.with_running(rows, "lines_before", F.sum, F.lit(1)).fillna({"lines_before": 0})
+    return numbered.withColumn("volume", F.floor(F.col("lines_before") / sheet_capacity) + 1)
 
 
 def _file_name() -> Column:
@@ -69,45 +61,41 @@ def _file_name() -> Column:
     return F.concat(F.concat_ws("-", F.lit("report"), readable, digest, volume), F.lit(".xlsx"))
 
 
-def _write_volumes(rendered: DataFrame, folder: str) -> DataFrame:
-    """Write a workbook for each group of rendered rows; the result lists the files."""
+def _write_volumes(addressed: DataFrame, folder: str) -> DataFrame:
+    """Write every workbook into the folder; the result lists the files."""
     headings = {status: list(sheet_headings(status).values()) for status in (OPEN, CLOSED)}
-    colours, needs_escape = list(REASON_COLOURS.values()), _NEEDS_CELL_ESCAPE
+    cells_of = {status: itemgetter(*sheet_headings(status)) for status in headings}
+    highlights = {(REPORT_HEADINGS["open_reason"], reason): colour for reason, colour in REASON_COLOURS.items()}
     location = re.sub("^s3[an]:", "s3:", folder).removeprefix("file:")
 
-    def xml_of(rows: pa.Table, status: str) -> Iterator[str]:
-        for batch in rows.filter(pc.equal(rows["status"], status)).sort_by("row_no").to_batches(10_000):
-            for row in batch["xml"].to_pylist():
-                yield needs_escape.sub(lambda found: f"_x{ord(found[0]):04X}_", row)
-
-    def write_volume(key: tuple, rows: pa.Table) -> pa.Table:
-        advisor, volume, file_name = (part.as_py() for part in key)
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(location)
-        # Each attempt of a task has a draft of its own, so a retry never meets half a workbook.
-        draft = f"{path}/.{uuid.uuid4().hex}.draft"
         system.create_dir(path)
-        with system.open_output_stream(draft) as target:
-            xlsx.write_workbook(target, {name: (titles, xml_of(rows, name)) for name, titles in headings.items()}, colours)
-        system.move(draft, f"{path}/{file_name}")
-        return pa.table({"advisor": [advisor], "volume": [volume], "file_name": [file_name]})
-
-    return rendered.groupBy("recipient", "volume", "file_name").applyInArrow(write_volume, _MANIFEST)
+        all_rows = (row for batch in batches for row in batch.to_pylist())
+        for (recipient, volume, file_name), rows in groupby(all_rows, itemgetter(*_WORKBOOK, "file_name")):
+            sheets = ((status, map(cells_of[status], lines)) for status, lines in groupby(rows, itemgetter("status")))
+            # Each attempt of a task has a draft of its own, so a retry never meets half a workbook.
+            draft = f"{path}/.{uuid.uuid4().hex}.draft"
+            with system.open_output_stream(draft, buffer_size=1 << 16) as target:
+                xlsx.write_workbook(target, headings, sheets, highlights)
+            system.move(draft, f"{path}/{file_name}")
+            yield pa.record_batch({"recipient": [recipient], "volume": [volume], "file_name": [file_name]})
+
+    return (
+        spread(addressed, *_WORKBOOK)
+        .sortWithinPartitions(*_WORKBOOK, "status", *report_order())
+        .select(*_WORKBOOK, _file_name().alias("file_name"), "status", *REPORT_HEADINGS)
+        .mapInArrow(write_all, _MANIFEST)
+    )
 
 
 def write_advisor_workbooks(report: DataFrame, root: str, sheet_capacity: int = SHEET_CAPACITY) -> str:
     """Replace the workbooks under `root` as a set, and return the folder that holds the new ones."""
     spark = report.sparkSession
-    sheet = ["recipient", "status"]
-    addressed = report.withColumn("recipient", group_name("advisor"))
-    lines = number_lines(sort_into_slices(addressed, [*sheet, *report_order()]), sheet, "line_no")
-    before = F.col("line_no") - 1
-    placed = lines.withColumns({"volume": F.floor(before / sheet_capacity) + 1, "row_no": before % sheet_capacity + 2})
-    xml = F.when(F.col("status") == OPEN, _row_xml(report, OPEN)).otherwise(_row_xml(report, CLOSED))
-    rendered = placed.select(*sheet, "volume", "row_no", _file_name().alias("file_name"), xml.alias("xml"))
-
     deliveries = Editions(spark, root, "delivery")
     with deliveries.publishing(deliveries.next_number()) as folder:
-        _write_volumes(rendered, Files(spark, folder).qualified(f"{folder}/workbooks")).write.parquet(f"{folder}/manifest")
+        target = Files(spark, folder).qualified(f"{folder}/workbooks")
+        _write_volumes(_with_volume(report, sheet_capacity), target).write.parquet(f"{folder}/manifest")
     return folder
 
 
@@ -122,7 +110,8 @@ def describe_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         total(F.when(is_open, F.col("unfunded").cast(TOTAL))).alias("open_unfunded"),
     )
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    return manifest.join(per_file, "file_name", "left").groupBy("advisor").agg(
+    advisors = manifest.join(per_file, "file_name", "left").groupBy(F.col("recipient").alias("advisor"))
+    return advisors.agg(
         F.min_by("file_name", "volume").alias("file_name"),
         F.sum("open_rows").alias("open_rows"),
         F.sum("closed_rows").alias("closed_rows"),

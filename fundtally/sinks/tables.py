@@ -5,72 +5,87 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fundtally.schemas import no_rows
-from fundtally.sinks.editions import Editions
+from fundtally.sinks.editions import Edition, Editions
 
-_WHOLE = "-whole"
+# A table that consists of this many editions is due for compaction.
+COMPACTION_THRESHOLD = 16
 
 
 class StoredTable:
-    """A table kept as numbered editions: its last whole edition plus the rows appended after that.
+    """A table whose writes are numbered versions, each of which happens completely or not at all.
+
+    Every edition is labelled with the versions that it stands for: an append with its own, a
+    replacement with all so far. Readers take the editions that no later one stands in for.
 
     A write that names its version happens once, however often it is repeated. Streams pass their
     batch number for that.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()):
-        self.spark = spark
         self.schema = schema
         self._partition_by = list(partition_by)
-        self._editions = Editions(spark, root, "version")
+        self._editions = Editions(spark, root, "table_versions")
 
-    def last_version(self) -> int | None:
-        """The number of the last complete write, or None for a table that does not exist yet."""
-        return max(map(_number, self._editions.published()), default=None)
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return self.next_version() > 0
 
     def next_version(self) -> int:
         """The number that the next write gets."""
-        last = self.last_version()
-        return 0 if last is None else last + 1
+        return max((_versions(edition).stop for edition in self._editions.published().values()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the table, now or as they were before a version. An absent table is empty."""
-        folders = []
-        for label, folder in self._editions.published().items():
-            if before is None or _number(label) < before:
-                folders = [folder] if label.endswith(_WHOLE) else [*folders, folder]
-        return self._editions.read(folders, self.schema) if folders else no_rows(self.spark, self.schema)
+        return self._editions.read(self._in_use(before), self.schema)
 
     def appended(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        return self._editions.read([self._editions.published()[_label(version)]], self.schema)
+        return self._editions.read([self._editions.published()[_label(version, version)]], self.schema)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows: all of them or, if the job stops, none."""
+        """Add rows, unless the version given has been written already."""
         upcoming = self.next_version()
-        if version is None or version >= upcoming:
-            self._write(rows, _label(upcoming if version is None else version))
+        version = upcoming if version is None else version
+        if version >= upcoming:
+            self._write(rows, version, version)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table and return them as stored. They may derive from the table."""
-        return self._editions.read([self._write(rows, _label(self.next_version()) + _WHOLE)], self.schema)
-
-    def compact(self, merge: Callable[[DataFrame], DataFrame], after_appends: int = 16) -> None:
-        """Once enough appends have piled up, store what they amount to, so that reads stay cheap."""
-        labels = list(self._editions.published())[-after_appends:]
-        if len(labels) == after_appends and not any(label.endswith(_WHOLE) for label in labels):
-            self._write(merge(self.read()), labels[-1] + _WHOLE)
+        self._write(rows, 0, self.next_version())
+        return self.read()
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Once many appends have piled up, store what the latest ones amount to, so that reads stay cheap.
+
+        An older edition is included only when the newer ones outweigh it, so a large table is not
+        rewritten for the sake of a few small batches.
+        """
+        older = self._in_use()
+        if len(older) < COMPACTION_THRESHOLD:
+            return
+        newer = [older.pop(), older.pop()]
+        while older and older[-1].size <= sum(edition.size for edition in newer):
+            newer.append(older.pop())
+        self._write(merge(self._editions.read(newer, self.schema)), _versions(newer[-1])[0], _versions(newer[0])[-1])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use, for the owner of the table to retire."""
-        published = self._editions.published()
-        last_whole = max((label for label in published if label.endswith(_WHOLE)), default="")
-        return [folder for label, folder in published.items() if label < last_whole]
-
-    def _write(self, rows: DataFrame, label: str) -> str:
-        with self._editions.publishing(label) as folder:
+        published, in_use = self._editions.published(), self._in_use()
+        return [edition.folder for edition in published.values() if edition not in in_use]
+
+    def _in_use(self, before: int | None = None) -> list[Edition]:
+        """From the newest edition backwards, skip whatever the editions taken so far stand for."""
+        editions = self._editions.published().values()
+        in_use = []
+        for edition in sorted(editions, key=lambda each: (-_versions(each).stop, _versions(each).start)):
+            if before is None or _versions(edition).stop <= before:
+                in_use.insert(0, edition)
+                before = _versions(edition).start
+        return in_use
+
+    def _write(self, rows: DataFrame, first_version: int, last_version: int) -> None:
+        with self._editions.publishing(_label(first_version, last_version)) as folder:
             rows.select(self.schema.names).write.partitionBy(*self._partition_by).parquet(folder)
-        return folder
 
 
 def replace_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -83,9 +98,15 @@ def append_table(rows: DataFrame, root: str, version: int | None = None) -> None
     StoredTable(rows.sparkSession, root, rows.schema).append(rows, version)
 
 
-def _label(version: int) -> str:
-    return f"{version:010d}"
+def in_fewer_files(rows: DataFrame) -> DataFrame:
+    """The `merge` for tables in which no row ever replaces another."""
+    return rows.hint("rebalance")
+
+
+def _label(first_version: int, last_version: int) -> str:
+    return f"{first_version:08d}-{last_version:08d}"
 
 
-def _number(label: str) -> int:
-    return int(label.removesuffix(_WHOLE))
+def _versions(edition: Edition) -> range:
+    first, last = map(int, edition.label.split("-"))
+    return range(first, last + 1)

@@ -1,7 +1,11 @@
-"""Packs rows that Spark has already rendered as XML into one xlsx file. Runs inside tasks."""
+"""Packs sorted rows into one xlsx file. Runs inside tasks, and holds only a few rows at a time."""
 
+import re
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from decimal import Decimal
+from itertools import batched
+from string import ascii_uppercase
 from typing import BinaryIO
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -10,73 +14,105 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
 # Cell styles by number. The highlights follow, in the order of their colours.
-HEADING_STYLE = 1
-DOLLAR_STYLE = 2
-FIRST_HIGHLIGHT_STYLE = 3
+_HEADING_STYLE = 1
+_DOLLAR_STYLE = 2
+_FIRST_HIGHLIGHT_STYLE = 3
 
+# Markup, characters that XML cannot carry, and underscores that would be taken for an escape.
+_UNSAFE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
-def column_letter(index: int) -> str:
-    """The letters of a column, counted from 0."""
-    return (column_letter(index // 26 - 1) if index >= 26 else "") + chr(65 + index % 26)
+Row = Sequence[str | Decimal | None]
 
 
 def write_workbook(
-    target: BinaryIO, sheets: Mapping[str, tuple[Sequence[str], Iterable[str]]], highlights: Sequence[str]
+    target: BinaryIO,
+    headings: Mapping[str, Sequence[str]],
+    contents: Iterable[tuple[str, Iterable[Row]]],
+    highlights: Mapping[tuple[str, str], str],
 ) -> None:
-    """Write sheets of headings and `<row>` elements, with filters and a frozen first row and column."""
-    numbers = range(1, len(sheets) + 1)
-    parts = {"workbook": "sheet.main", "styles": "styles", **{f"worksheets/sheet{n}": "worksheet" for n in numbers}}
-    overrides = "".join(
-        f'<Override PartName="/xl/{part}.xml" ContentType="{_CONTENT}.{kind}+xml"/>' for part, kind in parts.items()
-    )
-    tabs = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, name in zip(numbers, sheets))
-    contents = {
-        "[Content_Types].xml": [
-            f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="rels" '
-            f'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>{overrides}</Types>'
-        ],
-        "_rels/.rels": _links([("officeDocument", "xl/workbook")]),
-        "xl/workbook.xml": [f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'],
-        "xl/_rels/workbook.xml.rels": _links([*[("worksheet", f"worksheets/sheet{n}") for n in numbers], ("styles", "styles")]),
-        "xl/styles.xml": _styles(highlights),
-        **{f"xl/worksheets/sheet{n}.xml": _sheet(*sheet) for n, sheet in zip(numbers, sheets.values())},
-    }
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, pieces in contents.items():
+    """Write a sheet for each list of up to 26 headings, with filters and a frozen first row and column.
+
+    `contents` gives the rows of those sheets that have any, one sheet after the other. Decimals
+    become dollar amounts. `highlights` gives the colour of a cell by its heading and its text.
+    """
+    worksheets = {name: f"worksheets/sheet{number}" for number, name in enumerate(headings, 1)}
+    tabs = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(headings, 1))
+    kinds = {**dict.fromkeys(worksheets.values(), "worksheet"), "styles": "styles"}
+    styles = {cell: style for style, cell in enumerate(highlights, _FIRST_HIGHLIGHT_STYLE)}
+
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=2) as archive:
+
+        def add(name: str, pieces: Iterable[str]) -> None:
             with archive.open(name, "w") as part:
-                part.writelines(piece.encode() for piece in pieces)
+                part.writelines("".join(batch).encode() for batch in batched(pieces, 1_000))
+
+        add("[Content_Types].xml", _content_types({"workbook": "sheet.main", **kinds}))
+        add("_rels/.rels", _links({"xl/workbook": "officeDocument"}))
+        add("xl/workbook.xml", [f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'])
+        add("xl/_rels/workbook.xml.rels", _links(kinds))
+        add("xl/styles.xml", _styles(list(highlights.values())))
+        for name, rows in contents:
+            add(f"xl/{worksheets.pop(name)}.xml", _sheet(headings[name], rows, styles))
+        for name, still_empty in worksheets.items():
+            add(f"xl/{still_empty}.xml", _sheet(headings[name], [], styles))
+
 
+def _content_types(kinds: Mapping[str, str]) -> Iterator[str]:
+    yield f'<Types xmlns="{_PACKAGE}/content-types">'
+    yield '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+    for part, kind in kinds.items():
+        yield f'<Override PartName="/xl/{part}.xml" ContentType="{_CONTENT}.{kind}+xml"/>'
+    yield "</Types>"
 
-def _links(targets: Sequence[tuple[str, str]]) -> Iterable[str]:
+
+def _links(kinds: Mapping[str, str]) -> Iterator[str]:
     yield f'<Relationships xmlns="{_PACKAGE}/relationships">'
-    for number, (kind, part) in enumerate(targets, 1):
+    for number, (part, kind) in enumerate(kinds.items(), 1):
         yield f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{part}.xml"/>'
     yield "</Relationships>"
 
 
-def _styles(highlights: Sequence[str]) -> Iterable[str]:
+def _styles(colours: Sequence[str]) -> Iterator[str]:
     yield f'<styleSheet xmlns="{_MAIN}"><numFmts><numFmt numFmtId="164" formatCode="&quot;$&quot;#,##0"/></numFmts>'
     font = '<sz val="11"/><name val="Calibri"/>'
     yield f"<fonts><font>{font}</font><font><b/>{font}</font></fonts>"
     yield '<fills><fill><patternFill patternType="none"/></fill><fill><patternFill patternType="gray125"/></fill>'
-    for colour in highlights:
+    for colour in colours:
         yield f'<fill><patternFill patternType="solid"><fgColor rgb="FF{colour}"/></patternFill></fill>'
     yield "</fills><borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
     yield '<cellXfs><xf/><xf fontId="1" applyFont="1"/><xf numFmtId="164" applyNumberFormat="1"/>'
-    for fill in range(2, len(highlights) + 2):
+    for fill in range(2, len(colours) + 2):
         yield f'<xf fillId="{fill}" applyFill="1"/>'
     yield "</cellXfs></styleSheet>"
 
 
-def _sheet(headings: Sequence[str], rows: Iterable[str]) -> Iterable[str]:
+def _sheet(headings: Sequence[str], rows: Iterable[Row], styles: Mapping[tuple[str, str], int]) -> Iterator[str]:
+    letters = ascii_uppercase[: len(headings)]
     yield f'<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
-    yield '<pane xSplit="1" ySplit="1" topLeftCell="B2" activePane="bottomRight" state="frozen"/></sheetView></sheetViews>'
-    yield f'<cols><col min="1" max="{len(headings)}" width="25" customWidth="1"/></cols><sheetData><row r="1">'
-    for index, heading in enumerate(headings):
-        yield f'<c r="{column_letter(index)}1" s="{HEADING_STYLE}" t="inlineStr"><is><t>{heading}</t></is></c>'
+    yield '<pane xSplit="1" ySplit="1" topLeftCell="B2" activePane="bottomRight" state="frozen"/>'
+    yield f'</sheetView></sheetViews><cols><col min="1" max="{len(headings)}" width="25" customWidth="1"/></cols>'
+    yield '<sheetData><row r="1">'
+    for letter, heading in zip(letters, headings, strict=True):
+        yield _cell(f"{letter}1", heading, _HEADING_STYLE)
     yield "</row>"
-    last_row = 1
-    for row in rows:
-        last_row += 1
-        yield row
-    yield f'</sheetData><autoFilter ref="A1:{column_letter(len(headings) - 1)}{last_row}"/></worksheet>'
+    row_no = 1
+    for row_no, row in enumerate(rows, 2):
+        cells = [
+            _cell(f"{letter}{row_no}", value, styles.get((heading, value), 0))
+            for letter, heading, value in zip(letters, headings, row)
+            if value is not None
+        ]
+        yield f'<row r="{row_no}">{"".join(cells)}</row>'
+    yield f'</sheetData><autoFilter ref="A1:{letters[-1]}{row_no}"/></worksheet>'
+
+
+def _cell(address: str, value: str | Decimal, style: int) -> str:
+    if isinstance(value, Decimal):
+        return f'<c r="{address}" s="{_DOLLAR_STYLE}"><v>{value}</v></c>'
+    text = _UNSAFE.sub(_escape, value)
+    return f'<c r="{address}" s="{style}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+
+
+def _escape(unsafe: re.Match) -> str:
+    return _ENTITIES.get(unsafe[0]) or f"_x{ord(unsafe[0]):04X}_"

@@ -1,34 +1,29 @@
-"""The firm's book: a folder with one Parquet table, `<name>.parquet`, for each input."""
+"""The firm's book: a folder with one Parquet table, `<name>.parquet`, for each input.
 
+In place of a table of landed files there may be a folder `<name>` with the files themselves.
+"""
+
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtally import schemas
 from fundtally.files import Files
 from fundtally.operators.ledger import dedupe_latest
-from fundtally.operators.register import is_blank_row
+from fundtally.operators.register import conform_register
 from fundtally.session import apply_job_settings
-from fundtally.sources.workbooks import workbook_files
-
-
-def register_defaults(top_owner: Column, first_trade_date: Column | None) -> dict[str, Column]:
-    """What stands in for each column that a register may lack altogether."""
-    defaults = {
-        "legal_entity": top_owner,
-        **dict.fromkeys(("top_owner_id", "advisor", "investment", "received"), F.lit("")),
-        **dict.fromkeys(("initial_trade_executed", "fully_funded", "completed"), F.lit(None)),
-    }
-    if first_trade_date is not None:
-        defaults["last_trade_date"] = first_trade_date
-    return defaults
+from fundtally.sources.landed_files import export_files, response_files, workbook_files
 
 
 class Book:
-    """The input tables of one folder, each checked for its columns when it is first used."""
+    """The input tables of one folder, each checked for its columns when it is first used.
+
+    Opening a book also gives the session those of the JOB_SETTINGS that it lacks.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_job_settings(spark)
@@ -38,16 +33,6 @@ class Book:
         """Where a table lies: a Parquet file, or a folder of them."""
         return f"{self.folder}/{table}.parquet"
 
-    def has(self, table: str) -> bool:
-        """Whether the folder holds the table."""
-        return Files(self.spark, self.folder).exists(self.path(table))
-
-    def _scan(self, table: str) -> DataFrame:
-        return self.spark.read.option("ignoreCorruptFiles", False).parquet(self.path(table))
-
-    def _table(self, table: str, schema: StructType) -> DataFrame:
-        return schemas.conform_schema(self._scan(table), schema, table)
-
     @cached_property
     def deliveries(self) -> DataFrame:
         """Every ledger row ever delivered, with all repeats and superseded versions."""
@@ -56,7 +41,7 @@ class Book:
     @property
     def opening_history(self) -> DataFrame | None:
         """The deliveries, or None for a folder that has nothing but landed files."""
-        return self.deliveries if self.has("ledger_entries") else None
+        return self.deliveries if self._exists(self.path("ledger_entries")) else None
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -65,15 +50,8 @@ class Book:
 
     @cached_property
     def register(self) -> DataFrame:
-        """The stored register. Defaults fill its absent columns, but leave blank rows blank."""
-        rows = self._scan("register_rows")
-        first_trade = F.col("first_trade_date") if "first_trade_date" in rows.columns else None
-        defaults = {
-            name: F.when(~is_blank_row(rows), default)
-            for name, default in register_defaults(F.col("top_owner"), first_trade).items()
-            if name not in rows.columns
-        }
-        return schemas.conform_schema(rows, schemas.REGISTER, "register_rows", defaults)
+        """The stored register of investment instructions."""
+        return conform_register(self._scan("register_rows"))
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -92,17 +70,29 @@ class Book:
     @cached_property
     def ledger_exports(self) -> DataFrame:
         """The landed ledger workbooks, one per row."""
-        return self._table("ledger_exports", schemas.LEDGER_EXPORTS)
+        return self._landed("ledger_exports", schemas.LEDGER_EXPORTS, export_files)
 
     @cached_property
     def register_workbooks(self) -> DataFrame:
-        """The registers that the desks keep, one per row: a table, or else a folder of xlsx files."""
-        loose_files = f"{self.folder}/register_workbooks"
-        if not self.has("register_workbooks") and Files(self.spark, loose_files).exists(loose_files):
-            return workbook_files(self.spark, loose_files)
-        return self._table("register_workbooks", schemas.REGISTER_WORKBOOKS)
+        """The registers that the desks keep, one workbook per row."""
+        return self._landed("register_workbooks", schemas.REGISTER_WORKBOOKS, workbook_files)
 
     @cached_property
     def responses(self) -> DataFrame:
         """The platform's answers to polls of its holdings jobs."""
-        return self._table("holdings_responses", schemas.RESPONSES)
+        return self._landed("holdings_responses", schemas.RESPONSES, response_files)
+
+    def _exists(self, path: str) -> bool:
+        return Files(self.spark, self.folder).exists(path)
+
+    def _scan(self, table: str) -> DataFrame:
+        return self.spark.read.option("ignoreCorruptFiles", False).parquet(self.path(table))
+
+    def _table(self, table: str, schema: StructType) -> DataFrame:
+        return schemas.conform_schema(self._scan(table), schema, table)
+
+    def _landed(self, table: str, schema: StructType, read_files: Callable[..., DataFrame]) -> DataFrame:
+        loose_files = f"{self.folder}/{table}"
+        if self._exists(loose_files) and not self._exists(self.path(table)):
+            return read_files(self.spark, loose_files)
+        return self._table(table, schema)

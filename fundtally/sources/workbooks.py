@@ -10,12 +10,13 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fundtally.schemas import INT, TEXT, schema_of
+from fundtally.session import spread
 from fundtally.sources import xlsx
 
 BLOCK_ROWS = 2_000
@@ -32,16 +33,6 @@ _BLOCK = schema_of(
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files under a folder, shaped like a table of landed workbooks.
-
-    A file's id is a hash of its path, so it stays the same as other files come and go.
-    """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(folder)
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(F.xxhash64("path").alias("file_id"), name.alias("file_name"), "content")
-
-
 def scan_workbooks(files: DataFrame) -> DataFrame:
     """Unpack the `content` of each file into blocks, which keep the file's other columns."""
     kept = files.drop("content").schema
@@ -72,10 +63,19 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
                 for tab_no, sheet, rows in blocks or [(None, None, [[]])]:
                     yield pa.record_batch([*file_columns, [tab_no], [sheet], rows], schema=arrow_schema)
 
-    # Unpacking costs far more than moving the packed bytes, so the files are spread evenly first.
-    spark = files.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return files.repartition(tasks, "file_id").mapInArrow(unpack_all, schema)
+    return spread(files, "file_id").mapInArrow(unpack_all, schema)
+
+
+def rename_headers(blocks: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Replace the headers that a firm words in its own way with the standard ones that they stand for."""
+    if not aliases:
+        return blocks
+    standard = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
+
+    def rename(_sheet: Column, header_row: Column) -> Column:
+        return F.transform(header_row, lambda header: F.coalesce(F.try_element_at(standard, header), header))
+
+    return blocks.withColumn("headers", F.transform_values("headers", rename))
 
 
 def is_unreadable() -> Column:
@@ -113,7 +113,8 @@ def sheet_rows(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def workbook_cells(blocks: DataFrame) -> DataFrame:
     """Every value below the header rows, with its coordinates and the header above it."""
-    rows = blocks.withColumn("titles", headers_of(F.col("sheet"))).select("file_id", "sheet", "titles", F.inline("rows"))
+    titled = blocks.withColumn("titles", headers_of(F.col("sheet")))
+    rows = titled.select("file_id", "sheet", "titles", F.inline("rows"))
     cells = rows.select("*", F.posexplode("cells").alias("index", "value")).where(F.col("value").isNotNull())
     return cells.select(
         "file_id",

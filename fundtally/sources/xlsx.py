@@ -67,7 +67,7 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[R
             if text not in NULL_TEXTS:
                 texts[column_no] = text
         if texts:
-            yield row_no, [texts.get(number) for number in range(1, max(texts) + 1)]
+            yield row_no, list(map(texts.get, range(1, max(texts) + 1)))
 
 
 def _column_number(address: str) -> int:
@@ -82,7 +82,8 @@ def _column_number(address: str) -> int:
 def _cell_text(cell: Element, namespace: str, strings: list[str]) -> str:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(map(_joined_runs, cell.findall(namespace + "is")))
+        item = cell.find(namespace + "is")
+        return "" if item is None else _joined_runs(item)
     stored = cell.findtext(namespace + "v")
     if not stored or kind == "e":
         return ""
@@ -96,5 +97,7 @@ def _cell_text(cell: Element, namespace: str, strings: list[str]) -> str:
 def _joined_runs(item: Element) -> str:
     """A string without its formatting and without the phonetic guides stored beside it."""
     namespace = item.tag[: item.tag.index("}") + 1]
-    text = "".join([piece.findtext(namespace + "t", "") for piece in (item, *item.findall(namespace + "r"))])
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.money import total
 from fundtally.operators.funding import HELD_AMOUNTS
 from fundtally.operators.keyed import keep_matching
-from fundtally.session import side_by_side
+from fundtally.session import materialize, side_by_side
 from fundtally.sinks.tables import StoredTable, append_table
 from fundtally.sources.holdings_responses import (
     HOLDING_ROWS,
@@ -38,7 +38,7 @@ def portfolio_snapshots(responses: DataFrame, root: str) -> StreamJob:
     table = _table(responses.sparkSession, root)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        parsed = parse_responses(batch)
+        parsed = materialize(parse_responses(batch))
         newest = newest_results(results(parsed))
         rows = prepare_holdings(newest).unionByName(newest.drop("children"), allowMissingColumns=True)
         side_by_side(

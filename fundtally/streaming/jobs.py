@@ -6,21 +6,22 @@ folder as its tables, because its batch numbers are what makes their writes happ
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from fundtally.files import Files
-from fundtally.operators.keyed import first_per_key
-from fundtally.schemas import LONG, no_rows, schema_of
-from fundtally.session import apply_job_settings, scratch_folder
+from fundtally.files import Files, as_pattern
+from fundtally.schemas import no_rows
+from fundtally.session import apply_job_settings
+from fundtally.sinks.editions import Editions
 from fundtally.sinks.tables import StoredTable
 
-REPLAY_BATCHES = 3
+# A batch takes up to this much input for each core, so a long backlog is worked off in steps.
+BATCH_BYTES_PER_CORE = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -42,41 +43,66 @@ class StreamJob:
         return self.table()
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, as a stream."""
-    return apply_job_settings(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def watch_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table as a stream: first the files that it has, then those that land in its folder."""
+    reader = apply_job_settings(spark).readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    # By default Spark skips a file whose timestamp is a week behind the newest one that it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    # A stream cannot be given the path of a single file, but it can be given a pattern for it.
+    return reader.parquet(as_pattern(path) if Files(spark, path).is_file(path) else path)
 
 
-def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, to build a job's state from history.
+def watch_in_steps(spark: SparkSession, path: str, schema: StructType, root: str, steps: int = 3) -> DataFrame:
+    """`watch_table`, taking what is there in several batches so that a stop does not lose all progress.
 
-    A batch consists of whole files. The table is streamed where it lies, unless it has too few
-    files for that; then its rows are dealt, unchanged, into more files in the shared folder.
+    A batch consists of whole files. A table that is a single file is therefore divided first, once,
+    into files under the job's `root`. Its rows are not changed.
     """
-    table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        path, files = scratch_folder(spark, "replay"), batches
-        table.repartition(files, schema.names[0]).write.parquet(path)
-    return watch_folder(spark, path, schema, math.ceil(files / batches))
+    if Files(spark, path).is_file(path):
+        inbox = Editions(spark, f"{root}/inbox", "copy")
+        if not inbox.published():
+            with inbox.publishing(inbox.next_number()) as folder:
+                spark.read.schema(schema).parquet(path).repartition(steps, schema.names[0]).write.parquet(folder)
+        path = inbox.current_folder()
+    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    return watch_table(spark, path, schema, math.ceil(files / steps))
 
 
-def upserting(updates: DataFrame, keys: Sequence[str], root: str) -> StreamJob:
-    """Keep a streaming aggregation in a table. Each batch writes only the keys that it touched."""
-    table = StoredTable(updates.sparkSession, f"{root}/table", StructType([*updates.schema, *schema_of(batch_no=LONG)]))
+def drop_repeats(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however far apart its copies arrive.
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, keys, [F.desc("batch_no")])
+    Spark sends all copies of a row to the one task that remembers it, which a much repeated row
+    would overwhelm. So copies are first thinned out in the tasks that read them.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
+def merging(stream: DataFrame, root: str, merge: Callable[[DataFrame], DataFrame]) -> StreamJob:
+    """Keep a table of what `merge` makes of the whole stream, such as the latest row or the sum per key.
+
+    `merge` must accept its own results as input. A batch then stores only what its own rows amount
+    to, at a cost that does not grow with the table, and compaction and readers merge the rest.
+    """
+    spark = stream.sparkSession
+    table = StoredTable(spark, f"{root}/table", merge(no_rows(spark, stream.schema)).schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         if batch_no < table.next_version():
             # The rows are stored already, but Spark commits a batch's state only as it is read.
             batch.write.format("noop").mode("append").save()
-        table.append(batch.withColumn("batch_no", F.lit(batch_no).cast(LONG)), batch_no)
-        table.compact(newest)
+        table.append(merge(batch), batch_no)
+        table.compact(merge)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(writer, root, lambda: newest(table.read()).drop("batch_no"))
+    return StreamJob(stream.writeStream.outputMode("update").foreachBatch(store), root, lambda: merge(table.read()))
 
 
 def appending(rows: DataFrame, root: str) -> StreamJob:

@@ -1,27 +1,28 @@
 """Streams of ledger rows and ledger workbooks."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.entries import latest_version
 from fundtally.functions.money import total
-from fundtally.operators.ledger import LOOKBACK_DAYS
+from fundtally.operators.ledger import LOOKBACK_DAYS, dedupe_latest
 from fundtally.plans.activity_store import ActivityStore
-from fundtally.plans.intake import unusable_files
+from fundtally.plans.intake import file_quarantine, unusable_files
 from fundtally.schemas import ENTRY_COLUMNS, ENTRY_TYPES, INT, LONG, VERSION_COLUMNS, schema_of
 from fundtally.session import materialize, side_by_side
-from fundtally.sinks.tables import StoredTable, append_table
+from fundtally.sinks.tables import StoredTable
 from fundtally.sources.ledger_exports import EXPORT_ARRIVAL, audit_exports, export_rows
 from fundtally.sources.workbooks import scan_workbooks
-from fundtally.streaming.jobs import StreamJob, upserting
+from fundtally.streaming.jobs import StreamJob, drop_repeats, merging
 
 _EXPORTED = schema_of(**ENTRY_TYPES, file_id=LONG, row_no=INT, deliveries=LONG)
 
 
 def latest_transactions(deliveries: DataFrame, root: str) -> StreamJob:
-    """Keep the current version of every transaction. State is one row per transaction."""
-    latest = deliveries.groupBy("txn_id").agg(latest_version([*VERSION_COLUMNS, "src_order"]).alias("current"))
-    return upserting(latest.select("txn_id", "current.*"), ["txn_id"], root)
+    """Keep the current version of every transaction. The table is all the state that this needs."""
+    return merging(deliveries.select(*ENTRY_COLUMNS, "src_order"), root, dedupe_latest)
 
 
 def position_activity(deliveries: DataFrame, root: str) -> StreamJob:
@@ -33,6 +34,7 @@ def position_activity(deliveries: DataFrame, root: str) -> StreamJob:
 def exported_transactions(files: DataFrame, root: str) -> StreamJob:
     """Upsert the rows of ledger workbooks as they land, and quarantine the unusable files."""
     table = StoredTable(files.sparkSession, f"{root}/table", _EXPORTED)
+    quarantine = file_quarantine(files, root)
 
     def merge(rows: DataFrame) -> DataFrame:
         current = latest_version([*VERSION_COLUMNS, *EXPORT_ARRIVAL], EXPORT_ARRIVAL).alias("current")
@@ -44,18 +46,32 @@ def exported_transactions(files: DataFrame, root: str) -> StreamJob:
         side_by_side(
             batch.sparkSession,
             lambda: table.append(merge(export_rows(blocks).withColumn("deliveries", F.lit(1))), batch_no),
-            lambda: append_table(unusable_files(batch, audit_exports(blocks)), f"{root}/quarantine", batch_no),
+            lambda: quarantine.append(unusable_files(batch, audit_exports(blocks)), batch_no),
         )
         table.compact(merge)
 
     return StreamJob(files.writeStream.foreachBatch(store), root, lambda: merge(table.read()))
 
 
+def _sum_volumes(rows: DataFrame, day_column: str = "trade_date") -> DataFrame:
+    sums = [F.sum("versions").alias("versions"), total("gross_value").alias("gross_value")]
+    return rows.groupBy(day_column, "type").agg(*sums)
+
+
 def lookback_volumes(deliveries: DataFrame, root: str, days: int = LOOKBACK_DAYS) -> StreamJob:
-    """Count and total, by type, the distinct versions traded in the lookback period of every day."""
-    versions = deliveries.where(F.col("trade_date").isNotNull()).select(ENTRY_COLUMNS).dropDuplicates()
-    window_ends = F.sequence("trade_date", F.date_add("trade_date", days))
-    volumes = versions.withColumn("window_end", F.explode(window_ends)).groupBy("window_end", "type").agg(
-        F.count("*").alias("versions"), total(F.abs("value")).alias("gross_value")
+    """Count and total, by type, the distinct versions traded in the lookback period of every day.
+
+    The stream adds up single days. Only those sums are repeated for each period that they fall in.
+    """
+    versions = drop_repeats(deliveries.where(F.col("trade_date").isNotNull()).select(ENTRY_COLUMNS))
+    daily = merging(
+        versions.select("trade_date", "type", F.lit(1).alias("versions"), F.abs("value").alias("gross_value")),
+        root,
+        _sum_volumes,
     )
-    return upserting(volumes, ["window_end", "type"], root)
+
+    def periods() -> DataFrame:
+        window_ends = F.sequence("trade_date", F.date_add("trade_date", days))
+        return _sum_volumes(daily.table().withColumn("window_end", F.explode(window_ends)), "window_end")
+
+    return replace(daily, table=periods)

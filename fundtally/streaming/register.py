@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.entries import PAYMENT_TYPES
 from fundtally.functions.instructions import has_ids, is_buy
-from fundtally.operators.keyed import drop_matching
+from fundtally.operators.keyed import drop_matching, first_per_key
 from fundtally.operators.ledger import filter_types
 from fundtally.operators.register import open_flags
 from fundtally.schemas import POSITION
-from fundtally.sinks.tables import StoredTable
-from fundtally.streaming.jobs import StreamJob, appending, upserting
+from fundtally.sinks.tables import StoredTable, in_fewer_files
+from fundtally.streaming.jobs import StreamJob, appending, drop_repeats, merging
 
 PAYMENT_WINDOW_DAYS = 30
 
@@ -18,8 +18,11 @@ _ALERT = ["txn_id", *POSITION, "type", "trade_date", "value"]
 
 
 def position_open_flags(register: DataFrame, root: str) -> StreamJob:
-    """Keep each position's number of instructions, open flag and subscription date."""
-    return upserting(open_flags(register), POSITION, root)
+    """Keep each position's number of instructions, open flag and subscription date.
+
+    State is one row per position. Of the updates stored for it, the newest has counted the most.
+    """
+    return merging(open_flags(register), root, lambda rows: first_per_key(rows, POSITION, [F.desc("instructions")]))
 
 
 def unregistered_payments(deliveries: DataFrame, register: DataFrame, root: str) -> StreamJob:
@@ -35,7 +38,7 @@ def unregistered_payments(deliveries: DataFrame, register: DataFrame, root: str)
     def store(batch: DataFrame, batch_no: int) -> None:
         unregistered = drop_matching(batch, register, POSITION).distinct()
         alerts.append(drop_matching(unregistered, alerts.read(), _ALERT), batch_no)
-        alerts.compact(lambda rows: rows.hint("rebalance"))
+        alerts.compact(in_fewer_files)
 
     return StreamJob(inflows.writeStream.foreachBatch(store), root, alerts.read)
 
@@ -64,7 +67,7 @@ def instruction_payments(
         filter_types(deliveries, PAYMENT_TYPES)
         .select("txn_id", "trade_date", *POSITION)
         .dropna()
-        .dropDuplicates()
+        .transform(drop_repeats)
         .withColumns({"period": period(traded), "lane": F.pmod(F.hash("txn_id"), lanes)})
     )
     matches = (

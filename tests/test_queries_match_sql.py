@@ -1,6 +1,7 @@
 """Every query that has a restatement in SQL gives exactly its rows."""
 
 from importlib import import_module
+from inspect import isfunction
 
 import pytest
 
@@ -12,7 +13,7 @@ def restated_queries():
     for area in ("ledger", "register", "report", "controls", "measures", "streams"):
         queries = import_module(f"fundtally.queries.{area}")
         for name, sql in vars(import_module(f"fundtally.queries.{area}_sql")).items():
-            if name.isupper() and hasattr(queries, name.lower()):
+            if name.isupper() and isfunction(getattr(queries, name.lower(), None)):
                 yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
 
 
