@@ -123,7 +123,9 @@ def quarterly_flows(entries: DataFrame) -> DataFrame:
         "entity_id", F.trunc("trade_date", "quarter").alias("active_quarter")
     )
     active = quarters.agg(
-        total("paid_in").alias("paid_in"), total("paid_out").alias("paid_out"), F.count_distinct("owner_id").alias("owners")
+        total("paid_in").alias("paid_in"),
+        total("paid_out").alias("paid_out"),
+        F.count_distinct("owner_id").alias("owners"),
     )
     in_time = Window.partitionBy("entity_id").orderBy("active_quarter")
     stretches = active.withColumns(

@@ -29,7 +29,9 @@ def investment_clusters(register: DataFrame) -> DataFrame:
     rows = materialize(attach(rows, positions, POSITION).select("src_order", node, *names, "unfunded"))
 
     labelled = with_component(rows, rows.dropna(subset=list(names)), "member", list(names), "cluster_id")
-    clusters = labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_rows"), F.bool_or("unfunded").alias("is_open"))
+    clusters = labelled.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_rows"), F.bool_or("unfunded").alias("is_open")
+    )
     return attach(labelled.select("src_order", "cluster_id"), clusters, ["cluster_id"])
 
 

@@ -1,4 +1,4 @@
-"""Where the register, the holdings and the ledger disagree with each other or with themselves.
+"""Where the register, the holdings and the ledger disagree with each other.
 
 `entries` are current ledger entries, and `holdings` is a single snapshot.
 """
@@ -9,21 +9,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundtally.functions.entries import TRANSFER_TYPES
-from fundtally.functions.instructions import has_ids, match_name
-from fundtally.functions.labels import OPEN, status_label
-from fundtally.functions.money import total
-from fundtally.functions.text import group_name
+from fundtally.functions.instructions import has_ids
+from fundtally.functions.money import TOLERANCE, total
 from fundtally.operators.activity import position_activity
 from fundtally.operators.funding import position_funding, position_totals, with_fanout
-from fundtally.operators.keyed import attach, keep_matching
 from fundtally.operators.ledger import filter_types
-from fundtally.operators.register import drop_blank_rows, open_flags
-from fundtally.operators.report import attach_open_flag, report_lines
+from fundtally.operators.register import drop_blank_rows
 from fundtally.schemas import POSITION, TOTAL
-from fundtally.session import materialize
 
-# Differences of up to this many dollars are put down to cents lost along the way.
-TOLERANCE = 1
 
 
 def _by_position(**sources: DataFrame) -> GroupedData:
@@ -128,34 +121,3 @@ def fanout_audit(register: DataFrame, holdings: DataFrame, adjustments: DataFram
         (F.col("register_count") * extra_copies).alias("extra_rows"),
         (F.col("committed") * extra_copies).cast(TOTAL).alias("overstated_commitment"),
     )
-
-
-def duplicate_instructions(register: DataFrame) -> DataFrame:
-    """Rows that repeat an earlier instruction, each with the row to keep and the number of copies."""
-    names = {name: group_name(name) for name in ("top_owner", "account", "transaction_type")}
-    names["fund"] = group_name(match_name())
-    identity = [*names, "original_commitment", "instruction_date"]
-    rows = register.withColumns(names).select("src_order", *identity).dropna()
-    rows = rows.where((F.col("top_owner") != "") & (F.col("fund") != ""))
-    groups = rows.groupBy(*identity).agg(F.min("src_order").alias("kept_order"), F.count("*").alias("copies"))
-    repeats = attach(rows, groups.where(F.col("copies") > 1), identity).where(F.col("src_order") != F.col("kept_order"))
-    return repeats.select("src_order", "kept_order", "copies", "original_commitment")
-
-
-def status_changes(old_register: DataFrame, new_register: DataFrame) -> DataFrame:
-    """Investments that opened, closed, appeared or vanished, for the families in both registers."""
-    investment = ["top_owner", "instrument"]
-
-    def lines(register: DataFrame, side: str) -> DataFrame:
-        flagged = attach_open_flag(report_lines(register), open_flags(register))
-        return flagged.where(F.col("top_owner").isNotNull()).select(*investment, F.col("position_open").alias(side))
-
-    sides = lines(old_register, "old").unionByName(lines(new_register, "new"), allowMissingColumns=True)
-    statuses = materialize(
-        sides.groupBy(*investment).agg(*[status_label(F.bool_or(side)).alias(f"{side}_status") for side in ("old", "new")])
-    )
-    old, new = F.col("old_status"), F.col("new_status")
-    families = statuses.groupBy("top_owner").agg(F.least(F.count(old), F.count(new)).alias("on_each_side"))
-    changed = keep_matching(statuses.where(~old.eqNullSafe(new)), families.where("on_each_side > 0"), ["top_owner"])
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(new == OPEN, "opened").otherwise("closed")
-    return changed.withColumn("change", change)

@@ -1,4 +1,4 @@
-"""The internal rate of return of each position."""
+"""What each position has earned: its internal rate of return, and its multiples of the capital paid in."""
 
 import math
 from datetime import date
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.entries import PAYMENT_TYPES, PAYOUT_TYPES, cash_moved
 from fundtally.functions.instructions import has_ids
-from fundtally.functions.money import total
+from fundtally.functions.money import share, total
+from fundtally.operators.keyed import attach
 from fundtally.schemas import POSITION
 
 # The annual rates between which a solution is looked for.
@@ -58,11 +59,17 @@ def position_irr(entries: DataFrame, holdings: DataFrame, as_of: date) -> DataFr
     """Each position's gain and annual return, from its cash flows and its value in the day's holdings."""
     cash = F.coalesce(cash_moved(PAYOUT_TYPES), -cash_moved([*PAYMENT_TYPES, "Transfer In"]))
     traded = entries.where(F.col("trade_date") <= as_of).select(
-        *POSITION, F.datediff(F.lit(as_of), "trade_date").alias("days"), cash.alias("amount"), F.lit(True).alias("traded")
+        *POSITION,
+        F.datediff(F.lit(as_of), "trade_date").alias("days"),
+        cash.alias("amount"),
+        F.lit(True).alias("traded"),
     )
     closing = holdings.select(*POSITION, F.lit(0), "market_value", F.lit(False))
-    days = traded.union(closing).where(has_ids() & F.col("amount").isNotNull()).groupBy(*POSITION, "days").agg(
-        F.sum("amount").alias("amount"), F.bool_or("traded").alias("traded")
+    days = (
+        traded.union(closing)
+        .where(has_ids() & F.col("amount").isNotNull())
+        .groupBy(*POSITION, "days")
+        .agg(F.sum("amount").alias("amount"), F.bool_or("traded").alias("traded"))
     )
     # After netting per day, the calendar bounds the list of even the busiest position.
     flow = F.struct((F.col("days") / 365).alias("years"), F.col("amount").cast("double").alias("amount"))
@@ -73,3 +80,25 @@ def position_irr(entries: DataFrame, holdings: DataFrame, as_of: date) -> DataFr
     )
     rated = positions.where("traded").withColumn("irr", solve_rate(F.sort_array("flows")))
     return rated.select(*POSITION, "net_gain", F.col("irr").isNotNull().alias("solved"), "irr")
+
+
+def multiples(funding: DataFrame) -> DataFrame:
+    """For the held positions of `position_funding`: capital returned and value per dollar paid in.
+
+    `fund_total_multiple` is that of all the firm's positions in the fund together. Investors in one
+    fund fare alike, so a position far from it usually has a wrong figure.
+    """
+    held = funding.where(F.col("holding_count").isNotNull()).select(
+        *POSITION,
+        F.col("total_contributions").alias("paid_in"),
+        "capital_returned",
+        "market_value",
+        (F.col("capital_returned") + F.col("market_value")).alias("total_value"),
+    )
+    funds = held.groupBy("entity_id").agg(total("total_value").alias("fund_value"), total("paid_in").alias("fund_paid"))
+    ratios = {
+        "returned_multiple": share("capital_returned", "paid_in"),
+        "total_multiple": share("total_value", "paid_in"),
+        "fund_total_multiple": share("fund_value", "fund_paid"),
+    }
+    return attach(held, funds, ["entity_id"]).withColumns(ratios).drop("total_value", "fund_value", "fund_paid")

@@ -1,62 +1,52 @@
 """How long things take: entries to arrive, subscriptions to be approved and paid.
 
-Percentiles are exact. Spark keeps one counter per distinct value for them and merges the counters
-across tasks, and since the values are whole days, the calendar bounds their number.
+Percentiles are exact. They come from one counter per distinct value, merged across tasks, and since
+the values are whole days, the calendar bounds their number.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundtally.analytics.follow_up import attach_later_trades
 from fundtally.functions.entries import PAYMENT_TYPES
-from fundtally.functions.instructions import has_ids, is_subscription
+from fundtally.functions.instructions import is_subscription
 from fundtally.functions.money import total
 from fundtally.functions.text import group_name
-from fundtally.operators.keyed import attach, first_per_key
-from fundtally.operators.ledger import LOOKBACK_DAYS, filter_types
-from fundtally.schemas import POSITION
+from fundtally.operators.keyed import first_per_key
+from fundtally.operators.ledger import LOOKBACK_DAYS
+
+_DELAY_PERCENTILES = {"median_delay": 50, "p95_delay": 95, "max_delay": 100}
 
 
 def late_entry_profile(deliveries: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per fund, how many days after the trade its entries first arrive, and what a lookback would miss."""
-    first = first_per_key(deliveries.where(F.col("txn_id").isNotNull()), ["txn_id"], ["src_order"])
+    fund = Window.partitionBy("entity_id")
     delays = (
-        first.dropna(subset=["entity_id", "trade_date"])
+        first_per_key(deliveries.where(F.col("txn_id").isNotNull()), ["txn_id"], ["src_order"])
+        .dropna(subset=["entity_id", "trade_date"])
         .groupBy("entity_id", F.datediff("export_date", "trade_date").alias("delay"))
         .agg(F.count("*").alias("entries"), F.sum(F.abs("value")).alias("size"))
+        .withColumn("so_far", F.sum("entries").over(fund.orderBy("delay")))
+        .withColumn("in_fund", F.sum("entries").over(fund))
     )
-    fund = Window.partitionBy("entity_id")
-    counted = delays.withColumns({"so_far": F.sum("entries").over(fund.orderBy("delay")), "all": F.sum("entries").over(fund)})
     delay = F.col("delay")
-    percentiles = {"median_delay": 50, "p95_delay": 95, "max_delay": 100}
-    return counted.groupBy("entity_id").agg(
+    return delays.groupBy("entity_id").agg(
         F.sum("entries").alias("entries"),
         F.sum(F.when(delay > lookback_days, F.col("entries")).otherwise(0)).alias("missed"),
         total(F.when(delay > lookback_days, F.col("size"))).alias("missed_value"),
         *[
-            F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, delay)).alias(name)
-            for name, percent in percentiles.items()
+            F.min(F.when(F.col("so_far") * 100 >= F.col("in_fund") * percent, delay)).alias(name)
+            for name, percent in _DELAY_PERCENTILES.items()
         ],
     )
 
 
-def _first_payments(instructions: DataFrame, entries: DataFrame) -> DataFrame:
-    """For each position and instruction day, the first payment on or after that day."""
-    payments = filter_types(entries, PAYMENT_TYPES).select(*POSITION, F.col("trade_date").alias("day"), "trade_date")
-    asked = instructions.select(*POSITION, F.col("instruction_date").alias("day"), "instruction_date")
-    days = payments.unionByName(asked, allowMissingColumns=True).where(has_ids()).groupBy(*POSITION, "day").agg(
-        F.max("trade_date").alias("trade_date"), F.max("instruction_date").alias("instruction_date")
-    )
-    from_then_on = Window.partitionBy(*POSITION).orderBy(F.desc("day"))
-    answered = days.select(*POSITION, "instruction_date", F.min("trade_date").over(from_then_on).alias("paid_on"))
-    return answered.where(F.col("instruction_date").isNotNull())
-
-
 def subscription_cycle_times(register: DataFrame, entries: DataFrame) -> DataFrame:
     """Per advisor, the median days from instructing a new position to its approval and its first payment."""
     subscriptions = register.where(is_subscription() & F.col("instruction_date").isNotNull())
-    timed = attach(subscriptions, _first_payments(subscriptions, entries), [*POSITION, "instruction_date"])
+    timed = attach_later_trades(subscriptions, entries, PAYMENT_TYPES)
     waited = F.datediff("approval_date", "instruction_date")
-    to_approval, to_payment = F.when(waited >= 0, waited), F.datediff("paid_on", "instruction_date")
+    to_approval, to_payment = F.when(waited >= 0, waited), F.datediff("first_trade", "instruction_date")
     return timed.groupBy(group_name("advisor").alias("advisor")).agg(
         F.count("*").alias("subscriptions"),
         F.count(to_approval).alias("approved"),

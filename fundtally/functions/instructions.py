@@ -8,6 +8,9 @@ from fundtally.functions.text import normalize_text, strip
 # The register's transaction types that commit capital; the second opens a position.
 BUY_INSTRUCTIONS = ("Buy", "New Pos")
 SUBSCRIPTION = "New Pos"
+# The types that take capital out; the second ends the position.
+SALE_INSTRUCTIONS = ("Sell", "Liquidate")
+LIQUIDATION = "Liquidate"
 
 
 def has_ids() -> Column:
@@ -25,6 +28,11 @@ def is_buy() -> Column:
     return F.col("transaction_type").isin(*BUY_INSTRUCTIONS)
 
 
+def is_sale() -> Column:
+    """Whether the instruction sells some or all of a position."""
+    return F.col("transaction_type").isin(*SALE_INSTRUCTIONS)
+
+
 def is_subscription() -> Column:
     """Whether the instruction opens a new position."""
     return F.col("transaction_type") == SUBSCRIPTION

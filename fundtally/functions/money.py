@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from fundtally.schemas import TOTAL
 
+# Differences of up to this many dollars are put down to cents lost along the way.
+TOLERANCE = 1
+
 
 def or_zero(amount: Column | str) -> Column:
     """The amount, or 0 if it is missing."""

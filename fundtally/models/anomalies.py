@@ -1,10 +1,10 @@
 """Ledger entries that look like keying errors.
 
-An amount is judged against its position's own entries of that type where there are enough of them.
-Otherwise it is taken as a share of the commitment and judged against the fund's other positions,
-since funds call and pay out pro rata. A date is judged by how long the entry took to be booked, and
-by whether anyone else traded in a fund that keeps to set days. Medians and quartiles set the
-yardsticks, which keeps the errors themselves from bending them.
+Funds call and pay out pro rata, so an amount is taken as a share of the commitment and judged
+against the fund's other positions: on the same day if several took part, else over all time. A
+position with many entries of a type is judged by its own habits instead. A date is judged by how
+long the entry took to be booked, and by whether anyone else traded in a fund that keeps to set
+days. Medians and quartiles set the yardsticks, which keeps the errors themselves from bending them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,8 @@ ALERT_SCORE = 4.0
 
 # With fewer entries in a position, or positions in a fund, the next wider yardstick applies.
 _ENOUGH_PEERS = 8
+# Among this many entries of one day, a single error cannot be the median.
+_ENOUGH_ON_A_DAY = 3
 # The least spreads, in powers of ten, so that uniform peers do not make a small difference look huge.
 _AMOUNT_SPREAD = 0.3
 _LAG_SPREAD = 0.5
@@ -31,20 +33,30 @@ _POSITION_KIND = [*POSITION, "kind"]
 _SHOWN = ["txn_id", "src_order", *POSITION, "type", "trade_date", "posted_date", "value"]
 
 
+def _in_hundredths(value: Column) -> Column:
+    """Rounded, so that there are few distinct values and exact percentiles of them stay small."""
+    return F.floor(value * 100 + 0.5) / 100
+
+
 def _magnitude(value: Column) -> Column:
-    """The power of ten, in steps of 0.01. So few distinct values keep exact percentiles small."""
-    return F.floor(F.log10(value) * 100 + 0.5) / 100
+    return _in_hundredths(F.log10(value))
 
 
 def _quartiles(value: Column | str, least_values: int = 1) -> Column:
     return F.when(F.count(value) >= least_values, F.percentile(value, [0.25, 0.5, 0.75]))
 
 
-def _measure(entries: DataFrame) -> DataFrame:
-    """Add the magnitudes `size` and `lag`, and the `kind`, which a cancellation shares with its original."""
+def _measure(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add the magnitudes of the amount (`size`), the commitment (`scale`) and the days to booking (`lag`).
+
+    `kind` is the type, which a cancellation shares with its original.
+    """
+    held = snapshots.where(has_ids()).groupBy(*POSITION)
+    commitments = held.agg(_magnitude(F.max("total_commitments")).alias("scale"))
     reversal = CANCELLATION_PREFIX.strip()
-    return entries.select(
+    return attach(entries, commitments, POSITION).select(
         *_SHOWN,
+        "scale",
         F.col("type").startswith(reversal).alias("cancels"),
         normalize_text(F.replace("type", F.lit(reversal))).alias("kind"),
         _magnitude(F.abs("value")).alias("size"),
@@ -52,46 +64,53 @@ def _measure(entries: DataFrame) -> DataFrame:
     )
 
 
-def _yardsticks(measured: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per position and kind: the quartiles of the size and of the lag to expect."""
-    commitments = snapshots.where(has_ids()).groupBy(*POSITION).agg(_magnitude(F.max("total_commitments")).alias("scale"))
-    positions = measured.groupBy(*_POSITION_KIND).agg(
+def _habits(measured: DataFrame) -> DataFrame:
+    """Per position and kind: the median and the spread of the size and of the lag to expect."""
+    positions = measured.groupBy(*_POSITION_KIND, "scale").agg(
         F.count("size").alias("entries"), _quartiles("size").alias("own_size"), F.median("lag").alias("lag")
     )
-    positions = materialize(positions.join(commitments, POSITION, "left"))
+    positions = materialize(positions)
 
     # Every position has one vote, so that a pooled one does not set the standard for its whole fund.
     size = F.col("own_size")[1]
-    votes = {"size": size, "share": F.floor((size - F.col("scale")) * 100 + 0.5) / 100, "lag": F.col("lag")}
+    votes = {"size": size, "share": _in_hundredths(size - F.col("scale")), "lag": F.col("lag")}
     funds = positions.groupBy(*_FUND_KIND).agg(
         *[_quartiles(vote, _ENOUGH_PEERS).alias(f"fund_{name}") for name, vote in votes.items()]
     )
     everyone = positions.groupBy("kind").agg(*[_quartiles(vote).alias(f"any_{name}") for name, vote in votes.items()])
 
-    own = F.when(has_ids() & (F.col("entries") >= _ENOUGH_PEERS), F.col("own_size"))
+    has_own_habits = has_ids() & (F.col("entries") >= _ENOUGH_PEERS)
     shares = F.when(F.col("scale").isNotNull(), F.coalesce("fund_share", "any_share"))
     pro_rata = F.transform(shares, lambda share: share + F.col("scale"))
-    return attach(positions, attach(funds, everyone, ["kind"]), _FUND_KIND).select(
+    quartiles = attach(positions, attach(funds, everyone, ["kind"]), _FUND_KIND).select(
         *_POSITION_KIND,
-        F.coalesce(own, pro_rata, "fund_size", "any_size").alias("usual_size"),
-        F.coalesce("fund_lag", "any_lag").alias("usual_lag"),
+        has_own_habits.alias("has_own_habits"),
+        F.coalesce(F.when(has_own_habits, F.col("own_size")), pro_rata, "fund_size", "any_size").alias("size"),
+        F.coalesce("fund_lag", "any_lag").alias("lag"),
     )
+    yardsticks = {**_yardstick("size", _AMOUNT_SPREAD), **_yardstick("lag", _LAG_SPREAD)}
+    return quartiles.withColumns(yardsticks).drop("size", "lag")
 
 
-def _lone_days(measured: DataFrame) -> DataFrame:
-    """The days on which a fund has a single entry of a kind, with the share of its entries that are so alone."""
-    days = measured.where(~F.col("cancels")).groupBy(*_FUND_KIND, "trade_date").count().dropna()
-    alone = F.col("count") == 1
-    # One row per day: the calendar bounds this window.
-    fund = Window.partitionBy(*_FUND_KIND)
-    rarity = F.count_if(alone).over(fund) / F.sum("count").over(fund)
-    return days.withColumn("rarity", rarity).where(alone).drop("count")
+def _yardstick(name: str, least_spread: float) -> dict[str, Column]:
+    lower, median, upper = (F.col(name)[index] for index in range(3))
+    spread = F.greatest((upper - lower) / _QUARTILE_RANGE_PER_DEVIATION, F.lit(least_spread))
+    return {f"usual_{name}": median, f"{name}_spread": spread}
 
 
-def _deviations(name: str, least_spread: float) -> Column:
-    usual = F.col(f"usual_{name}")
-    spread = (usual[2] - usual[0]) / _QUARTILE_RANGE_PER_DEVIATION
-    return (F.col(name) - usual[1]) / F.greatest(spread, F.lit(least_spread))
+def _fund_days(measured: DataFrame) -> DataFrame:
+    """Per fund, kind and day: the usual share if there are several entries, the `rarity` if there is one.
+
+    Rarity is the part of the fund's entries of that kind which have their day to themselves.
+    """
+    dated = measured.where(~F.col("cancels")).dropna(subset=["entity_id", "trade_date"])
+    share = _quartiles(_in_hundredths(F.col("size") - F.col("scale")), _ENOUGH_ON_A_DAY)[1]
+    days = dated.groupBy(*_FUND_KIND, "trade_date").agg(F.count("*").alias("entries"), share.alias("day_share"))
+    alone = F.col("entries") == 1
+    # One row per day: the calendar bounds this window.
+    fund = Window.partitionBy(*_FUND_KIND)
+    rarity = F.count_if(alone).over(fund) / F.sum("entries").over(fund)
+    return days.withColumn("rarity", F.when(alone, rarity)).drop("entries")
 
 
 def score_entries(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -99,27 +118,31 @@ def score_entries(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     `score` combines the two, and from ALERT_SCORE on `reason` names the strongest sign.
     """
-    measured = materialize(_measure(entries))
-    compared = attach(measured, _yardsticks(measured, snapshots), _POSITION_KIND)
-    compared = attach(compared, _lone_days(measured), [*_FUND_KIND, "trade_date"])
+    measured = materialize(_measure(entries, snapshots))
+    on_the_day = F.when(~F.col("has_own_habits") & ~F.col("cancels"), F.col("day_share") + F.col("scale"))
+    compared = (
+        measured.transform(attach, _habits(measured), _POSITION_KIND)
+        .transform(attach, _fund_days(measured), [*_FUND_KIND, "trade_date"])
+        .withColumn("usual_size", F.coalesce(on_the_day, "usual_size"))
+    )
 
-    amount = _deviations("size", _AMOUNT_SPREAD)
+    excess = (F.col("size") - F.col("usual_size")) / F.col("size_spread")
+    delay = (F.col("lag") - F.col("usual_lag")) / F.col("lag_spread")
     # The last call on a commitment is whatever remains, so a small amount is only half as telling.
-    amount_signs = {"amount_too_large": amount, "amount_too_small": -amount / 2}
+    amount_signs = {"amount_too_large": excess, "amount_too_small": -excess / 2}
     timing_signs = {
         "booked_before_trade": F.when(F.col("posted_date") < F.col("trade_date"), ALERT_SCORE + F.col("lag")),
-        "booked_late": F.when(F.col("posted_date") > F.col("trade_date"), _deviations("lag", _LAG_SPREAD)),
+        "booked_late": F.when(F.col("posted_date") > F.col("trade_date"), delay),
         "off_schedule": -F.log10("rarity"),
     }
     signs = amount_signs | timing_signs
-    scored = compared.withColumns(signs).withColumns(
-        {
-            "expected_size": F.pow(10.0, F.col("usual_size")[1]).try_cast(MONEY),
-            "amount_score": F.abs(F.greatest(*amount_signs, F.lit(0.0))),
-            "timing_score": F.abs(F.greatest(*timing_signs, F.lit(0.0))),
-        }
-    )
-    score = F.hypot("amount_score", "timing_score")
     strongest = F.greatest(*[F.struct(F.col(sign).alias("score"), F.lit(sign).alias("sign")) for sign in signs])
-    reason = F.when(score >= ALERT_SCORE, strongest["sign"])
-    return scored.select(*_SHOWN, "expected_size", "amount_score", "timing_score", score.alias("score"), reason.alias("reason"))
+    return (
+        compared.withColumns(signs)
+        .withColumn("expected_size", F.pow(10.0, "usual_size").try_cast(MONEY))
+        .withColumn("amount_score", F.abs(F.greatest(*amount_signs, F.lit(0.0))))
+        .withColumn("timing_score", F.abs(F.greatest(*timing_signs, F.lit(0.0))))
+        .withColumn("score", F.hypot("amount_score", "timing_score"))
+        .withColumn("reason", F.when(F.col("score") >= ALERT_SCORE, strongest["sign"]))
+        .select(*_SHOWN, "expected_size", "amount_score", "timing_score", "score", "reason")
+    )

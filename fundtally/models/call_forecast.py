@@ -6,7 +6,7 @@ and keeps the one with the least absolute error. Training is a single aggregatio
 arithmetic, so it scales with the cluster and a rerun gives the very same forecasts.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from fundtally.functions.instructions import has_ids
 from fundtally.functions.money import or_zero, total
 from fundtally.operators.funding import position_totals
 from fundtally.operators.keyed import attach
-from fundtally.operators.ledger import dedupe_latest, filter_types
+from fundtally.operators.ledger import current_entries_traded, dedupe_latest, filter_types
+from fundtally.quarters import next_quarter_end
 from fundtally.schemas import POSITION
 from fundtally.session import materialize
 
@@ -26,13 +27,9 @@ _POOLED_CALLS = 8
 _SEGMENT = ["pace", "fund_quiet_months"]
 
 
-def _daily_calls(deliveries: DataFrame) -> DataFrame:
-    calls = filter_types(dedupe_latest(deliveries), ["Contribution"]).where(has_ids())
-    return calls.groupBy(*POSITION, "trade_date").agg(total(F.abs("value")).alias("called"))
-
-
-def _in_next_quarter(day: Column) -> Column:
-    return (F.col("trade_date") > day) & (F.col("trade_date") <= _quarter_after(day))
+def _calls(entries: DataFrame, *keys: str) -> DataFrame:
+    calls = filter_types(entries, ["Contribution"]).where(has_ids())
+    return calls.groupBy(*POSITION, *keys).agg(total(F.abs("value")).alias("called"))
 
 
 def _quarter_after(day: Column) -> Column:
@@ -41,26 +38,28 @@ def _quarter_after(day: Column) -> Column:
 
 def _observations(deliveries: DataFrame, snapshots: DataFrame, adjustments: DataFrame) -> DataFrame:
     """One row per position and snapshot: its segment, what it can be called on, and what was called next."""
-    contributed = F.col("total_contributions")
-    stated = F.coalesce("inception_unfunded", F.col("total_commitments") - contributed)
-    held = snapshots.where(has_ids()).distinct().groupBy(*POSITION, "snapshot_date").agg(
-        total(F.coalesce("total_commitments", contributed + F.col("inception_unfunded"))).alias("commitment"),
-        total(stated).alias("stated_uncalled"),
+    committed, contributed, stated = map(F.col, ("total_commitments", "total_contributions", "inception_unfunded"))
+    lots = snapshots.where(has_ids()).select(*POSITION, "snapshot_date", committed, contributed, stated).distinct()
+    held = lots.groupBy(*POSITION, "snapshot_date").agg(
+        total(F.coalesce(committed, contributed + stated)).alias("commitment"),
+        total(F.coalesce(stated, committed - contributed)).alias("stated_uncalled"),
     )
     prior = position_totals(adjustments.distinct(), ["prior_calls"], "adjustment_count")
     uncalled = F.greatest(F.col("stated_uncalled") - or_zero("prior_calls"), F.lit(0))
 
     day = F.col("snapshot_date")
     days_ago = F.datediff(day, "trade_date")
+    in_next_quarter = (days_ago < 0) & (F.col("trade_date") <= _quarter_after(day))
+    # Both sides have one row per position and day, so the calendar bounds what a position joins.
     positions = (
         held.join(prior, POSITION, "left")
-        .join(_daily_calls(deliveries), POSITION, "left")
+        .join(_calls(dedupe_latest(deliveries), "trade_date"), POSITION, "left")
         .groupBy(*POSITION, day, "commitment", uncalled.alias("uncalled"))
         .agg(
             F.count_if(days_ago.between(0, 364)).alias("calls_last_year"),
             total(F.when(days_ago.between(0, 364), F.col("called"))).alias("called_last_year"),
             F.min(F.when(days_ago >= 0, days_ago)).alias("quiet_days"),
-            total(F.when(_in_next_quarter(day), F.col("called"))).alias("called_next"),
+            total(F.when(in_next_quarter, F.col("called"))).alias("called_next"),
         )
     )
     positions = materialize(positions)
@@ -88,27 +87,30 @@ def _best_percentages(examples: DataFrame) -> DataFrame:
     # the sums do not depend on the order in which tasks finish.
     called = F.least("called_next", "base")
     error = F.floor(F.abs(_forecast(F.col("percent")) - called) / F.col("base") * 1e6)
-    trials = examples.where((F.col("base") > 0) & (F.col("uncalled") > 0)).withColumn("percent", F.explode(F.lit(_PERCENTAGES)))
+    callable_positions = examples.where((F.col("base") > 0) & (F.col("uncalled") > 0))
+    trials = callable_positions.withColumn("percent", F.explode(F.lit(_PERCENTAGES)))
     errors = trials.rollup("percent", *_SEGMENT).agg(F.sum(error).alias("error")).where(F.col("pace").isNotNull())
     return errors.groupBy(*_SEGMENT).agg(F.min(F.struct("error", "percent"))["percent"].alias("percent"))
 
 
 def forecast_calls(deliveries: DataFrame, snapshots: DataFrame, adjustments: DataFrame, as_of: date) -> DataFrame:
-    """The calls `predicted` for the quarter after a snapshot day, from only what was known on that day."""
+    """The calls `predicted` for the quarter after a quarter end, from only what was known on that day."""
     day = F.col("snapshot_date")
-    observed = _observations(deliveries.where(F.col("export_date") <= as_of), snapshots.where(day <= as_of), adjustments)
-    # Six paces times nine spells of quiet: the whole model is at most 54 numbers.
-    model = _best_percentages(observed.where(_quarter_after(day) <= as_of)).collect()
-    segment = F.concat_ws("/", *_SEGMENT)
-    learnt = {"/".join(str(row[name]) for name in _SEGMENT if row[name] is not None): row.percent for row in model}
-    table = F.map_from_arrays(F.lit(["", *learnt]), F.lit([0, *learnt.values()]))
-    percent = F.coalesce(table[segment], table[F.col("pace").cast("string")], F.lit(0))
-    return observed.where(day == as_of).select(*POSITION, _forecast(percent).alias("predicted"))
+    known = deliveries.where(F.col("export_date") <= as_of)
+    observed = _observations(known, snapshots.where(day <= as_of), adjustments)
+    # Six paces times nine spells of quiet: the whole model is at most 54 rows.
+    model = materialize(_best_percentages(observed.where(_quarter_after(day) <= as_of)))
+    fallback = model.where(F.col("fund_quiet_months").isNull()).select("pace", F.col("percent").alias("pace_percent"))
+    return (
+        observed.where(day == as_of)
+        .transform(attach, F.broadcast(model), _SEGMENT)
+        .transform(attach, F.broadcast(fallback), ["pace"])
+        .select(*POSITION, _forecast(F.coalesce("percent", "pace_percent", F.lit(0))).alias("predicted"))
+    )
 
 
 def backtest_calls(deliveries: DataFrame, snapshots: DataFrame, adjustments: DataFrame, as_of: date) -> DataFrame:
-    """The forecast made on a past day, beside the `actual` calls that the whole ledger now shows."""
-    calls = filter_types(dedupe_latest(deliveries), ["Contribution"]).where(_in_next_quarter(F.lit(as_of)))
-    actual = calls.groupBy(*POSITION).agg(total(F.abs("value")).alias("actual"))
-    forecast = forecast_calls(deliveries, snapshots, adjustments, as_of)
-    return forecast.join(actual, POSITION, "left").withColumn("actual", or_zero("actual"))
+    """The forecast made at a past quarter end, beside the `actual` calls that the whole ledger now shows."""
+    actual = _calls(current_entries_traded(deliveries, as_of + timedelta(1), next_quarter_end(as_of)))
+    compared = forecast_calls(deliveries, snapshots, adjustments, as_of).join(actual, POSITION, "left")
+    return compared.select(*POSITION, "predicted", or_zero("called").alias("actual"))

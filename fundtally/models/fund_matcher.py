@@ -31,7 +31,8 @@ def learn_habits(examples: DataFrame, funds: DataFrame) -> DataFrame:
     names = first_per_key(funds, ["entity_id"], [F.desc("holdings"), "name"]).select("entity_id", "name")
     spellings = attach(examples.select("entity_id", "investment").distinct(), names, ["entity_id"]).dropna()
     aligned = spellings.select(_words("investment").alias("typed"), _words("name").alias("official"))
-    return aligned.select(F.inline(F.arrays_zip("typed", "official"))).fillna(_NO_WORD).groupBy("typed", "official").count()
+    word_pairs = aligned.select(F.inline(F.arrays_zip("typed", "official"))).fillna(_NO_WORD)
+    return word_pairs.groupBy("typed", "official").count()
 
 
 def _corrections(habits: DataFrame, funds: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def _corrections(habits: DataFrame, funds: DataFrame) -> DataFrame:
     usual = habits.groupBy(F.col("typed").alias("word")).agg(
         F.max(F.struct("count", "official")).alias("usual"), F.sum("count").alias("seen")
     )
-    learnt = usual.where(F.col("usual.count") * 2 > F.col("seen")).select("word", F.col("usual.official").alias("instead"))
+    has_majority = F.col("usual.count") * 2 > F.col("seen")
+    learnt = usual.where(has_majority).select("word", F.col("usual.official").alias("instead"))
     return learnt.join(funds.select(F.explode(_words("name")).alias("word")).distinct(), "word", "left_anti")
 
 
@@ -71,8 +73,8 @@ def match_names(names: DataFrame, examples: DataFrame, snapshots: DataFrame) ->
 
     `confidence` is the similarity of the corrected name, divided among the funds that go by it.
     """
-    funds = snapshots.where(F.col("entity_id").isNotNull() & (F.col("security_name") != ""))
-    funds = materialize(funds.groupBy("entity_id", F.col("security_name").alias("name")).agg(F.count("*").alias("holdings")))
+    held = snapshots.select("entity_id", F.col("security_name").alias("name")).dropna().where(F.col("name") != "")
+    funds = materialize(held.groupBy("entity_id", "name").agg(F.count("*").alias("holdings")))
     habits = materialize(learn_habits(examples, funds))
 
     in_full = funds.withColumns({"text": _as_text(_words("name")), "in_full": F.lit(True)})
@@ -83,7 +85,8 @@ def match_names(names: DataFrame, examples: DataFrame, snapshots: DataFrame) ->
     )
     aliases, corrected = materialize_all(aliases, _rewrite(names, _corrections(habits, funds)))
 
-    matches = attach(best_matches(corrected, aliases, LEAST_SIMILARITY), aliases.withColumnRenamed("text", "match"), ["match"])
+    closest = best_matches(corrected, aliases, LEAST_SIMILARITY)
+    matches = attach(closest, aliases.withColumnRenamed("text", "match"), ["match"])
     confidence = F.col("similarity") / F.col("namesakes")
     return attach(corrected, matches, ["text"]).select("name", "predicted_entity_id", confidence.alias("confidence"))
 
@@ -92,5 +95,6 @@ def assign_funds(register: DataFrame, snapshots: DataFrame, since: date) -> Data
     """Predict the fund of each instruction given since a day, from its typed name and earlier instructions."""
     typed = register.where(strip("investment") != "")
     examples = typed.where((F.col("instruction_date") < since) & F.col("entity_id").isNotNull())
-    new = typed.where(F.col("instruction_date") >= since).select("src_order", "entity_id", F.col("investment").alias("name"))
+    recent = typed.where(F.col("instruction_date") >= since)
+    new = recent.select("src_order", "entity_id", F.col("investment").alias("name"))
     return attach(new, match_names(new, examples, snapshots), ["name"]).drop("name").fillna({"confidence": 0.0})

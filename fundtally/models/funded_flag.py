@@ -1,8 +1,8 @@
 """How likely a position is to be open, judging only by the platform's figures.
 
 Positions are described by a handful of banded features, and the probability is the share of open
-positions among those described alike. A rare description leans on a coarser one, and that on the
-overall share. Owners are divided into folds, and each position is scored from the counts of the
+positions among those described alike. A rare description leans on a coarser one, and the coarsest
+on even odds. Owners are divided into folds, and each position is scored from the counts of the
 other folds, so no owner's own flags can vouch for themselves. Training is one count per fold and
 description, whatever the number of positions.
 """
@@ -10,10 +10,9 @@ description, whatever the number of positions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtally.analytics.controls import TOLERANCE
 from fundtally.functions.entries import PAYMENT_TYPES, cash_moved, has_type
 from fundtally.functions.instructions import has_ids
-from fundtally.functions.money import or_zero, total
+from fundtally.functions.money import TOLERANCE, or_zero, total
 from fundtally.operators.funding import position_totals
 from fundtally.operators.register import any_unfunded
 from fundtally.schemas import POSITION
@@ -23,22 +22,24 @@ FOLDS = 10
 # How many positions' worth of weight the coarser estimate has.
 _PRIOR_WEIGHT = 10
 # Descriptions from coarse to fine. Every feature has at most six values.
-_LEVELS = [[], ["uncalled_band", "platform_says_unfunded"], ["ledger_falls_short", "transferred", "adjusted"]]
+_LEVELS = [["uncalled_band"], ["platform_says_unfunded"], ["ledger_falls_short", "transferred", "adjusted"]]
 _FEATURES = [name for level in _LEVELS for name in level]
 
 
 def describe_positions(holdings: DataFrame, adjustments: DataFrame, entries: DataFrame) -> DataFrame:
     """The features of every held position. A missing figure is a value of its own."""
-    held = holdings.where(has_ids()).distinct().groupBy(*POSITION).agg(
-        *[F.sum(name).alias(name) for name in ("total_commitments", "total_contributions", "inception_unfunded")]
-    )
+    figures = ["total_commitments", "total_contributions", "inception_unfunded"]
+    lots = holdings.where(has_ids()).select(*POSITION, *figures).distinct()
+    held = lots.groupBy(*POSITION).agg(*[F.sum(name).alias(name) for name in figures])
     prior = position_totals(adjustments.distinct(), ["prior_calls"], "adjustment_count")
     booked = entries.groupBy(*POSITION).agg(
-        total(cash_moved([*PAYMENT_TYPES, "Transfer In"])).alias("booked"), F.bool_or(has_type("Transfer In")).alias("transferred")
+        total(cash_moved([*PAYMENT_TYPES, "Transfer In"])).alias("booked"),
+        F.bool_or(has_type("Transfer In")).alias("transferred"),
     )
     commitment, stated = F.col("total_commitments"), F.col("inception_unfunded")
     uncalled = F.coalesce(commitment - F.col("total_contributions"), stated) - or_zero("prior_calls")
-    band = F.when(uncalled < -TOLERANCE, 0).when(uncalled <= TOLERANCE, 1).when(uncalled >= commitment, 3).when(uncalled > 0, 2)
+    overpaid, paid, untouched = uncalled < -TOLERANCE, uncalled <= TOLERANCE, uncalled >= commitment
+    band = F.when(overpaid, 0).when(paid, 1).when(untouched, 3).when(uncalled.isNotNull(), 2)
     features = {
         "uncalled_band": band,
         "platform_says_unfunded": stated > TOLERANCE,
@@ -68,7 +69,9 @@ def _fit(examples: DataFrame) -> DataFrame:
     return cells.select("fold", *_FEATURES, probability.alias("open_probability"))
 
 
-def score_open_positions(register: DataFrame, holdings: DataFrame, adjustments: DataFrame, entries: DataFrame) -> DataFrame:
+def score_open_positions(
+    register: DataFrame, holdings: DataFrame, adjustments: DataFrame, entries: DataFrame
+) -> DataFrame:
     """For every registered and held position: the register's `is_open`, and the model's `open_probability`."""
     labels = register.groupBy(*POSITION).agg(any_unfunded().alias("is_open"))
     examples = describe_positions(holdings, adjustments, entries).join(labels, POSITION)

@@ -40,6 +40,7 @@ WEIGHTS = {
     "side": (0, -4),
 }
 LEAST_SCORE = 6
+# Up to the first value two rows agree, beyond the second they disagree, and in between it is open.
 _SAME_TIME_DAYS = (45, 120)
 _SAME_NAME_SIMILARITY = (0.6, 0.3)
 _DESK_ROW = ["file_id", "sheet", "row_no"]
@@ -83,22 +84,26 @@ def _evidence(desk: Column, stored: Column) -> Column:
         "time": F.when(days_apart <= _SAME_TIME_DAYS[0], True).when(days_apart > _SAME_TIME_DAYS[1], False),
         "side": same("buys"),
     }
-    return sum(F.when(agrees, WEIGHTS[name][0]).when(~agrees, WEIGHTS[name][1]).otherwise(0) for name, agrees in agreements.items())
+    return sum(
+        F.when(agreements[matter], for_agreeing).when(~agreements[matter], for_disagreeing).otherwise(0)
+        for matter, (for_agreeing, for_disagreeing) in WEIGHTS.items()
+    )
+
+
+def _block(fields: list[str]) -> Column:
+    """What rows share if they agree on the fields, or null for a row that lacks one of them."""
+    values = [F.col("features")[name] for name in fields]
+    return F.when(F.least(*[value.isNotNull() for value in values]), F.xxhash64(*values))
 
 
 def _proposals(desks: DataFrame, stored: DataFrame) -> DataFrame:
     """The pairs of `desk_row` and `src_order` that some rule proposes, with the first such rule."""
-    features = F.col("features")
-    blocks = [
-        F.when(F.least(*[features[name].isNotNull() for name in fields]), F.xxhash64(*[features[name] for name in fields]))
-        for fields in RULES.values()
-    ]
     rows = desks.unionByName(stored, allowMissingColumns=True).select(
         "desk_row",
         "src_order",
         "features.day",
         F.col("src_order").isNull().alias("from_desk"),
-        F.posexplode(F.array(*blocks)).alias("rule_no", "block"),
+        F.posexplode(F.array(*map(_block, RULES.values()))).alias("rule_no", "block"),
     )
     queues = OrderedGroups(["block", "rule_no", "from_desk"], [F.col("day").isNull(), "day", "desk_row", "src_order"])
     queued = queues.with_running(rows.where(F.col("block").isNotNull()), "turn", F.sum, F.lit(1))

@@ -38,17 +38,21 @@ def lookback(rows: DataFrame, day_column: str, as_of: date, days: int) -> DataFr
     return rows.where(F.col(day_column).between(as_of - timedelta(days), as_of))
 
 
-def recent_entries(deliveries: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The current entries traded in the lookback period, with their age in days.
+def current_entries_traded(deliveries: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The current entries traded in a recent period, both days included.
 
     Versions are settled before trade dates are tested, or an entry restated to an earlier day would
     come back through its old version. But a row posted before every row of the period cannot replace
     any of them, and that keeps the older ledger out of the shuffle.
     """
-    posted = F.col("posted_date")
-    first_posting = lookback(deliveries, "trade_date", as_of, days).agg(F.min(posted)).scalar()
-    rivals = deliveries.where(posted.isNull() | (posted >= first_posting))
-    recent = lookback(dedupe_latest(rivals), "trade_date", as_of, days)
+    posted, in_period = F.col("posted_date"), F.col("trade_date").between(first_day, last_day)
+    first_posting = deliveries.where(in_period).agg(F.min(posted)).scalar()
+    return dedupe_latest(deliveries.where(posted.isNull() | (posted >= first_posting))).where(in_period)
+
+
+def recent_entries(deliveries: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The current entries traded in the lookback period of a day, with their age in days."""
+    recent = current_entries_traded(deliveries, as_of - timedelta(days), as_of)
     return recent.select(*ENTRY_COLUMNS, F.datediff(F.lit(as_of), "trade_date").alias("days_old"))
 
 

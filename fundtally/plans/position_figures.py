@@ -9,7 +9,9 @@ from fundtally.operators.funding import HELD_AMOUNTS
 from fundtally.schemas import DATE, LONG, POSITION, TEXT, TOTAL, schema_of
 from fundtally.sinks.tables import StoredTable
 
-_FIGURES = schema_of(owner_id=LONG, entity_id=LONG, snapshot_date=DATE, **dict.fromkeys(HELD_AMOUNTS, TOTAL), action=TEXT)
+_FIGURES = schema_of(
+    owner_id=LONG, entity_id=LONG, snapshot_date=DATE, **dict.fromkeys(HELD_AMOUNTS, TOTAL), action=TEXT
+)
 
 
 def merge_holdings(holdings: DataFrame, root: str) -> DataFrame:

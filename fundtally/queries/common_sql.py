@@ -65,6 +65,14 @@ INSTRUCTIONS = """(
                    transaction_type, initial_trade_executed, received, fully_funded, completed) IS NOT NULL
 )"""
 
+LINES = f"""(
+    SELECT * REPLACE (
+        CASE WHEN {strip("account")} NOT IN ('nan', 'None') THEN {strip("account")} ELSE '' END AS account,
+        CASE WHEN owner_id IS NULL AND entity_id IS NULL AND coalesce({strip("instrument")}, '') IN ('', 'nan')
+             THEN {strip("investment")} ELSE {strip("instrument")} END AS instrument
+    ) FROM {INSTRUCTIONS}
+)"""
+
 POSITION_FUNDING = f"""(
     SELECT *, coalesce(contributed, 0) + coalesce(called_before, 0) AS paid,
            commitment - paid + coalesce(returned, 0) + coalesce(returned_before, 0) AS unfunded
@@ -73,7 +81,7 @@ POSITION_FUNDING = f"""(
                bool_or({says_no("fully_funded")}) AS is_open, min(src_order) AS first_order
         FROM register_rows WHERE {IDENTIFIED} GROUP BY ALL
     ) LEFT JOIN (
-        SELECT owner_id, entity_id, true AS is_held,
+        SELECT owner_id, entity_id, true AS is_held, {total("market_value")} AS worth,
                sum(total_contributions) AS contributed, sum(capital_returned) AS returned,
                {total("total_commitments")} AS platform_commitment, {total("inception_unfunded")} AS platform_unfunded
         FROM {CLOSING_HOLDINGS} GROUP BY ALL

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtally.analytics import controls
+from fundtally.analytics import controls, follow_up, register_checks
 from fundtally.analytics.cancellations import match_cancellations
-from fundtally.queries.calendar import CLOSING_DAY
+from fundtally.queries.defaults import CLOSING_DAY
 from fundtally.session import materialize
 from fundtally.sources.book import Book
 from fundtally.sources.register_workbooks import prepare_register, union_register
@@ -14,48 +14,89 @@ from fundtally.sources.workbooks import scan_workbooks
 
 
 def position_coverage(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """Show for every position which of the register, the holdings and the ledger know it."""
+    """Show for every position which of the register, the holdings and the ledger know it.
+
+    The report starts from the register, so an 'unregistered' position is missing from it altogether.
+    """
     book = Book(spark, data_dir)
     return controls.position_coverage(book.register, book.holdings(day), book.entries)
 
 
 def contribution_breaks(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """List positions whose ledger does not add up to the contributions and returns in the holdings."""
+    """List positions whose ledger does not add up to the contributions and returns in the holdings.
+
+    Differences of up to a dollar pass. `has_transfers` marks ledgers that are expected to fall short.
+    """
     book = Book(spark, data_dir)
     return controls.contribution_breaks(book.entries, book.holdings(day))
 
 
 def commitment_breaks(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """List positions on whose commitment the register and the platform disagree."""
+    """List positions on whose commitment the register and the platform disagree.
+
+    The report trusts the register, so its unfunded capital is shown beside the platform's own.
+    """
     book = Book(spark, data_dir)
     return controls.commitment_breaks(book.register, book.holdings(day), book.adjustments)
 
 
 def funded_flag_conflicts(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """List positions whose funded flag is at odds with what has been paid."""
+    """List positions whose funded flag is at odds with what has been paid.
+
+    The flag alone decides between Open and Closed, and it is kept by hand.
+    """
     book = Book(spark, data_dir)
     return controls.funded_flag_conflicts(book.register, book.holdings(day), book.adjustments)
 
 
 def missing_transfer_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List transfers that lack an adjustment, and adjustments that lack a transfer."""
+    """List transfers that lack an adjustment, and adjustments that lack a transfer.
+
+    Without its adjustment, a transferred position seems to owe capital that it paid long ago.
+    """
     book = Book(spark, data_dir)
     return controls.missing_transfer_adjustments(book.entries, book.adjustments)
 
 
 def report_fanout_audit(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """Measure the extra rows and commitments that repeated keys put into the report."""
+    """Measure the extra rows and commitments that repeated keys put into the report.
+
+    Anyone who sums a column of the report counts these twice.
+    """
     book = Book(spark, data_dir)
     return controls.fanout_audit(book.register, book.holdings(day), book.adjustments)
 
 
 def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the entry that each cancellation reverses, if there is one."""
+    """Find the entry that each cancellation reverses, if there is one.
+
+    It is the nearest earlier entry of the same position, type and size that is not reversed yet.
+    """
     return match_cancellations(Book(spark, data_dir).entries)
 
 
+def missed_capital_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the calls that most of a fund's investors paid and one position did not.
+
+    Either the owner failed to pay, or the entry was lost or booked under a wrong id, type or day.
+    """
+    return follow_up.missed_calls(Book(spark, data_dir).entries)
+
+
+def sale_instruction_status(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
+    """Follow up each instruction to sell or liquidate: what was sold since, and what remains to be sold.
+
+    The report only tracks capital going in, so an exit that has stalled would go unnoticed.
+    """
+    book = Book(spark, data_dir)
+    return follow_up.sale_status(book.register, book.entries, book.holdings(day))
+
+
 def report_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the statuses in the stored register with those in the desks' newer workbooks."""
+    """Compare the statuses in the stored register with those in the desks' newer workbooks.
+
+    One row per family and instrument that 'opened', 'closed', was 'added' or was 'removed'.
+    """
     book = Book(spark, data_dir)
     desks = materialize(union_register(prepare_register(scan_workbooks(book.register_workbooks))))
-    return controls.status_changes(book.register, desks)
+    return register_checks.status_changes(book.register, desks)

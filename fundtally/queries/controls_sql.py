@@ -6,6 +6,7 @@ from fundtally.queries.common_sql import (
     IDENTIFIED,
     INSTRUCTIONS,
     POSITION_FUNDING,
+    cash,
     same_position,
     total,
 )
@@ -29,7 +30,8 @@ SELECT owner_id, entity_id,
        distribution + sell AS ledger_returned, held_returned, held_returned - ledger_returned AS returned_gap,
        transfer_types IS NOT NULL AS has_transfers
 FROM ({POSITION_ACTIVITY}) JOIN (
-    SELECT owner_id, entity_id, {total("total_contributions")} AS held_paid, {total("capital_returned")} AS held_returned
+    SELECT owner_id, entity_id,
+           {total("total_contributions")} AS held_paid, {total("capital_returned")} AS held_returned
     FROM {CLOSING_HOLDINGS} GROUP BY ALL
 ) USING (owner_id, entity_id)
 WHERE abs(paid_gap) > 1 OR abs(returned_gap) > 1"""
@@ -66,3 +68,31 @@ WITH registered AS (
 SELECT owner_id, entity_id, register_count, holding_count, adjustment_count,
        register_count * (factor - 1) AS extra_rows, (committed * (factor - 1))::DECIMAL(38,4) AS overstated_commitment
 FROM (SELECT *, greatest(holding_count, 1) * greatest(adjustment_count, 1) AS factor FROM counted) WHERE factor > 1"""
+
+MISSED_CAPITAL_CALLS = f"""
+WITH payments AS (
+    SELECT DISTINCT owner_id, entity_id, trade_date AS call_date
+    FROM {CURRENT} WHERE type = 'Contribution' AND {IDENTIFIED} AND trade_date IS NOT NULL
+), due AS (
+    SELECT owner_id, entity_id, call_date, payers, count(*) OVER (PARTITION BY entity_id, call_date) AS investors
+    FROM (SELECT owner_id, entity_id, min(call_date) AS since, max(call_date) AS until FROM payments GROUP BY ALL)
+    JOIN (SELECT entity_id, call_date, count(*) AS payers FROM payments GROUP BY ALL) USING (entity_id)
+    WHERE call_date BETWEEN since AND until
+)
+SELECT * FROM due ANTI JOIN payments USING (owner_id, entity_id, call_date)
+WHERE payers >= 3 AND payers * 2 > investors"""
+
+SALE_INSTRUCTION_STATUS = f"""
+SELECT *, CASE WHEN first_sale IS NULL THEN 'not_executed'
+               WHEN transaction_type = 'Liquidate' AND remaining_value > 1 THEN 'still_held'
+               ELSE 'executed' END AS status
+FROM (
+    SELECT r.src_order, r.owner_id, r.entity_id, transaction_type, instruction_date,
+           min(trade_date) FILTER (type = 'Sell') AS first_sale, {total(cash("Sell"))} AS proceeds,
+           coalesce(min(worth), 0) AS remaining_value
+    FROM (SELECT * FROM register_rows WHERE {IDENTIFIED} AND instruction_date IS NOT NULL) r
+    LEFT JOIN {CURRENT} e ON {same_position("r", "e")} AND trade_date >= instruction_date
+    LEFT JOIN (SELECT owner_id, entity_id, sum(market_value) AS worth FROM {CLOSING_HOLDINGS} GROUP BY ALL) h
+        ON {same_position("r", "h")}
+    WHERE transaction_type IN ('Sell', 'Liquidate') GROUP BY 1, 2, 3, 4, 5
+)"""

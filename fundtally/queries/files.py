@@ -4,19 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtally.analytics.intake_checks import feed_gaps, trailer_audit
 from fundtally.plans import intake
 from fundtally.plans.position_figures import merge_holdings
-from fundtally.queries.calendar import LANDING_DAY, previous_quarter_end
+from fundtally.quarters import previous_quarter_end
+from fundtally.queries.defaults import LANDING_DAY
 from fundtally.session import scratch_folder
 from fundtally.sinks.tables import replace_table
 from fundtally.sources.book import Book
-from fundtally.sources.holdings_responses import current_holdings, job_outcomes, parse_responses
+from fundtally.sources.holdings_responses import current_holdings, job_outcomes, parse_responses, results
 from fundtally.sources.register_workbooks import prepare_adjustments, rejected_cells
 from fundtally.sources.workbooks import scan_workbooks, workbook_cells
 
 
 def ledger_export_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the transactions of the usable ledger workbooks, each with its file and row number."""
+    """Load the transactions of the usable ledger workbooks, each with its file and row number.
+
+    Other files go to a quarantine. Run again with the same output, it loads only new files.
+    """
     return intake.load_ledger_exports(Book(spark, data_dir).ledger_exports, output or scratch_folder(spark, "exports"))
 
 
@@ -25,8 +30,20 @@ def ledger_export_audit(spark: SparkSession, data_dir: str, output: str | None =
     return intake.audit_ledger_exports(Book(spark, data_dir).ledger_exports, output or scratch_folder(spark, "exports"))
 
 
+def ledger_feed_gaps(spark: SparkSession, data_dir: str, day: date = LANDING_DAY) -> DataFrame:
+    """List for each ledger feed the days that no sound export covers, so that they can be asked for again.
+
+    An export reaches back only five days. After a longer run of broken or missing files, the
+    entries in between never arrive.
+    """
+    return feed_gaps(scan_workbooks(Book(spark, data_dir).ledger_exports), day)
+
+
 def register_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every value in every sheet of the register workbooks, whatever their layout."""
+    """List every value in every sheet of the register workbooks, whatever their layout.
+
+    One row per cell, with its coordinates and header, for looking into files that will not load.
+    """
     return workbook_cells(scan_workbooks(Book(spark, data_dir).register_workbooks))
 
 
@@ -37,12 +54,18 @@ def register_workbook_audit(spark: SparkSession, data_dir: str, output: str | No
 
 
 def register_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build one typed register from the current and historical sheets of all accepted workbooks."""
+    """Build one typed register from the current and historical sheets of all accepted workbooks.
+
+    Columns are found by their headers, in any order. Optional ones that a file lacks get defaults.
+    """
     return intake.load_registers(Book(spark, data_dir).register_workbooks, output or scratch_folder(spark, "registers"))
 
 
 def register_cell_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tell the desks which of their ids, amounts and dates cannot be read."""
+    """Tell the desks which of their ids, amounts and dates cannot be read.
+
+    Loading turns such a cell into null without complaint.
+    """
     rejects = rejected_cells(scan_workbooks(Book(spark, data_dir).register_workbooks))
     return replace_table(rejects, output or scratch_folder(spark, "rejects"))
 
@@ -53,24 +76,44 @@ def transfer_adjustment_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdings_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Flatten every holdings result into typed rows."""
+    """Flatten every holdings result into typed rows.
+
+    Responses that are neither a result nor a job status go to a quarantine with their bodies.
+    """
     return intake.load_holdings(Book(spark, data_dir).responses, output or scratch_folder(spark, "holdings"))
 
 
 def holdings_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how each request for holdings ended, and after how many polls."""
+    """Say how each request for holdings ended, and after how many polls.
+
+    The outcome is 'completed', 'failed', 'http_error', 'bad_body' or, after 30 polls, 'unfinished'.
+    """
     return job_outcomes(parse_responses(Book(spark, data_dir).responses))
 
 
+def holdings_trailer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the last child of every holdings result, and whether it is really a holding.
+
+    It is always dropped as a closing line. Where the platform sent none, a position goes missing.
+    """
+    return trailer_audit(results(parse_responses(Book(spark, data_dir).responses)))
+
+
 def holdings_current_snapshot(spark: SparkSession, data_dir: str, day: date = LANDING_DAY) -> DataFrame:
-    """Put together a day's holdings from the newest recent result of every portfolio."""
+    """Put together a day's holdings from the newest recent result of every portfolio.
+
+    A result may be up to seven days old, so one failed request does not empty a portfolio.
+    """
     return current_holdings(Book(spark, data_dir).responses, day)
 
 
 def holdings_snapshot_merge(
     spark: SparkSession, data_dir: str, day: date = LANDING_DAY, output: str | None = None
 ) -> DataFrame:
-    """Store each position's figures of the last quarter end, then merge a day's landed holdings into them."""
+    """Store each position's figures of the last quarter end, then merge a day's landed holdings into them.
+
+    Each position is 'inserted', 'updated', 'unchanged' or, if no new figures came, 'carried'.
+    """
     book, root = Book(spark, data_dir), output or scratch_folder(spark, "figures")
     merge_holdings(book.holdings(previous_quarter_end(day)), root)
     return merge_holdings(current_holdings(book.responses, day), root)

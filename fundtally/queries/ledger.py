@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fundtally.operators import activity, ledger
 from fundtally.plans import intake, ledger_history
 from fundtally.plans.activity_store import ActivityStore, backfill_activity
-from fundtally.queries.calendar import CLOSING_DAY, OPENING_DAY, quarter_ends
+from fundtally.quarters import quarter_ends
+from fundtally.queries.defaults import CLOSING_DAY, OPENING_DAY
 from fundtally.schemas import ENTRY_COLUMNS
 from fundtally.session import scratch_folder
 from fundtally.sinks.tables import replace_table
@@ -16,14 +17,24 @@ from fundtally.sources.book import Book
 
 
 def ledger_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the landed ledger workbooks into the history, leaving one current row per transaction."""
-    book = Book(spark, data_dir)
-    entries = ledger_history.refresh_ledger(book.ledger_exports, output or scratch_folder(spark, "ledger"), book.opening_history)
+    """Merge the landed ledger workbooks into the history, leaving one current row per transaction.
+
+    The platform only exports the last few days, so the stored history is the only whole ledger.
+    `origin` says whether the version in force came from the opening history or from an export.
+    """
+    book, root = Book(spark, data_dir), output or scratch_folder(spark, "ledger")
+    entries = ledger_history.refresh_ledger(book.ledger_exports, root, book.opening_history)
     return entries.select(*ENTRY_COLUMNS, "origin")
 
 
-def ledger_history_store(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY, output: str | None = None) -> DataFrame:
-    """Archive all deliveries in a mid-month and a month-end load that overlap, and total each export day."""
+def ledger_history_store(
+    spark: SparkSession, data_dir: str, day: date = CLOSING_DAY, output: str | None = None
+) -> DataFrame:
+    """Archive all deliveries in a mid-month and a month-end load that overlap, and total each export day.
+
+    The archive is only ever appended to and holds every delivered row once, so that any past state
+    of the ledger can be rebuilt from it.
+    """
     deliveries, root = Book(spark, data_dir).deliveries, output or scratch_folder(spark, "history")
     exported = F.col("export_date")
     ledger_history.write_history(deliveries.where(exported <= day.replace(day=15)), root)
@@ -32,35 +43,53 @@ def ledger_history_store(spark: SparkSession, data_dir: str, day: date = CLOSING
 
 
 def ledger_history_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store only the current version of each transaction, with a count of its deliveries."""
+    """Store only the current version of each transaction, with a count of its deliveries.
+
+    Most delivered rows are repeats, so this table is much the cheaper one to query.
+    """
     compacted = ledger.compact_deliveries(Book(spark, data_dir).deliveries)
     return replace_table(compacted, output or scratch_folder(spark, "compacted"))
 
 
-def ledger_daily_upsert(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY, output: str | None = None) -> DataFrame:
-    """Store the ledger as it stood before a day, apply that day's batch, and show its effect on each transaction."""
+def ledger_daily_upsert(
+    spark: SparkSession, data_dir: str, day: date = CLOSING_DAY, output: str | None = None
+) -> DataFrame:
+    """Store the ledger as it stood before a day, apply that day's batch, and show its effect.
+
+    Each transaction is 'inserted', 'updated', 'repeated', 'stale' (the batch brought an older
+    version) or 'untouched'.
+    """
     deliveries, root = Book(spark, data_dir).deliveries, output or scratch_folder(spark, "upserted")
     ledger_history.open_entries(deliveries.where(F.col("export_date") < day), root)
     return ledger_history.upsert_batch(deliveries.where(F.col("export_date") >= day), root).drop("src_order")
 
 
 def ledger_lookback(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """List the current entries that were traded within a day's lookback period."""
+    """List the current entries that were traded on a day or in the five days before it.
+
+    That is the period which each daily run asks the platform for again.
+    """
     return ledger.recent_entries(Book(spark, data_dir).deliveries, day)
 
 
 def ledger_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every version of every transaction, with the exports between which it applied."""
+    """Trace every version of every transaction, with the exports between which it applied.
+
+    It explains why a figure in an earlier report differs from today's.
+    """
     return ledger.version_history(Book(spark, data_dir).deliveries)
 
 
 def ledger_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Separate faulty deliveries from sound ones, and list what is wrong with each."""
+    """Separate faulty deliveries from sound ones, and list what is wrong with each.
+
+    The reconciliation raises no error over a missing id or a misspelt type; it just miscounts.
+    """
     return intake.validate_deliveries(Book(spark, data_dir).deliveries, output or scratch_folder(spark, "validated"))
 
 
 def ledger_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each position's entries by type, without distributions that are only income."""
+    """Total each position's current entries by type, without distributions that are only income."""
     return activity.totals_by_type(activity.counted_entries(Book(spark, data_dir).entries))
 
 
@@ -70,26 +99,37 @@ def ledger_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each position's totals net of cancellations, its last trade dates and its kinds of transfer."""
+    """Give each position's totals net of cancellations, its last trade dates and its kinds of transfer.
+
+    A type's entries are summed with their signs, the sign of the sum is dropped, and cancellations
+    are taken off, down to zero at most.
+    """
     return activity.position_activity(Book(spark, data_dir).entries)
 
 
 def position_activity_incremental(
     spark: SparkSession, data_dir: str, day: date = CLOSING_DAY, output: str | None = None
 ) -> DataFrame:
-    """Store the position summary as of the start of a month, then list what that month's deliveries change."""
+    """Store the position summary as of the start of a month, then list what later deliveries change.
+
+    Only the positions that those deliveries affect are recomputed, and only the ones that differ
+    are returned, as 'inserted', 'updated' or 'deleted'.
+    """
     deliveries = Book(spark, data_dir).deliveries
     store = ActivityStore(spark, output or scratch_folder(spark, "activity"))
-    is_new = F.col("export_date") >= day.replace(day=1)
-    month_no = day.year * 12 + day.month
-    store.apply(deliveries.where(~is_new), month_no - 1)
-    store.apply(deliveries.where(is_new), month_no)
-    return store.changes(month_no)
+    month_start = day.replace(day=1)
+    is_new = F.col("export_date") >= month_start
+    store.apply(deliveries.where(~is_new), month_start.toordinal() - 1)
+    store.apply(deliveries.where(is_new), day.toordinal())
+    return store.changes(day.toordinal())
 
 
 def position_activity_backfill(
     spark: SparkSession, data_dir: str, day: date = CLOSING_DAY, output: str | None = None
 ) -> DataFrame:
-    """Store the position summary of every past quarter end, from only what had been delivered by then."""
+    """Store the position summary of every past quarter end, from only what had been delivered by then.
+
+    Later corrections never alter a snapshot, so it shows what the firm could have known at the time.
+    """
     root = output or scratch_folder(spark, "backfill")
     return backfill_activity(Book(spark, data_dir).deliveries, quarter_ends(OPENING_DAY, day), root)

@@ -4,9 +4,9 @@ from fundtally.queries.common_sql import CURRENT, IDENTIFIED, IS_BUY, PAID_IN, P
 from fundtally.queries.report_sql import OPEN_REASONS, REPORT_OPEN_STATUS
 
 _ADVISOR = f"coalesce({folded('advisor')}, '')"
-_EXPOSURE = (
-    "count(*) AS positions, count(DISTINCT entity_id) AS funds, sum(commitment) AS commitment, sum(unfunded) AS unfunded"
-)
+_EXPOSURE = """
+    count(*) AS positions, count(DISTINCT entity_id) AS funds,
+    sum(commitment) AS commitment, sum(unfunded) AS unfunded"""
 
 OPEN_EXPOSURE_ROLLUP = f"""
 WITH exposed AS (
@@ -63,7 +63,8 @@ SELECT src_order, owner_id, entity_id, original_commitment,
        original_commitment - allocated AS remaining,
        (SELECT min(trade_date) FROM days d
         WHERE d.owner_id = b.owner_id AND d.entity_id = b.entity_id AND paid_to_date >= needed) AS funded_on
-FROM buys b LEFT JOIN (SELECT owner_id, entity_id, sum(paid) AS net FROM days GROUP BY ALL) USING (owner_id, entity_id)"""
+FROM buys b
+LEFT JOIN (SELECT owner_id, entity_id, sum(paid) AS net FROM days GROUP BY ALL) USING (owner_id, entity_id)"""
 
 HOLDINGS_ROLL_FORWARD = f"""
 WITH periods AS (
@@ -91,7 +92,8 @@ WITH flows AS (
            {PAID_IN} AS inflow, {PAID_OUT} AS outflow
     FROM {CURRENT} WHERE entity_id IS NOT NULL AND trade_date IS NOT NULL AND coalesce(inflow, outflow) IS NOT NULL
 ), quarters AS (
-    SELECT entity_id, unnest(generate_series(min(quarter_start), max(quarter_start), INTERVAL 3 MONTH))::DATE AS quarter_start
+    SELECT entity_id,
+           unnest(generate_series(min(quarter_start), max(quarter_start), INTERVAL 3 MONTH))::DATE AS quarter_start
     FROM flows GROUP BY entity_id
 )
 SELECT *, sum(paid_out - paid_in) OVER (PARTITION BY entity_id ORDER BY quarter_start) AS net_to_date
@@ -101,6 +103,18 @@ FROM (
     FROM quarters LEFT JOIN flows USING (entity_id, quarter_start) GROUP BY ALL
 )"""
 
+POSITION_MULTIPLES = f"""
+SELECT *, CASE WHEN paid_in > 0 THEN capital_returned::DOUBLE / paid_in::DOUBLE END AS returned_multiple,
+       CASE WHEN paid_in > 0 THEN (capital_returned + market_value)::DOUBLE / paid_in::DOUBLE END AS total_multiple,
+       CASE WHEN sum(paid_in) OVER fund > 0
+            THEN (sum(capital_returned + market_value) OVER fund)::DOUBLE / (sum(paid_in) OVER fund)::DOUBLE
+       END AS fund_total_multiple
+FROM (
+    SELECT owner_id, entity_id, paid AS paid_in,
+           coalesce(returned, 0) + coalesce(returned_before, 0) AS capital_returned, worth AS market_value
+    FROM {POSITION_FUNDING} WHERE is_held
+) WINDOW fund AS (PARTITION BY entity_id)"""
+
 LATE_ENTRY_PROFILE = f"""
 SELECT entity_id, count(*) AS entries, count(*) FILTER (delay > 5) AS missed,
        {total("abs(value)", "delay > 5")} AS missed_value,
@@ -115,7 +129,8 @@ SUBSCRIPTION_CYCLE_TIMES = f"""
 SELECT {_ADVISOR} AS advisor, count(*) AS subscriptions, count(to_approval) AS approved, count(to_payment) AS paid,
        median(to_approval)::DOUBLE AS median_days_to_approval, median(to_payment)::DOUBLE AS median_days_to_payment
 FROM (
-    SELECT advisor, CASE WHEN approval_date >= instruction_date THEN approval_date - instruction_date END AS to_approval,
+    SELECT advisor,
+           CASE WHEN approval_date >= instruction_date THEN approval_date - instruction_date END AS to_approval,
            (SELECT min(trade_date) FROM {CURRENT} e
             WHERE e.owner_id = r.owner_id AND e.entity_id = r.entity_id AND type IN ('Buy', 'Contribution')
               AND trade_date >= r.instruction_date) - instruction_date AS to_payment

@@ -9,37 +9,53 @@ from fundtally.models.call_forecast import backtest_calls
 from fundtally.models.fund_matcher import assign_funds
 from fundtally.models.funded_flag import score_open_positions
 from fundtally.models.linkage import link_registers
-from fundtally.queries.calendar import CLOSING_DAY, previous_quarter_end
+from fundtally.quarters import previous_quarter_end
+from fundtally.queries.defaults import CLOSING_DAY
 from fundtally.sources.book import Book
 from fundtally.sources.register_workbooks import prepare_register
 from fundtally.sources.workbooks import scan_workbooks
 
 
 def capital_call_forecast(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """Forecast the calls of a day's quarter from the quarter end before it, beside what was really called."""
+    """Forecast the calls of a day's quarter from the quarter end before it, beside what was really called.
+
+    The forecast sees only what had been delivered by that quarter end, as it would in cash planning.
+    """
     book = Book(spark, data_dir)
     return backtest_calls(book.deliveries, book.snapshots, book.adjustments, previous_quarter_end(day))
 
 
 def funded_flag_model(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """Set each position's hand-kept open flag beside the probability that the platform's figures give it."""
+    """Set each position's hand-kept open flag beside the probability that the platform's figures give it.
+
+    No position is scored by a model that knew its owner's flags, so a disagreement points to a stale flag.
+    """
     book = Book(spark, data_dir)
     return score_open_positions(book.register, book.holdings(day), book.adjustments, book.entries)
 
 
 def investment_entity_matcher(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """Predict the fund of this year's instructions from their typed names, trained on earlier years."""
+    """Predict the fund of this year's instructions from their typed names, trained on earlier years.
+
+    The row's own `entity_id` is shown only for checking; the prediction rests on the name alone.
+    """
     book = Book(spark, data_dir)
     return assign_funds(book.register, book.snapshots, date(day.year, 1, 1))
 
 
 def ledger_entry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every current entry for how much its amount or its dates look like a keying error."""
+    """Score every current entry for how much its amount or its dates look like a keying error.
+
+    `expected_size` is what its peers suggest. Entries that deserve a look have a `reason`.
+    """
     book = Book(spark, data_dir)
     return score_entries(book.entries, book.snapshots)
 
 
 def register_row_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the rows of the desks' workbooks, one to one, with the stored instructions that they repeat."""
+    """Pair the rows of the desks' workbooks, one to one, with the stored instructions that they repeat.
+
+    A row without a `src_order` has no counterpart and can be added to the register without doubling it.
+    """
     book = Book(spark, data_dir)
     return link_registers(prepare_register(scan_workbooks(book.register_workbooks)), book.register)

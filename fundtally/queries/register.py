@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.analytics import clusters, controls, pending
+from fundtally.analytics import clusters, pending, register_checks
 from fundtally.operators import register as instructions
 from fundtally.operators import report
 from fundtally.operators.funding import FUNDING_COLUMNS, with_unfunded_capital
-from fundtally.queries.calendar import CLOSING_DAY
+from fundtally.queries.defaults import CLOSING_DAY
 from fundtally.schemas import POSITION
 from fundtally.session import scratch_folder
 from fundtally.sinks.tables import replace_table
@@ -24,7 +24,10 @@ def register_pending_split(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def subscription_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the approval date of each new position, under its ids or, while it is pending, its names."""
+    """Give the approval date of each new position, under its ids or, while it is pending, its names.
+
+    Of several dates the first in the register counts, which need not be the earliest.
+    """
     register = Book(spark, data_dir).register
     return instructions.union_subscription_dates(
         instructions.subscription_dates_by_id(register), instructions.subscription_dates_by_name(register)
@@ -48,34 +51,68 @@ def consolidate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidated_unfunded(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """Work out unfunded capital from a position's total commitment rather than per instruction."""
+    """Work out unfunded capital from a position's total commitment rather than per instruction.
+
+    Unlike in the report, contributions are then not taken off once for every top-up.
+    """
     book = Book(spark, data_dir)
-    positions = with_unfunded_capital(instructions.consolidate_positions(book.register), book.holdings(day), book.adjustments)
-    return positions.select("first_order", "pending", *POSITION, "top_owner", "instrument", *FUNDING_COLUMNS)
+    positions = instructions.consolidate_positions(book.register)
+    funded = with_unfunded_capital(positions, book.holdings(day), book.adjustments)
+    return funded.select("first_order", "pending", *POSITION, "top_owner", "instrument", *FUNDING_COLUMNS)
 
 
 def register_duplicate_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List instructions that were typed more than once and so overstate commitments."""
-    return controls.duplicate_instructions(Book(spark, data_dir).register)
+    return register_checks.duplicate_instructions(Book(spark, data_dir).register)
+
+
+def register_fund_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List instructions whose fund id belongs to a different fund than their instrument names.
+
+    The report joins by id, so such a row shows another position's figures, or none.
+    """
+    book = Book(spark, data_dir)
+    return register_checks.fund_id_conflicts(book.register, book.snapshots)
+
+
+def open_status_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each Open instruction to the register row whose funded flag keeps it open.
+
+    That is the cell to correct if it should be closed, and it often lies in somebody else's row.
+    """
+    return register_checks.open_causes(Book(spark, data_dir).register)
 
 
 def open_status_transitive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather instructions into investments along chains of shared ids and names, and mark the open ones."""
+    """Gather instructions into investments along chains of shared ids and names, and mark the open ones.
+
+    The report spreads a status by one step only; this shows where it would end if it went on.
+    """
     return clusters.investment_clusters(Book(spark, data_dir).register)
 
 
 def owner_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather legal owners into households along chains of shared accounts and family ids."""
+    """Gather legal owners into households along chains of shared accounts and family ids.
+
+    A household with several family ids is one that the register splits or mixes up.
+    """
     return clusters.owner_households(Book(spark, data_dir).register)
 
 
 def pending_now_held(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """Propose ids for pending instructions that the platform's holdings already show."""
+    """Propose ids for pending instructions that the platform's holdings already show.
+
+    Until a row has its ids, the report shows none of the capital paid on it.
+    """
     book = Book(spark, data_dir)
     return pending.pending_now_held(book.register, book.holdings(day))
 
 
 def pending_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the most similarly named fund for each pending instruction."""
+    """Suggest the most similarly named fund for each pending instruction.
+
+    Names are compared by their runs of three characters, which survives typos and abbreviations.
+    Instructions that no fund resembles closely enough are left out.
+    """
     book = Book(spark, data_dir)
     return pending.name_candidates(book.register, book.snapshots)

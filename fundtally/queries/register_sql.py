@@ -6,6 +6,7 @@ from fundtally.queries.common_sql import (
     INSTRUCTIONS,
     IS_BUY,
     IS_PENDING,
+    LINES,
     MATCH_NAME,
     folded,
     same_position,
@@ -117,3 +118,22 @@ FROM (
      AND {_simplified("investment")} = {_simplified("security_name")}
     WHERE {IS_PENDING} AND h.owner_id IS NOT NULL AND h.entity_id IS NOT NULL
 )"""
+
+REGISTER_FUND_ID_CONFLICTS = f"""
+SELECT src_order, owner_id, entity_id, instrument, named_entity_id
+FROM register_rows JOIN (
+    SELECT {_simplified("security_name")} AS name, min(entity_id) AS named_entity_id
+    FROM holding_snapshots GROUP BY 1 HAVING count(DISTINCT entity_id) = 1
+) ON name = {_simplified("instrument")}
+WHERE entity_id <> named_entity_id"""
+
+OPEN_STATUS_CAUSES = f"""
+SELECT src_order, top_owner, instrument,
+       CASE WHEN own IS NOT NULL THEN 'own_flag' WHEN in_position IS NULL THEN 'same_family'
+            WHEN {IDENTIFIED} THEN 'same_position' ELSE 'missing_ids' END AS cause,
+       coalesce(own, in_position, min(in_position) OVER (PARTITION BY top_owner, instrument)) AS flagged_order
+FROM (
+    SELECT *, CASE WHEN {says_no("fully_funded")} THEN src_order END AS own,
+           min(own) OVER (PARTITION BY owner_id, entity_id) AS in_position
+    FROM {LINES}
+) WHERE top_owner IS NOT NULL QUALIFY flagged_order IS NOT NULL"""

@@ -1,25 +1,9 @@
 """The report queries restated in DuckDB's SQL."""
 
-from fundtally.queries.common_sql import (
-    INSTRUCTIONS,
-    MATCH_NAME,
-    folded,
-    same_position,
-    says_no,
-    strip,
-    total,
-)
+from fundtally.queries.common_sql import INSTRUCTIONS, LINES, MATCH_NAME, folded, same_position, says_no, total
 from fundtally.queries.ledger_sql import activity_of
 from fundtally.queries.register_sql import SUBSCRIPTION_DATE_LOOKUP
 
-_LINES = f"""(
-    SELECT * REPLACE (
-        CASE WHEN {strip("account")} NOT IN ('nan', 'None') THEN {strip("account")} ELSE '' END AS account,
-        CASE WHEN owner_id IS NULL AND entity_id IS NULL AND coalesce({strip("instrument")}, '') IN ('', 'nan')
-             THEN {strip("investment")} ELSE {strip("instrument")} END AS instrument
-    ) FROM {INSTRUCTIONS}
-)"""
-
 REPORT_OPEN_STATUS = f"""
 SELECT *, CASE WHEN top_owner IS NULL THEN NULL
                WHEN bool_or(position_open) OVER (PARTITION BY top_owner, instrument) THEN 'Open'
@@ -27,14 +11,14 @@ SELECT *, CASE WHEN top_owner IS NULL THEN NULL
 FROM (
     SELECT src_order, top_owner, instrument,
            bool_or({says_no("fully_funded")}) OVER (PARTITION BY owner_id, entity_id) AS position_open
-    FROM {_LINES}
+    FROM {LINES}
 )"""
 
 OPEN_REASONS = f"""
 WITH asking AS (
     SELECT l.src_order, lower(l.instrument) AS fund, lower(l.account) AS account, {folded("l.top_owner")} AS family,
            CASE WHEN l.account = '' OR l.instrument = '' THEN 'owner' ELSE 'account' END AS basis
-    FROM {_LINES} l JOIN ({REPORT_OPEN_STATUS}) USING (src_order) WHERE status IS DISTINCT FROM 'Closed'
+    FROM {LINES} l JOIN ({REPORT_OPEN_STATUS}) USING (src_order) WHERE status IS DISTINCT FROM 'Closed'
 ), known AS (
     SELECT lower({MATCH_NAME}) AS fund, {folded("account")} AS account, {folded("top_owner")} AS family,
            CASE WHEN {says_no("initial_trade_executed")} THEN 1 WHEN {says_no("received")} THEN 2
@@ -70,10 +54,11 @@ FROM (
 
 def _last_dates(delivered: str) -> str:
     return f"""
-SELECT src_order, account, instrument, CASE WHEN transfer_types IS NULL THEN 'Yes' ELSE 'No' END AS has_all_transactions,
+SELECT src_order, account, instrument,
+       CASE WHEN transfer_types IS NULL THEN 'Yes' ELSE 'No' END AS has_all_transactions,
        max(instruction_date) OVER holding AS last_instruction_date,
        max(greatest(last_trade_date, last_buy, last_sell)) OVER holding AS last_trade_date, last_buy, last_sell
-FROM {_LINES} LEFT JOIN ({activity_of(delivered)}) USING (owner_id, entity_id)
+FROM {LINES} LEFT JOIN ({activity_of(delivered)}) USING (owner_id, entity_id)
 WINDOW holding AS (PARTITION BY account, instrument)"""
 
 

@@ -1,6 +1,15 @@
 """What the streaming jobs must end with, stated in DuckDB's SQL over the whole tables."""
 
-from fundtally.queries.common_sql import CURRENT, ENTRY_COLUMNS, IDENTIFIED, INSTRUCTIONS, IS_BUY, IS_PENDING, says_no, total
+from fundtally.queries.common_sql import (
+    CURRENT,
+    ENTRY_COLUMNS,
+    IDENTIFIED,
+    INSTRUCTIONS,
+    IS_BUY,
+    IS_PENDING,
+    says_no,
+    total,
+)
 from fundtally.queries.ledger_sql import POSITION_ACTIVITY
 
 STREAM_LATEST_TRANSACTIONS = f"SELECT {ENTRY_COLUMNS}, src_order FROM {CURRENT}"

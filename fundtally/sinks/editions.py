@@ -5,7 +5,7 @@ only once it holds the seal, a small file that is written last. A run that stops
 unsealed folder that nobody reads, and the edition before it stays intact. Nothing is overwritten or
 deleted, so this needs no atomic rename of folders and works on object stores too.
 
-Each root has one writer at a time.
+Different labels may be written at the same time, but each by only one run.
 """
 
 import uuid
