@@ -12,7 +12,9 @@ from fundtally.schemas import DATE, LONG, MONEY, TEXT
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _WHOLE_NUMBER = r"([+-]?\d++)(?:\.0*+)?"
-_NUMBER = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?)"
+_EXPONENT = r"(?:[eE][+-]?\d{1,4})?"
+# The exponent of a zero stays outside the group, since Spark would take a large one for an overflow.
+_NUMBER = rf"([+-]?(?:0++\.?0*+|\.0++|(?:\d++\.?\d*+|\.\d++){_EXPONENT}(?![eE]))){_EXPONENT}"
 _YEAR = r"(?:19|[2-9]\d)\d\d"
 _ISO_DAY = rf"({_YEAR}-\d\d-\d\d)"
 _US_DAY = rf"(\d\d?/\d\d?/{_YEAR})"
@@ -29,9 +31,12 @@ def _matching(text: Column | str, pattern: str) -> Column:
 
 def coerce_id(text: Column | str) -> Column:
     """A whole number within 64 bits, such as '12', '12.0' or '1.2E1', read without losing a digit."""
-    scientific = _matching(text, _NUMBER).try_cast("decimal(38,19)")
-    if_whole = F.when(scientific % 1 == 0, scientific.try_cast(LONG))
-    return F.when(F.rlike(text, F.lit("[eE]")), if_whole).otherwise(_matching(text, _WHOLE_NUMBER).try_cast(LONG))
+    written = _matching(text, _NUMBER)
+    number = written.try_cast("decimal(38,19)")
+    is_whole = F.when(number == 0, ~written.rlike("[1-9]")).otherwise(number % 1 == 0)
+    # The usual forms are read as they stand, which is much faster than by way of a decimal.
+    is_usual = ~F.rlike(text, F.lit(r"[eE]|(?<!\d)\."))
+    return F.when(is_usual, _matching(text, _WHOLE_NUMBER).try_cast(LONG)).when(is_whole, number.try_cast(LONG))
 
 
 def parse_amount(text: Column | str) -> Column:

@@ -1,10 +1,11 @@
 """Ledger entries that look like keying errors.
 
 Funds call and pay out pro rata, so an amount is taken as a share of the commitment and judged
-against the fund's other positions: on the same day if several took part, else over all time. A
-position with many entries of a type is judged by its own habits instead. A date is judged by how
-long the entry took to be booked, and by whether anyone else traded in a fund that keeps to set
-days. Medians and quartiles set the yardsticks, which keeps the errors themselves from bending them.
+against the fund's other positions. A position with many entries of a type is judged by its own
+habits instead. Either way, an amount is excused if the others moved a like share on the same day.
+
+A date is judged by how long the entry took to be booked, and by whether anyone else traded in a fund
+that keeps to set days. Medians and quartiles set all yardsticks, so the errors cannot bend them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,7 +85,6 @@ def _habits(measured: DataFrame) -> DataFrame:
     pro_rata = F.transform(shares, lambda share: share + F.col("scale"))
     quartiles = attach(positions, attach(funds, everyone, ["kind"]), _FUND_KIND).select(
         *_POSITION_KIND,
-        has_own_habits.alias("has_own_habits"),
         F.coalesce(F.when(has_own_habits, F.col("own_size")), pro_rata, "fund_size", "any_size").alias("size"),
         F.coalesce("fund_lag", "any_lag").alias("lag"),
     )
@@ -119,14 +119,14 @@ def score_entries(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     `score` combines the two, and from ALERT_SCORE on `reason` names the strongest sign.
     """
     measured = materialize(_measure(entries, snapshots))
-    on_the_day = F.when(~F.col("has_own_habits") & ~F.col("cancels"), F.col("day_share") + F.col("scale"))
+    size, usual, on_the_day = F.col("size"), F.col("usual_size"), F.col("day_share") + F.col("scale")
     compared = (
         measured.transform(attach, _habits(measured), _POSITION_KIND)
         .transform(attach, _fund_days(measured), [*_FUND_KIND, "trade_date"])
-        .withColumn("usual_size", F.coalesce(on_the_day, "usual_size"))
+        .withColumn("usual_size", F.when(F.abs(size - on_the_day) < F.abs(size - usual), on_the_day).otherwise(usual))
     )
 
-    excess = (F.col("size") - F.col("usual_size")) / F.col("size_spread")
+    excess = (size - usual) / F.col("size_spread")
     delay = (F.col("lag") - F.col("usual_lag")) / F.col("lag_spread")
     # The last call on a commitment is whatever remains, so a small amount is only half as telling.
     amount_signs = {"amount_too_large": excess, "amount_too_small": -excess / 2}

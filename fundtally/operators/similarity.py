@@ -78,8 +78,8 @@ def _best_of(pairs: DataFrame, texts: DataFrame, candidates: DataFrame, bar: flo
     ours = texts.withColumn("ours", trigrams("text"))
     theirs = candidates.toDF("match", "match_digest").withColumn("theirs", trigrams("match"))
     compared = attach(attach(pairs, theirs, ["match_digest"]), ours, ["digest"])
-    similarity = trigram_similarity("ours", "theirs")
-    best = compared.groupBy("text", "digest").agg(F.max(F.struct(similarity.alias("similarity"), "match")).alias("best"))
+    similarity = trigram_similarity("ours", "theirs").alias("similarity")
+    best = compared.groupBy("text", "digest").agg(F.max(F.struct(similarity, "match")).alias("best"))
     return best.select("text", "digest", "best.match", "best.similarity").where(F.col("similarity") >= bar)
 
 

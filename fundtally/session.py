@@ -21,6 +21,8 @@ JOB_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the rows in that state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # For an application that runs nothing but these jobs.
@@ -44,9 +46,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return apply_job_settings(builder.getOrCreate())
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_job_settings(spark: SparkSession) -> SparkSession:
     """Give the session each of JOB_SETTINGS that its owner has not set to something else."""
-    for key, value in JOB_SETTINGS.items():
+    settings = dict(JOB_SETTINGS)
+    if _is_local(spark):
+        # Spark's default would have a single machine keep 200 state stores for every stream.
+        settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -72,7 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise ReconciliationError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="fundtally-")
         context.setCheckpointDir(folder)

@@ -47,7 +47,7 @@ class Editions:
             if not name.startswith((f"{self.key}=", "_", ".")):
                 raise CorruptTableError(f"{self.root} holds something that was not published there: {name}")
         seals = self._files.matching(self.root, f"{self.key}=*/attempt=*/{_SEAL}.*")
-        return {edition.label: edition for edition in sorted(map(_sealed_by, seals))}
+        return {edition.label: edition for edition in sorted(map(self._sealed_by, seals))}
 
     def next_number(self) -> str:
         """For editions that replace each other: a label that sorts after all published ones."""
@@ -94,10 +94,9 @@ class Editions:
         """The seal is empty, so it appears at once, and its name records the size of the edition."""
         self._files.touch(f"{folder}/{_SEAL}.{self._files.bytes_in(folder)}")
 
-
-def _sealed_by(seal: str) -> Edition:
-    folder, _, size = seal.rpartition(f"/{_SEAL}.")
-    return Edition(folder.split("/")[-2].partition("=")[2], folder, int(size))
+    def _sealed_by(self, seal: str) -> Edition:
+        label, attempt = (part.partition("=")[2] for part in seal.split("/")[-3:-1])
+        return Edition(label, self._folder(label, attempt), int(seal.rpartition(".")[2]))
 
 
 def _new_attempt() -> str:

@@ -38,4 +38,5 @@ def export_sheets(report: DataFrame, root: str) -> DataFrame:
 def read_sheet(spark: SparkSession, root: str, status: str) -> DataFrame:
     """One list of the current export, as text under its headings."""
     folder = Editions(spark, root, "export").current_folder()
-    return spark.read.options(**_CSV, multiLine=True).csv(f"{folder}/{status}")
+    # A bare empty field is null in any case. Naming another marker keeps a quoted one from being null too.
+    return spark.read.options(**_CSV, multiLine=True, nullValue="\0").csv(f"{folder}/{status}")

@@ -22,8 +22,8 @@ from fundtally.functions.labels import CLOSED, OPEN
 from fundtally.functions.money import total
 from fundtally.functions.text import group_name
 from fundtally.operators.ordered import OrderedGroups
-from fundtally.operators.report import REPORT_HEADINGS, report_order, sheet_headings
-from fundtally.schemas import TOTAL
+from fundtally.operators.report import REPORT_HEADINGS, REPORT_TYPES, report_order, sheet_headings
+from fundtally.schemas import TEXT, TOTAL
 from fundtally.session import materialize, spread
 from fundtally.sinks import xlsx
 from fundtally.sinks.editions import Editions
@@ -43,10 +43,10 @@ _MANIFEST = "recipient string, volume bigint, file_name string"
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def _with_volume(report: DataFrame, sheet_capacity: int) -> DataFrame:
-    """Address each row to a workbook. Lines are only counted off if some sheet would overflow."""
+def _with_volume(addressed: DataFrame, sheet_capacity: int) -> DataFrame:
+    """Assign each row to a volume of its recipient. Lines are only counted off if some sheet would overflow."""
     sheets = OrderedGroups(["recipient", "status"], report_order())
-    rows = materialize(report.withColumn("recipient", group_name("advisor")))
+    rows = materialize(addressed)
     if rows.groupBy(*sheets.keys).count().where(F.col("count") > sheet_capacity).isEmpty():
         return rows.withColumn("volume", F.lit(1))
     numbered = sheets.with_running(rows, "lines_before", F.sum, F.lit(1)).fillna({"lines_before": 0})
@@ -61,44 +61,59 @@ def _file_name() -> Column:
     return F.concat(F.concat_ws("-", F.lit("report"), readable, digest, volume), F.lit(".xlsx"))
 
 
-def _write_volumes(addressed: DataFrame, folder: str) -> DataFrame:
+def _in_file_order(addressed: DataFrame) -> DataFrame:
+    """The rows as text, with those of one workbook in one partition and in the order of its sheets."""
+    ordered = spread(addressed, *_WORKBOOK).sortWithinPartitions(*_WORKBOOK, "status", *report_order())
+    texts = [F.col(name).cast("string") for name in REPORT_HEADINGS]
+    return ordered.select(*_WORKBOOK, _file_name().alias("file_name"), "status", *texts)
+
+
+def _write_volumes(ordered: DataFrame, folder: str) -> DataFrame:
     """Write every workbook into the folder; the result lists the files."""
+
+    def fields(*names: str) -> itemgetter:
+        return itemgetter(*map(ordered.columns.index, names))
+
+    workbook_of, sheet_of = fields(*_WORKBOOK, "file_name"), fields("status")
     headings = {status: list(sheet_headings(status).values()) for status in (OPEN, CLOSED)}
-    cells_of = {status: itemgetter(*sheet_headings(status)) for status in headings}
+    cells_of = {status: fields(*sheet_headings(status)) for status in headings}
+    amounts = {heading for name, heading in REPORT_HEADINGS.items() if REPORT_TYPES[name] != TEXT}
     highlights = {(REPORT_HEADINGS["open_reason"], reason): colour for reason, colour in REASON_COLOURS.items()}
+    # Tasks reach the folder through Arrow, which spells two of Hadoop's schemes differently.
     location = re.sub("^s3[an]:", "s3:", folder).removeprefix("file:")
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(location)
         system.create_dir(path)
-        all_rows = (row for batch in batches for row in batch.to_pylist())
-        for (recipient, volume, file_name), rows in groupby(all_rows, itemgetter(*_WORKBOOK, "file_name")):
-            sheets = ((status, map(cells_of[status], lines)) for status, lines in groupby(rows, itemgetter("status")))
+        all_rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False, name=None))
+        for (recipient, volume, file_name), rows in groupby(all_rows, workbook_of):
+            sheets = ((status, map(cells_of[status], lines)) for status, lines in groupby(rows, sheet_of))
             # Each attempt of a task has a draft of its own, so a retry never meets half a workbook.
             draft = f"{path}/.{uuid.uuid4().hex}.draft"
             with system.open_output_stream(draft, buffer_size=1 << 16) as target:
-                xlsx.write_workbook(target, headings, sheets, highlights)
+                xlsx.write_workbook(target, headings, sheets, amounts, highlights)
             system.move(draft, f"{path}/{file_name}")
             yield pa.record_batch({"recipient": [recipient], "volume": [volume], "file_name": [file_name]})
 
-    return (
-        spread(addressed, *_WORKBOOK)
-        .sortWithinPartitions(*_WORKBOOK, "status", *report_order())
-        .select(*_WORKBOOK, _file_name().alias("file_name"), "status", *REPORT_HEADINGS)
-        .mapInArrow(write_all, _MANIFEST)
-    )
+    return ordered.mapInArrow(write_all, _MANIFEST)
 
 
-def write_advisor_workbooks(report: DataFrame, root: str, sheet_capacity: int = SHEET_CAPACITY) -> str:
-    """Replace the workbooks under `root` as a set, and return the folder that holds the new ones."""
+def write_workbooks(report: DataFrame, root: str, recipient: Column, sheet_capacity: int = SHEET_CAPACITY) -> str:
+    """Replace the workbooks under `root` as a set, one for each recipient, and return their folder."""
     spark = report.sparkSession
+    ordered = _in_file_order(_with_volume(report.withColumn("recipient", recipient), sheet_capacity))
     deliveries = Editions(spark, root, "delivery")
     with deliveries.publishing(deliveries.next_number()) as folder:
         target = Files(spark, folder).qualified(f"{folder}/workbooks")
-        _write_volumes(_with_volume(report, sheet_capacity), target).write.parquet(f"{folder}/manifest")
+        _write_volumes(ordered, target).write.parquet(f"{folder}/manifest")
     return folder
 
 
+def write_advisor_workbooks(report: DataFrame, root: str) -> str:
+    """`write_workbooks` per advisor, whatever the case of the name and the spaces around it."""
+    return write_workbooks(report, root, group_name("advisor"))
+
+
 def describe_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Read a delivery back: per advisor the first file, the rows in each sheet and the open unfunded capital."""
     blocks = scan_workbooks(workbook_files(spark, folder))

@@ -2,8 +2,7 @@
 
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from decimal import Decimal
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 from string import ascii_uppercase
 from typing import BinaryIO
@@ -22,19 +21,20 @@ _FIRST_HIGHLIGHT_STYLE = 3
 _UNSAFE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
-Row = Sequence[str | Decimal | None]
+Row = Sequence[str | None]
 
 
 def write_workbook(
     target: BinaryIO,
     headings: Mapping[str, Sequence[str]],
     contents: Iterable[tuple[str, Iterable[Row]]],
+    amounts: Collection[str],
     highlights: Mapping[tuple[str, str], str],
 ) -> None:
     """Write a sheet for each list of up to 26 headings, with filters and a frozen first row and column.
 
-    `contents` gives the rows of those sheets that have any, one sheet after the other. Decimals
-    become dollar amounts. `highlights` gives the colour of a cell by its heading and its text.
+    `contents` gives the rows of those sheets that have any, one sheet after the other. Under the
+    headings in `amounts` they hold dollars. `highlights` gives a cell's colour by heading and text.
     """
     worksheets = {name: f"worksheets/sheet{number}" for number, name in enumerate(headings, 1)}
     tabs = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(headings, 1))
@@ -53,9 +53,9 @@ def write_workbook(
         add("xl/_rels/workbook.xml.rels", _links(kinds))
         add("xl/styles.xml", _styles(list(highlights.values())))
         for name, rows in contents:
-            add(f"xl/{worksheets.pop(name)}.xml", _sheet(headings[name], rows, styles))
+            add(f"xl/{worksheets.pop(name)}.xml", _sheet(headings[name], rows, amounts, styles))
         for name, still_empty in worksheets.items():
-            add(f"xl/{still_empty}.xml", _sheet(headings[name], [], styles))
+            add(f"xl/{still_empty}.xml", _sheet(headings[name], [], amounts, styles))
 
 
 def _content_types(kinds: Mapping[str, str]) -> Iterator[str]:
@@ -87,19 +87,23 @@ def _styles(colours: Sequence[str]) -> Iterator[str]:
     yield "</cellXfs></styleSheet>"
 
 
-def _sheet(headings: Sequence[str], rows: Iterable[Row], styles: Mapping[tuple[str, str], int]) -> Iterator[str]:
+def _sheet(
+    headings: Sequence[str], rows: Iterable[Row], amounts: Collection[str], styles: Mapping[tuple[str, str], int]
+) -> Iterator[str]:
     letters = ascii_uppercase[: len(headings)]
     yield f'<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
     yield '<pane xSplit="1" ySplit="1" topLeftCell="B2" activePane="bottomRight" state="frozen"/>'
     yield f'</sheetView></sheetViews><cols><col min="1" max="{len(headings)}" width="25" customWidth="1"/></cols>'
     yield '<sheetData><row r="1">'
     for letter, heading in zip(letters, headings, strict=True):
-        yield _cell(f"{letter}1", heading, _HEADING_STYLE)
+        yield _text_cell(f"{letter}1", heading, _HEADING_STYLE)
     yield "</row>"
     row_no = 1
     for row_no, row in enumerate(rows, 2):
         cells = [
-            _cell(f"{letter}{row_no}", value, styles.get((heading, value), 0))
+            f'<c r="{letter}{row_no}" s="{_DOLLAR_STYLE}"><v>{value}</v></c>'
+            if heading in amounts
+            else _text_cell(f"{letter}{row_no}", value, styles.get((heading, value), 0))
             for letter, heading, value in zip(letters, headings, row)
             if value is not None
         ]
@@ -107,11 +111,9 @@ def _sheet(headings: Sequence[str], rows: Iterable[Row], styles: Mapping[tuple[s
     yield f'</sheetData><autoFilter ref="A1:{letters[-1]}{row_no}"/></worksheet>'
 
 
-def _cell(address: str, value: str | Decimal, style: int) -> str:
-    if isinstance(value, Decimal):
-        return f'<c r="{address}" s="{_DOLLAR_STYLE}"><v>{value}</v></c>'
-    text = _UNSAFE.sub(_escape, value)
-    return f'<c r="{address}" s="{style}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+def _text_cell(address: str, text: str, style: int) -> str:
+    safe_text = _UNSAFE.sub(_escape, text)
+    return f'<c r="{address}" s="{style}" t="inlineStr"><is><t xml:space="preserve">{safe_text}</t></is></c>'
 
 
 def _escape(unsafe: re.Match) -> str:

@@ -1,23 +1,32 @@
-"""A shared session, and the folders of tables that the tests run on."""
+"""A shared session, the folders of tables that the tests run on, and ways to disturb a job."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 
 import pytest
 
+from fundtally.cli import catalog
+from fundtally.files import Files
 from fundtally.session import build_session
 from tests.odd_book import write_odd_book
+from tests.tables import dicts
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        # The tests run thousands of tiny stages, none long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -36,6 +45,34 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def run_query(spark):
+    """The rows of a query on a folder, computed once for the whole session."""
+    return cache(lambda query, folder: dicts(query(spark, folder)))
+
+
+@pytest.fixture(scope="session")
+def run_ahead(request, run_query):
+    """Compute, several at a time, the queries that the selected tests are named after."""
+    tests = [test.name for test in request.session.items if "result_of" in test.fixturenames]
+
+    @cache
+    def run(folder):
+        with ThreadPoolExecutor(5) as pool:
+            for name, query in catalog().items():
+                if any(name in test for test in tests):
+                    pool.submit(run_query, query, folder)
+
+    return run
+
+
+@pytest.fixture
+def result_of(run_query, run_ahead, data_dir):
+    """The rows of a query on `data_dir`. One that failed ahead of time is run again, and raises here."""
+    run_ahead(data_dir)
+    return lambda query: run_query(query, data_dir)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
@@ -52,3 +89,22 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stopped_before_sealing(monkeypatch):
+    """Expect a job to die after writing an edition whose path contains a text, and before sealing it."""
+    touch = Files.touch
+
+    @contextmanager
+    def stop(text):
+        def touch_or_stop(files, path):
+            if text in path:
+                raise InterruptedError("stopped by the test")
+            touch(files, path)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Files, "touch", touch_or_stop)
+            yield
+
+    return stop

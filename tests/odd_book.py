@@ -41,7 +41,7 @@ INSTRUCTION = {
     "account": [*[None] * 4, "", " nan", "NaN", "None", "A-1", "a-1 ", "B-2", "C-3"],
     "instrument": NAMES,
     "investment": NAMES,
-    "transaction_type": [None, "New Pos", "New Pos", "New Pos ", "new pos", "Buy", "Buy", "Sell"],
+    "transaction_type": [None, "New Pos", "New Pos", "New Pos ", "new pos", "Buy", "Buy", "Sell", "Liquidate"],
     "original_commitment": AMOUNTS,
     "instruction_date": DAYS,
     "approval_date": DAYS,
@@ -93,7 +93,8 @@ def _sheet(draw, choices, headers, count, without=()):
 
 
 def _ledger_exports(draw):
-    files = [workbook({"Export": _sheet(draw, ENTRY, LEDGER_HEADERS, 40), "About": [["ID"], [1]]}, n % 2) for n in range(4)]
+    exports = [{"Export": _sheet(draw, ENTRY, LEDGER_HEADERS, 40), "About": [["ID"], [1]]} for _ in range(4)]
+    files = [workbook(sheets, number % 2) for number, sheets in enumerate(exports)]
     files += [
         files[0],
         files[1][:-30],
@@ -104,7 +105,11 @@ def _ledger_exports(draw):
         workbook({"Blank": [], "Export": _sheet(draw, ENTRY, LEDGER_HEADERS, 3)}),
         workbook({"Export": _sheet(draw, ENTRY, LEDGER_HEADERS, 3, without=["Value"])}),
     ]
-    return [{"content": content, "export_date": draw.choice(["2025-07-03", "2025-07-10"])} for content in files]
+    days = [draw.choice(["2025-07-03", "2025-07-10"]) for _ in files]
+    return [
+        {"content": content, "export_date": day, "file_name": f"{day.replace('-', '')} feed {number % 5}.xlsx"}
+        for number, (content, day) in enumerate(zip(files, days))
+    ]
 
 
 def _register_workbooks(draw):
@@ -161,14 +166,27 @@ def _responses(draw):
     return [{**poll, "body": body()} for poll in _rows(draw, polls, 150)] + too_late
 
 
+def _orderly_fund():
+    """Rows of one fund whose investors pay their calls together, which chance alone would not produce."""
+    calls = [
+        {"txn_id": f"{owner} {day}", "owner_id": owner, "entity_id": 15, "type": "Contribution", "trade_date": day}
+        for owner in range(1, 6)
+        for day in DAYS[1:6]
+        if owner != 2 or day not in DAYS[2:4]
+    ]
+    instructions = [{"owner_id": 1, "entity_id": fund, "instrument": "elm  trust"} for fund in (14, 15, None)]
+    return calls, instructions, [{"owner_id": 1, "entity_id": 15, "security_name": "Elm Trust"}]
+
+
 def write_odd_book(folder, seed=0):
     draw = random.Random(seed)
     exported = ["2022-01-03", "2025-03-31", "2025-05-31", "2025-06-01", "2025-06-15", "2025-06-30", "2025-07-01"]
+    calls, instructions, holdings = _orderly_fund()
     return write_book(
         folder,
-        ledger_entries=[{**row, "export_date": draw.choice(exported)} for row in _rows(draw, ENTRY, 900)],
-        register_rows=[{}, *_rows(draw, INSTRUCTION, 260), {}],
-        holding_snapshots=_rows(draw, HOLDING, 160),
+        ledger_entries=[{**row, "export_date": draw.choice(exported)} for row in _rows(draw, ENTRY, 900)] + calls,
+        register_rows=[{}, *_rows(draw, INSTRUCTION, 260), {}, *instructions],
+        holding_snapshots=_rows(draw, HOLDING, 160) + holdings,
         transfer_adjustments=[{}, *_rows(draw, ADJUSTMENT, 30)],
         ledger_exports=_ledger_exports(draw),
         register_workbooks=_register_workbooks(draw),

@@ -129,7 +129,8 @@ def current(rows):
     """The winning row of each transaction."""
 
     def rank(row):
-        return row["posted_date"] or date.max, "file_id" in row, row.get("file_id"), row.get("row_no"), row.get("src_order")
+        arrival = "file_id" in row, row.get("file_id"), row.get("row_no"), row.get("src_order")
+        return row["posted_date"] or date.max, arrival
 
     return list({row["txn_id"]: row for row in sorted(rows, key=rank)}.values())
 
@@ -147,8 +148,9 @@ def register_outcome(content):
 
 
 def _accepted(folder):
-    files = read_table(folder, "register_workbooks")
-    return [(file["file_id"], sheets_of(file["content"])) for file in files if register_outcome(file["content"]) == "accepted"]
+    for file in read_table(folder, "register_workbooks"):
+        if register_outcome(file["content"]) == "accepted":
+            yield file["file_id"], sheets_of(file["content"])
 
 
 def register_rows(folder):
@@ -158,7 +160,8 @@ def register_rows(folder):
         for sheet in REGISTER_SHEETS[:2]:
             for row_no, record in records(sheets[sheet]).items():
                 defaults = dict.fromkeys(["Investment", "Received", "Advisor", "Top Level Owner ID"], "")
-                defaults |= {"Legal Entity": record.get("Top Level Owner"), "Last Trade Date": record.get("First Trade Date")}
+                defaults["Legal Entity"] = record.get("Top Level Owner")
+                defaults["Last Trade Date"] = record.get("First Trade Date")
                 row = {"file_id": file_id, "sheet": sheet, "row_no": row_no}
                 for name, header in zip(SCHEMAS["register_rows"].names[1:], REGISTER_HEADERS):
                     row[name] = typed(header, (record if header in found else defaults).get(header))
@@ -205,7 +208,7 @@ def newest(responses):
     return list({response["portfolio_id"]: response for response in in_order}.values())
 
 
-def holding_rows(responses):
+def holding_rows(responses, taken=slice(-1)):
     amounts = {
         "cost_value": "cost_basis",
         "market_value": "value",
@@ -216,7 +219,7 @@ def holding_rows(responses):
     }
     rows = []
     for response in responses:
-        for child_no, child in enumerate(verdict(response)[1]["total"].get("children", [])[:-1]):
+        for child_no, child in enumerate(verdict(response)[1]["total"].get("children", [])[taken]):
             columns = child.get("columns", {})
             row = {name: response[name] for name in ("response_id", "portfolio_id", "snapshot_date")}
             row |= {"child_no": child_no, "security_name": child.get("name", "")}

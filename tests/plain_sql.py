@@ -2,9 +2,19 @@
 
 import duckdb
 
+from fundtally.queries import controls_sql, ledger_sql, measures_sql, register_sql, report_sql, streams_sql
+
 STORED_TABLES = ("ledger_entries", "register_rows", "holding_snapshots", "transfer_adjustments")
 
 
+def restatement_of(query):
+    """The SQL that bears the query's name in capitals, or None."""
+    for module in (controls_sql, ledger_sql, measures_sql, register_sql, report_sql, streams_sql):
+        if sql := getattr(module, query.__name__.upper(), None):
+            return sql
+    return None
+
+
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
         for table in STORED_TABLES:

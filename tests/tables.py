@@ -3,9 +3,10 @@
 import io
 import json
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -78,10 +79,27 @@ def read_table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def stored_rows(root):
+    """The rows of all Parquet files under a folder, read without the package."""
+    files = sorted(Path(root).rglob("part-*.parquet"))
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 def dicts(result):
     return result.toArrow().to_pylist()
 
 
+def pick(row, names):
+    return {name: row[name] for name in names}
+
+
+def grouped(rows, *names):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[name] for name in names)].append(row)
+    return groups
+
+
 def values(result, *columns):
     """The rows as tuples of the given columns, sorted by those."""
     return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
@@ -108,6 +126,7 @@ def workbook(sheets, shared=False):
     """An xlsx file from lists of rows by sheet name. The parts are numbered against the tab order."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    package = "http://schemas.openxmlformats.org/package/2006/relationships"
     strings = []
 
     def cell(value):
@@ -126,7 +145,7 @@ def workbook(sheets, shared=False):
 
     def relationships(targets):
         listed = "".join(f'<Relationship Id="{n}" Type="{links}/{kind}" Target="{to}"/>' for n, kind, to in targets)
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        return f'<Relationships xmlns="{package}">{listed}</Relationships>'
 
     parts, tabs, targets = {}, "", [("strings", "sharedStrings", "/xl/strings.xml")] if shared else []
     for index, (name, rows) in enumerate(sheets.items()):

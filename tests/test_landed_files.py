@@ -1,25 +1,21 @@
 """The queries over workbooks and JSON bodies agree with reading those files row by row."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from fundtally.queries import controls, files, ledger, report, report_sql, streams
 from tests import plain_readers as plain
 from tests.plain_sql import run_sql
-from tests.tables import assert_same_rows, dicts, read_table, write_book
+from tests.tables import assert_same_rows, pick, read_table, write_book
 
 
-def pick(row, names):
-    return {name: row[name] for name in names}
+def test_ledger_export_load(result_of, data_dir):
+    assert_same_rows(result_of(files.ledger_export_load), plain.export_rows(data_dir))
 
 
-def test_ledger_export_load(spark, data_dir):
-    assert_same_rows(dicts(files.ledger_export_load(spark, data_dir)), plain.export_rows(data_dir))
-
-
-def test_ledger_export_audit(spark, data_dir):
+def test_ledger_export_audit(result_of, data_dir):
     expected, first_with = [], {}
     for file in sorted(read_table(data_dir, "ledger_exports"), key=lambda file: file["file_id"]):
         content = file["content"]
@@ -28,29 +24,47 @@ def test_ledger_export_audit(spark, data_dir):
         found = {"outcome": outcome, "data_rows": rows, "copy_of": first_with.get(content)}
         expected.append(pick(file, ["file_id", "export_date"]) | found)
         first_with.setdefault(content, file["file_id"])
-    assert_same_rows(dicts(files.ledger_export_audit(spark, data_dir)), expected)
+    assert_same_rows(result_of(files.ledger_export_audit), expected)
+
+
+def test_ledger_feed_gaps(result_of, data_dir):
+    def days(first, last):
+        return {first + timedelta(offset) for offset in range((last - first).days + 1)}
+
+    due, covered = set(), set()
+    for file in read_table(data_dir, "ledger_exports"):
+        exported = file["export_date"]
+        feed = file["file_name"].replace(f"{exported:%Y%m%d}", "*")
+        due |= {(feed, day) for day in days(exported - timedelta(5), date(2025, 7, 10))}
+        if plain.export_outcome(file["content"]) in ("usable", "empty"):
+            covered |= {(feed, day) for day in days(exported - timedelta(5), exported)}
+    gaps = result_of(files.ledger_feed_gaps)
+    listed = [(gap["feed"], day) for gap in gaps for day in days(gap["first_day"], gap["last_day"])]
+    assert gaps
+    assert sorted(listed) == sorted(due - covered)
+    assert sum(gap["days"] for gap in gaps) == len(listed)
 
 
 def refreshed_ledger(folder):
     return plain.current(read_table(folder, "ledger_entries") + plain.export_rows(folder))
 
 
-def test_ledger_refresh(spark, data_dir):
+def test_ledger_refresh(result_of, data_dir):
     expected = [
         pick(row, plain.ENTRY_COLUMNS) | {"origin": "export" if "file_id" in row else "history"}
         for row in refreshed_ledger(data_dir)
     ]
-    assert_same_rows(dicts(ledger.ledger_refresh(spark, data_dir)), expected)
+    assert_same_rows(result_of(ledger.ledger_refresh), expected)
 
 
-def test_stream_ledger_exports(spark, data_dir):
+def test_stream_ledger_exports(result_of, data_dir):
     rows = plain.export_rows(data_dir)
     deliveries = Counter(row["txn_id"] for row in rows)
     expected = [
         pick(row, [*plain.ENTRY_COLUMNS, "file_id", "row_no"]) | {"deliveries": deliveries[row["txn_id"]]}
         for row in plain.current(rows)
     ]
-    assert_same_rows(dicts(streams.stream_ledger_exports(spark, data_dir)), expected)
+    assert_same_rows(result_of(streams.stream_ledger_exports), expected)
 
 
 def all_cells(folder):
@@ -64,46 +78,55 @@ def all_cells(folder):
     ]
 
 
-def test_register_workbook_cells(spark, data_dir):
-    assert_same_rows(dicts(files.register_workbook_cells(spark, data_dir)), all_cells(data_dir))
+def test_register_workbook_cells(result_of, data_dir):
+    assert_same_rows(result_of(files.register_workbook_cells), all_cells(data_dir))
 
 
-def test_register_cell_rejects(spark, data_dir):
+def test_register_cell_rejects(result_of, data_dir):
     expected = [
         cell | {"expected": plain.kind_of(cell["header"])}
         for cell in all_cells(data_dir)
         if cell["sheet"] in plain.REGISTER_SHEETS and plain.typed(cell["header"] or "", cell["value"]) is None
     ]
-    assert_same_rows(dicts(files.register_cell_rejects(spark, data_dir)), expected)
+    assert_same_rows(result_of(files.register_cell_rejects), expected)
 
 
-def test_register_workbook_audit(spark, data_dir):
+def test_register_workbook_audit(result_of, data_dir):
     expected = []
     for file in read_table(data_dir, "register_workbooks"):
         outcome, sheets = plain.register_outcome(file["content"]), plain.sheets_of(file["content"])
         counts = [len(plain.records(sheets[name])) if outcome == "accepted" else None for name in plain.REGISTER_SHEETS]
         columns = ["file_id", "outcome", "current_rows", "historical_rows", "adjustment_rows"]
         expected.append(dict(zip(columns, [file["file_id"], outcome, *counts])))
-    assert_same_rows(dicts(files.register_workbook_audit(spark, data_dir)), expected)
+    assert_same_rows(result_of(files.register_workbook_audit), expected)
 
 
-def test_register_prepare(spark, data_dir):
-    assert_same_rows(dicts(files.register_prepare(spark, data_dir)), plain.register_rows(data_dir))
+def test_register_prepare(result_of, data_dir):
+    assert_same_rows(result_of(files.register_prepare), plain.register_rows(data_dir))
 
 
-def test_transfer_adjustment_load(spark, data_dir):
-    assert_same_rows(dicts(files.transfer_adjustment_load(spark, data_dir)), plain.adjustment_rows(data_dir))
+def test_transfer_adjustment_load(result_of, data_dir):
+    assert_same_rows(result_of(files.transfer_adjustment_load), plain.adjustment_rows(data_dir))
 
 
-def test_holdings_prepare(spark, data_dir):
-    assert_same_rows(dicts(files.holdings_prepare(spark, data_dir)), plain.holding_rows(plain.results(data_dir)))
+def test_holdings_prepare(result_of, data_dir):
+    assert_same_rows(result_of(files.holdings_prepare), plain.holding_rows(plain.results(data_dir)))
 
 
-def test_holdings_current_snapshot(spark, data_dir):
-    assert_same_rows(dicts(files.holdings_current_snapshot(spark, data_dir)), plain.current_holdings(data_dir))
+def test_holdings_current_snapshot(result_of, data_dir):
+    assert_same_rows(result_of(files.holdings_current_snapshot), plain.current_holdings(data_dir))
+
+
+def test_holdings_trailer_audit(result_of, data_dir):
+    shown = ["response_id", "portfolio_id", "snapshot_date", "security_name", "owner_id", "entity_id", "market_value"]
+    expected = [
+        pick(row, shown) | {"is_holding": (row["owner_id"], row["entity_id"]) != (None, None)}
+        for row in plain.holding_rows(plain.results(data_dir), slice(-1, None))
+    ]
+    assert_same_rows(result_of(files.holdings_trailer_audit), expected)
 
 
-def test_holdings_job_outcomes(spark, data_dir):
+def test_holdings_job_outcomes(result_of, data_dir):
     jobs, expected = defaultdict(list), []
     for response in sorted(read_table(data_dir, "holdings_responses"), key=lambda r: (r["attempt"], r["response_id"])):
         jobs[response["job_id"]].append(response)
@@ -119,23 +142,23 @@ def test_holdings_job_outcomes(spark, data_dir):
             "children": len(attributes["total"].get("children", [])) if outcome == "completed" else None,
         }
         expected.append(pick(response, ["job_id", "portfolio_id", "response_id"]) | ending)
-    assert_same_rows(dicts(files.holdings_job_outcomes(spark, data_dir)), expected)
+    assert_same_rows(result_of(files.holdings_job_outcomes), expected)
 
 
 def totals(rows):
     return {name: sum(row[name] or 0 for row in rows) for name in plain.HELD_AMOUNTS}
 
 
-def test_stream_holdings_snapshots(spark, data_dir):
+def test_stream_holdings_snapshots(result_of, data_dir):
     expected = []
     for response in plain.newest(plain.results(data_dir)):
         rows = plain.holding_rows([response])
         keys = pick(response, ["portfolio_id", "response_id", "snapshot_date"])
         expected.append(keys | {"holdings": len(rows)} | totals(rows))
-    assert_same_rows(dicts(streams.stream_holdings_snapshots(spark, data_dir)), expected)
+    assert_same_rows(result_of(streams.stream_holdings_snapshots), expected)
 
 
-def test_holdings_snapshot_merge(spark, data_dir):
+def test_holdings_snapshot_merge(result_of, data_dir):
     stored = [row for row in read_table(data_dir, "holding_snapshots") if row["snapshot_date"] == date(2025, 6, 30)]
     positions, expected = defaultdict(lambda: ([], [])), []
     for side, rows in enumerate([stored, plain.current_holdings(data_dir)]):
@@ -146,8 +169,9 @@ def test_holdings_snapshot_merge(spark, data_dir):
             compared = "unchanged" if totals(old) == totals(new) else "updated"
             action = compared if old and new else "carried" if old else "inserted"
             day = max(row["snapshot_date"] for row in new or old)
-            expected.append(dict(owner_id=key[0], entity_id=key[1], snapshot_date=day, action=action) | totals(new or old))
-    assert_same_rows(dicts(files.holdings_snapshot_merge(spark, data_dir)), expected)
+            row = {"owner_id": key[0], "entity_id": key[1], "snapshot_date": day, "action": action}
+            expected.append(row | totals(new or old))
+    assert_same_rows(result_of(files.holdings_snapshot_merge), expected)
 
 
 @pytest.fixture
@@ -163,15 +187,15 @@ def landed_as_stored(data_dir, tmp_path):
     )
 
 
-def test_daily_report_from_files(spark, data_dir, landed_as_stored):
+def test_daily_report_from_files(result_of, data_dir, landed_as_stored):
     register, folder = landed_as_stored
     expected = run_sql(folder, report_sql.POSITION_REPORT)
     for row in expected:
         row |= pick(register[row.pop("src_order") - 1], ["file_id", "sheet", "row_no"])
-    assert_same_rows(dicts(report.daily_report_from_files(spark, data_dir)), expected)
+    assert_same_rows(result_of(report.daily_report_from_files), expected)
 
 
-def test_report_status_changes(spark, data_dir, landed_as_stored):
+def test_report_status_changes(result_of, data_dir, landed_as_stored):
     old, new = (
         {(row["top_owner"], row["instrument"]): row["status"] for row in run_sql(folder, report_sql.REPORT_OPEN_STATUS)}
         for folder in (data_dir, landed_as_stored[1])
@@ -182,5 +206,6 @@ def test_report_status_changes(spark, data_dir, landed_as_stored):
         before, after = old.get(key), new.get(key)
         if key[0] in families and before != after:
             change = "added" if before is None else {None: "removed", "Open": "opened", "Closed": "closed"}[after]
-            expected.append(dict(top_owner=key[0], instrument=key[1], old_status=before, new_status=after, change=change))
-    assert_same_rows(dicts(controls.report_status_changes(spark, data_dir)), expected)
+            statuses = {"old_status": before, "new_status": after, "change": change}
+            expected.append({"top_owner": key[0], "instrument": key[1]} | statuses)
+    assert_same_rows(result_of(controls.report_status_changes), expected)

@@ -1,24 +1,39 @@
 """Every query that has a restatement in SQL gives exactly its rows."""
 
-from importlib import import_module
-from inspect import isfunction
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.plain_sql import run_sql
-from tests.tables import assert_same_rows, dicts
+from fundtally.cli import catalog
+from fundtally.errors import NoInputError
+from tests.plain_sql import restatement_of, run_sql
+from tests.tables import assert_same_rows, write_book
 
+RESTATED = {name: query for name, query in catalog().items() if restatement_of(query)}
 
-def restated_queries():
-    for area in ("ledger", "register", "report", "controls", "measures", "streams"):
-        queries = import_module(f"fundtally.queries.{area}")
-        for name, sql in vars(import_module(f"fundtally.queries.{area}_sql")).items():
-            if name.isupper() and isfunction(getattr(queries, name.lower(), None)):
-                yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
 
-
-@pytest.mark.parametrize(("query", "sql"), list(restated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    expected = run_sql(data_dir, sql)
+@pytest.mark.parametrize("query", RESTATED.values(), ids=list(RESTATED))
+def test_query_matches_its_sql(result_of, data_dir, query):
+    expected = run_sql(data_dir, restatement_of(query))
     assert expected
-    assert_same_rows(dicts(query(spark, data_dir)), expected)
+    assert_same_rows(result_of(query), expected)
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    folder = write_book(tmp_path)
+
+    def outcome(query):
+        try:
+            return len(query(spark, folder).collect())
+        except NoInputError:
+            return "refused"
+
+    with ThreadPoolExecutor(5) as pool:
+        outcomes = dict(zip(catalog(), pool.map(outcome, catalog().values())))
+    assert {name: found for name, found in outcomes.items() if found} == {
+        "daily_report_from_files": "refused",
+        "ledger_refresh": "refused",
+        "ledger_daily_upsert": "refused",
+        "daily_report_publish": 3,
+        "report_run_audit": 1,
+    }
