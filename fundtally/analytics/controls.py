@@ -18,7 +18,6 @@ from fundtally.operators.register import drop_blank_rows
 from fundtally.schemas import POSITION, TOTAL
 
 
-
 def _by_position(**sources: DataFrame) -> GroupedData:
     """The identified rows of several sources, grouped in one shuffle instead of joined pair by pair."""
     labelled = [rows.where(has_ids()).withColumn("source", F.lit(name)) for name, rows in sources.items()]

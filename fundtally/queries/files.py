@@ -26,7 +26,7 @@ def ledger_export_load(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def ledger_export_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge each ledger workbook usable, empty or broken, and point out copies of earlier files."""
+    """Classify each ledger workbook as usable, empty or broken, and point out copies of earlier files."""
     return intake.audit_ledger_exports(Book(spark, data_dir).ledger_exports, output or scratch_folder(spark, "exports"))
 
 

@@ -14,6 +14,9 @@ from fundtally.errors import ReconciliationError
 JOB_SETTINGS = {
     # Split the partition of a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key are alike and compress well, so there are more of them than their bytes suggest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Skip the sorts of a join when every partition of its lookup side proves to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Stream state never expires here, so it belongs on disk and is checkpointed by its changes.
@@ -50,13 +53,19 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _single_machine_settings(cores: int) -> dict[str, str]:
+    """Spark's defaults are sized for a cluster. One machine would keep 200 state stores per stream."""
+    return {
+        "spark.sql.shuffle.partitions": str(2 * cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "512KB",
+    }
+
+
 def apply_job_settings(spark: SparkSession) -> SparkSession:
-    """Give the session each of JOB_SETTINGS that its owner has not set to something else."""
-    settings = dict(JOB_SETTINGS)
-    if _is_local(spark):
-        # Spark's default would have a single machine keep 200 state stores for every stream.
-        settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
-    for key, value in settings.items():
+    """Give the session each setting for the jobs that its owner has not set to something else."""
+    sizing = _single_machine_settings(spark.sparkContext.defaultParallelism) if _is_local(spark) else {}
+    for key, value in (JOB_SETTINGS | sizing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

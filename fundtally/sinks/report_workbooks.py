@@ -8,7 +8,7 @@ tasks write, so however large an advisor is, the work on one file is bounded by
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -68,8 +68,16 @@ def _in_file_order(addressed: DataFrame) -> DataFrame:
     return ordered.select(*_WORKBOOK, _file_name().alias("file_name"), "status", *texts)
 
 
-def _write_volumes(ordered: DataFrame, folder: str) -> DataFrame:
-    """Write every workbook into the folder; the result lists the files."""
+def _arrow_location(spark: SparkSession, folder: str) -> str:
+    """Tasks reach a folder through Arrow, which spells some of Hadoop's schemes differently."""
+    return re.sub("^s3[an]:", "s3:", Files(spark, folder).qualified(folder)).removeprefix("file:")
+
+
+def _write_volumes(ordered: DataFrame, folder: str, draft_folder: str) -> DataFrame:
+    """Write every workbook into the folder; the result lists the files.
+
+    A workbook is moved there only when it is complete, so a lost task leaves nothing but a draft.
+    """
 
     def fields(*names: str) -> itemgetter:
         return itemgetter(*map(ordered.columns.index, names))
@@ -79,20 +87,19 @@ def _write_volumes(ordered: DataFrame, folder: str) -> DataFrame:
     cells_of = {status: fields(*sheet_headings(status)) for status in headings}
     amounts = {heading for name, heading in REPORT_HEADINGS.items() if REPORT_TYPES[name] != TEXT}
     highlights = {(REPORT_HEADINGS["open_reason"], reason): colour for reason, colour in REASON_COLOURS.items()}
-    # Tasks reach the folder through Arrow, which spells two of Hadoop's schemes differently.
-    location = re.sub("^s3[an]:", "s3:", folder).removeprefix("file:")
+    locations = [_arrow_location(ordered.sparkSession, path) for path in (folder, draft_folder)]
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = FileSystem.from_uri(location)
-        system.create_dir(path)
+        (system, finished), (_, drafts) = map(FileSystem.from_uri, locations)
+        system.create_dir(finished)
+        system.create_dir(drafts)
         all_rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False, name=None))
         for (recipient, volume, file_name), rows in groupby(all_rows, workbook_of):
             sheets = ((status, map(cells_of[status], lines)) for status, lines in groupby(rows, sheet_of))
-            # Each attempt of a task has a draft of its own, so a retry never meets half a workbook.
-            draft = f"{path}/.{uuid.uuid4().hex}.draft"
+            draft = f"{drafts}/{uuid.uuid4().hex}"
             with system.open_output_stream(draft, buffer_size=1 << 16) as target:
                 xlsx.write_workbook(target, headings, sheets, amounts, highlights)
-            system.move(draft, f"{path}/{file_name}")
+            system.move(draft, f"{finished}/{file_name}")
             yield pa.record_batch({"recipient": [recipient], "volume": [volume], "file_name": [file_name]})
 
     return ordered.mapInArrow(write_all, _MANIFEST)
@@ -100,12 +107,10 @@ def _write_volumes(ordered: DataFrame, folder: str) -> DataFrame:
 
 def write_workbooks(report: DataFrame, root: str, recipient: Column, sheet_capacity: int = SHEET_CAPACITY) -> str:
     """Replace the workbooks under `root` as a set, one for each recipient, and return their folder."""
-    spark = report.sparkSession
     ordered = _in_file_order(_with_volume(report.withColumn("recipient", recipient), sheet_capacity))
-    deliveries = Editions(spark, root, "delivery")
+    deliveries = Editions(report.sparkSession, root, "delivery")
     with deliveries.publishing(deliveries.next_number()) as folder:
-        target = Files(spark, folder).qualified(f"{folder}/workbooks")
-        _write_volumes(ordered, target).write.parquet(f"{folder}/manifest")
+        _write_volumes(ordered, f"{folder}/workbooks", f"{root}/_drafts").write.parquet(f"{folder}/manifest")
     return folder
 
 

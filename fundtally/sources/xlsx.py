@@ -6,7 +6,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from string import digits
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 
 # What reading raises when a file is cut short, damaged or no workbook at all.
 DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ParseError, LookupError, ValueError)
@@ -16,30 +17,50 @@ NULL_TEXTS = frozenset({"", "N/A", "n/a", "NA", "#N/A", "NULL", "null", "NaN", "
 
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 16_384
 
 Row = tuple[int, list[str | None]]
 
 
+class _ColumnNumbers(dict):
+    """The number of a column by its letters, worked out on first use."""
+
+    def __missing__(self, letters: str) -> int:
+        number = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
+        if not 0 < number <= _MAX_COLUMNS:
+            raise ValueError(f"no such column: {letters}")
+        self[letters] = number
+        return number
+
+
 def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
     """Each sheet in tab order, with the number and cells of every row that holds a value."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     book = dict(_links(archive, "").values())["officeDocument"]
     links = _links(archive, book)
     strings_part = dict(links.values()).get("sharedStrings")
-    strings = [_joined_runs(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
-    for tab in _elements(archive, book, "sheet"):
+    strings = list(map(_joined_runs, _children(archive, strings_part))) if strings_part else []
+    for tab in _children(archive, book, "{*}sheets"):
         (link,) = [value for name, value in tab.items() if name.endswith("}id")]
         yield tab.attrib["name"], _rows(archive, links[link][1], strings)
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, whatever their namespace, dropping each once it is used."""
-    qualified = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, path: str = ".") -> Iterator[Element]:
+    """Stream the children of one element of a part, so that only a few are in memory at a time."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser, parent = XMLParser(target=builder), None
     with archive.open(part) as xml:
-        for _, element in iterparse(xml):
-            if element.tag.endswith(qualified):
-                yield element
-                element.clear()
+        while chunk := xml.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if parent is None:
+                parent = document.find(f"*/{path}")
+            else:
+                # The last child may still be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"*/{path}/*")
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -50,41 +71,31 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
             posixpath.basename(link.attrib["Type"]),
             posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
         )
-        for link in _elements(archive, posixpath.join(folder, "_rels", name + ".rels"), "Relationship")
+        for link in _children(archive, posixpath.join(folder, "_rels", name + ".rels"))
     }
 
 
 def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[Row]:
-    row_no = 0
-    for row in _elements(archive, part, "row"):
+    row_no, column_numbers = 0, _ColumnNumbers()
+    for row in _children(archive, part, "{*}sheetData"):
         row_no = int(row.get("r", row_no + 1))
-        namespace = row.tag.removesuffix("row")
+        value_tag = row.tag.removesuffix("row") + "v"
         texts, column_no = {}, 0
-        for cell in row.findall(namespace + "c"):
+        for cell in row:
             address = cell.get("r")
-            column_no = _column_number(address) if address else column_no + 1
-            text = _cell_text(cell, namespace, strings)
+            column_no = column_numbers[address.rstrip(digits)] if address else column_no + 1
+            text = _cell_text(cell, value_tag, strings)
             if text not in NULL_TEXTS:
                 texts[column_no] = text
         if texts:
             yield row_no, list(map(texts.get, range(1, max(texts) + 1)))
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - 64
-    if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
-    return number
-
-
-def _cell_text(cell: Element, namespace: str, strings: list[str]) -> str:
+def _cell_text(cell: Element, value_tag: str, strings: list[str]) -> str:
     kind = cell.get("t")
     if kind == "inlineStr":
-        item = cell.find(namespace + "is")
-        return "" if item is None else _joined_runs(item)
-    stored = cell.findtext(namespace + "v")
+        return "".join(map(_joined_runs, cell))
+    stored = cell.findtext(value_tag)
     if not stored or kind == "e":
         return ""
     if kind == "s":
@@ -96,8 +107,10 @@ def _cell_text(cell: Element, namespace: str, strings: list[str]) -> str:
 
 def _joined_runs(item: Element) -> str:
     """A string without its formatting and without the phonetic guides stored beside it."""
-    namespace = item.tag[: item.tag.index("}") + 1]
-    text = item.findtext(namespace + "t", "")
-    for run in item.findall(namespace + "r"):
-        text += run.findtext(namespace + "t", "")
+    text = ""
+    for piece in item:
+        if piece.tag.endswith("}t"):
+            text += piece.text or ""
+        elif piece.tag.endswith("}r"):
+            text += piece.findtext("{*}t", "")
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text

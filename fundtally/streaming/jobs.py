@@ -5,7 +5,6 @@ result does not depend on arrival order or batch boundaries. A job keeps its che
 folder as its tables, because its batch numbers are what makes their writes happen exactly once.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from fundtally.files import Files, as_pattern
 from fundtally.schemas import no_rows
-from fundtally.session import apply_job_settings
+from fundtally.session import apply_job_settings, spread
 from fundtally.sinks.editions import Editions
 from fundtally.sinks.tables import StoredTable
 
@@ -66,10 +65,11 @@ def watch_in_steps(spark: SparkSession, path: str, schema: StructType, root: str
         inbox = Editions(spark, f"{root}/inbox", "copy")
         if not inbox.published():
             with inbox.publishing(inbox.next_number()) as folder:
-                spark.read.schema(schema).parquet(path).repartition(steps, schema.names[0]).write.parquet(folder)
+                spread(spark.read.schema(schema).parquet(path), schema.names[0]).write.parquet(folder)
         path = inbox.current_folder()
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return watch_table(spark, path, schema, math.ceil(files / steps))
+    files_per_batch = min(max(round(files / steps), 1), spark.sparkContext.defaultParallelism)
+    return watch_table(spark, path, schema, files_per_batch)
 
 
 def drop_repeats(stream: DataFrame) -> DataFrame:

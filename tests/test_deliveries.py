@@ -93,7 +93,8 @@ def test_awkward_text_survives_the_csv_export(spark, report, tmp_path):
 
 
 def test_advisor_report_workbooks_describes_every_advisor(result_of, data_dir):
-    rows = [row | {"advisor": brute_force.folded(row["advisor"])} for row in run_sql(data_dir, report_sql.POSITION_REPORT)]
+    reported = run_sql(data_dir, report_sql.POSITION_REPORT)
+    rows = [row | {"advisor": brute_force.folded(row["advisor"])} for row in reported]
     sheets = grouped(rows, "advisor", "status")
     expected = [
         {

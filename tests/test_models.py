@@ -53,7 +53,8 @@ def test_the_forecast_is_the_same_without_later_data(spark, run_query, sample_di
     book = Book(spark, sample_dir)
     deliveries = book.deliveries.where(F.col("export_date") <= FORECAST_DAY).repartition(3)
     snapshots = book.snapshots.where(F.col("snapshot_date") <= FORECAST_DAY).repartition(3)
-    with_hindsight = [pick(row, [*POSITION, "predicted"]) for row in run_query(models.capital_call_forecast, sample_dir)]
+    backtest = run_query(models.capital_call_forecast, sample_dir)
+    with_hindsight = [pick(row, [*POSITION, "predicted"]) for row in backtest]
     assert_same_rows(dicts(forecast_calls(deliveries, snapshots, book.adjustments, FORECAST_DAY)), with_hindsight)
 
 
@@ -106,7 +107,8 @@ def test_the_matcher_finds_the_funds_of_new_instructions(run_query, sample_dir):
 
 def test_the_matcher_carries_a_habit_over_to_another_fund(spark):
     names = {1: "Alder Partners III", 2: "Cedar Partners II", 3: "Cedar Partners III"}
-    snapshots = frame(spark, "holding_snapshots", [{"entity_id": n, "security_name": name} for n, name in names.items()])
+    held = [{"entity_id": fund, "security_name": name} for fund, name in names.items()]
+    snapshots = frame(spark, "holding_snapshots", held)
     register = [
         {"investment": "Alder Ptrs 3", "entity_id": 1, "instruction_date": "2024-05-05"},
         {"investment": "cedar ptrs 3", "entity_id": 2, "instruction_date": "2025-01-01"},

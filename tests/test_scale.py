@@ -88,7 +88,7 @@ def test_a_hot_group_is_summed_in_order_by_many_tasks(spark, as_if_large):
 
 
 def test_rows_without_ids_are_divided_among_tasks_to_learn_their_status(spark, as_if_large, final_plan):
-    register = with_hot_position(spark, "register_rows", top_owner="One family", instrument="One fund")
+    register = with_hot_position(spark, "register_rows", top_owner="Ash", instrument="Fund", fully_funded="No")
     assert final_plan(line_statuses(register)).count("skew=true") >= 2
 
 
