@@ -6,7 +6,8 @@ shuffle, and joined back with the functions here.
 
 These joins treat null as a value. Besides matching rows without ids to each other, that makes Spark
 shuffle both sides straight into the join, the shape in which adaptive execution can divide a hot
-key among many tasks. A side is broadcast only if it is found to be small.
+key among many tasks. The exception is facts that come straight from another of these joins on the
+same keys, so combine facts with ordinary joins. A side is broadcast only if it is found to be small.
 """
 
 from collections.abc import Sequence
@@ -36,8 +37,13 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def pair_with(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row once for every fact with its key. Rows without any are left out."""
-    return _join(rows, facts, keys, "inner")
+    """Each row once for every fact with its key. Rows without any are left out.
+
+    The keys are compared as one struct, so the rows are shuffled afresh even right after an `attach`
+    on the same keys, and a key that is hot on either side can be divided.
+    """
+    key = F.struct(*keys)
+    return rows.withColumn("_key", key).join(facts.withColumn("_key", key).drop(*keys), "_key").drop("_key")
 
 
 def attach_every(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

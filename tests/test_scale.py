@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from datetime import date
 from itertools import accumulate
 
@@ -12,7 +13,7 @@ from fundtally.operators import keyed
 from fundtally.operators.components import connected_components
 from fundtally.operators.funding import with_unfunded_capital
 from fundtally.operators.ordered import OrderedGroups
-from fundtally.operators.report import line_statuses, position_report
+from fundtally.operators.report import position_report
 from fundtally.operators.similarity import best_matches
 from fundtally.queries import controls, ledger, measures, report
 from fundtally.sources.book import Book
@@ -20,6 +21,7 @@ from tests import brute_force
 from tests.tables import assert_same_rows, dicts, frame, values
 
 DAY = date(2025, 6, 30)
+FUNDING_TABLES = ["register_rows", "holding_snapshots", "transfer_adjustments"]
 
 
 @pytest.fixture
@@ -52,11 +54,16 @@ def final_plan(capsys, settings):
     return run
 
 
-def with_hot_position(spark, table, **columns):
-    """Rows of which a third have no ids and the others a position each, in several partitions."""
-    rows = [{"owner_id": n, "entity_id": n} if n % 3 else {} for n in range(6_000)]
-    amounts = {"holding_snapshots": "market_value", "register_rows": "original_commitment"}
-    return frame(spark, table, [row | {amounts[table]: n} | columns for n, row in enumerate(rows)]).repartition(4)
+def with_hot_position(spark, table):
+    """Rows of which a third have no ids and the same names, and the others their own, in several partitions."""
+    draw, rows = random.Random(0), []
+    for number in range(6_000):
+        own = number if number % 3 else None
+        names = dict.fromkeys(("top_owner", "account", "instrument", "investment"), f"name {own}")
+        amounts = dict.fromkeys(("original_commitment", "market_value", "prior_calls"), draw.randrange(10**12))
+        flags = {"transaction_type": "New Pos", "received": "False", "fully_funded": "No"}
+        rows.append({"owner_id": own, "entity_id": own} | names | amounts | flags)
+    return frame(spark, table, rows).repartition(8)
 
 
 @pytest.mark.parametrize(
@@ -87,18 +94,24 @@ def test_a_hot_group_is_summed_in_order_by_many_tasks(spark, as_if_large):
     assert len({row["task"] for row in found}) >= 5
 
 
-def test_rows_without_ids_are_divided_among_tasks_to_learn_their_status(spark, as_if_large, final_plan):
-    register = with_hot_position(spark, "register_rows", top_owner="Ash", instrument="Fund", fully_funded="No")
-    assert final_plan(line_statuses(register)).count("skew=true") >= 2
-
-
-@pytest.mark.parametrize("hot_side", ["register_rows", "holding_snapshots"])
-def test_a_key_that_is_hot_on_either_side_of_the_holdings_join_is_divided(spark, as_if_large, final_plan, hot_side):
-    sides = {name: frame(spark, name, [{}, {"owner_id": -1}]) for name in ("register_rows", "holding_snapshots")}
-    sides[hot_side] = with_hot_position(spark, hot_side)
-    funded = with_unfunded_capital(*sides.values(), frame(spark, "transfer_adjustments", [{}]))
-    assert "skew=true" in final_plan(funded)
-    assert funded.count() == {"register_rows": 6_000, "holding_snapshots": 2_001}[hot_side]
+def test_no_step_of_the_report_gathers_the_rows_of_a_hot_key(spark, odd_dir, as_if_large):
+    """Spark cannot divide what one task has written, so rows that are gathered once stay together to the end."""
+    book = Book(spark, odd_dir)
+    holdings, adjustments = (frame(spark, name, [{}]) for name in ("holding_snapshots", "transfer_adjustments"))
+    rows = position_report(with_hot_position(spark, "register_rows"), holdings, book.entries, adjustments)
+    tasks = Counter(row["task"] for row in dicts(rows.withColumn("task", F.spark_partition_id())))
+    assert tasks.total() == 6_000
+    assert max(tasks.values()) < 1_000
+
+
+@pytest.mark.parametrize("hot_table", FUNDING_TABLES)
+def test_a_key_that_is_hot_in_any_table_of_the_funding_join_is_divided(spark, as_if_large, hot_table):
+    tables = {name: frame(spark, name, [{}, {"owner_id": -1}]) for name in FUNDING_TABLES}
+    tables[hot_table] = with_hot_position(spark, hot_table)
+    rows = with_unfunded_capital(*tables.values())
+    tasks = Counter(row["task"] for row in dicts(rows.withColumn("task", F.spark_partition_id())))
+    assert tasks.total() == (6_000 if hot_table == "register_rows" else 2_001)
+    assert max(tasks.values()) < 1_000
 
 
 def test_a_small_batch_divides_a_stored_table_without_shuffling_it(spark, odd_dir, final_plan):
