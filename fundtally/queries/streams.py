@@ -38,7 +38,9 @@ def stream_position_activity(spark: SparkSession, data_dir: str, output: str | N
     backwards and positions can disappear.
     """
     book, root = Book(spark, data_dir), output or scratch_folder(spark, "activity")
-    return ledger.position_activity(_deliveries(book), root).catch_up()
+    # Every batch reads the journal of those before it, so a backlog is cheapest in one piece.
+    deliveries = watch_table(spark, book.path("ledger_entries"), LEDGER, maxBytesPerTrigger=None)
+    return ledger.position_activity(deliveries, root).catch_up()
 
 
 def stream_ledger_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ class Book:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_job_settings(spark)
-        self.folder = folder
+        self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:
         """Where a table lies: a Parquet file, or a folder of them."""

@@ -42,13 +42,14 @@ class StreamJob:
         return self.table()
 
 
-def watch_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table as a stream: first the files that it has, then those that land in its folder."""
+def watch_table(spark: SparkSession, path: str, schema: StructType, **limits: int | None) -> DataFrame:
+    """A Parquet table as a stream: first the files that it has, then those that land in its folder.
+
+    `limits` are Spark's options for the size of a batch, in place of BATCH_BYTES_PER_CORE.
+    """
+    limits = limits or {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
     reader = apply_job_settings(spark).readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    reader = reader.options(**{name: limit for name, limit in limits.items() if limit is not None})
     # By default Spark skips a file whose timestamp is a week behind the newest one that it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # A stream cannot be given the path of a single file, but it can be given a pattern for it.
@@ -69,7 +70,7 @@ def watch_in_steps(spark: SparkSession, path: str, schema: StructType, root: str
         path = inbox.current_folder()
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
     files_per_batch = min(max(round(files / steps), 1), spark.sparkContext.defaultParallelism)
-    return watch_table(spark, path, schema, files_per_batch)
+    return watch_table(spark, path, schema, maxFilesPerTrigger=files_per_batch)
 
 
 def drop_repeats(stream: DataFrame) -> DataFrame:

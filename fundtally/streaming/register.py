@@ -51,6 +51,7 @@ def instruction_payments(
     The streams meet on the position, a period as long as the window, and a lane. An instruction
     waits in every lane of the one or two periods that it reaches into; a payment has one period and
     one lane. That spreads a busy position over many tasks and compares only rows close in time.
+    More lanes spread it further and keep more copies; their number is fixed once a job has started.
     """
 
     def period(day: Column) -> Column:
