@@ -1,9 +1,10 @@
 """Next quarter's capital calls per position.
 
-A fund calls a share of the commitment, and never more than is still uncalled. The model learns that
-share for each segment of positions from how earlier quarters went: it tries every whole percentage
-and keeps the one with the least absolute error. Training is a single aggregation in exact
-arithmetic, so it scales with the cluster and a rerun gives the very same forecasts.
+A fund calls much the same share of the commitments each time, and never more than is still uncalled.
+What has to be learnt is how many such calls to expect, given how long the fund has been quiet. The
+model tries every multiple on the earlier quarters and keeps the one with the least absolute error.
+That is a single aggregation in whole numbers, so it scales with the cluster and a rerun gives the
+very same forecasts.
 """
 
 from datetime import date, timedelta
@@ -20,11 +21,14 @@ from fundtally.quarters import next_quarter_end
 from fundtally.schemas import POSITION
 from fundtally.session import materialize
 
-_PERCENTAGES = list(range(51))
-# A position called more often than this in a year is a pool of many commitments. Its calls follow
-# those of the past year rather than its size.
+_MULTIPLES = [step / 20 for step in range(51)]
+# A position called more often than this in a year is a pool of many commitments. Its usual call is
+# a quarter of the past year's.
 _POOLED_CALLS = 8
-_SEGMENT = ["pace", "fund_quiet_months"]
+# The usual call of a fund that has made none for a year, in thousandths of the commitment.
+_DEFAULT_CALL = 150
+# A fund's phase, by the most days that may have passed since its last call.
+_PHASES = {"just_called": 14, "calling": 180}
 
 
 def _calls(entries: DataFrame, *keys: str) -> DataFrame:
@@ -36,77 +40,87 @@ def _quarter_after(day: Column) -> Column:
     return F.last_day(F.add_months(day, 3))
 
 
-def _observations(deliveries: DataFrame, snapshots: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """One row per position and snapshot: its segment, what it can be called on, and what was called next."""
+def _commitments(snapshots: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Per position and snapshot: its commitment, and how much of that is `uncalled`."""
     committed, contributed, stated = map(F.col, ("total_commitments", "total_contributions", "inception_unfunded"))
     lots = snapshots.where(has_ids()).select(*POSITION, "snapshot_date", committed, contributed, stated).distinct()
     held = lots.groupBy(*POSITION, "snapshot_date").agg(
-        total(F.coalesce(committed, contributed + stated)).alias("commitment"),
+        total(F.coalesce(committed, contributed + stated)).cast("double").alias("commitment"),
         total(F.coalesce(stated, committed - contributed)).alias("stated_uncalled"),
     )
     prior = position_totals(adjustments.distinct(), ["prior_calls"], "adjustment_count")
-    uncalled = F.greatest(F.col("stated_uncalled") - or_zero("prior_calls"), F.lit(0))
+    uncalled = F.greatest(F.col("stated_uncalled") - or_zero("prior_calls"), F.lit(0)).cast("double").alias("uncalled")
+    return held.join(prior, POSITION, "left").select(*POSITION, "snapshot_date", "commitment", uncalled)
 
+
+def _with_call_history(commitments: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each position's calls in the year up to the snapshot, and in the quarter after it."""
     day = F.col("snapshot_date")
     days_ago = F.datediff(day, "trade_date")
+    in_last_year = days_ago.between(0, 364)
     in_next_quarter = (days_ago < 0) & (F.col("trade_date") <= _quarter_after(day))
     # Both sides have one row per position and day, so the calendar bounds what a position joins.
-    positions = (
-        held.join(prior, POSITION, "left")
-        .join(_calls(dedupe_latest(deliveries), "trade_date"), POSITION, "left")
-        .groupBy(*POSITION, day, "commitment", uncalled.alias("uncalled"))
-        .agg(
-            F.count_if(days_ago.between(0, 364)).alias("calls_last_year"),
-            total(F.when(days_ago.between(0, 364), F.col("called"))).alias("called_last_year"),
-            F.min(F.when(days_ago >= 0, days_ago)).alias("quiet_days"),
-            total(F.when(in_next_quarter, F.col("called"))).alias("called_next"),
-        )
-    )
-    positions = materialize(positions)
-
-    quiet_months = F.coalesce(F.floor(F.min("quiet_days") / 30), F.lit(-1))
-    funds = positions.groupBy("entity_id", day).agg(F.least(quiet_months, F.lit(6)).alias("fund_quiet_months"))
-    pooled = F.col("calls_last_year") > _POOLED_CALLS
-    return attach(positions, funds, ["entity_id", "snapshot_date"]).withColumns(
-        {
-            "pace": F.when(pooled, _POOLED_CALLS).otherwise(F.least("calls_last_year", F.lit(4))),
-            "base": F.when(pooled, F.col("called_last_year")).otherwise(F.col("commitment")).cast("double"),
-            "uncalled": F.col("uncalled").cast("double"),
-            "called_next": F.col("called_next").cast("double"),
-        }
+    with_calls = commitments.join(_calls(entries, "trade_date"), POSITION, "left")
+    return with_calls.groupBy(*commitments.columns).agg(
+        F.count_if(in_last_year).alias("calls_last_year"),
+        total(F.when(in_last_year, F.col("called"))).cast("double").alias("called_last_year"),
+        F.min(F.when(days_ago >= 0, days_ago)).alias("quiet_days"),
+        total(F.when(in_next_quarter, F.col("called"))).cast("double").alias("called_next"),
     )
 
 
-def _forecast(percent: Column) -> Column:
-    return F.greatest(F.least(F.col("base") * percent / 100, "uncalled"), F.lit(0.0))
-
-
-def _best_percentages(examples: DataFrame) -> DataFrame:
-    """The best percentage per segment, and per pace alone (with null months) for unseen segments."""
-    # Errors count in whole millionths of the base: large positions do not drown the others, and
-    # the sums do not depend on the order in which tasks finish.
-    called = F.least("called_next", "base")
-    error = F.floor(F.abs(_forecast(F.col("percent")) - called) / F.col("base") * 1e6)
-    callable_positions = examples.where((F.col("base") > 0) & (F.col("uncalled") > 0))
-    trials = callable_positions.withColumn("percent", F.explode(F.lit(_PERCENTAGES)))
-    errors = trials.rollup("percent", *_SEGMENT).agg(F.sum(error).alias("error")).where(F.col("pace").isNotNull())
-    return errors.groupBy(*_SEGMENT).agg(F.min(F.struct("error", "percent"))["percent"].alias("percent"))
+def _with_fund_habits(positions: DataFrame) -> DataFrame:
+    """Add each position's `usual_call` and `phase`, as most of its fund's `investors` have seen them."""
+    calls, called, commitment = map(F.col, ("calls_last_year", "called_last_year", "commitment"))
+    pooled = calls > _POOLED_CALLS
+    # Whole thousandths and days leave the exact medians only a few distinct values to count.
+    thousandths = F.floor(F.least(called / calls / commitment, F.lit(1)) * 1_000)
+    funds = positions.groupBy("entity_id", "snapshot_date").agg(
+        F.count("*").alias("investors"),
+        F.median(F.when((calls > 0) & ~pooled & (commitment > 0), thousandths)).alias("fund_call"),
+        F.median("quiet_days").alias("fund_quiet_days"),
+    )
+    quiet = F.col("fund_quiet_days")
+    phase = F.coalesce(
+        F.when(pooled, "pooled"),
+        *[F.when(quiet <= days, name) for name, days in _PHASES.items()],
+        F.when(quiet.isNull(), "never_called").otherwise("dormant"),
+    )
+    pro_rata = commitment * F.coalesce("fund_call", F.lit(_DEFAULT_CALL)) / 1_000
+    habits = {"phase": phase, "usual_call": F.when(pooled, called / 4).otherwise(pro_rata)}
+    return attach(positions, funds, ["entity_id", "snapshot_date"]).withColumns(habits)
+
+
+def _forecast(multiple: Column) -> Column:
+    return F.greatest(F.least(F.col("usual_call") * multiple, "uncalled"), F.lit(0.0))
+
+
+def _best_multiples(examples: DataFrame) -> dict[str | None, float]:
+    """The best multiple for each of the five phases that has examples, and under None for all together."""
+    # Errors are relative, so that large positions do not drown the others. A fund's investors are
+    # called together, so each tells less the more of them there are.
+    miss = F.abs(_forecast(F.col("multiple")) - F.least("called_next", "commitment")) / F.col("commitment")
+    error = F.floor(F.least(miss, F.lit(1)) / F.sqrt("investors") * 1e6)
+    errors = (
+        examples.where((F.col("commitment") > 0) & (F.col("uncalled") > 0))
+        .withColumn("multiple", F.explode(F.lit(_MULTIPLES)))
+        .groupingSets([["multiple", "phase"], ["multiple"]], "multiple", "phase")
+        .agg(F.sum(error).alias("error"))
+    )
+    return dict(errors.groupBy("phase").agg(F.min(F.struct("error", "multiple"))["multiple"]).collect())
 
 
 def forecast_calls(deliveries: DataFrame, snapshots: DataFrame, adjustments: DataFrame, as_of: date) -> DataFrame:
     """The calls `predicted` for the quarter after a quarter end, from only what was known on that day."""
     day = F.col("snapshot_date")
-    known = deliveries.where(F.col("export_date") <= as_of)
-    observed = _observations(known, snapshots.where(day <= as_of), adjustments)
-    # Six paces times nine spells of quiet: the whole model is at most 54 rows.
-    model = materialize(_best_percentages(observed.where(_quarter_after(day) <= as_of)))
-    fallback = model.where(F.col("fund_quiet_months").isNull()).select("pace", F.col("percent").alias("pace_percent"))
-    return (
-        observed.where(day == as_of)
-        .transform(attach, F.broadcast(model), _SEGMENT)
-        .transform(attach, F.broadcast(fallback), ["pace"])
-        .select(*POSITION, _forecast(F.coalesce("percent", "pace_percent", F.lit(0))).alias("predicted"))
-    )
+    entries = dedupe_latest(deliveries.where(F.col("export_date") <= as_of))
+    commitments = _commitments(snapshots.where(day <= as_of), adjustments)
+    observed = _with_fund_habits(materialize(_with_call_history(commitments, entries)))
+
+    multiples = _best_multiples(observed.where(_quarter_after(day) <= as_of))
+    overall = F.lit(multiples.pop(None, 1.0))
+    multiple = F.coalesce(*[F.when(F.col("phase") == phase, best) for phase, best in multiples.items()], overall)
+    return observed.where(day == as_of).select(*POSITION, _forecast(multiple).alias("predicted"))
 
 
 def backtest_calls(deliveries: DataFrame, snapshots: DataFrame, adjustments: DataFrame, as_of: date) -> DataFrame:
