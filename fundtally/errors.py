@@ -15,3 +15,7 @@ class NoInputError(ReconciliationError):
 
 class CorruptTableError(ReconciliationError):
     """A stored table is not what was published, so it must not be read or built upon."""
+
+
+class ConcurrentRunError(ReconciliationError):
+    """Another run published the same output while this one was writing it."""

@@ -10,6 +10,7 @@ key among many tasks. The exception is facts that come straight from another of
 same keys, so combine facts with ordinary joins. A side is broadcast only if it is found to be small.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,8 @@ BROADCAST_DIGESTS = 2_000_000
 
 _BUCKETS_PER_TASK = 4
 
+logger = logging.getLogger(__name__)
+
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = {key: f"_their_{key}" for key in keys}
@@ -52,7 +55,7 @@ def attach_every(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> Data
     Spark divides a hot key only on the preserved side of an outer join. So if the facts have a hot
     key of their own, they get a row of nulls for each key they lack and the join becomes an inner one.
     """
-    if hot_key_test(facts, keys) is None:
+    if hot_key_condition(facts, keys) is None:
         return attach(rows, facts, keys)
     unmatched = drop_matching(rows.select(*keys).distinct(), facts, keys)
     return pair_with(rows, facts.unionByName(unmatched, allowMissingColumns=True), keys)
@@ -81,7 +84,7 @@ def split_touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> t
     return stored.join(digests, in_batch, "left_semi"), stored.join(digests, in_batch, "left_anti")
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition met by every key with more than one task's share of the rows; None if no key has.
 
     Rows are counted per hash bucket rather than per key, so what is shuffled and collected depends
@@ -92,7 +95,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = max(SMALL_GROUP, sum(sizes.values()) / tasks)
     hot_buckets = [number for number, size in sizes.items() if size > fair_share]
-    return bucket.isin(hot_buckets) if hot_buckets else None
+    if not hot_buckets:
+        return None
+    logger.info("Dividing hot values of (%s), which have up to %d rows", ", ".join(keys), max(sizes.values()))
+    return bucket.isin(hot_buckets)
 
 
 def top_per_key(

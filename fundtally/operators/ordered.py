@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fundtally.operators.keyed import attach, hot_key_test
+from fundtally.operators.keyed import attach, hot_key_condition
 from fundtally.session import materialize
 
 _SLICE = "_slice"
@@ -50,7 +50,7 @@ class OrderedGroups:
 
     def process(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply steps that use `running`: to ordinary groups as they are, and to hot groups in slices."""
-        is_hot = hot_key_test(rows, self.keys)
+        is_hot = hot_key_condition(rows, self.keys)
         if is_hot is None:
             return steps(rows)
         sliced = sort_into_slices(rows.where(is_hot), [*self.keys, *self.order])

@@ -5,24 +5,28 @@ only once it holds the seal, a small file that is written last. A run that stops
 unsealed folder that nobody reads, and the edition before it stays intact. Nothing is overwritten or
 deleted, so this needs no atomic rename of folders and works on object stores too.
 
-Different labels may be written at the same time, but each by only one run.
+Different labels may be written at the same time, but each should be by only one run. A run that
+finds its label taken when it comes to seal gives up; that is a safety net, not a lock.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtally.errors import CorruptTableError, NoInputError
+from fundtally.errors import ConcurrentRunError, CorruptTableError, NoInputError
 from fundtally.files import Files
 from fundtally.schemas import no_rows
 
 _SEAL = "_PUBLISHED"
 
+logger = logging.getLogger(__name__)
+
 
 class Edition(NamedTuple):
     """A complete output: its label, its folder and its size in bytes when it was sealed."""
@@ -63,16 +67,16 @@ class Editions:
     @contextmanager
     def publishing(self, label: str) -> Iterator[str]:
         """Give a new folder to write to, and publish it if the block ends without an error."""
-        folder = self._folder(label, _new_attempt())
-        yield folder
-        self._seal(folder)
+        attempt = _new_attempt()
+        yield self._folder(label, attempt)
+        self._seal(label, attempt)
 
     def publish_partitions(self, rows: DataFrame, labels: Sequence[str]) -> None:
         """Publish many editions with one Spark job. The key column gives the label of each row."""
         attempt = _new_attempt()
         rows.withColumn("attempt", F.lit(attempt)).write.partitionBy(self.key, "attempt").parquet(self.root, "append")
         for label in labels:
-            self._seal(self._folder(label, attempt))
+            self._seal(label, attempt)
 
     def verified(self, edition: Edition) -> str:
         """The folder of an edition, or an error if its files are no longer those that were sealed."""
@@ -84,15 +88,28 @@ class Editions:
         """The Parquet rows of some editions. A damaged file fails the job; it is never skipped."""
         if not editions:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(basePath=self.root, ignoreCorruptFiles=False)
-        return reader.parquet(*map(self.verified, editions)).select(schema.names)
+        return self._reader().schema(schema).parquet(*map(self.verified, editions)).select(schema.names)
+
+    def read_as_stored(self, editions: Sequence[Edition]) -> DataFrame:
+        """`read` with the columns that the files have, and each row's label in the key column."""
+        if not editions:
+            raise NoInputError(f"Nothing has been published under {self.root}.")
+        return self._reader().parquet(*map(self.verified, editions)).drop("attempt")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(basePath=self.root, ignoreCorruptFiles=False)
 
     def _folder(self, label: str, attempt: str) -> str:
         return f"{self.root}/{self.key}={label}/attempt={attempt}"
 
-    def _seal(self, folder: str) -> None:
+    def _seal(self, label: str, attempt: str) -> None:
         """The seal is empty, so it appears at once, and its name records the size of the edition."""
-        self._files.touch(f"{folder}/{_SEAL}.{self._files.bytes_in(folder)}")
+        if self._files.matching(f"{self.root}/{self.key}={label}", f"attempt=*/{_SEAL}.*"):
+            raise ConcurrentRunError(f"Another run has published {self.key}={label} under {self.root}.")
+        folder = self._folder(label, attempt)
+        size = self._files.bytes_in(folder)
+        self._files.touch(f"{folder}/{_SEAL}.{size}")
+        logger.info("Published %s (%d bytes)", folder, size)
 
     def _sealed_by(self, seal: str) -> Edition:
         label, attempt = (part.partition("=")[2] for part in seal.split("/")[-3:-1])

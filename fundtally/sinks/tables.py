@@ -10,6 +10,8 @@ from fundtally.sinks.editions import Edition, Editions
 # A table that consists of this many editions is due for compaction.
 COMPACTION_THRESHOLD = 16
 
+_KEY = "table_versions"
+
 
 class StoredTable:
     """A table whose writes are numbered versions, each of which happens completely or not at all.
@@ -24,7 +26,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.schema = schema
         self._partition_by = list(partition_by)
-        self._editions = Editions(spark, root, "table_versions")
+        self._editions = Editions(spark, root, _KEY)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -36,7 +38,7 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the table, now or as they were before a version. An absent table is empty."""
-        return self._editions.read(self._in_use(before), self.schema)
+        return self._editions.read(_in_use(self._editions, before), self.schema)
 
     def appended(self, version: int) -> DataFrame:
         """The rows that one version added."""
@@ -60,7 +62,7 @@ class StoredTable:
         An older edition is included only when the newer ones outweigh it, so a large table is not
         rewritten for the sake of a few small batches.
         """
-        older = self._in_use()
+        older = _in_use(self._editions)
         if len(older) < COMPACTION_THRESHOLD:
             return
         newer = [older.pop(), older.pop()]
@@ -68,26 +70,24 @@ class StoredTable:
             newer.append(older.pop())
         self._write(merge(self._editions.read(newer, self.schema)), _versions(newer[-1])[0], _versions(newer[0])[-1])
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer use, for the owner of the table to retire."""
-        published, in_use = self._editions.published(), self._in_use()
-        return [edition.folder for edition in published.values() if edition not in in_use]
-
-    def _in_use(self, before: int | None = None) -> list[Edition]:
-        """From the newest edition backwards, skip whatever the editions taken so far stand for."""
-        editions = self._editions.published().values()
-        in_use = []
-        for edition in sorted(editions, key=lambda each: (-_versions(each).stop, _versions(each).start)):
-            if before is None or _versions(edition).stop <= before:
-                in_use.insert(0, edition)
-                before = _versions(edition).start
-        return in_use
-
     def _write(self, rows: DataFrame, first_version: int, last_version: int) -> None:
         with self._editions.publishing(_label(first_version, last_version)) as folder:
             rows.select(self.schema.names).write.partitionBy(*self._partition_by).parquet(folder)
 
 
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the table that a job keeps at `root`, for readers who do not know its schema."""
+    editions = Editions(spark, root, _KEY)
+    return editions.read_as_stored(_in_use(editions)).drop(_KEY)
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders of the table at `root` that new readers no longer use, for its owner to retire."""
+    editions = Editions(spark, root, _KEY)
+    published, in_use = editions.published(), _in_use(editions)
+    return [edition.folder for edition in published.values() if edition not in in_use]
+
+
 def replace_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as the table at `root`, in place of what it held, and return them as stored."""
     return StoredTable(rows.sparkSession, root, rows.schema, partition_by).replace(rows)
@@ -103,6 +103,16 @@ def in_fewer_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def _in_use(editions: Editions, before: int | None = None) -> list[Edition]:
+    """From the newest edition backwards, skip whatever the editions taken so far stand for."""
+    in_use = []
+    for edition in sorted(editions.published().values(), key=lambda each: (-_versions(each).stop, each.label)):
+        if before is None or _versions(edition).stop <= before:
+            in_use.insert(0, edition)
+            before = _versions(edition).start
+    return in_use
+
+
 def _label(first_version: int, last_version: int) -> str:
     return f"{first_version:08d}-{last_version:08d}"
 

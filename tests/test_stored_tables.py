@@ -5,15 +5,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fundtally.errors import CorruptTableError
+from fundtally.errors import ConcurrentRunError, CorruptTableError
 from fundtally.schemas import LONG, schema_of
 from fundtally.sinks import tables
+from fundtally.sinks.editions import Editions
 from fundtally.sinks.tables import StoredTable
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "the table"), schema_of(id=LONG))
+def root(tmp_path):
+    return str(tmp_path / "the table")
+
+
+@pytest.fixture
+def table(spark, root):
+    return StoredTable(spark, root, schema_of(id=LONG))
 
 
 def ids(rows):
@@ -25,15 +31,15 @@ def test_an_absent_table_is_empty_and_has_its_schema(table):
     assert (ids(table.read()), table.read().schema) == ([], table.schema)
 
 
-def test_appends_add_up_and_a_replacement_starts_anew(spark, table):
+def test_appends_add_up_and_a_replacement_starts_anew(spark, table, root):
     table.append(spark.range(2))
     table.append(spark.range(2, 3))
     earlier_reader = table.read()
     assert ids(table.replace(table.read().where("id > 0"))) == [1, 2]
     table.append(spark.range(9, 10))
-    assert ids(table.read()) == [1, 2, 9]
+    assert ids(table.read()) == ids(tables.read_table(spark, root)) == [1, 2, 9]
     assert ids(table.read(before=2)) == ids(earlier_reader) == [0, 1, 2]
-    assert len(table.superseded()) == 2
+    assert len(tables.superseded_folders(spark, root)) == 2
 
 
 def test_a_numbered_append_happens_once(spark, table):
@@ -53,7 +59,7 @@ def test_a_write_that_fails_or_stops_changes_nothing(spark, table, stopped_befor
     assert ids(table.read()) == [0, 1, 5]
 
 
-def test_compaction_merges_small_appends_and_leaves_a_large_base_alone(spark, table, monkeypatch):
+def test_compaction_merges_small_appends_and_leaves_a_large_base_alone(spark, table, root, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTION_THRESHOLD", 4)
     table.append(spark.range(100, 50_000))
     for number in range(7):
@@ -61,7 +67,14 @@ def test_compaction_merges_small_appends_and_leaves_a_large_base_alone(spark, ta
         table.compact(lambda rows: rows.distinct())
     assert ids(table.read().where("id < 100")) == list(range(7))
     assert table.read().count() == 49_907
-    assert not any("=00000000-" in folder for folder in table.superseded())
+    assert not any("=00000000-" in folder for folder in tables.superseded_folders(spark, root))
+
+
+def test_of_two_overlapping_runs_the_first_to_finish_stands(spark, root):
+    days = Editions(spark, root, "day")
+    with pytest.raises(ConcurrentRunError), days.publishing("2025-06-30"), days.publishing("2025-06-30") as faster:
+        spark.range(1).write.parquet(faster)
+    assert days.current_folder() == faster
 
 
 def test_a_damaged_table_is_not_read(spark, table, tmp_path):
