@@ -17,8 +17,6 @@ JOB_SETTINGS = {
     # The rows of a hot key are alike and compress well, so there are more of them than their bytes suggest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    # Skip the sorts of a join when every partition of its lookup side proves to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Stream state never expires here, so it belongs on disk and is checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,7 +31,7 @@ LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many steps. With one class loader and room in the cache, each is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",
