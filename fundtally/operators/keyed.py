@@ -52,8 +52,8 @@ def pair_with(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFra
 def attach_every(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`attach` for facts that may repeat a key: a row comes out once for each of its matches.
 
-    Spark divides a hot key only on the preserved side of an outer join. So if the facts have a hot
-    key of their own, they get a row of nulls for each key they lack and the join becomes an inner one.
+    Spark divides a hot key only on the preserved side of an outer join. So the facts' keys are counted
+    first. If one is hot, the facts get a row of nulls for each key they lack, and the join is an inner one.
     """
     if hot_key_condition(facts, keys) is None:
         return attach(rows, facts, keys)
