@@ -17,6 +17,8 @@ from fundtally.session import materialize, materialize_all
 _CLOSE_MATCH = 0.85
 # Keeps floating-point error from ruling out a pair that is exactly at the bar.
 _MARGIN = 1e-9
+# About the most candidates that share one join key.
+LANE_SIZE = 2_000
 
 
 def trigrams(text: Column | str) -> Column:
@@ -42,8 +44,8 @@ def _tokens(texts: DataFrame) -> DataFrame:
 def _rarest_tokens(texts: DataFrame, candidates: DataFrame, floor: float) -> DataFrame:
     """The trigrams under which texts and candidates can meet.
 
-    Each comes with the `size` of its text, the number of trigrams `left` from it on in order of
-    rarity, and a 64-bit `sketch` of the text that differs in at most one bit per unshared trigram.
+    Each comes with its `frequency`, the `size` of its text, the number of trigrams `left` from it on
+    in order of rarity, and a 64-bit `sketch` of the text that an unshared trigram changes by one bit.
     """
     frequencies = _tokens(candidates).groupBy("trigram").agg(F.count("*").alias("frequency"))
     both = texts.withColumn("is_candidate", F.lit(False)).union(candidates.withColumn("is_candidate", F.lit(True)))
@@ -57,21 +59,40 @@ def _rarest_tokens(texts: DataFrame, candidates: DataFrame, floor: float) -> Dat
             "sketch": F.bit_xor(bit).over(one_text),
         }
     )
-    return ranked.where(F.col("frequency").isNotNull() & _can_reach(floor)).drop("frequency")
+    return ranked.where(F.col("frequency").isNotNull() & _can_reach(floor))
 
 
 def _can_reach(bar: float) -> Column:
+    """Whether a text keeps this share of its trigrams if all that are rarer than this one are unshared."""
     return F.col("left") >= F.col("size") * (bar - _MARGIN)
 
 
+def _meetings(probes: DataFrame, index: DataFrame, bar: float) -> DataFrame:
+    """Each probe beside every index entry of its trigram with which it could reach the bar.
+
+    The work on a trigram grows with the product of its two sides, which Spark cannot tell from their
+    bytes. So entries are dealt into lanes of bounded size, and a probe is copied to each lane.
+
+    The shorter text of a match must share more than the bar of its trigrams, so it meets the other
+    early. Late entries therefore get lanes of their own, which late probes do not visit.
+    """
+    is_early = _can_reach(2 * bar / (1 + bar))
+    lanes = F.ceil(F.col("frequency") / LANE_SIZE)
+    own_lane = F.pmod(F.hash("digest"), lanes) + F.when(is_early, 0).otherwise(lanes)
+    visited_lanes = F.sequence(F.lit(0), F.when(is_early, 2 * lanes).otherwise(lanes) - 1)
+    entries = index.where(_can_reach(bar)).withColumn("lane", own_lane)
+    visitors = probes.where(_can_reach(bar)).withColumn("lane", F.explode(visited_lanes))
+    return visitors.alias("probe").join(entries.alias("entry"), ["trigram", "lane"])
+
+
 def _promising_pairs(probes: DataFrame, index: DataFrame, bar: float) -> DataFrame:
     """The pairs that share a rare trigram and that neither their sizes nor their sketches rule out."""
     sizes = F.col("probe.size") + F.col("entry.size")
     needed = sizes * (bar / (1 + bar) - _MARGIN)
     differing = F.bit_count(F.col("probe.sketch").bitwiseXOR(F.col("entry.sketch")))
     possible = (differing <= sizes - 2 * needed) & (F.least("probe.left", "entry.left") >= needed)
-    meetings = probes.where(_can_reach(bar)).alias("probe").join(index.where(_can_reach(bar)).alias("entry"), "trigram")
-    return meetings.where(possible).select("probe.digest", F.col("entry.digest").alias("match_digest")).distinct()
+    pairs = _meetings(probes, index, bar).where(possible)
+    return pairs.select("probe.digest", F.col("entry.digest").alias("match_digest")).distinct()
 
 
 def _best_of(pairs: DataFrame, texts: DataFrame, candidates: DataFrame, bar: float) -> DataFrame:

@@ -9,12 +9,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from fundtally.operators import keyed
+from fundtally.operators import keyed, similarity
 from fundtally.operators.components import connected_components
 from fundtally.operators.funding import with_unfunded_capital
 from fundtally.operators.ordered import OrderedGroups
 from fundtally.operators.report import position_report
-from fundtally.operators.similarity import best_matches
 from fundtally.queries import controls, ledger, measures, report
 from fundtally.sources.book import Book
 from tests import brute_force
@@ -143,7 +142,9 @@ def test_components_of_long_chains_and_a_hub(spark, as_if_large):
     assert values(connected_components(edges), "node", "component") == sorted(expected)
 
 
-def test_the_name_search_misses_no_best_match(spark):
+@pytest.mark.parametrize("lane_size", [3, similarity.LANE_SIZE])
+def test_the_name_search_misses_no_best_match(spark, monkeypatch, lane_size):
+    monkeypatch.setattr(similarity, "LANE_SIZE", lane_size)
     draw = random.Random(0)
 
     def made_up_names(count):
@@ -154,5 +155,5 @@ def test_the_name_search_misses_no_best_match(spark):
     texts = made_up_names(120) | {name[1:] + "x" for name in candidates}
     tables = [spark.createDataFrame([(name,) for name in names], "text string") for names in (texts, candidates)]
     best = {text: max(brute_force.similarity(text, name) for name in candidates) for text in texts}
-    found = dict(values(best_matches(*tables, 0.5), "text", "similarity"))
-    assert found == {text: similarity for text, similarity in best.items() if similarity >= 0.5}
+    found = dict(values(similarity.best_matches(*tables, 0.5), "text", "similarity"))
+    assert found == {text: likeness for text, likeness in best.items() if likeness >= 0.5}
