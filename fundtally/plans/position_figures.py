@@ -14,6 +14,12 @@ _FIGURES = schema_of(
 )
 
 
+def open_figures(holdings: DataFrame, root: str) -> None:
+    """Start the table under `root` from a past snapshot, unless it has been started."""
+    if not StoredTable(holdings.sparkSession, root, _FIGURES).exists():
+        merge_holdings(holdings, root)
+
+
 def merge_holdings(holdings: DataFrame, root: str) -> DataFrame:
     """Upsert holdings into the table under `root`, and return it with the `action` on each position.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.analytics.intake_checks import feed_gaps, trailer_audit
 from fundtally.plans import intake
-from fundtally.plans.position_figures import merge_holdings
+from fundtally.plans.position_figures import merge_holdings, open_figures
 from fundtally.quarters import previous_quarter_end
 from fundtally.queries.defaults import LANDING_DAY
 from fundtally.session import scratch_folder
@@ -115,5 +115,5 @@ def holdings_snapshot_merge(
     Each position is 'inserted', 'updated', 'unchanged' or, if no new figures came, 'carried'.
     """
     book, root = Book(spark, data_dir), output or scratch_folder(spark, "figures")
-    merge_holdings(book.holdings(previous_quarter_end(day)), root)
+    open_figures(book.holdings(previous_quarter_end(day)), root)
     return merge_holdings(current_holdings(book.responses, day), root)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fundtally.errors import NoInputError
 from fundtally.sinks.editions import Edition, Editions
 
 # A table that consists of this many editions is due for compaction.
@@ -42,7 +43,10 @@ class StoredTable:
 
     def appended(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        return self._editions.read([self._editions.published()[_label(version, version)]], self.schema)
+        edition = self._editions.published().get(_label(version, version))
+        if edition is None:
+            raise NoInputError(f"{self._editions.root} holds no append numbered {version}.")
+        return self._editions.read([edition], self.schema)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, unless the version given has been written already."""

@@ -23,9 +23,10 @@ def _files(spark: SparkSession, folder: str, suffix: str, day_column: str | None
     files = reader.load(folder).withColumns({"file_id": F.xxhash64("path"), "file_name": name})
     if day_column is None:
         return files
-    day = F.regexp_extract("path", rf".*/{day_column}=(\d{{4}}-\d\d-\d\d)/", 1).try_cast(DATE)
-    misplaced = F.raise_error(F.concat("path", F.lit(f" is not in a folder named {day_column}=yyyy-MM-dd")))
-    return files.withColumn(day_column, F.coalesce(day, misplaced))
+    # Taken from the file's metadata, so that a filter on the day skips other files without opening them.
+    day = F.regexp_extract("_metadata.file_path", rf".*/{day_column}=(\d{{4}}-\d\d-\d\d)/", 1).try_cast(DATE)
+    misplaced = F.concat("_metadata.file_path", F.lit(f" is not in a folder named {day_column}=yyyy-MM-dd"))
+    return files.withColumn(day_column, F.coalesce(day, F.raise_error(misplaced)))
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from fundtally.cli import main
 from fundtally.errors import NoInputError
 from fundtally.plans.daily_run import current_report, run_daily_report
-from fundtally.queries.files import ledger_export_audit, register_workbook_cells
+from fundtally.queries.files import holdings_current_snapshot, ledger_export_audit, register_workbook_cells
 from fundtally.sinks.report_sheets import read_sheet
 from tests import plain_readers as plain
 from tests.tables import (
@@ -113,6 +113,12 @@ def test_the_command_line_saves_the_result_of_a_query(spark, inbox, output):
     assert [(row["snapshot_date"], row["owner_id"]) for row in stored_rows(output)] == [(date(2025, 7, 9), 1)]
 
 
+def test_bodies_from_outside_the_request_period_are_not_even_read(spark, inbox, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    land(inbox, {"holdings_responses/snapshot_date=2025-01-01/firm.json": b" " * 2_000})
+    assert values(holdings_current_snapshot(spark, inbox, DAY), "owner_id") == [(1,)]
+
+
 def test_a_folder_of_workbooks_is_scanned_whatever_their_layout(spark, inbox):
     land(inbox, {"register_workbooks/no workbook.xlsx": b"made-up junk"})
     accounts = register_workbook_cells(spark, inbox).where("header = 'Account'")
