@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fundtally.operators import keyed, similarity
 from fundtally.operators.components import connected_components
 from fundtally.operators.funding import with_unfunded_capital
+from fundtally.operators.ledger import dedupe_latest
 from fundtally.operators.ordered import OrderedGroups
 from fundtally.operators.report import position_report
 from fundtally.queries import controls, ledger, measures, report
@@ -126,6 +127,14 @@ def test_versions_are_settled_in_each_partition_before_the_shuffle(spark, odd_di
     assert "export_date" not in re.search("ReadSchema: .*", plan)[0]
 
 
+def test_a_ledger_bucketed_by_transaction_is_settled_without_a_shuffle(spark, odd_dir, final_plan):
+    book = Book(spark, odd_dir)
+    book.deliveries.write.bucketBy(3, "txn_id").saveAsTable("bucketed_ledger")
+    entries = dedupe_latest(spark.table("bucketed_ledger"))
+    assert "Exchange" not in final_plan(entries)
+    assert_same_rows(dicts(entries), dicts(book.entries))
+
+
 def test_the_report_is_all_hash_or_merge_joins_and_built_in_functions(spark, odd_dir, final_plan):
     book = Book(spark, odd_dir)
     plan = final_plan(position_report(book.register, book.holdings(DAY), book.entries, book.adjustments))
