@@ -17,6 +17,8 @@ JOB_SETTINGS = {
     # The rows of a hot key are alike and compress well, so there are more of them than their bytes suggest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # The JVM never compiles a longer method, which typing many columns in one step can generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stream state never expires here, so it belongs on disk and is checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
