@@ -1,9 +1,13 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made, in full. They are all that it will ever remove.
+_own_folders: set[str] = set()
+
 
 def _escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
@@ -16,7 +20,7 @@ def as_pattern(path: str) -> str:
 
 
 class Files:
-    """Looks at and marks folders on the file system of the given location. It cannot delete."""
+    """Looks at, makes and marks folders on the file system of the given location."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -34,6 +38,10 @@ class Files:
         """The path in full, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The path in full and percent-encoded, as PyArrow takes it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a glob pattern."""
         found = self._system.globStatus(self._path(f"{_escaped(folder)}/{pattern}"))
@@ -50,3 +58,22 @@ class Files:
     def touch(self, path: str) -> None:
         """Create an empty file that does not exist yet, and the folders above it."""
         self._system.create(self._path(path), False).close()
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder, and those above it, unless it exists."""
+        self._system.mkdirs(self._path(path))
+
+    def new_folder(self, prefix: str) -> str:
+        """A path that starts with the prefix and has never been used. What is written there is this run's own."""
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        _own_folders.add(self.qualified(folder))
+        return folder
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove a folder if this run got it from `new_folder`, and say so. Any other path is left alone."""
+        folder = self.qualified(folder)
+        if folder not in _own_folders:
+            return False
+        self._system.delete(self._path(folder), True)
+        _own_folders.discard(folder)
+        return True
