@@ -2,10 +2,12 @@
 
 The field learns from labelled tokens. Where only whole documents are labelled, the tokens to blame are
 worked out first: words and stems that turn up in toxic documents, and hardly elsewhere, far more often
-than chance allows. Scoring is one pass over the texts, without a shuffle.
+than chance allows. The marginals of a text's words add up to its expected number of toxic words, which is
+weighed against its length to give its score. Scoring is one pass over the texts, without a shuffle.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,34 @@ from fundtally.llm.tasks import once_per_worker, text_function
 from fundtally.llm.words import Words
 
 _BUCKET_BITS = 20
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (3, 4, 5, 7)
 _ENDING_LENGTH = 4
 _BATCH_BYTES = 1 << 17
 # A word is only blamed if it is this many times as common in toxic documents as in clean ones.
-_MIN_ODDS_RATIO = 50
+_MIN_ODDS_RATIO = 15
+_FIRST_WEIGHTS = (2.0, 2.0, 0.0)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The tagger, and the logistic weights that turn what it finds in a text into a score.
+
+    The weights are of a constant and of the logarithms of the expected toxic words and of all words. By
+    default a third of a toxic word makes a text as likely toxic as not, whatever its length.
+    """
+
+    tagger: ChainModel
+    weights: tuple[float, float, float] = _FIRST_WEIGHTS
+
+    def tag(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The marginal probability that each word is toxic, and per text what its score is made of."""
+        marginals, _ = self.tagger.marginals(_chains(_traits(words), words.bounds))
+        expected, lengths = reduce_each(np.add, marginals, words.bounds), np.diff(words.bounds)
+        return marginals, np.column_stack([np.ones(len(lengths)), np.log(expected + 0.05), np.log((lengths + 50) / 300)])
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
 
 
 def _traits(words: Words) -> np.ndarray:
@@ -80,7 +105,7 @@ def _tokens_to_blame(traits: np.ndarray, document: np.ndarray, in_toxic: np.ndar
     return blamed & in_toxic
 
 
-def fit_from_spans(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]]) -> ChainModel:
+def fit_from_spans(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]]) -> ToxicityModel:
     """Fit the tagger to annotated texts. A word is toxic if it starts in one of its text's (start, end) spans."""
     batches = []
     for chunk in chunks(pa.array(texts, pa.string()), _BATCH_BYTES):
@@ -90,14 +115,11 @@ def fit_from_spans(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int
             for span in text_spans:
                 tags[slice(*np.searchsorted(words.starts, text_start + np.array(span)))] = True
         batches.append((_chains(_traits(words), words.bounds), tags))
-    return fit_chains(batches, 1 << _BUCKET_BITS)
+    return ToxicityModel(fit_chains(batches, 1 << _BUCKET_BITS))
 
 
 def _spans_to_blame(texts: Sequence[str], is_toxic: Sequence[bool]) -> list[list[tuple[int, int]]]:
-    spans = [[] for _ in texts]
-    if not texts:
-        return spans
-    traits, places = [], []
+    traits, places, spans = [], [], [[] for _ in texts]
     for chunk in chunks(pa.array(texts)):
         words = Words(texts[chunk])
         owner = owners(words.bounds)
@@ -111,37 +133,54 @@ def _spans_to_blame(texts: Sequence[str], is_toxic: Sequence[bool]) -> list[list
     return spans
 
 
+def fit_from_labels(texts: Sequence[str], is_toxic: Sequence[bool], toxic_share: float) -> ToxicityModel:
+    """Fit to texts that are labelled as a whole, for a corpus of which `toxic_share` is toxic."""
+    if len(set(is_toxic)) < 2:
+        return ToxicityModel(fit_chains([], 1 << _BUCKET_BITS), (-10.0, 0.0, 0.0))
+    model = fit_from_spans(texts, _spans_to_blame(texts, is_toxic))
+    evidence = np.vstack([model.tag(Words(texts[chunk]))[1] for chunk in chunks(pa.array(texts))])
+    truth = np.array(is_toxic)
+    counts = np.where(truth, toxic_share / truth.mean(), (1 - toxic_share) / (1 - truth.mean()))
+
+    # Damped Newton steps of a logistic regression that is drawn a little towards the default weights.
+    weights = np.zeros(3)
+    for _ in range(50):
+        scores = _logistic(evidence @ weights)
+        gradient = evidence.T @ (counts * (scores - truth)) + (weights - _FIRST_WEIGHTS)
+        weights -= np.linalg.solve((evidence.T * counts * scores * (1 - scores)) @ evidence + np.eye(3), gradient) / 2
+    return ToxicityModel(model.tagger, tuple(weights))
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, max_rows: int = 3_000, max_bytes: int = 6_000_000
-) -> ChainModel:
-    """Fit the tagger to a `labelled_sample` of at most `max_rows` documents and `max_bytes` of text.
+) -> ToxicityModel:
+    """Fit to a `labelled_sample` of at most `max_rows` documents and `max_bytes` of text.
 
     `labels` has a `doc_id` and `toxic`, 0 or 1. Null labels are ignored, and a document with both labels
     counts as evidence on both sides. Without examples of both kinds, the model finds nothing toxic.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean"))
-    texts, is_toxic = labelled_sample(documents, "toxic", max_rows, max_bytes, labels)
-    return fit_from_spans(texts, _spans_to_blame(texts, is_toxic))
+    (toxic_share,) = labels.agg(F.avg(F.col("toxic").cast("int"))).first()
+    return fit_from_labels(*labelled_sample(documents, "toxic", max_rows, max_bytes, labels), toxic_share)
 
 
-def score_toxicity(documents: DataFrame, model: ChainModel, span_threshold: float = 0.3) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, span_threshold: float = 0.3) -> DataFrame:
     """Give every row its `doc_id`, a `score` from 0 to 1, and its offending `spans`.
 
-    The score is the highest marginal probability that any word is toxic, so length alone does not raise it.
-    A span is a run of words that each reach `span_threshold`, as offsets in code points from 0 with the end
-    left out. A text without words, null or not, has score 0 and no spans.
+    A span is a run of words whose marginals each reach `span_threshold`, as offsets in code points from 0 with
+    the end left out. A text without words, null or not, has score 0 and no spans.
     """
     shared_model = once_per_worker(documents.sparkSession, lambda: model)
 
     def tag_toxic_words(texts: pa.Array) -> pa.Array:
         words = Words(texts.to_pylist())
-        marginals, _ = shared_model().marginals(_chains(_traits(words), words.bounds))
+        marginals, evidence = shared_model().tag(words)
+        scores = _logistic(evidence @ shared_model().weights) * (np.diff(words.bounds) > 0)
         first, after = marked_runs(marginals >= span_threshold, words.bounds)
         owner = np.searchsorted(words.bounds, first, "right") - 1
         origin = words.text_starts[owner]
         spans = struct_array(start=words.starts[first] - origin, end=words.ends[after - 1] - origin)
-        spans = list_array(spans, bounds_of(np.bincount(owner, minlength=len(texts))))
-        return struct_array(score=reduce_each(np.maximum, marginals, words.bounds), spans=spans)
+        return struct_array(score=scores, spans=list_array(spans, bounds_of(np.bincount(owner, minlength=len(texts)))))
 
     tagged = text_function(tag_toxic_words, "score double, spans array<struct<start: long, end: long>>")
     return documents.select(doc_id(), tagged(whole_text()).alias("tagged")).select("doc_id", "tagged.*")
