@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from fundtally.llm.arrays import binary_array, bounds_of, chunks, owners, ranges
 from fundtally.llm.corpus import doc_id, whole_text
 from fundtally.llm.tokenizing import ENCODED_BYTES, shared_encoder
+from fundtally.schemas import LONG, schema_of
 from fundtally.session import shuffle_tasks
 
 _PIECES_AT_A_TIME = 4_096
@@ -111,7 +112,7 @@ def _lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _place(batches: Iterator[pa.RecordBatch], capacity: Capacity) -> Iterator[pa.RecordBatch]:
     first_free = TaskContext.get().partitionId() << 32
     for rows in _lots(batches):
-        sequences, offsets = best_fit(rows["length"].fill_null(0).to_numpy().astype(np.int64), capacity)
+        sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
         placed = rows.append_column("sequence_id", pa.array(first_free + sequences))
         yield placed.append_column("offset", pa.array(offsets))
         first_free += int(sequences.max()) + 1
@@ -129,10 +130,11 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), expected_pie
     pieces, spark = pieces.drop("sequence_id", "offset"), pieces.sparkSession
     lots = (pieces.count() if expected_pieces is None else expected_pieces) // _PIECES_AT_A_TIME
     tasks = max(1, min(lots, max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)))
+    rows = pieces.select(F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"), F.struct("*").alias("row"))
     # The sort mixes the lengths, and makes a task that is run again pack the same lots.
-    dealt = pieces.repartition(tasks).sortWithinPartitions(F.xxhash64(*(pieces[n] for n in range(len(pieces.columns)))))
-    placed = StructType([*pieces.schema.fields]).add("sequence_id", LongType()).add("offset", LongType())
-    return dealt.mapInArrow(partial(_place, capacity=capacity), placed)
+    dealt = rows.repartition(tasks).sortWithinPartitions(F.xxhash64("row"))
+    placed = StructType([*rows.schema, *schema_of(sequence_id=LONG, offset=LONG)])
+    return dealt.mapInArrow(partial(_place, capacity=capacity), placed).select("row.*", "sequence_id", "offset")
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: Capacity = Capacity()) -> DataFrame:
