@@ -1,11 +1,13 @@
 """Which entry a cancellation reverses. The platform books it under a new id and does not say."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.entries import CANCELLATION_PREFIX
+from fundtally.functions.entries import CANCELLATION_PREFIX, has_type, with_cancellations
 from fundtally.functions.money import or_zero
-from fundtally.operators.keyed import keep_matching
+from fundtally.operators.keyed import drop_matching, keep_matching
 from fundtally.operators.ordered import OrderedGroups
 from fundtally.schemas import POSITION
 from fundtally.session import materialize
@@ -35,6 +37,13 @@ def match_cancellations(entries: DataFrame) -> DataFrame:
     return _ALIKE.process(materialize(keep_matching(rows, rows.where("cancels"), _ALIKE.keys)), _pair_off)
 
 
+def without_reversals(entries: DataFrame, types: Sequence[str]) -> DataFrame:
+    """The entries of these types and their cancellations, less the pairs in which one reverses the other."""
+    rows = materialize(entries.where(has_type(*with_cancellations(types))))
+    pairs = match_cancellations(rows).where(F.col("original_id").isNotNull())
+    return drop_matching(rows, pairs.select(F.explode(F.array("cancel_id", "original_id")).alias("txn_id")), ["txn_id"])
+
+
 def _pair_off(rows: DataFrame) -> DataFrame:
     is_original = ~F.col("cancels")
     as_original = F.when(is_original, F.struct("trade_date", "src_order", "txn_id"))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundtally.analytics.cancellations import without_reversals
 from fundtally.functions.entries import cash_moved, has_type, with_cancellations
 from fundtally.functions.instructions import LIQUIDATION, has_ids, is_sale
 from fundtally.functions.money import TOLERANCE, or_zero
@@ -47,9 +48,27 @@ def attach_later_trades(instructions: DataFrame, entries: DataFrame, types: Sequ
     return attach(instructions, answers.where(F.col("instruction_date").isNotNull()), [*POSITION, "instruction_date"])
 
 
+def _sales_per_instruction_day(instructions: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each day on which a position was told to sell: its unreversed sales from then until the next such day."""
+    days = instructions.groupBy(*POSITION, "instruction_date").agg(F.min("src_order").alias("first_of_day"))
+    in_time = Window.partitionBy(*POSITION).orderBy("instruction_date")
+    is_too_late = F.col("first_trade") >= F.lead("instruction_date").over(in_time)
+    return attach_later_trades(days, without_reversals(entries, ["Sell"]), ["Sell"]).withColumns(
+        {
+            "first_trade": F.when(is_too_late, None).otherwise(F.col("first_trade")),
+            "traded": F.greatest(or_zero("traded") - or_zero(F.lead("traded").over(in_time)), F.lit(0)),
+        }
+    )
+
+
 def sale_status(register: DataFrame, entries: DataFrame, holdings: DataFrame) -> DataFrame:
-    """For each dated and identified instruction to sell: what has been sold since, and what is still held."""
+    """For each dated and identified instruction to sell: what was sold until the next one, and what is still held.
+
+    A sale that was reversed in full never happened, and a partial cancellation lowers the proceeds, to 0 at most.
+    Instructions of one day share their status, and the first of them in the register has the proceeds.
+    """
     sales = register.where(is_sale() & has_ids() & F.col("instruction_date").isNotNull())
+    followed = attach(sales, _sales_per_instruction_day(sales, entries), [*POSITION, "instruction_date"])
     held = position_totals(holdings, ["market_value"], "holding_count")
     remaining = or_zero("market_value")
     status = (
@@ -57,13 +76,13 @@ def sale_status(register: DataFrame, entries: DataFrame, holdings: DataFrame) ->
         .when((F.col("transaction_type") == LIQUIDATION) & (remaining > TOLERANCE), "still_held")
         .otherwise("executed")
     )
-    return attach(attach_later_trades(sales, entries, ["Sell"]), held, POSITION).select(
+    return attach(followed, held, POSITION).select(
         "src_order",
         *POSITION,
         "transaction_type",
         "instruction_date",
         F.col("first_trade").alias("first_sale"),
-        or_zero("traded").cast(TOTAL).alias("proceeds"),
+        F.when(F.col("src_order") == F.col("first_of_day"), F.col("traded")).otherwise(0).cast(TOTAL).alias("proceeds"),
         remaining.alias("remaining_value"),
         status.alias("status"),
     )
@@ -91,9 +110,11 @@ def missed_calls(entries: DataFrame) -> DataFrame:
 
     A call is a day on which most of a fund's investors contributed; a position counts as an investor
     from its first contribution to its last. Calls are numbered per fund, so the missed ones are the
-    numbers skipped between two payments, and no position is paired with every call.
+    numbers skipped between two payments, and no position is paired with every call. A contribution
+    that was reversed in full is no payment.
     """
-    contributions = filter_types(entries, ["Contribution"]).select(*POSITION, "trade_date").dropna().distinct()
+    standing = without_reversals(entries, ["Contribution"])
+    contributions = filter_types(standing, ["Contribution"]).select(*POSITION, "trade_date").dropna().distinct()
     in_time = Window.partitionBy(*POSITION).orderBy("trade_date")
     neighbours = {"is_first": F.row_number().over(in_time) == 1, "next_payment": F.lead("trade_date").over(in_time)}
     payments = materialize(contributions.withColumns(neighbours))

@@ -82,13 +82,13 @@ def position_irr(entries: DataFrame, holdings: DataFrame, as_of: date) -> DataFr
     return rated.select(*POSITION, "net_gain", F.col("irr").isNotNull().alias("solved"), "irr")
 
 
-def multiples(funding: DataFrame) -> DataFrame:
-    """For the held positions of `position_funding`: capital returned and value per dollar paid in.
+def multiples(capital: DataFrame) -> DataFrame:
+    """For the positions of `held_capital`: capital returned and value per dollar paid in.
 
     `fund_total_multiple` is that of all the firm's positions in the fund together. Investors in one
     fund fare alike, so a position far from it usually has a wrong figure.
     """
-    held = funding.where(F.col("holding_count").isNotNull()).select(
+    held = capital.select(
         *POSITION,
         F.col("total_contributions").alias("paid_in"),
         "capital_returned",

@@ -33,15 +33,18 @@ def attach_transfer_adjustments(rows: DataFrame, adjustments: DataFrame) -> Data
     return attach_every(rows, adjustments.select(*POSITION, "prior_calls", "prior_returned"), POSITION)
 
 
-def _settle(rows: DataFrame, commitment: str) -> DataFrame:
-    with_prior = rows.withColumns(
+def _with_prior_capital(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
         {
             "total_contributions": add_prior_capital("total_contributions", "prior_calls"),
             "capital_returned": add_prior_capital("capital_returned", "prior_returned"),
         }
-    )
+    ).drop("prior_calls", "prior_returned")
+
+
+def _settle(rows: DataFrame, commitment: str) -> DataFrame:
     unfunded = unfunded_capital(commitment, "total_contributions", "capital_returned")
-    return with_prior.withColumn("unfunded_capital", unfunded).drop("prior_calls", "prior_returned")
+    return _with_prior_capital(rows).withColumn("unfunded_capital", unfunded)
 
 
 def with_unfunded_capital(rows: DataFrame, holdings: DataFrame, adjustments: DataFrame) -> DataFrame:
@@ -65,6 +68,12 @@ def position_totals(rows: DataFrame, amounts: list[str], count: str) -> DataFram
     return rows.where(has_ids()).groupBy(*POSITION).agg(F.count("*").alias(count), *totals)
 
 
+def held_capital(holdings: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """One row per identified position that the platform holds, registered or not, with pre-transfer capital added."""
+    adjusted = position_totals(adjustments, ["prior_calls", "prior_returned"], "adjustment_count")
+    return _with_prior_capital(position_totals(holdings, HELD_AMOUNTS, "holding_count").join(adjusted, POSITION, "left"))
+
+
 def position_funding(register: DataFrame, holdings: DataFrame, adjustments: DataFrame) -> DataFrame:
     """One row per identified position of the register, with every source's amounts summed once.
 

@@ -69,10 +69,28 @@ SELECT owner_id, entity_id, register_count, holding_count, adjustment_count,
        register_count * (factor - 1) AS extra_rows, (committed * (factor - 1))::DECIMAL(38,4) AS overstated_commitment
 FROM (SELECT *, greatest(holding_count, 1) * greatest(adjustment_count, 1) AS factor FROM counted) WHERE factor > 1"""
 
+
+def _unreversed(kind: str) -> str:
+    """Entries of a type and their cancellations, without those that pair off like brackets."""
+    return f"""(
+    SELECT * FROM (
+        SELECT *, sum(step) OVER (PARTITION BY alike ORDER BY trade_date, step DESC, src_order) AS height
+        FROM (
+            SELECT *, CASE WHEN type = '{kind}' THEN 1 ELSE -1 END AS step,
+                   (owner_id, entity_id, abs(value), CASE WHEN txn_id IS NULL OR value IS NULL THEN src_order END) AS alike
+            FROM {CURRENT} WHERE type IN ('{kind}', '(Cancellation) {kind}') AND {IDENTIFIED} AND trade_date IS NOT NULL
+        )
+    )
+    WINDOW in_time AS (PARTITION BY alike ORDER BY trade_date, step DESC, src_order)
+    QUALIFY CASE WHEN step = 1 THEN height = min(height) OVER (in_time ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+                 ELSE height < least(0, min(height) OVER (in_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) END
+)"""
+
+
 MISSED_CAPITAL_CALLS = f"""
 WITH payments AS (
     SELECT DISTINCT owner_id, entity_id, trade_date AS call_date
-    FROM {CURRENT} WHERE type = 'Contribution' AND {IDENTIFIED} AND trade_date IS NOT NULL
+    FROM {_unreversed("Contribution")} WHERE type = 'Contribution'
 ), due AS (
     SELECT owner_id, entity_id, call_date, payers, count(*) OVER (PARTITION BY entity_id, call_date) AS investors
     FROM (SELECT owner_id, entity_id, min(call_date) AS since, max(call_date) AS until FROM payments GROUP BY ALL)
@@ -88,11 +106,20 @@ SELECT *, CASE WHEN first_sale IS NULL THEN 'not_executed'
                ELSE 'executed' END AS status
 FROM (
     SELECT r.src_order, r.owner_id, r.entity_id, transaction_type, instruction_date,
-           min(trade_date) FILTER (type = 'Sell') AS first_sale, {total(cash("Sell"))} AS proceeds,
-           coalesce(min(worth), 0) AS remaining_value
-    FROM (SELECT * FROM register_rows WHERE {IDENTIFIED} AND instruction_date IS NOT NULL) r
-    LEFT JOIN {CURRENT} e ON {same_position("r", "e")} AND trade_date >= instruction_date
+           min(trade_date) FILTER (type = 'Sell') AS first_sale,
+           greatest({total(cash("Sell"), "is_first_of_day")}, 0) AS proceeds, coalesce(min(worth), 0) AS remaining_value
+    FROM (
+        SELECT *, src_order = min(src_order) OVER (PARTITION BY owner_id, entity_id, instruction_date) AS is_first_of_day,
+               min(instruction_date) OVER (
+                   PARTITION BY owner_id, entity_id ORDER BY instruction_date
+                   RANGE BETWEEN INTERVAL 1 DAY FOLLOWING AND UNBOUNDED FOLLOWING
+               ) AS next_instruction
+        FROM register_rows
+        WHERE {IDENTIFIED} AND instruction_date IS NOT NULL AND transaction_type IN ('Sell', 'Liquidate')
+    ) r
+    LEFT JOIN {_unreversed("Sell")} e ON {same_position("r", "e")}
+        AND trade_date >= instruction_date AND trade_date < coalesce(next_instruction, DATE 'infinity')
     LEFT JOIN (SELECT owner_id, entity_id, sum(market_value) AS worth FROM {CLOSING_HOLDINGS} GROUP BY ALL) h
         ON {same_position("r", "h")}
-    WHERE transaction_type IN ('Sell', 'Liquidate') GROUP BY 1, 2, 3, 4, 5
+    GROUP BY 1, 2, 3, 4, 5
 )"""

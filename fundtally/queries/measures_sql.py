@@ -1,6 +1,16 @@
 """The exact measures restated in DuckDB's SQL."""
 
-from fundtally.queries.common_sql import CURRENT, IDENTIFIED, IS_BUY, PAID_IN, PAID_OUT, POSITION_FUNDING, folded, total
+from fundtally.queries.common_sql import (
+    CLOSING_HOLDINGS,
+    CURRENT,
+    IDENTIFIED,
+    IS_BUY,
+    PAID_IN,
+    PAID_OUT,
+    POSITION_FUNDING,
+    folded,
+    total,
+)
 from fundtally.queries.report_sql import OPEN_REASONS, REPORT_OPEN_STATUS
 
 _ADVISOR = f"coalesce({folded('advisor')}, '')"
@@ -110,9 +120,14 @@ SELECT *, CASE WHEN paid_in > 0 THEN capital_returned::DOUBLE / paid_in::DOUBLE
             THEN (sum(capital_returned + market_value) OVER fund)::DOUBLE / (sum(paid_in) OVER fund)::DOUBLE
        END AS fund_total_multiple
 FROM (
-    SELECT owner_id, entity_id, paid AS paid_in,
-           coalesce(returned, 0) + coalesce(returned_before, 0) AS capital_returned, worth AS market_value
-    FROM {POSITION_FUNDING} WHERE is_held
+    SELECT owner_id, entity_id, {total("paid")} AS paid_in, {total("returned")} AS capital_returned,
+           {total("market_value")} AS market_value
+    FROM (
+        SELECT owner_id, entity_id, true AS is_held, total_contributions AS paid, capital_returned AS returned,
+               market_value
+        FROM {CLOSING_HOLDINGS}
+        UNION ALL SELECT owner_id, entity_id, false, prior_calls, prior_returned, NULL FROM transfer_adjustments
+    ) WHERE {IDENTIFIED} GROUP BY 1, 2 HAVING bool_or(is_held)
 ) WINDOW fund AS (PARTITION BY entity_id)"""
 
 LATE_ENTRY_PROFILE = f"""
