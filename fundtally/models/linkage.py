@@ -4,7 +4,8 @@ The two registers are typed independently: ids are missing, names vary and dates
 Several rules propose counterparts, each pairing the rows that agree on its fields in order of time,
 first with first and second with second. So a rule makes at most one proposal per row, however many
 rows look alike. Every proposal is then weighed on all fields, and two rows are linked when each is
-the other's best. Rows left over are paired anew, now without the linked ones in between.
+the other's best. Rows left over are paired anew, now without the linked ones in between, until
+a pass links nothing.
 """
 
 from functools import reduce
@@ -126,7 +127,7 @@ def _link(desks: DataFrame, stored: DataFrame) -> DataFrame:
     return chosen.where(F.col("score") >= LEAST_SCORE)
 
 
-def link_registers(prepared: DataFrame, register: DataFrame, passes: int = 2) -> DataFrame:
+def link_registers(prepared: DataFrame, register: DataFrame) -> DataFrame:
     """For each row of the desks' workbooks: the `src_order` of its stored counterpart, or null if it is new.
 
     No stored row is linked twice. `rule` names what proposed the link and `score` is its evidence.
@@ -135,10 +136,12 @@ def link_registers(prepared: DataFrame, register: DataFrame, passes: int = 2) ->
         prepared.select(F.struct(*_DESK_ROW).alias("desk_row"), _features().alias("features")),
         register.select("src_order", _features().alias("features")),
     )
-    everything, found = desks.select("desk_row"), []
-    for _ in range(passes):
+    everything, found = desks.select("desk_row"), [materialize(_link(desks, stored))]
+    while not found[-1].isEmpty():
+        desks, stored = materialize_all(
+            desks.join(found[-1], "desk_row", "left_anti"), stored.join(found[-1], "src_order", "left_anti")
+        )
         found.append(materialize(_link(desks, stored)))
-        desks, stored = desks.join(found[-1], "desk_row", "left_anti"), stored.join(found[-1], "src_order", "left_anti")
     rule = F.get(F.lit(list(RULES)), "rule_no")
     return everything.join(reduce(DataFrame.union, found), "desk_row", "left").select(
         "desk_row.*", "src_order", rule.alias("rule"), "score"

@@ -165,3 +165,16 @@ def test_retyped_rows_are_linked_to_their_originals_and_new_ones_to_nothing(spar
     links = dict(values(link_registers(desks, frame(spark, "register_rows", originals[100:])), "file_id", "src_order"))
     assert sum(links[row["src_order"]] is None for row in originals[:100]) >= 97
     assert sum(links[row["src_order"]] == row["src_order"] for row in originals[100:600]) >= 485
+
+
+def test_linking_goes_on_until_a_pass_finds_nothing(spark):
+    position, names = {"owner_id": 1, "entity_id": 10}, {"top_owner": "Ash", "instrument": "Fund"}
+    chain = [position | {"original_commitment": 7}, position | names, names | {"legal_entity": "Ash Trust"}]
+
+    def dated(*days):
+        return frame(spark, "register_rows", [row | {"instruction_date": date(2025, 1, d)} for row, d in zip(chain, days)])
+
+    # The two registers have the rows in opposite order, so each finds its counterpart only after the one before it.
+    desks = dated(1, 2, 3).withColumnRenamed("src_order", "file_id")
+    desks = desks.withColumns({"sheet": F.lit("Alternatives"), "row_no": F.lit(2)})
+    assert values(link_registers(desks, dated(9, 8, 7)), "file_id", "src_order") == [(1, 1), (2, 2), (3, 3)]
