@@ -1,17 +1,18 @@
 """The most similar candidate for each text, by the Jaccard similarity of their trigrams.
 
-The search is exact but compares few pairs. Two texts can only reach a similarity if they share one
-of their few rarest trigrams (prefix filtering; Xiao et al., WWW 2008), so common words such as
-"fund" or "partners" bring no texts together. The bar starts at equality and is lowered in steps;
-a text leaves the search at the first step that finds it a match, and most leave early.
+The search is exact but compares few pairs. Two texts can only reach a similarity if they are of like size
+and share two of their few rarest trigrams (prefix filtering, Xiao et al., WWW 2008; with pairs, Wang et al.,
+SIGMOD 2016). So common words such as "fund" or "partners" bring no texts together, and a trigram shared
+by chance does not either. The bar starts at equality and is lowered in steps; a text leaves the search at
+the first step that finds it a match, and most leave early.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.operators.keyed import attach
+from fundtally.operators.keyed import attach, pair_with
 from fundtally.session import materialize, materialize_all
 
 _CLOSE_MATCH = 0.85
@@ -19,6 +20,10 @@ _CLOSE_MATCH = 0.85
 _MARGIN = 1e-9
 # About the most candidates that share one join key.
 LANE_SIZE = 2_000
+# Each band of sizes starts at this many times the one before.
+_BAND_GROWTH = 1.5
+# Trigrams are paired within classes, one for about this many that a match must share, so long texts have few pairs.
+_SHARED_PER_CLASS = 8
 
 
 def trigrams(text: Column | str) -> Column:
@@ -38,59 +43,74 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 
 def _tokens(texts: DataFrame) -> DataFrame:
-    return texts.select("*", F.explode(trigrams("text")).alias("trigram"))
+    return texts.select("*", F.explode(trigrams("text")).alias("trigram")).withColumn("trigram", F.xxhash64("trigram"))
 
 
-def _rarest_tokens(texts: DataFrame, candidates: DataFrame, floor: float) -> DataFrame:
-    """The trigrams under which texts and candidates can meet.
+def _by_rarity(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Give each text and candidate its `size` and, rarest first, those of its `trigrams` that any candidate has.
 
-    Each comes with its `frequency`, the `size` of its text, the number of trigrams `left` from it on
-    in order of rarity, and a 64-bit `sketch` of the text that an unshared trigram changes by one bit.
+    Its 64-bit `sketch` is changed by one bit for each unshared trigram.
     """
     frequencies = _tokens(candidates).groupBy("trigram").agg(F.count("*").alias("frequency"))
     both = texts.withColumn("is_candidate", F.lit(False)).union(candidates.withColumn("is_candidate", F.lit(True)))
-    one_text = Window.partitionBy("is_candidate", "digest")
-    rarity = one_text.orderBy(F.asc_nulls_first("frequency"), "trigram")
-    bit = F.expr("shiftleft(1L, pmod(hash(trigram), 64))")
-    ranked = attach(_tokens(both).drop("text"), frequencies, ["trigram"]).withColumns(
-        {
-            "size": F.count("*").over(one_text),
-            "left": F.count("*").over(one_text) - F.row_number().over(rarity) + 1,
-            "sketch": F.bit_xor(bit).over(one_text),
-        }
+    known = F.collect_list(F.when(F.col("frequency").isNotNull(), F.struct("frequency", "trigram")))
+    return (
+        attach(_tokens(both).drop("text"), frequencies, ["trigram"])
+        .groupBy("is_candidate", "digest")
+        .agg(
+            F.count("*").alias("size"),
+            F.sort_array(known)["trigram"].alias("trigrams"),
+            F.bit_xor(F.expr("shiftleft(1L, int(trigram & 63))")).alias("sketch"),
+        )
     )
-    return ranked.where(F.col("frequency").isNotNull() & _can_reach(floor))
 
 
-def _can_reach(bar: float) -> Column:
-    """Whether a text keeps this share of its trigrams if all that are rarer than this one are unshared."""
-    return F.col("left") >= F.col("size") * (bar - _MARGIN)
+def _band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_GROWTH, size))
+
+
+def _keys(rows: DataFrame, bands: Column, bar: float) -> DataFrame:
+    """Each text under a `key` for every band and every two of its rarest trigrams that are of one class.
+
+    With c classes, two of the c + 1 rarest trigrams that texts share are of one class. If the texts match, these
+    lie in a prefix of each that leaves out all but c + 1 of the number that they must share.
+    """
+    classes = F.floor(F.pow(_BAND_GROWTH, "band") * bar / _SHARED_PER_CLASS) + 1
+    needed = F.ceil(F.col("size") * (bar - _MARGIN))
+    prefix = F.slice("trigrams", 1, F.greatest(F.size("trigrams") - needed + classes + 1, F.lit(0)).cast("int"))
+    banded = rows.withColumn("band", F.explode(bands)).withColumns({"classes": classes, "prefix": prefix})
+    firsts = banded.drop("trigrams").select("*", F.posexplode("prefix").alias("place", "first"))
+
+    # A text so short that one shared trigram may do also pairs each with itself.
+    later = F.slice("prefix", F.col("place") + F.when(needed > 1, 2).otherwise(1), F.size("prefix"))
+    seconds = F.filter(later, lambda second: F.pmod(second, "classes") == F.pmod("first", "classes"))
+    key = F.xxhash64("band", "first", "second").alias("key")
+    return firsts.withColumn("second", F.explode(seconds)).select("digest", "size", "sketch", key)
 
 
 def _meetings(probes: DataFrame, index: DataFrame, bar: float) -> DataFrame:
-    """Each probe beside every index entry of its trigram with which it could reach the bar.
+    """Each probe beside every index entry with which it has a key in common.
 
-    The work on a trigram grows with the product of its two sides, which Spark cannot tell from their
+    The work on a key grows with the product of its two sides, which Spark cannot tell from their
     bytes. So entries are dealt into lanes of bounded size, and a probe is copied to each lane.
-
-    The shorter text of a match must share more than the bar of its trigrams, so it meets the other
-    early. Late entries therefore get lanes of their own, which late probes do not visit.
     """
-    is_early = _can_reach(2 * bar / (1 + bar))
-    lanes = F.ceil(F.col("frequency") / LANE_SIZE)
-    own_lane = F.pmod(F.hash("digest"), lanes) + F.when(is_early, 0).otherwise(lanes)
-    visited_lanes = F.sequence(F.lit(0), F.when(is_early, 2 * lanes).otherwise(lanes) - 1)
-    entries = index.where(_can_reach(bar)).withColumn("lane", own_lane)
-    visitors = probes.where(_can_reach(bar)).withColumn("lane", F.explode(visited_lanes))
-    return visitors.alias("probe").join(entries.alias("entry"), ["trigram", "lane"])
+    size = F.col("size")
+    within_reach = F.sequence(_band(F.ceil(size * (bar - _MARGIN))), _band(F.floor(size / (bar - _MARGIN))))
+    entries = _keys(index, F.array(_band(size)), bar)
+    lanes = entries.groupBy("key").agg(F.ceil(F.count("*") / LANE_SIZE).alias("lanes"))
+    own_lane = F.coalesce(F.pmod(F.hash("digest"), "lanes"), F.lit(0))
+    entries = attach(entries, lanes.where(F.col("lanes") > 1), ["key"]).withColumn("lane", own_lane)
+    visitors = pair_with(_keys(probes, within_reach, bar), lanes, ["key"])
+    visitors = visitors.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return visitors.alias("probe").join(entries.alias("entry"), ["key", "lane"])
 
 
 def _promising_pairs(probes: DataFrame, index: DataFrame, bar: float) -> DataFrame:
-    """The pairs that share a rare trigram and that neither their sizes nor their sketches rule out."""
+    """The pairs that share two rare trigrams and that neither their sizes nor their sketches rule out."""
     sizes = F.col("probe.size") + F.col("entry.size")
     needed = sizes * (bar / (1 + bar) - _MARGIN)
     differing = F.bit_count(F.col("probe.sketch").bitwiseXOR(F.col("entry.sketch")))
-    possible = (differing <= sizes - 2 * needed) & (F.least("probe.left", "entry.left") >= needed)
+    possible = (differing <= sizes - 2 * needed) & (F.least("probe.size", "entry.size") >= needed)
     pairs = _meetings(probes, index, bar).where(possible)
     return pairs.select("probe.digest", F.col("entry.digest").alias("match_digest")).distinct()
 
@@ -113,7 +133,7 @@ def best_matches(texts: DataFrame, candidates: DataFrame, floor: float) -> DataF
     equal = texts.join(candidates, "text", "left_semi")
     found = [equal.withColumns({"match": F.col("text"), "similarity": F.lit(1.0)})]
 
-    tokens = materialize(_rarest_tokens(texts.join(candidates, "text", "left_anti"), candidates, floor))
+    tokens = materialize(_by_rarity(texts.join(candidates, "text", "left_anti"), candidates))
     index, probes = tokens.where("is_candidate"), tokens.where(~F.col("is_candidate"))
     for bar in sorted({floor, max(floor, _CLOSE_MATCH)}, reverse=True):
         found.append(materialize(_best_of(_promising_pairs(probes, index, bar), texts, candidates, bar)))
