@@ -16,6 +16,8 @@ from fundtally.queries import controls, files, ledger, measures, models, registe
 from fundtally.session import build_session
 from fundtally.sinks.report_sheets import export_sheets
 from fundtally.sinks.report_workbooks import write_advisor_workbooks, write_workbooks
+from fundtally.sinks.tables import superseded_folders
+from fundtally.sources.book import DeskHabits
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
@@ -35,6 +37,22 @@ def _header_alias(text: str) -> tuple[str, str]:
     return own, standard
 
 
+def _add_habits(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--header",
+        type=_header_alias,
+        action="append",
+        default=[],
+        metavar="OWN=STANDARD",
+        help="a register header that the desks word differently; may be repeated",
+    )
+    command.add_argument("--dates-1904", action="store_true", help="count days from 1904 in workbooks that say so")
+
+
+def _habits(arguments: argparse.Namespace) -> DeskHabits:
+    return DeskHabits(dict(arguments.header), arguments.dates_1904)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fundtally", description="Reconcile private-fund commitments on Spark.")
     parser.add_argument("--master", help="the Spark master; by default the one given to spark-submit, or local")
@@ -44,24 +62,28 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("input", help="the folder with the landed files")
     daily.add_argument("output", help="the folder for the ledger history and the reports; the same every day")
     daily.add_argument("--day", type=date.fromisoformat, default=date.today(), help="by default today")
-    daily.add_argument(
-        "--header",
-        type=_header_alias,
-        action="append",
-        default=[],
-        metavar="OWN=STANDARD",
-        help="a register header that the desks word differently; may be repeated",
-    )
+    _add_habits(daily)
     daily.add_argument("--csv", action="store_true", help="also export the Open and Closed lists as CSV")
     daily.add_argument("--workbooks", choices=["advisor", "firm"], help="also write one per advisor, or one for all")
     daily.set_defaults(command=_daily)
 
+    superseded = commands.add_parser("superseded", help="list the folders of an output that are no longer read")
+    superseded.add_argument("output", help="the folder of one table, export, delivery or series of reports")
+    superseded.set_defaults(command=_superseded)
+
     for name, query in catalog().items():
         about, accepted = inspect.getdoc(query), inspect.signature(query).parameters
         run = commands.add_parser(name, help=about.splitlines()[0], description=about)
         run.add_argument("input", help="the folder with the tables")
         if "day" in accepted:
-            run.add_argument("--day", type=date.fromisoformat, help=f"by default {accepted['day'].default}")
+            default = accepted["day"].default or "the last one of the tables, with the whole ledger"
+            run.add_argument("--day", type=date.fromisoformat, help=f"by default {default}")
+        if "days" in accepted:
+            run.add_argument("--days", type=date.fromisoformat, nargs="+", help="the days to run, in order")
+        if "habits" in accepted:
+            _add_habits(run)
+        if "strict" in accepted:
+            run.set_defaults(strict=True)
         if "output" in accepted:
             run.add_argument("--output", help="where the job keeps its tables; by default a new scratch folder")
         run.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of previewing it")
@@ -71,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _daily(arguments: argparse.Namespace) -> None:
     spark, output = build_session(arguments.master), arguments.output
-    publication = run_daily_report(spark, arguments.day, arguments.input, output, dict(arguments.header))
+    publication = run_daily_report(spark, arguments.day, arguments.input, output, _habits(arguments))
     print(f"Report of {publication.day} {publication.action}: {publication.folder}")
     spark.read.parquet(f"{publication.folder}/row_counts").orderBy("stage", "status", "open_reason").show()
 
@@ -86,8 +108,15 @@ def _daily(arguments: argparse.Namespace) -> None:
         print(f"Workbook written: {write_workbooks(latest, f'{output}/workbooks', F.lit('firm'))}")
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    for folder in superseded_folders(build_session(arguments.master), arguments.output):
+        print(folder)
+
+
 def _query(arguments: argparse.Namespace) -> None:
-    options = {name: value for name in ("day", "output") if (value := getattr(arguments, name, None))}
+    options = {name: value for name in ("day", "days", "output", "strict") if (value := getattr(arguments, name, None))}
+    if "header" in arguments:
+        options["habits"] = _habits(arguments)
     result = arguments.query(build_session(arguments.master), arguments.input, **options)
     if arguments.save:
         result.write.parquet(arguments.save)

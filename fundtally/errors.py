@@ -10,7 +10,11 @@ class MissingColumnsError(ReconciliationError):
 
 
 class NoInputError(ReconciliationError):
-    """There is no usable ledger or holdings data to work on."""
+    """There is no usable data to work on. `missing` names the input, if it is the ledger, holdings or register."""
+
+    def __init__(self, message: str, missing: str | None = None):
+        super().__init__(message)
+        self.missing = missing
 
 
 class CorruptTableError(ReconciliationError):

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+import posixpath
 import re
 import uuid
 
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 # The folders that this process has made, in full. They are all that it will ever remove.
 _own_folders: set[str] = set()
+# Folders that it has made only to hold one of those. Others may write there too, so they go only when empty.
+_own_parents: set[str] = set()
 
 
 def _escaped(path: str) -> str:
@@ -66,7 +69,10 @@ class Files:
     def new_folder(self, prefix: str) -> str:
         """A path that starts with the prefix and has never been used. What is written there is this run's own."""
         folder = f"{prefix}{uuid.uuid4().hex}"
-        _own_folders.add(self.qualified(folder))
+        in_full = self.qualified(folder)
+        _own_folders.add(in_full)
+        if not self.exists(parent := posixpath.dirname(in_full)):
+            _own_parents.add(parent)
         return folder
 
     def remove_own(self, folder: str) -> bool:
@@ -76,4 +82,7 @@ class Files:
             return False
         self._system.delete(self._path(folder), True)
         _own_folders.discard(folder)
+        if (parent := posixpath.dirname(folder)) in _own_parents and not self.names_in(parent):
+            self._system.delete(self._path(parent), False)
+            _own_parents.discard(parent)
         return True

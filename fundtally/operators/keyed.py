@@ -20,8 +20,6 @@ from fundtally.session import shuffle_tasks
 
 # Groups up to this size are never worth dividing, however small their table is.
 SMALL_GROUP = 20_000
-# The most 64-bit digests that are broadcast: some 64 MB as a hash table.
-BROADCAST_DIGESTS = 2_000_000
 
 _BUCKETS_PER_TASK = 4
 
@@ -71,19 +69,6 @@ def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) ->
     return _join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
-def split_touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that a batch may affect, and those that it certainly does not.
-
-    All rows of a key fall on the same side. If the batch is counted to be small, the digests of its
-    keys are broadcast and the stored rows divided without a shuffle. A larger one may affect them all.
-    """
-    if batch.count() > BROADCAST_DIGESTS:
-        return stored, stored.limit(0)
-    digests = F.broadcast(batch.select(F.xxhash64(*keys).alias("_digest")))
-    in_batch = F.xxhash64(*keys) == F.col("_digest")
-    return stored.join(digests, in_batch, "left_semi"), stored.join(digests, in_batch, "left_anti")
-
-
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition met by every key with more than one task's share of the rows; None if no key has.
 

@@ -76,12 +76,12 @@ def union_transactions(history: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_transactions(history: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_transactions(history: DataFrame, batch: DataFrame, arrival: Sequence[str] = ("src_order",)) -> DataFrame:
     """Apply a batch to the history: one row per transaction, with the `action` the batch had on it."""
     transactions = union_transactions(history, batch).groupBy("txn_id")
     contest = transactions.agg(
-        latest_version([*VERSION_COLUMNS, "src_order", "from_batch"], ["from_batch", "src_order"]).alias("winner"),
-        latest_version(VERSION_COLUMNS, among=~F.col("from_batch")).alias("stored"),
+        latest_version([*VERSION_COLUMNS, "src_order", "from_batch"], ["from_batch", *arrival]).alias("winner"),
+        latest_version(VERSION_COLUMNS, arrival, among=~F.col("from_batch")).alias("stored"),
         F.bool_or("from_batch").alias("delivered"),
     )
     action = (

@@ -6,22 +6,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtally.errors import CorruptTableError
 from fundtally.functions.entries import latest_version
+from fundtally.functions.money import total
 from fundtally.operators.activity import (
     ACTIVITY_TYPES,
     activity_as_known_on,
     activity_changes,
     counted_entries,
-    position_activity,
     summarize_activity,
 )
-from fundtally.operators.keyed import first_per_key, split_touched
+from fundtally.operators.keyed import first_per_key
 from fundtally.operators.ledger import dedupe_latest
-from fundtally.schemas import DATE, ENTRY_TYPES, INT, LONG, POSITION, TEXT, VERSION_COLUMNS, schema_of
+from fundtally.schemas import DATE, ENTRY_TYPES, LONG, POSITION, TEXT, TOTAL, VERSION_COLUMNS, schema_of
 from fundtally.sinks.editions import Editions
-from fundtally.sinks.tables import StoredTable, in_fewer_files
+from fundtally.sinks.tables import KeyedTable
 
-_MOVEMENTS = schema_of(**ENTRY_TYPES, src_order=LONG, weight=INT)
+_VERSIONS = schema_of(**ENTRY_TYPES, src_order=LONG)
+_SUBTOTALS = schema_of(owner_id=LONG, entity_id=LONG, type=TEXT, trade_date=DATE, entries=LONG, value=TOTAL)
 _CHANGES = schema_of(owner_id=LONG, entity_id=LONG, change=TEXT, **ACTIVITY_TYPES, batch_no=LONG)
 _SNAPSHOTS = schema_of(known_on=DATE, owner_id=LONG, entity_id=LONG, **ACTIVITY_TYPES)
 
@@ -29,15 +31,18 @@ _SNAPSHOTS = schema_of(known_on=DATE, owner_id=LONG, entity_id=LONG, **ACTIVITY_
 class ActivityStore:
     """A position summary in which each batch of deliveries recomputes only the positions it affects.
 
-    It rests on a journal of movements: a version that takes effect has weight 1, the one it
-    replaces is entered again with weight -1, and a mere redelivery has weight 0. The movements of
-    a transaction give its current version and those of a position its current figures, so a batch
-    picks both out of the journal by key instead of aggregating the whole ledger.
+    Beneath it lie two narrow tables: the versions of the transactions, and the subtotals of each position by
+    type and day. Days are kept apart so that a last date can fall back when its only entry is withdrawn.
+    A batch looks up its transactions in the first and its positions in the second, and appends what it
+    changes to both. Compaction folds replaced versions and withdrawn amounts away.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._journal = StoredTable(spark, f"{root}/movements", _MOVEMENTS)
-        self._changes = StoredTable(spark, f"{root}/summary", _CHANGES)
+        self._versions = KeyedTable(spark, f"{root}/versions", _VERSIONS, ["txn_id"])
+        self._subtotals = KeyedTable(spark, f"{root}/subtotals", _SUBTOTALS, POSITION)
+        self._changes = KeyedTable(spark, f"{root}/summary", _CHANGES, POSITION)
+        if self._changes.exists() and not self._versions.exists():
+            raise CorruptTableError(f"{root} has a summary without the versions behind it. Start a new folder.")
 
     def summary(self) -> DataFrame:
         """The activity of every position after the batches applied so far."""
@@ -49,49 +54,44 @@ class ActivityStore:
 
     def apply(self, deliveries: DataFrame, batch_no: int) -> None:
         """Apply a batch. Numbers must rise; a batch that was stopped or done may be applied again."""
-        if batch_no < self._changes.next_version():
+        upcoming = self._changes.next_version()
+        if batch_no < upcoming:
             return
-        if self._changes.exists():
-            known, _ = split_touched(self._journal.read(before=batch_no), deliveries, ["txn_id"])
-            self._journal.append(_movements(known, deliveries), batch_no)
-            changes = self._changes_from(self._journal.appended(batch_no))
+        self._versions.append(dedupe_latest(deliveries), batch_no)
+        arrived = self._versions.appended(batch_no)
+        movements = arrived.withColumn("entries", F.lit(1))
+        if upcoming:
+            movements = _movements(self._versions.lookup(arrived, before=batch_no), arrived)
+        signed = counted_entries(movements).withColumn("value", F.col("entries") * F.col("value"))
+        self._subtotals.append(_add_up(signed), batch_no)
+
+        affected = self._subtotals.appended(batch_no)
+        if upcoming:
+            figures = summarize_activity(_add_up(self._subtotals.lookup(affected)))
+            changes = activity_changes(_standing(self._changes.lookup(affected)), figures)
         else:
-            self._journal.append(dedupe_latest(deliveries).withColumn("weight", F.lit(1)), batch_no)
-            changes = position_activity(self._journal.read()).withColumn("change", F.lit("inserted"))
-        self._changes.append(changes.withColumn("batch_no", F.lit(batch_no).cast(LONG)), batch_no)
-        self._journal.compact(in_fewer_files)
-        self._changes.compact(_last_changes)
-
-    def _changes_from(self, movements: DataFrame) -> DataFrame:
-        affected = _effective(movements)
-        journal, _ = split_touched(_effective(self._journal.read()), affected, POSITION)
-        earlier_changes, _ = split_touched(self._changes.read(), affected, POSITION)
-        # Days are kept apart so that a last date can fall back when its only entry is withdrawn.
-        days = journal.groupBy(*POSITION, "type", "trade_date").agg(
-            F.sum("weight").alias("entries"), F.sum(F.col("weight") * F.col("value")).alias("value")
-        )
-        return activity_changes(_standing(earlier_changes), summarize_activity(days.where(F.col("entries") > 0)))
-
-
-def _movements(known: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """What the deliveries add to the journal, given the movements known of their transactions."""
-    version = [*VERSION_COLUMNS, "src_order"]
-    transactions = known.unionByName(deliveries, allowMissingColumns=True).groupBy("txn_id")
-    contest = transactions.agg(
-        latest_version(version, among=F.col("weight").isNotNull()).alias("old"), latest_version(version).alias("new")
+            changes = summarize_activity(affected).withColumn("change", F.lit("inserted"))
+        self._changes.append(changes.withColumn("batch_no", F.lit(batch_no).cast(LONG)), batch_no, _last_changes)
+        # Only now, because a batch that is applied again needs the tables as they were before it.
+        self._versions.compact(dedupe_latest)
+        self._subtotals.compact(_add_up)
+
+
+def _movements(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each version that takes effect, as 1 more of the `entries`, and the one that it replaces, as 1 less."""
+    rivals = known.withColumn("was_known", F.lit(True)).unionByName(arrived.withColumn("was_known", F.lit(False)))
+    contest = rivals.groupBy("txn_id").agg(
+        latest_version(VERSION_COLUMNS, among=F.col("was_known")).alias("old"),
+        latest_version(VERSION_COLUMNS).alias("new"),
     )
     old, new = F.col("old"), F.col("new")
-    entered, withdrawn = new.withField("weight", F.lit(1)), old.withField("weight", F.lit(-1))
-    movements = (
-        F.when(old.isNull(), F.array(entered))
-        .when(old.dropFields("src_order") != new.dropFields("src_order"), F.array(withdrawn, entered))
-        .when(old != new, F.array(new.withField("weight", F.lit(0))))
-    )
-    return contest.select("txn_id", F.inline(movements))
+    both = F.array(old.withField("entries", F.lit(-1)), new.withField("entries", F.lit(1)))
+    return contest.where(~old.eqNullSafe(new)).select(F.inline(F.array_compact(both)))
 
 
-def _effective(movements: DataFrame) -> DataFrame:
-    return counted_entries(movements.where(F.col("weight") != 0))
+def _add_up(subtotals: DataFrame) -> DataFrame:
+    days = subtotals.groupBy(*POSITION, "type", "trade_date")
+    return days.agg(F.sum("entries").alias("entries"), total("value").alias("value")).where("entries != 0 OR value != 0")
 
 
 def _last_changes(changes: DataFrame) -> DataFrame:

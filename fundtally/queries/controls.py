@@ -1,4 +1,7 @@
-"""Controls: where the sources contradict each other, and what that does to the report."""
+"""Controls: where the sources contradict each other, and what that does to the report.
+
+For a named day, the ledger is taken as it had been delivered by then. Without one, it is taken whole.
+"""
 
 from datetime import date
 
@@ -8,27 +11,26 @@ from fundtally.analytics import controls, follow_up, register_checks
 from fundtally.analytics.cancellations import match_cancellations
 from fundtally.queries.defaults import CLOSING_DAY
 from fundtally.session import materialize
-from fundtally.sources.book import Book
+from fundtally.sources.book import Book, DeskHabits
 from fundtally.sources.register_workbooks import prepare_register, union_register
-from fundtally.sources.workbooks import scan_workbooks
 
 
-def position_coverage(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
+def position_coverage(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Show for every position which of the register, the holdings and the ledger know it.
 
     The report starts from the register, so an 'unregistered' position is missing from it altogether.
     """
     book = Book(spark, data_dir)
-    return controls.position_coverage(book.register, book.holdings(day), book.entries)
+    return controls.position_coverage(book.register, book.holdings(day or CLOSING_DAY), book.entries_known_on(day))
 
 
-def contribution_breaks(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
+def contribution_breaks(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """List positions whose ledger does not add up to the contributions and returns in the holdings.
 
     Differences of up to a dollar pass. `has_transfers` marks ledgers that are expected to fall short.
     """
     book = Book(spark, data_dir)
-    return controls.contribution_breaks(book.entries, book.holdings(day))
+    return controls.contribution_breaks(book.entries_known_on(day), book.holdings(day or CLOSING_DAY))
 
 
 def commitment_breaks(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
@@ -78,25 +80,25 @@ def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_capital_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the calls that most of a fund's investors paid and one position did not.
 
-    Either the owner failed to pay, or the entry was lost or booked under a wrong id, type or day.
+    Either the owner failed to pay, or the entry was reversed, lost or booked under a wrong id, type or day.
     """
     return follow_up.missed_calls(Book(spark, data_dir).entries)
 
 
-def sale_instruction_status(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
+def sale_instruction_status(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Follow up each instruction to sell or liquidate: what was sold since, and what remains to be sold.
 
     The report only tracks capital going in, so an exit that has stalled would go unnoticed.
     """
     book = Book(spark, data_dir)
-    return follow_up.sale_status(book.register, book.entries, book.holdings(day))
+    return follow_up.sale_status(book.register, book.entries_known_on(day), book.holdings(day or CLOSING_DAY))
 
 
-def report_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_status_changes(spark: SparkSession, data_dir: str, habits: DeskHabits | None = None) -> DataFrame:
     """Compare the statuses in the stored register with those in the desks' newer workbooks.
 
     One row per family and instrument that 'opened', 'closed', was 'added' or was 'removed'.
     """
-    book = Book(spark, data_dir)
-    desks = materialize(union_register(prepare_register(scan_workbooks(book.register_workbooks))))
+    book = Book(spark, data_dir, habits)
+    desks = materialize(union_register(prepare_register(book.register_blocks)))
     return register_checks.status_changes(book.register, desks)

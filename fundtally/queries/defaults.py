@@ -7,3 +7,5 @@ OPENING_DAY = date(2022, 1, 1)
 CLOSING_DAY = date(2025, 6, 30)
 # The day up to which files have landed.
 LANDING_DAY = date(2025, 7, 10)
+# The days of a series of runs: three within the landed period, and one when its holdings have grown too old.
+RUN_DAYS = (date(2025, 7, 1), date(2025, 7, 3), LANDING_DAY, date(2025, 7, 18))

@@ -11,9 +11,9 @@ from fundtally.quarters import previous_quarter_end
 from fundtally.queries.defaults import LANDING_DAY
 from fundtally.session import scratch_folder
 from fundtally.sinks.tables import replace_table
-from fundtally.sources.book import Book
+from fundtally.sources.book import Book, DeskHabits
 from fundtally.sources.holdings_responses import current_holdings, job_outcomes, parse_responses, results
-from fundtally.sources.register_workbooks import prepare_adjustments, rejected_cells
+from fundtally.sources.register_workbooks import layout_findings, prepare_adjustments, rejected_cells
 from fundtally.sources.workbooks import scan_workbooks, workbook_cells
 
 
@@ -47,32 +47,46 @@ def register_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbook_cells(scan_workbooks(Book(spark, data_dir).register_workbooks))
 
 
-def register_workbook_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def register_workbook_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, habits: DeskHabits | None = None
+) -> DataFrame:
     """Check the sheets and headers of each register workbook, and count the rows of those that pass."""
-    files = Book(spark, data_dir).register_workbooks
-    return intake.audit_register_workbooks(files, output or scratch_folder(spark, "registers"))
+    return intake.audit_register_workbooks(Book(spark, data_dir, habits), output or scratch_folder(spark, "registers"))
+
 
+def register_layout_drift(spark: SparkSession, data_dir: str, habits: DeskHabits | None = None) -> DataFrame:
+    """Find register columns that a reworded or removed header, or the 1904 date system, would silently spoil.
+
+    One row per file, sheet and header that is 'missing', 'reworded', 'unknown' or holds 'dates_1904', with
+    the number of rows affected. It shows which habits of the desks the other jobs should be told of.
+    """
+    return layout_findings(Book(spark, data_dir, habits).register_blocks)
 
-def register_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def register_prepare(
+    spark: SparkSession, data_dir: str, output: str | None = None, habits: DeskHabits | None = None
+) -> DataFrame:
     """Build one typed register from the current and historical sheets of all accepted workbooks.
 
     Columns are found by their headers, in any order. Optional ones that a file lacks get defaults.
     """
-    return intake.load_registers(Book(spark, data_dir).register_workbooks, output or scratch_folder(spark, "registers"))
+    return intake.load_registers(Book(spark, data_dir, habits), output or scratch_folder(spark, "registers"))
 
 
-def register_cell_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def register_cell_rejects(
+    spark: SparkSession, data_dir: str, output: str | None = None, habits: DeskHabits | None = None
+) -> DataFrame:
     """Tell the desks which of their ids, amounts and dates cannot be read.
 
     Loading turns such a cell into null without complaint.
     """
-    rejects = rejected_cells(scan_workbooks(Book(spark, data_dir).register_workbooks))
+    rejects = rejected_cells(Book(spark, data_dir, habits).register_blocks)
     return replace_table(rejects, output or scratch_folder(spark, "rejects"))
 
 
-def transfer_adjustment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_adjustment_load(spark: SparkSession, data_dir: str, habits: DeskHabits | None = None) -> DataFrame:
     """Read the capital called and returned before transfers from the accepted register workbooks."""
-    return prepare_adjustments(scan_workbooks(Book(spark, data_dir).register_workbooks))
+    return prepare_adjustments(Book(spark, data_dir, habits).register_blocks)
 
 
 def holdings_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,9 +11,8 @@ from fundtally.models.funded_flag import score_open_positions
 from fundtally.models.linkage import link_registers
 from fundtally.quarters import previous_quarter_end
 from fundtally.queries.defaults import CLOSING_DAY
-from fundtally.sources.book import Book
+from fundtally.sources.book import Book, DeskHabits
 from fundtally.sources.register_workbooks import prepare_register
-from fundtally.sources.workbooks import scan_workbooks
 
 
 def capital_call_forecast(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
@@ -52,10 +51,10 @@ def ledger_entry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_entries(book.entries, book.snapshots)
 
 
-def register_row_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_row_linkage(spark: SparkSession, data_dir: str, habits: DeskHabits | None = None) -> DataFrame:
     """Pair the rows of the desks' workbooks, one to one, with the stored instructions that they repeat.
 
     A row without a `src_order` has no counterpart and can be added to the register without doubling it.
     """
-    book = Book(spark, data_dir)
-    return link_registers(prepare_register(scan_workbooks(book.register_workbooks)), book.register)
+    book = Book(spark, data_dir, habits)
+    return link_registers(prepare_register(book.register_blocks), book.register)

@@ -2,8 +2,11 @@
 
 Every attempt to write an edition gets a new folder, `<root>/<key>=<label>/attempt=<id>`. It counts
 only once it holds the seal, a small file that is written last. A run that stops half way leaves an
-unsealed folder that nobody reads, and the edition before it stays intact. Nothing is overwritten or
-deleted, so this needs no atomic rename of folders and works on object stores too.
+unsealed folder that nobody reads, and the edition before it stays intact. Nothing is overwritten,
+so this needs no atomic rename of folders and works on object stores too.
+
+An edition that has been replaced is retired once its successor is sealed. A run removes only what it has
+written itself. What earlier runs have left is listed by `superseded_folders`, for its owner to remove.
 
 Different labels may be written at the same time, but each should be by only one run. A run that
 finds its label taken when it comes to seal gives up; that is a safety net, not a lock.
@@ -11,7 +14,7 @@ finds its label taken when it comes to seal gives up; that is a safety net, not
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -53,9 +56,15 @@ class Editions:
         seals = self._files.matching(self.root, f"{self.key}=*/attempt=*/{_SEAL}.*")
         return {edition.label: edition for edition in sorted(map(self._sealed_by, seals))}
 
-    def next_number(self) -> str:
-        """For editions that replace each other: a label that sorts after all published ones."""
-        return f"{int(max(self.published(), default=0)) + 1:010d}"
+    def attempts(self) -> list[str]:
+        """The folders of all editions, complete or not."""
+        found = self._files.matching(self.root, f"{self.key}=*/attempt=*")
+        return ["/".join([self.root, *path.split("/")[-2:]]) for path in sorted(found)]
+
+    def sealed(self, label: str) -> Edition | None:
+        """The complete edition of one label, found without listing the others."""
+        seals = self._files.matching(f"{self.root}/{self.key}={label}", f"attempt=*/{_SEAL}.*")
+        return max(map(self._sealed_by, seals), default=None)
 
     def current_folder(self) -> str:
         """The folder of the edition with the greatest label."""
@@ -67,16 +76,34 @@ class Editions:
     @contextmanager
     def publishing(self, label: str) -> Iterator[str]:
         """Give a new folder to write to, and publish it if the block ends without an error."""
-        attempt = _new_attempt()
-        yield self._folder(label, attempt)
-        self._seal(label, attempt)
+        folder = self._files.new_folder(self._folder(label, "run"))
+        try:
+            yield folder
+        except Exception:
+            self._files.remove_own(folder)
+            raise
+        self._seal(label, folder)
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """`publishing` under the next number, and then retiring all earlier editions."""
+        earlier = self.published()
+        with self.publishing(f"{int(max(earlier, default=0)) + 1:010d}") as folder:
+            yield folder
+        self.retire(earlier.values())
+
+    def retire(self, editions: Iterable[Edition]) -> None:
+        """Remove those of some superseded editions that this run has written."""
+        for edition in editions:
+            if self._files.remove_own(edition.folder):
+                logger.info("Retired %s", edition.folder)
 
     def publish_partitions(self, rows: DataFrame, labels: Sequence[str]) -> None:
         """Publish many editions with one Spark job. The key column gives the label of each row."""
-        attempt = _new_attempt()
+        attempt = f"run{uuid.uuid4().hex}"
         rows.withColumn("attempt", F.lit(attempt)).write.partitionBy(self.key, "attempt").parquet(self.root, "append")
         for label in labels:
-            self._seal(label, attempt)
+            self._seal(label, self._folder(label, attempt))
 
     def verified(self, edition: Edition) -> str:
         """The folder of an edition, or an error if its files are no longer those that were sealed."""
@@ -102,11 +129,10 @@ class Editions:
     def _folder(self, label: str, attempt: str) -> str:
         return f"{self.root}/{self.key}={label}/attempt={attempt}"
 
-    def _seal(self, label: str, attempt: str) -> None:
+    def _seal(self, label: str, folder: str) -> None:
         """The seal is empty, so it appears at once, and its name records the size of the edition."""
-        if self._files.matching(f"{self.root}/{self.key}={label}", f"attempt=*/{_SEAL}.*"):
+        if self.sealed(label):
             raise ConcurrentRunError(f"Another run has published {self.key}={label} under {self.root}.")
-        folder = self._folder(label, attempt)
         size = self._files.bytes_in(folder)
         self._files.touch(f"{folder}/{_SEAL}.{size}")
         logger.info("Published %s (%d bytes)", folder, size)
@@ -114,7 +140,3 @@ class Editions:
     def _sealed_by(self, seal: str) -> Edition:
         label, attempt = (part.partition("=")[2] for part in seal.split("/")[-3:-1])
         return Edition(label, self._folder(label, attempt), int(seal.rpartition(".")[2]))
-
-
-def _new_attempt() -> str:
-    return f"run{uuid.uuid4().hex[:16]}"

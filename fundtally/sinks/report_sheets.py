@@ -25,8 +25,7 @@ def export_sheets(report: DataFrame, root: str) -> DataFrame:
     A list is a folder of CSV files, each with the headings, that continue one another by file name.
     """
     ordered = sort_into_slices(report, ["status", *report_order()])
-    exports = Editions(report.sparkSession, root, "export")
-    with exports.publishing(exports.next_number()) as folder:
+    with Editions(report.sparkSession, root, "export").replacing() as folder:
         writes = [
             partial(project_report(rows, status).write.options(**_CSV).csv, f"{folder}/{status}")
             for status, rows in split_open_closed(ordered).items()

@@ -5,6 +5,7 @@ A sheet has room for about a million rows. An advisor with more gets further vol
 tasks write, so however large an advisor is, the work on one file is bounded by two full sheets.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -42,13 +43,17 @@ _MANIFEST = "recipient string, volume bigint, file_name string"
 # The packing code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+logger = logging.getLogger(__name__)
+
 
 def _with_volume(addressed: DataFrame, sheet_capacity: int) -> DataFrame:
     """Assign each row to a volume of its recipient. Lines are only counted off if some sheet would overflow."""
     sheets = OrderedGroups(["recipient", "status"], report_order())
     rows = materialize(addressed)
-    if rows.groupBy(*sheets.keys).count().where(F.col("count") > sheet_capacity).isEmpty():
+    overflowing = rows.groupBy(*sheets.keys).count().where(F.col("count") > sheet_capacity).count()
+    if not overflowing:
         return rows.withColumn("volume", F.lit(1))
+    logger.warning("%d lists exceed %d rows and go on in further volumes", overflowing, sheet_capacity)
     numbered = sheets.with_running(rows, "lines_before", F.sum, F.lit(1)).fillna({"lines_before": 0})
     return numbered.withColumn("volume", F.floor(F.col("lines_before") / sheet_capacity) + 1)
 
@@ -76,7 +81,8 @@ def _arrow_location(spark: SparkSession, folder: str) -> str:
 def _write_volumes(ordered: DataFrame, folder: str, draft_folder: str) -> DataFrame:
     """Write every workbook into the folder; the result lists the files.
 
-    A workbook is moved there only when it is complete, so a lost task leaves nothing but a draft.
+    A workbook is moved there only when it is complete, so a lost task leaves nothing but a draft, which
+    goes when the delivery is retired.
     """
 
     def fields(*names: str) -> itemgetter:
@@ -93,7 +99,7 @@ def _write_volumes(ordered: DataFrame, folder: str, draft_folder: str) -> DataFr
         (system, finished), (_, drafts) = map(FileSystem.from_uri, locations)
         system.create_dir(finished)
         system.create_dir(drafts)
-        all_rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False, name=None))
+        all_rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for (recipient, volume, file_name), rows in groupby(all_rows, workbook_of):
             sheets = ((status, map(cells_of[status], lines)) for status, lines in groupby(rows, sheet_of))
             draft = f"{drafts}/{uuid.uuid4().hex}"
@@ -108,9 +114,8 @@ def _write_volumes(ordered: DataFrame, folder: str, draft_folder: str) -> DataFr
 def write_workbooks(report: DataFrame, root: str, recipient: Column, sheet_capacity: int = SHEET_CAPACITY) -> str:
     """Replace the workbooks under `root` as a set, one for each recipient, and return their folder."""
     ordered = _in_file_order(_with_volume(report.withColumn("recipient", recipient), sheet_capacity))
-    deliveries = Editions(report.sparkSession, root, "delivery")
-    with deliveries.publishing(deliveries.next_number()) as folder:
-        _write_volumes(ordered, f"{folder}/workbooks", f"{root}/_drafts").write.parquet(f"{folder}/manifest")
+    with Editions(report.sparkSession, root, "delivery").replacing() as folder:
+        _write_volumes(ordered, f"{folder}/workbooks", f"{folder}/_drafts").write.parquet(f"{folder}/manifest")
     return folder
 
 
@@ -119,6 +124,13 @@ def write_advisor_workbooks(report: DataFrame, root: str) -> str:
     return write_workbooks(report, root, group_name("advisor"))
 
 
+def list_volumes(spark: SparkSession, root: str) -> DataFrame:
+    """Every workbook of the current delivery, in order: its `recipient`, its `volume` from 1, and its `path`."""
+    folder = Editions(spark, root, "delivery").current_folder()
+    path = F.concat(F.lit(f"{folder}/workbooks/"), "file_name").alias("path")
+    return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").select(*_WORKBOOK, path).orderBy(*_WORKBOOK)
+
+
 def describe_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Read a delivery back: per advisor the first file, the rows in each sheet and the open unfunded capital."""
     blocks = scan_workbooks(workbook_files(spark, folder))

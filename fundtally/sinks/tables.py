@@ -1,24 +1,34 @@
 """Parquet tables that survive stopped and repeated runs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtally.errors import NoInputError
+from fundtally.files import Files
+from fundtally.operators.keyed import keep_matching
+from fundtally.schemas import INT, schema_of
 from fundtally.sinks.editions import Edition, Editions
 
 # A table that consists of this many editions is due for compaction.
 COMPACTION_THRESHOLD = 16
+KEY_BUCKETS = 1_024
 
 _KEY = "table_versions"
+# The keys of the outputs in which each edition replaces the one before. Dated ones all stay.
+_REPLACED_KEYS = ("export", "delivery")
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 class StoredTable:
     """A table whose writes are numbered versions, each of which happens completely or not at all.
 
     Every edition is labelled with the versions that it stands for: an append with its own, a
-    replacement with all so far. Readers take the editions that no later one stands in for.
+    replacement with all so far. Readers take the editions that no later one stands in for. The others
+    are left to running readers until the next replacement or compaction, and are retired then.
 
     A write that names its version happens once, however often it is repeated. Streams pass their
     batch number for that.
@@ -35,61 +45,127 @@ class StoredTable:
 
     def next_version(self) -> int:
         """The number that the next write gets."""
-        return max((_versions(edition).stop for edition in self._editions.published().values()), default=0)
+        return _next_version(self._listing())
+
+    def verify(self) -> None:
+        """Raise CorruptTableError unless the table's files are still those that were sealed."""
+        for edition in _in_use(self._listing()):
+            self._editions.verified(edition)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the table, now or as they were before a version. An absent table is empty."""
-        return self._editions.read(_in_use(self._editions, before), self.schema)
+        return self._editions.read(_in_use(self._listing(), before), self.schema)
+
+    def merged(self, merge: Merge) -> DataFrame:
+        """What `merge` makes of the rows, where every write has been merged already. One alone needs no shuffle."""
+        in_use = _in_use(self._listing())
+        rows = self._editions.read(in_use, self.schema)
+        return merge(rows) if len(in_use) > 1 else rows
 
     def appended(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        edition = self._editions.published().get(_label(version, version))
+        edition = self._editions.sealed(_label(version, version))
         if edition is None:
             raise NoInputError(f"{self._editions.root} holds no append numbered {version}.")
         return self._editions.read([edition], self.schema)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows, unless the version given has been written already."""
-        upcoming = self.next_version()
-        version = upcoming if version is None else version
-        if version >= upcoming:
-            self._write(rows, version, version)
+    def append(self, rows: DataFrame, version: int | None = None, merge: Merge | None = None) -> bool:
+        """Add rows, unless the version given has been written already, and say so. With `merge`, then `compact`."""
+        listing = self._listing()
+        version = _next_version(listing) if version is None else version
+        is_new = version >= _next_version(listing)
+        if is_new:
+            listing.append(self._write(rows, version, version))
+        if merge:
+            self._compact(merge, listing)
+        return is_new
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table and return them as stored. They may derive from the table."""
-        self._write(rows, 0, self.next_version())
-        return self.read()
+        listing = self._listing()
+        edition = self._write(rows, 0, _next_version(listing))
+        self._retire_unused(listing)
+        return self._editions.read([edition], self.schema)
 
-    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def compact(self, merge: Merge) -> None:
         """Once many appends have piled up, store what the latest ones amount to, so that reads stay cheap.
 
         An older edition is included only when the newer ones outweigh it, so a large table is not
         rewritten for the sake of a few small batches.
         """
-        older = _in_use(self._editions)
+        self._compact(merge, self._listing())
+
+    def _compact(self, merge: Merge, listing: list[Edition]) -> None:
+        older = _in_use(listing)
         if len(older) < COMPACTION_THRESHOLD:
             return
         newer = [older.pop(), older.pop()]
         while older and older[-1].size <= sum(edition.size for edition in newer):
             newer.append(older.pop())
         self._write(merge(self._editions.read(newer, self.schema)), _versions(newer[-1])[0], _versions(newer[0])[-1])
+        self._retire_unused(listing)
+
+    def _listing(self) -> list[Edition]:
+        return list(self._editions.published().values())
 
-    def _write(self, rows: DataFrame, first_version: int, last_version: int) -> None:
-        with self._editions.publishing(_label(first_version, last_version)) as folder:
-            rows.select(self.schema.names).write.partitionBy(*self._partition_by).parquet(folder)
+    def _retire_unused(self, listing: list[Edition]) -> None:
+        self._editions.retire(set(listing) - set(_in_use(listing)))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names)
+
+    def _write(self, rows: DataFrame, first_version: int, last_version: int) -> Edition:
+        label = _label(first_version, last_version)
+        with self._editions.publishing(label) as folder:
+            self._arranged(rows).write.partitionBy(*self._partition_by).parquet(folder)
+        return self._editions.sealed(label)
+
+
+class KeyedTable(StoredTable):
+    """A table in which the rows of given keys are found without reading the others.
+
+    Each file is sorted by a hash bucket of the key, so Parquet's statistics let a scan skip the row groups
+    and pages of the buckets that are not asked for.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
+        super().__init__(spark, root, schema)
+        self._keys = keys
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows, now or before a version, whose key occurs in the other table."""
+        buckets = [str(number) for (number,) in wanted.select(self._bucket()).distinct().collect()]
+        as_stored = StructType([*self.schema, *schema_of(_bucket=INT)])
+        rows = self._editions.read(_in_use(self._listing(), before), as_stored)
+        near = rows.where(f"_bucket IN ({', '.join(buckets)})" if buckets else "false").drop("_bucket")
+        return keep_matching(near, wanted, self._keys)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._keys), KEY_BUCKETS).alias("_bucket")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._bucket()).sortWithinPartitions("_bucket")
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the table that a job keeps at `root`, for readers who do not know its schema."""
     editions = Editions(spark, root, _KEY)
-    return editions.read_as_stored(_in_use(editions)).drop(_KEY)
+    return editions.read_as_stored(_in_use(editions.published().values())).drop(_KEY, "_bucket")
 
 
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders of the table at `root` that new readers no longer use, for its owner to retire."""
-    editions = Editions(spark, root, _KEY)
-    published, in_use = editions.published(), _in_use(editions)
-    return [edition.folder for edition in published.values() if edition not in in_use]
+    """The folders of any one output that new readers do not use: replaced editions, and attempts never sealed.
+
+    Their owner may remove them while no job is writing to that output.
+    """
+    keys = [name.partition("=")[0] for name in Files(spark, root).names_in(root) if "=" in name]
+    editions = Editions(spark, root, min(keys, default=_KEY))
+    in_use = list(editions.published().values())
+    if editions.key == _KEY:
+        in_use = _in_use(in_use)
+    elif editions.key in _REPLACED_KEYS:
+        in_use = in_use[-1:]
+    return sorted(set(editions.attempts()) - {edition.folder for edition in in_use})
 
 
 def replace_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -107,10 +183,14 @@ def in_fewer_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def _in_use(editions: Editions, before: int | None = None) -> list[Edition]:
+def _next_version(editions: Collection[Edition]) -> int:
+    return max((_versions(edition).stop for edition in editions), default=0)
+
+
+def _in_use(editions: Collection[Edition], before: int | None = None) -> list[Edition]:
     """From the newest edition backwards, skip whatever the editions taken so far stand for."""
     in_use = []
-    for edition in sorted(editions.published().values(), key=lambda each: (-_versions(each).stop, each.label)):
+    for edition in sorted(editions, key=lambda each: (-_versions(each).stop, each.label)):
         if before is None or _versions(edition).stop <= before:
             in_use.insert(0, edition)
             before = _versions(edition).start

@@ -44,7 +44,8 @@ def write_workbook(
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=2) as archive:
 
         def add(name: str, pieces: Iterable[str]) -> None:
-            with archive.open(name, "w") as part:
+            # The size of a sheet is not known ahead, and may pass the 2 GiB of a plain zip entry.
+            with archive.open(name, "w", force_zip64="/worksheets/" in name) as part:
                 part.writelines("".join(batch).encode() for batch in batched(pieces, 1_000))
 
         add("[Content_Types].xml", _content_types({"workbook": "sheet.main", **kinds}))

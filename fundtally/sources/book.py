@@ -3,7 +3,8 @@
 In place of a table of landed files there may be a folder `<name>` with the files themselves.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
@@ -17,6 +18,19 @@ from fundtally.operators.ledger import dedupe_latest
 from fundtally.operators.register import conform_register
 from fundtally.session import apply_job_settings
 from fundtally.sources.landed_files import export_files, response_files, workbook_files
+from fundtally.sources.workbooks import convert_1904_dates, rename_headers, scan_workbooks
+
+
+@dataclass(frozen=True)
+class DeskHabits:
+    """How a firm's register workbooks depart from the standard layout.
+
+    `header_aliases` maps headers that the desks word differently to the standard ones. With `dates_1904`,
+    a workbook that says so counts its days from 1904; otherwise all count from 1899-12-30.
+    """
+
+    header_aliases: Mapping[str, str] = field(default_factory=dict)
+    dates_1904: bool = False
 
 
 class Book:
@@ -25,9 +39,10 @@ class Book:
     Opening a book also gives the session those of the JOB_SETTINGS that it lacks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, habits: DeskHabits | None = None):
         self.spark = apply_job_settings(spark)
         self.folder = str(folder).rstrip("/")
+        self.habits = habits or DeskHabits()
 
     def path(self, table: str) -> str:
         """Where a table lies: a Parquet file, or a folder of them."""
@@ -48,6 +63,10 @@ class Book:
         """The current version of every transaction."""
         return dedupe_latest(self.deliveries)
 
+    def entries_known_on(self, day: date | None) -> DataFrame:
+        """The entries as they stood after the exports of a day; for None, after all."""
+        return self.entries if day is None else dedupe_latest(self.deliveries.where(F.col("export_date") <= day))
+
     @cached_property
     def register(self) -> DataFrame:
         """The stored register of investment instructions."""
@@ -77,6 +96,12 @@ class Book:
         """The registers that the desks keep, one workbook per row."""
         return self._landed("register_workbooks", schemas.REGISTER_WORKBOOKS, workbook_files)
 
+    @cached_property
+    def register_blocks(self) -> DataFrame:
+        """The register workbooks unpacked, and put into the standard layout according to the desks' habits."""
+        blocks = rename_headers(scan_workbooks(self.register_workbooks), self.habits.header_aliases)
+        return convert_1904_dates(blocks) if self.habits.dates_1904 else blocks
+
     @cached_property
     def responses(self) -> DataFrame:
         """The platform's answers to polls of its holdings jobs."""

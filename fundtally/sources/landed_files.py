@@ -1,7 +1,7 @@
 """Loose files in a folder, shaped like the tables of landed files.
 
-A file's id is a hash of its path, so it stays the same as other files come and go. Files that belong
-to a day lie in a subfolder named after it:
+A file's id is a hash of its path within the folder, so it stays the same as other files come and go, and
+when the folder is moved. Files that belong to a day lie in a subfolder named after it:
 
     register_workbooks/east desk.xlsx
     ledger_exports/export_date=2025-07-10/feed 1.xlsx
@@ -11,6 +11,7 @@ to a day lie in a subfolder named after it:
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtally.files import Files
 from fundtally.schemas import DATE, LEDGER_EXPORTS, LONG, REGISTER_WORKBOOKS, RESPONSES
 
 # An export's id is its day followed by this many bits of its hash, so that later days have greater ids.
@@ -20,7 +21,8 @@ _HASH_BITS = 44
 def _files(spark: SparkSession, folder: str, suffix: str, day_column: str | None = None) -> DataFrame:
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{suffix}", recursiveFileLookup=True)
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    files = reader.load(folder).withColumns({"file_id": F.xxhash64("path"), "file_name": name})
+    inner_path = F.substr("path", F.lit(len(Files(spark, folder).qualified(folder)) + 2))
+    files = reader.load(folder).withColumns({"path": inner_path, "file_id": F.xxhash64(inner_path), "file_name": name})
     if day_column is None:
         return files
     # Taken from the file's metadata, so that a filter on the day skips other files without opening them.
@@ -35,11 +37,16 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files in the folders of their export days."""
+    """The xlsx files in the folders of their export days.
+
+    An export's id also depends on its bytes, so a file that is repaired or extended counts as a new one, and one
+    that is merely copied does not. `landing` sorts them by day, then by time of modification, then by name.
+    """
     day_number = F.unix_date("export_date").cast(LONG)
-    landing_order = F.shiftleft(day_number, _HASH_BITS) + F.shiftrightunsigned("file_id", 64 - _HASH_BITS)
+    file_id = F.shiftleft(day_number, _HASH_BITS) + F.shiftrightunsigned(F.xxhash64("path", "content"), 64 - _HASH_BITS)
+    landing = F.format_string("%06d %015d %s", day_number, F.unix_millis("modificationTime"), "path")
     files = _files(spark, folder, "xlsx", "export_date")
-    return files.withColumn("file_id", landing_order).select(LEDGER_EXPORTS.names)
+    return files.withColumn("file_id", file_id).select(*LEDGER_EXPORTS.names, landing.alias("landing"))
 
 
 def response_files(spark: SparkSession, folder: str) -> DataFrame:

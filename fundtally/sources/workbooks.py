@@ -20,10 +20,12 @@ from fundtally.session import spread
 from fundtally.sources import xlsx
 
 BLOCK_ROWS = 2_000
+_DAYS_TO_1904 = 1_462
 
 # `headers` is null for a file that cannot be read, which has one block without rows.
 _BLOCK = schema_of(
     headers=T.MapType(TEXT, T.ArrayType(TEXT)),
+    dates_1904=T.BooleanType(),
     tab_no=INT,
     sheet=TEXT,
     rows=T.ArrayType(schema_of(row_no=INT, cells=T.ArrayType(TEXT))),
@@ -56,10 +58,11 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
                 # Nothing of a file is passed on before all of it has proved readable.
                 try:
                     headers, blocks = unpack(content.as_py() or b"")
+                    dates_1904 = xlsx.counts_from_1904(content.as_py())
                 except (*xlsx.DAMAGE, OverflowError):
-                    headers, blocks = {}, []
+                    headers, blocks, dates_1904 = {}, [], None
                 file_columns = [*batch.slice(index, 1).drop_columns("content").columns]
-                file_columns.append(pa.array([list(headers.items()) or None], headers_type))
+                file_columns += [pa.array([list(headers.items()) or None], headers_type), [dates_1904]]
                 for tab_no, sheet, rows in blocks or [(None, None, [[]])]:
                     yield pa.record_batch([*file_columns, [tab_no], [sheet], rows], schema=arrow_schema)
 
@@ -78,6 +81,17 @@ def rename_headers(blocks: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     return blocks.withColumn("headers", F.transform_values("headers", rename))
 
 
+def convert_1904_dates(blocks: DataFrame) -> DataFrame:
+    """In workbooks that count days from 1904, restate the day counts under headers that end in 'Date'."""
+
+    def restated(cell: Column, index: Column) -> Column:
+        is_date = F.get(headers_of(F.col("sheet")), index).endswith("Date")
+        return F.coalesce(F.when(is_date, F.floor(cell.try_cast("decimal(30,20)")) + _DAYS_TO_1904).cast(TEXT), cell)
+
+    rows = F.transform("rows", lambda row: row.withField("cells", F.transform(row["cells"], restated)))
+    return blocks.withColumn("rows", F.when(F.col("dates_1904"), rows).otherwise(F.col("rows")))
+
+
 def is_unreadable() -> Column:
     """Whether the block stands for a file that is not a complete workbook."""
     return F.col("headers").isNull()

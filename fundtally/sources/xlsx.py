@@ -45,6 +45,13 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
         yield tab.attrib["name"], _rows(archive, links[link][1], strings)
 
 
+def counts_from_1904(content: bytes) -> bool:
+    """Whether the workbook counts days from 1904 instead of from 1900."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    settings = _children(archive, dict(_links(archive, "").values())["officeDocument"])
+    return any(item.tag.endswith("}workbookPr") and item.get("date1904") in ("1", "true") for item in settings)
+
+
 def _children(archive: zipfile.ZipFile, part: str, path: str = ".") -> Iterator[Element]:
     """Stream the children of one element of a part, so that only a few are in memory at a time."""
     builder = TreeBuilder()

@@ -5,17 +5,17 @@ result does not depend on arrival order or batch boundaries. A job keeps its che
 folder as its tables, because its batch numbers are what makes their writes happen exactly once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fundtally.files import Files, as_pattern
 from fundtally.schemas import no_rows
-from fundtally.session import apply_job_settings, spread
+from fundtally.session import apply_job_settings
 from fundtally.sinks.editions import Editions
 from fundtally.sinks.tables import StoredTable
 
@@ -65,26 +65,26 @@ def watch_in_steps(spark: SparkSession, path: str, schema: StructType, root: str
     if Files(spark, path).is_file(path):
         inbox = Editions(spark, f"{root}/inbox", "copy")
         if not inbox.published():
-            with inbox.publishing(inbox.next_number()) as folder:
-                spread(spark.read.schema(schema).parquet(path), schema.names[0]).write.parquet(folder)
+            with inbox.replacing() as folder:
+                rows = spark.read.schema(schema).parquet(path)
+                rows.write.option("maxRecordsPerFile", -(-rows.count() // steps)).parquet(folder)
         path = inbox.current_folder()
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
     files_per_batch = min(max(round(files / steps), 1), spark.sparkContext.defaultParallelism)
     return watch_table(spark, path, schema, maxFilesPerTrigger=files_per_batch)
 
 
-def drop_repeats(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive.
+def first_sightings(stream: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The `kept` columns of each distinct row, once, however far apart its copies arrive. For update mode.
 
-    Spark sends all copies of a row to the one task that remembers it, which a much repeated row
-    would overwhelm. So copies are first thinned out in the tasks that read them.
+    Unlike `dropDuplicates`, an aggregation starts in the tasks that read the rows, so a much repeated one
+    overwhelms no task. Of the other columns, only a digest is remembered.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    digest = F.unhex(F.md5(F.to_json(F.struct(*[name for name in stream.columns if name not in kept]))))
+    # In a stream this is the time of the batch, which is noted in the checkpoint and is the same on a replay.
+    sightings = stream.select(*kept, digest.alias("digest"), F.current_timestamp().alias("batch"))
+    seen = sightings.groupBy(*kept, "digest").agg((F.min("batch") == F.max("batch")).alias("is_new"))
+    return seen.where("is_new").select(*kept)
 
 
 def merging(stream: DataFrame, root: str, merge: Callable[[DataFrame], DataFrame]) -> StreamJob:
@@ -97,13 +97,11 @@ def merging(stream: DataFrame, root: str, merge: Callable[[DataFrame], DataFrame
     table = StoredTable(spark, f"{root}/table", merge(no_rows(spark, stream.schema)).schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        if batch_no < table.next_version():
+        if not table.append(merge(batch), batch_no, merge):
             # The rows are stored already, but Spark commits a batch's state only as it is read.
             batch.write.format("noop").mode("append").save()
-        table.append(merge(batch), batch_no)
-        table.compact(merge)
 
-    return StreamJob(stream.writeStream.outputMode("update").foreachBatch(store), root, lambda: merge(table.read()))
+    return StreamJob(stream.writeStream.outputMode("update").foreachBatch(store), root, lambda: table.merged(merge))
 
 
 def appending(rows: DataFrame, root: str) -> StreamJob:

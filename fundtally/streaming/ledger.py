@@ -15,7 +15,7 @@ from fundtally.session import materialize, side_by_side
 from fundtally.sinks.tables import StoredTable
 from fundtally.sources.ledger_exports import EXPORT_ARRIVAL, audit_exports, export_rows
 from fundtally.sources.workbooks import scan_workbooks
-from fundtally.streaming.jobs import StreamJob, drop_repeats, merging
+from fundtally.streaming.jobs import StreamJob, first_sightings, merging
 
 _EXPORTED = schema_of(**ENTRY_TYPES, file_id=LONG, row_no=INT, deliveries=LONG)
 
@@ -50,7 +50,7 @@ def exported_transactions(files: DataFrame, root: str) -> StreamJob:
         )
         table.compact(merge)
 
-    return StreamJob(files.writeStream.foreachBatch(store), root, lambda: merge(table.read()))
+    return StreamJob(files.writeStream.foreachBatch(store), root, lambda: table.merged(merge))
 
 
 def _sum_volumes(rows: DataFrame, day_column: str = "trade_date") -> DataFrame:
@@ -63,7 +63,8 @@ def lookback_volumes(deliveries: DataFrame, root: str, days: int = LOOKBACK_DAYS
 
     The stream adds up single days. Only those sums are repeated for each period that they fall in.
     """
-    versions = drop_repeats(deliveries.where(F.col("trade_date").isNotNull()).select(ENTRY_COLUMNS))
+    dated = deliveries.where(F.col("trade_date").isNotNull()).select(ENTRY_COLUMNS)
+    versions = first_sightings(dated, ["trade_date", "type", "value"])
     daily = merging(
         versions.select("trade_date", "type", F.lit(1).alias("versions"), F.abs("value").alias("gross_value")),
         root,

@@ -1,18 +1,22 @@
 """Streams that follow the register, alone or against the ledger."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtally.files import Files
 from fundtally.functions.entries import PAYMENT_TYPES
 from fundtally.functions.instructions import has_ids, is_buy
 from fundtally.operators.keyed import drop_matching, first_per_key
 from fundtally.operators.ledger import filter_types
 from fundtally.operators.register import open_flags
 from fundtally.schemas import POSITION
-from fundtally.sinks.tables import StoredTable, in_fewer_files
-from fundtally.streaming.jobs import StreamJob, appending, drop_repeats, merging
+from fundtally.session import materialize, shuffle_tasks
+from fundtally.sinks.tables import KeyedTable, in_fewer_files
+from fundtally.streaming.jobs import StreamJob, appending, merging
 
 PAYMENT_WINDOW_DAYS = 30
+# Every instruction is kept once per lane, so their number does not follow the cluster without end.
+MOST_LANES = 128
 
 _ALERT = ["txn_id", *POSITION, "type", "trade_date", "value"]
 
@@ -30,29 +34,43 @@ def unregistered_payments(deliveries: DataFrame, register: DataFrame, root: str)
 
     Payments are many and alerts few, so the alerts raised so far are all that the job remembers.
     Joining inside each batch also lets Spark divide a hot position, which it does not in a stream.
+    The register is read once, when the job is set up.
     """
     inflows = filter_types(deliveries, [*PAYMENT_TYPES, "Transfer In"])
     inflows = inflows.where(F.col("txn_id").isNotNull() & has_ids()).select(_ALERT)
-    alerts = StoredTable(register.sparkSession, f"{root}/table", inflows.schema)
+    alerts = KeyedTable(register.sparkSession, f"{root}/table", inflows.schema, ["txn_id"])
+    registered = materialize(register.where(has_ids()).select(POSITION).distinct())
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        unregistered = drop_matching(batch, register, POSITION).distinct()
-        alerts.append(drop_matching(unregistered, alerts.read(), _ALERT), batch_no)
-        alerts.compact(in_fewer_files)
+        unregistered = batch.join(registered, POSITION, "left_anti").distinct()
+        if alerts.exists():
+            unregistered = materialize(unregistered)
+            unregistered = drop_matching(unregistered, alerts.lookup(unregistered), _ALERT)
+        alerts.append(unregistered, batch_no, in_fewer_files)
 
     return StreamJob(inflows.writeStream.foreachBatch(store), root, alerts.read)
 
 
+def _lanes_of(spark: SparkSession, root: str) -> int:
+    """Enough lanes for a position with a third of the payments. The number is noted at a job's first start."""
+    files = Files(spark, root)
+    if not files.matching(root, "_LANES.*"):
+        # A checkpoint without the note is from a version in which every job had two.
+        wanted = 2 if files.exists(f"{root}/checkpoint") else shuffle_tasks(spark) // 3 + 1
+        files.touch(f"{root}/_LANES.{min(wanted, MOST_LANES)}")
+    return int(files.matching(root, "_LANES.*")[0].rpartition(".")[2])
+
+
 def instruction_payments(
-    register: DataFrame, deliveries: DataFrame, root: str, within_days: int = PAYMENT_WINDOW_DAYS, lanes: int = 2
+    register: DataFrame, deliveries: DataFrame, root: str, within_days: int = PAYMENT_WINDOW_DAYS
 ) -> StreamJob:
     """Match buy instructions with the payments into their position in the days that follow.
 
     The streams meet on the position, a period as long as the window, and a lane. An instruction
     waits in every lane of the one or two periods that it reaches into; a payment has one period and
     one lane. That spreads a busy position over many tasks and compares only rows close in time.
-    More lanes spread it further and keep more copies; their number is fixed once a job has started.
     """
+    lanes = _lanes_of(register.sparkSession, root)
 
     def period(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (within_days + 1))
@@ -68,7 +86,7 @@ def instruction_payments(
         filter_types(deliveries, PAYMENT_TYPES)
         .select("txn_id", "trade_date", *POSITION)
         .dropna()
-        .transform(drop_repeats)
+        .dropDuplicates()
         .withColumns({"period": period(traded), "lane": F.pmod(F.hash("txn_id"), lanes)})
     )
     matches = (

@@ -122,7 +122,7 @@ class RawCell(str):
     """The attributes and content of a cell, given as XML."""
 
 
-def workbook(sheets, shared=False):
+def workbook(sheets, shared=False, dates_1904=False):
     """An xlsx file from lists of rows by sheet name. The parts are numbered against the tab order."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -155,7 +155,8 @@ def workbook(sheets, shared=False):
         tabs += f'<sheet name="{name}" sheetId="{index + 1}" r:id="tab{index}"/>'
         targets.append((f"tab{index}", "worksheet", part))
     parts["xl/strings.xml"] = f'<sst xmlns="{main}">{"".join(f"<si>{text}</si>" for text in strings)}</sst>'
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{main}" xmlns:r="{links}"><sheets>{tabs}</sheets></workbook>'
+    system = f'<workbookPr date1904="{int(dates_1904)}"/>'
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{main}" xmlns:r="{links}">{system}<sheets>{tabs}</sheets></workbook>'
     parts["xl/_rels/workbook.xml.rels"] = relationships(targets)
     parts["_rels/.rels"] = relationships([("book", "officeDocument", "xl/workbook.xml")])
     packed = io.BytesIO()

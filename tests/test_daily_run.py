@@ -1,5 +1,7 @@
 """The daily run from loose files to delivered report, through the command line and through failures."""
 
+import os
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,8 +10,18 @@ import pytest
 from fundtally.cli import main
 from fundtally.errors import NoInputError
 from fundtally.plans.daily_run import current_report, run_daily_report
-from fundtally.queries.files import holdings_current_snapshot, ledger_export_audit, register_workbook_cells
+from fundtally.queries.files import (
+    holdings_current_snapshot,
+    ledger_export_audit,
+    ledger_export_load,
+    register_layout_drift,
+    register_prepare,
+    register_workbook_cells,
+)
+from fundtally.queries.ledger import ledger_refresh
+from fundtally.queries.report import daily_run_cycle
 from fundtally.sinks.report_sheets import read_sheet
+from fundtally.sources.book import DeskHabits
 from tests import plain_readers as plain
 from tests.tables import (
     ADJUSTMENT_HEADERS,
@@ -31,11 +43,11 @@ def export(traded):
     return workbook({"Sheet1": [LEDGER_HEADERS, ["T1", traded, traded, 1, 10, "Contribution", -400, None]]})
 
 
-def desk_register(received_header="Received"):
+def desk_register(received_header="Received", **options):
     headers = [received_header if header == "Received" else header for header in REGISTER_HEADERS]
     names = ["Ash", "7", "Ash Trust", "Ida", "A-1", "Fund", "Fund"]
     row = [1, 10, *names, "New Pos", 1000, 45658, 45659, None, True, False, False, False]
-    return workbook({"Alternatives": [headers, row], "Historical": [headers], "CA,TI": [ADJUSTMENT_HEADERS]})
+    return workbook({"Alternatives": [headers, row], "Historical": [headers], "CA,TI": [ADJUSTMENT_HEADERS]}, **options)
 
 
 def land(folder, files):
@@ -129,3 +141,76 @@ def test_an_export_outside_the_folder_of_a_day_is_pointed_out(spark, inbox):
     land(inbox, {"ledger_exports/stray.xlsx": export("2025-07-08")})
     with pytest.raises(Exception, match="stray.xlsx is not in a folder named export_date="):
         ledger_export_audit(spark, inbox)
+
+
+def land_export(inbox, name, content, at):
+    land(inbox, {f"ledger_exports/export_date=2025-07-10/{name}.xlsx": content})
+    os.utime(f"{inbox}/ledger_exports/export_date=2025-07-10/{name}.xlsx", (at, at))
+
+
+def test_repaired_and_extended_exports_are_loaded_and_moved_ones_are_not(spark, inbox, output, tmp_path):
+    def days_loaded(folder):
+        return [traded.day for (traded,) in values(ledger_export_load(spark, str(folder), output), "trade_date")]
+
+    assert days_loaded(inbox) == [8]
+    land_export(inbox, "cut short", export("2025-07-09"), at=1_000)
+    assert days_loaded(inbox) == [8, 9]
+    longer = workbook({"Sheet1": [LEDGER_HEADERS, ["T2", None, "2025-07-06"], ["T3", None, "2025-07-07"]]})
+    land_export(inbox, "feed", longer, at=2_000)
+    assert days_loaded(inbox) == [6, 7, 8, 9]
+    assert days_loaded(shutil.copytree(inbox, tmp_path / "else where", copy_function=shutil.copy)) == [6, 7, 8, 9]
+
+
+def test_a_tie_between_exports_of_one_day_goes_to_the_one_that_landed_last(spark, inbox, output):
+    for name, at, winner in [("m", 2_000, "m"), ("z", 1_000, "m"), ("a", 3_000, "a"), ("b", 3_000, "b")]:
+        land_export(inbox, name, workbook({"Sheet1": [LEDGER_HEADERS, ["T1", None, None, 1, 10, name]]}), at)
+        assert values(ledger_refresh(spark, inbox, output), "type") == [(winner,)]
+
+
+def test_a_series_of_runs_carries_the_ledger_past_refused_days(spark, inbox, output, tmp_path):
+    def log(folder, *days):
+        runs = daily_run_cycle(spark, str(folder), [date(2025, 7, day) for day in days], output)
+        return [tuple(row)[1:] for row in runs.collect()]
+
+    land(inbox, {"register_workbooks/east desk.xlsx": desk_register()[:-40]})
+    assert log(inbox, 10) == [("no_register", 1, 1, None, None, None, None)]
+    assert main(["daily", inbox, output, "--day", str(DAY)]) == 1
+
+    land(inbox, {"register_workbooks/east desk.xlsx": desk_register()})
+    land_export(inbox, "cut short", export("2025-07-09"), at=1_000)
+    assert log(shutil.copytree(inbox, tmp_path / "moved"), 10, 11, 18) == [
+        ("published", 1, 1, DAY, 1, 0, 600),
+        ("published", 0, 1, NEXT_DAY, 1, 0, 600),
+        ("no_holdings", 0, 1, NEXT_DAY, 1, 0, 600),
+    ]
+    assert values(current_report(spark, output), "last_buy") == [("07/09/2025",)]
+    assert [folder.name for folder in Path(output, "reports").iterdir()] == ["report_date=2025-07-11"]
+
+
+def test_a_past_day_is_reported_without_the_exports_stored_since(spark, inbox, output):
+    land(inbox, {"ledger_exports/export_date=2025-07-11/feed.xlsx": export("2025-07-11")})
+    ledger_refresh(spark, inbox, f"{output}/ledger")
+    assert values(run_daily_report(spark, DAY, inbox, output).report, "last_buy") == [("07/08/2025",)]
+
+
+def test_a_reworded_header_and_the_1904_date_system_are_found_and_can_be_allowed_for(spark, inbox):
+    sheets = {"Alternatives": [[*REGISTER_HEADERS, "account ", "Note", "Note"], [1, *[None] * 19, "x"]], "Historical": []}
+    land(inbox, {"register_workbooks/old/west + north.xlsx": workbook(sheets)})
+    land(inbox, {"register_workbooks/east desk.xlsx": desk_register("Received in Custody", dates_1904=True)})
+    findings = register_layout_drift(spark, inbox)
+    assert values(findings.where("sheet = 'Alternatives'"), "header", "finding", "stands_for", "affected_rows") == [
+        ("Documentation Approval Date", "dates_1904", None, 1),
+        ("Instruction Date", "dates_1904", None, 1),
+        ("Last Trade Date", "dates_1904", None, 0),
+        ("Note", "unknown", None, 0),
+        ("Received", "missing", None, 1),
+        ("Received in Custody", "reworded", "Received", 1),
+        ("account ", "unknown", None, 0),
+    ]
+    assert values(findings.where("sheet = 'Historical'"), "affected_rows") == [(0,)] * (5 + len(REGISTER_HEADERS))
+
+    habits = DeskHabits({"Received in Custody": "Received"}, dates_1904=True)
+    assert values(register_prepare(spark, inbox), "received", "instruction_date") == [("", date(2025, 1, 1))]
+    assert values(register_prepare(spark, inbox, habits=habits), "received", "instruction_date") == [
+        ("False", date(2029, 1, 2))
+    ]

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 from xml.etree.ElementTree import fromstring
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from fundtally.queries import report_sql
 from fundtally.sinks import xlsx
 from fundtally.sinks.editions import Editions
 from fundtally.sinks.report_sheets import export_sheets, read_sheet
-from fundtally.sinks.report_workbooks import describe_workbooks, write_advisor_workbooks, write_workbooks
+from fundtally.sinks.report_workbooks import describe_workbooks, list_volumes, write_advisor_workbooks, write_workbooks
+from fundtally.sinks.tables import superseded_folders
 from fundtally.sources.xlsx import read_sheets
 from tests import brute_force
 from tests import plain_readers as plain
@@ -76,6 +78,7 @@ def test_the_csv_files_continue_one_another_in_reading_order(spark, report, tmp_
     export_sheets(report, str(tmp_path / "replaced"))
     folder = Editions(spark, str(tmp_path / "replaced"), "export").current_folder()
     assert len(list(Path(folder).glob("Open/*.csv"))) > 1
+    assert set(tmp_path.rglob("*.csv")) == set(Path(folder).rglob("*.csv"))
     for status in STATUSES:
         expected = in_reading_order(dicts(report), status)
         texts = [file.read_bytes().decode() for file in sorted(Path(folder, status).glob("*.csv"))]
@@ -115,6 +118,7 @@ def test_each_workbook_holds_the_rows_of_its_advisor_in_reading_order(spark, rep
     folder = write_advisor_workbooks(report, str(tmp_path))
     assert Editions(spark, str(tmp_path), "delivery").current_folder() == folder
     files, rows = {file.name: file for file in Path(folder, "workbooks").iterdir()}, dicts(report)
+    assert set(tmp_path.rglob("*.xlsx")) == set(files.values()) and not list(tmp_path.rglob("_drafts/*"))
     for described in dicts(describe_workbooks(spark, folder)):
         file = files.pop(described["file_name"])
         theirs = [row for row in rows if brute_force.folded(row["advisor"]) == described["advisor"]]
@@ -123,9 +127,29 @@ def test_each_workbook_holds_the_rows_of_its_advisor_in_reading_order(spark, rep
     assert not files
 
 
-def test_rows_beyond_the_capacity_of_a_sheet_go_on_in_further_volumes(report, tmp_path):
+def test_a_failed_delivery_leaves_the_previous_one_intact(spark, report, tmp_path, stopped_before_sealing):
+    with pd.option_context("future.infer_string", True):
+        first = write_workbooks(report.where("advisor IS NULL"), str(tmp_path), F.lit("first"))
+    with stopped_before_sealing("delivery="):
+        write_workbooks(report.limit(1), str(tmp_path), F.lit("second"))
+    ((recipient, _, path),) = list_volumes(spark, str(tmp_path)).collect()
+    assert recipient == "first" and path.startswith(first)
+    assert {row["Advisor"] for status in STATUSES for row in sheet_of(Path(path), status)} == {None}
+    (left_over,) = superseded_folders(spark, str(tmp_path))
+    assert "delivery=0000000002" in left_over
+
+
+def test_a_sheet_may_be_larger_than_a_plain_zip_entry(monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 5_000)
+    target = io.BytesIO()
+    xlsx.write_workbook(target, {"Open": ["Name"]}, [("Open", [("a long name",)] * 1_000)], (), {})
+    assert [len(list(rows)) for _, rows in read_sheets(target.getvalue())] == [1_001]
+
+
+def test_rows_beyond_the_capacity_of_a_sheet_go_on_in_further_volumes(spark, report, tmp_path, caplog):
     write_workbooks(report, str(tmp_path), F.lit("firm"), sheet_capacity=100)
-    volumes = sorted(tmp_path.rglob("*.xlsx"), key=lambda file: (len(file.name), file.name))
+    volumes = [Path(row.path) for row in list_volumes(spark, str(tmp_path)).collect()]
+    assert set(volumes) == set(tmp_path.rglob("*.xlsx")) and "further volumes" in caplog.text
     assert len(volumes) > 1
     for status in STATUSES:
         sheets = [sheet_of(file, status) for file in volumes]

@@ -35,5 +35,6 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         "ledger_refresh": "refused",
         "ledger_daily_upsert": "refused",
         "daily_report_publish": 3,
+        "daily_run_cycle": 4,
         "report_run_audit": 1,
     }

@@ -16,6 +16,8 @@ from fundtally.operators.ledger import dedupe_latest
 from fundtally.operators.ordered import OrderedGroups
 from fundtally.operators.report import position_report
 from fundtally.queries import controls, ledger, measures, report
+from fundtally.session import materialize
+from fundtally.sinks.tables import KeyedTable
 from fundtally.sources.book import Book
 from tests import brute_force
 from tests.tables import assert_same_rows, dicts, frame, values
@@ -28,7 +30,6 @@ FUNDING_TABLES = ["register_rows", "holding_snapshots", "transfer_adjustments"]
 def as_if_large(settings, monkeypatch):
     """Nothing is small enough to broadcast or to gather in one partition, and a few rows make a hot key."""
     monkeypatch.setattr(keyed, "SMALL_GROUP", 1)
-    monkeypatch.setattr(keyed, "BROADCAST_DIGESTS", 0)
     settings(
         {
             "spark.sql.shuffle.partitions": "24",
@@ -114,11 +115,14 @@ def test_a_key_that_is_hot_in_any_table_of_the_funding_join_is_divided(spark, as
     assert max(tasks.values()) < 1_000
 
 
-def test_a_small_batch_divides_a_stored_table_without_shuffling_it(spark, odd_dir, final_plan):
+def test_a_small_batch_is_looked_up_by_bucket_without_shuffling_the_table(spark, odd_dir, tmp_path, final_plan):
     deliveries = Book(spark, odd_dir).deliveries
-    touched, untouched = keyed.split_touched(deliveries, deliveries.where("owner_id IS NULL"), ["owner_id"])
-    assert "Exchange hashpartitioning" not in final_plan(touched) + final_plan(untouched)
-    assert touched.count() == deliveries.where("owner_id IS NULL").count() == deliveries.count() - untouched.count()
+    table = KeyedTable(spark, str(tmp_path), deliveries.schema, ["owner_id"])
+    table.append(deliveries)
+    found = table.lookup(deliveries.where("owner_id IS NULL"))
+    plan = final_plan(found)
+    assert "EqualTo(_bucket," in plan and "Exchange" not in plan.partition("FileScan")[0]
+    assert_same_rows(dicts(found), dicts(deliveries.where("owner_id IS NULL")))
 
 
 def test_versions_are_settled_in_each_partition_before_the_shuffle(spark, odd_dir, final_plan):
@@ -166,3 +170,15 @@ def test_the_name_search_misses_no_best_match(spark, monkeypatch, lane_size):
     best = {text: max(brute_force.similarity(text, name) for name in candidates) for text in texts}
     found = dict(values(similarity.best_matches(*tables, 0.5), "text", "similarity"))
     assert found == {text: likeness for text, likeness in best.items() if likeness >= 0.5}
+
+
+def test_the_pairs_that_the_name_search_joins_grow_about_as_the_names_do(spark):
+    def joined_pairs(count):
+        draw = random.Random(count)
+        names = {"".join(draw.choices("abcdefghijklmnop", k=draw.randint(10, 16))) + "partners" for _ in range(count)}
+        lists = [[(name[:5] + name[6:],) for name in names], [(name,) for name in names]]
+        ranked = similarity._by_rarity(*(similarity._distinct_texts(spark.createDataFrame(own, ["text"])) for own in lists))
+        ranked = materialize(ranked)
+        return similarity._meetings(ranked.where("NOT is_candidate"), ranked.where("is_candidate"), 0.7).count()
+
+    assert joined_pairs(10_000) < 20 * joined_pairs(1_000)

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fundtally import files
 from fundtally.errors import ConcurrentRunError, CorruptTableError
+from fundtally.files import Files
 from fundtally.schemas import LONG, schema_of
 from fundtally.sinks import tables
 from fundtally.sinks.editions import Editions
@@ -70,6 +72,30 @@ def test_compaction_merges_small_appends_and_leaves_a_large_base_alone(spark, ta
     assert not any("=00000000-" in folder for folder in tables.superseded_folders(spark, root))
 
 
+def test_the_folders_of_a_stream_stay_few_over_many_batches(spark, table, root, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_THRESHOLD", 6)
+    for batch_no in range(50):
+        table.append(spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no, lambda rows: rows.coalesce(1))
+        assert len(list(Path(root).iterdir())) < 12
+    assert ids(table.read()) == list(range(50))
+
+
+def test_a_replaced_edition_outlasts_one_more_write_for_its_readers(spark, table, root):
+    readers = [table.replace(spark.range(size)) for size in (1, 2, 3)]
+    assert (ids(readers[1]), ids(readers[2])) == ([0, 1], [0, 1, 2])
+    assert len(list(Path(root).iterdir())) == 2
+
+
+def test_what_an_earlier_run_wrote_is_listed_and_never_removed(spark, table, root, monkeypatch):
+    table.replace(spark.range(1))
+    (of_earlier_run,) = map(str, Path(root).glob("*/*"))
+    monkeypatch.setattr(files, "_own_folders", set())
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    assert not Files(spark, root).remove_own(of_earlier_run) and not Files(spark, root).remove_own(root)
+    assert Path(of_earlier_run).exists() and of_earlier_run in tables.superseded_folders(spark, root)
+
+
 def test_of_two_overlapping_runs_the_first_to_finish_stands(spark, root):
     days = Editions(spark, root, "day")
     with pytest.raises(ConcurrentRunError), days.publishing("2025-06-30"), days.publishing("2025-06-30") as faster:
