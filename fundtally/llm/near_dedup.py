@@ -45,7 +45,7 @@ class Likeness:
     threshold: float = 0.8
     bands: int = 25
     band_size: int = 5
-    crowd: int = 64
+    crowd: int = 8
     tile_texts: int = 256
     tile_shingles: int = 250_000
 
