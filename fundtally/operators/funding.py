@@ -71,7 +71,8 @@ def position_totals(rows: DataFrame, amounts: list[str], count: str) -> DataFram
 def held_capital(holdings: DataFrame, adjustments: DataFrame) -> DataFrame:
     """One row per identified position that the platform holds, registered or not, with pre-transfer capital added."""
     adjusted = position_totals(adjustments, ["prior_calls", "prior_returned"], "adjustment_count")
-    return _with_prior_capital(position_totals(holdings, HELD_AMOUNTS, "holding_count").join(adjusted, POSITION, "left"))
+    held = position_totals(holdings, HELD_AMOUNTS, "holding_count")
+    return _with_prior_capital(held.join(adjusted, POSITION, "left"))
 
 
 def position_funding(register: DataFrame, holdings: DataFrame, adjustments: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ def _movements(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _add_up(subtotals: DataFrame) -> DataFrame:
     days = subtotals.groupBy(*POSITION, "type", "trade_date")
-    return days.agg(F.sum("entries").alias("entries"), total("value").alias("value")).where("entries != 0 OR value != 0")
+    sums = days.agg(F.sum("entries").alias("entries"), total("value").alias("value"))
+    return sums.where("entries != 0 OR value != 0")
 
 
 def _last_changes(changes: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def _unreversed(kind: str) -> str:
         SELECT *, sum(step) OVER (PARTITION BY alike ORDER BY trade_date, step DESC, src_order) AS height
         FROM (
             SELECT *, CASE WHEN type = '{kind}' THEN 1 ELSE -1 END AS step,
-                   (owner_id, entity_id, abs(value), CASE WHEN txn_id IS NULL OR value IS NULL THEN src_order END) AS alike
+                   (owner_id, entity_id, abs(value), if(txn_id IS NULL OR value IS NULL, src_order, NULL)) AS alike
             FROM {CURRENT} WHERE type IN ('{kind}', '(Cancellation) {kind}') AND {IDENTIFIED} AND trade_date IS NOT NULL
         )
     )
@@ -109,7 +109,8 @@ FROM (
            min(trade_date) FILTER (type = 'Sell') AS first_sale,
            greatest({total(cash("Sell"), "is_first_of_day")}, 0) AS proceeds, coalesce(min(worth), 0) AS remaining_value
     FROM (
-        SELECT *, src_order = min(src_order) OVER (PARTITION BY owner_id, entity_id, instruction_date) AS is_first_of_day,
+        SELECT *,
+               src_order = min(src_order) OVER (PARTITION BY owner_id, entity_id, instruction_date) AS is_first_of_day,
                min(instruction_date) OVER (
                    PARTITION BY owner_id, entity_id ORDER BY instruction_date
                    RANGE BETWEEN INTERVAL 1 DAY FOLLOWING AND UNBOUNDED FOLLOWING

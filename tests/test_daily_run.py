@@ -194,7 +194,8 @@ def test_a_past_day_is_reported_without_the_exports_stored_since(spark, inbox, o
 
 
 def test_a_reworded_header_and_the_1904_date_system_are_found_and_can_be_allowed_for(spark, inbox):
-    sheets = {"Alternatives": [[*REGISTER_HEADERS, "account ", "Note", "Note"], [1, *[None] * 19, "x"]], "Historical": []}
+    headers = [*REGISTER_HEADERS, "account ", "Note", "Note"]
+    sheets = {"Alternatives": [headers, [1, *[None] * 19, "x"]], "Historical": []}
     land(inbox, {"register_workbooks/old/west + north.xlsx": workbook(sheets)})
     land(inbox, {"register_workbooks/east desk.xlsx": desk_register("Received in Custody", dates_1904=True)})
     findings = register_layout_drift(spark, inbox)

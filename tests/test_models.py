@@ -172,7 +172,8 @@ def test_linking_goes_on_until_a_pass_finds_nothing(spark):
     chain = [position | {"original_commitment": 7}, position | names, names | {"legal_entity": "Ash Trust"}]
 
     def dated(*days):
-        return frame(spark, "register_rows", [row | {"instruction_date": date(2025, 1, d)} for row, d in zip(chain, days)])
+        rows = [row | {"instruction_date": date(2025, 1, day)} for row, day in zip(chain, days)]
+        return frame(spark, "register_rows", rows)
 
     # The two registers have the rows in opposite order, so each finds its counterpart only after the one before it.
     desks = dated(1, 2, 3).withColumnRenamed("src_order", "file_id")

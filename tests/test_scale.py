@@ -177,8 +177,8 @@ def test_the_pairs_that_the_name_search_joins_grow_about_as_the_names_do(spark):
         draw = random.Random(count)
         names = {"".join(draw.choices("abcdefghijklmnop", k=draw.randint(10, 16))) + "partners" for _ in range(count)}
         lists = [[(name[:5] + name[6:],) for name in names], [(name,) for name in names]]
-        ranked = similarity._by_rarity(*(similarity._distinct_texts(spark.createDataFrame(own, ["text"])) for own in lists))
-        ranked = materialize(ranked)
+        tables = [similarity._distinct_texts(spark.createDataFrame(own, ["text"])) for own in lists]
+        ranked = materialize(similarity._by_rarity(*tables))
         return similarity._meetings(ranked.where("NOT is_candidate"), ranked.where("is_candidate"), 0.7).count()
 
     assert joined_pairs(10_000) < 20 * joined_pairs(1_000)
