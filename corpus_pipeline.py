@@ -1,7 +1,11 @@
 """From a table of raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables.
-All but the last give back some of those rows with all their columns.
+All but the last give back some of those rows with all their columns, whatever those are named.
+
+A null or empty text goes in the first stage. Given to a later one, it is a duplicate of all others like it,
+weighs nothing in the mixture, and is packed as just its end id. Repeated rows go in the second stage, and
+null ids lose every tie. Long texts are processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +17,7 @@ from fundtally.llm.mixing import Recipe, mix
 from fundtally.llm.near_dedup import drop_near_duplicates
 from fundtally.llm.packing import pack_documents
 from fundtally.llm.queries import SEQUENCE_END_ID, TOKENIZER
-from fundtally.llm.subword_classifier import fit_classifier
+from fundtally.llm.subword_classifier import SubwordClassifier, fit_classifier
 from fundtally.llm.tasks import freeing_shuffle_files
 from fundtally.llm.tokenizing import tokenizer_file
 from fundtally.session import scratch_folder
@@ -22,10 +26,13 @@ from fundtally.session import scratch_folder
 MIXTURE = Recipe(budget=2 / 3, max_rate=1.0)
 
 
+def _language_model(spark: SparkSession, sf_dir: str) -> SubwordClassifier:
+    return fit_classifier(read_table(spark, sf_dir, "documents"), "lang")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that are not clearly in a language which `lang` has examples of."""
-    apply_text_settings(spark)
-    return drop_unidentified(docs, fit_classifier(docs, "lang"))
+    """Drop texts without letters, and those that are not clearly in a `lang` of the folder's documents."""
+    return drop_unidentified(docs, _language_model(spark, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +49,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents so that the smaller languages gain weight. Those without a `lang` are classified too."""
-    apply_text_settings(spark)
-    return mix(docs, fit_classifier(docs, "lang"), MIXTURE)
+    return mix(docs, _language_model(spark, sf_dir), MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def likeness(first: Column, second: Column) -> Column:
 
     def closeness(ours: int, theirs: int) -> Column:
         one, other = (F.split_part(side, F.lit(":"), F.lit(part)) for side, part in ((first, ours), (second, theirs)))
-        return F.coalesce(1 - F.try_divide(F.levenshtein(one, other), F.greatest(F.length(one), F.length(other))), F.lit(1.0))
+        return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other), F.lit(1))
 
     our_size, their_size = (F.substring_index(side, ":", 1).cast("long") for side in (first, second))
     return (

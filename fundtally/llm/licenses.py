@@ -119,7 +119,8 @@ def _join_templates(texts: DataFrame, templates: Sequence[tuple[str, str]], voca
     can_match = (F.size("words") >= least_needed) & F.exists("words", lambda word: word.isin(order[:last_rank]))
     ranked = F.array_sort(F.transform("words", lambda word: F.array_position(F.lit(order), word)))
     blocks = blocks.where(can_match).select("row", "block", ranked.alias("ranks"))
-    probes = blocks.select("*", F.posexplode(F.slice("ranks", 1, F.size("ranks") - least_needed + 1)).alias("place", "rank"))
+    prefix = F.slice("ranks", 1, F.size("ranks") - least_needed + 1)
+    probes = blocks.select("*", F.posexplode(prefix).alias("place", "rank"))
 
     block_rest, template_rest = F.size("ranks") - F.col("place"), F.size("template") - F.col("template_place")
     pairs = (

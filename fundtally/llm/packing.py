@@ -137,7 +137,9 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), expected_pie
     return dealt.mapInArrow(partial(_place, capacity=capacity), placed).select("row.*", "sequence_id", "offset")
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: Capacity = Capacity()) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: Capacity = Capacity()
+) -> DataFrame:
     """`cut_pieces` and then `pack_pieces`."""
     return pack_pieces(cut_pieces(documents, tokenizer_path, end_id, capacity.tokens), capacity, documents.count())
 

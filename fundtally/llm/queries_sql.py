@@ -40,7 +40,8 @@ places AS (
     FROM texts JOIN phrases ON list_has_all(texts.words, phrases.words)
 ),
 lines AS (
-    SELECT number, {_words("line")} AS words FROM (SELECT number, unnest(string_split(text, chr(10))) AS line FROM texts)
+    SELECT number, {_words("line")} AS words
+    FROM (SELECT number, unnest(string_split(text, chr(10))) AS line FROM texts)
 ),
 findings AS (
     SELECT number, label, place, 1.0::DOUBLE AS score FROM places

@@ -44,12 +44,15 @@ def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[
 @contextmanager
 def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each write as it ends, not whenever garbage is next collected."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    # Of several threads, only one that found the setting off turns it off again.
+    was_off = spark.conf.get(_FREE_SHUFFLE_FILES) == "false"
+    if was_off:
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "false")
 
 
 class Workspace:

@@ -55,7 +55,8 @@ class ToxicityModel:
         """The marginal probability that each word is toxic, and per text what its score is made of."""
         marginals, _ = self.tagger.marginals(_chains(_traits(words), words.bounds))
         expected, lengths = reduce_each(np.add, marginals, words.bounds), np.diff(words.bounds)
-        return marginals, np.column_stack([np.ones(len(lengths)), np.log(expected + 0.05), np.log((lengths + 50) / 300)])
+        evidence = np.ones(len(lengths)), np.log(expected + 0.05), np.log((lengths + 50) / 300)
+        return marginals, np.column_stack(evidence)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ def reworded(text, share, seed):
 
 def multilingual(sizes, words=40):
     languages = [language for language, size in sizes.items() for _ in range(size)]
-    return [(number, prose(number, words + number % 30, language), language) for number, language in enumerate(languages)]
+    return [(number, prose(number, words + number % 30, name), name) for number, name in enumerate(languages)]
 
 
 _REPEATED = prose("repeated", 60)
@@ -80,7 +80,8 @@ def write_corpus(folder, rows, toxic=None):
 
 
 def read_corpus(folder):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/documents.parquet", columns=SCHEMA.names).to_pylist()]
+    table = pq.read_table(f"{folder}/documents.parquet", columns=SCHEMA.names)
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def id_order(doc_id):

@@ -19,7 +19,8 @@ def fingerprint_by_hand(text):
     rolling = SliceHashes(content).rolling(WINDOW).tolist()[:-1]
 
     def edges(block_size):
-        return sorted({0, *(end for end, value in enumerate(rolling, WINDOW) if value * block_size < 2**64), len(content)})
+        cuts = [end for end, value in enumerate(rolling, WINDOW) if value * block_size < 2**64]
+        return sorted({0, *cuts, len(content)})
 
     def signature(block_size):
         pieces = [content[start:end] for start, end in pairwise(edges(block_size))]

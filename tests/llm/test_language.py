@@ -41,7 +41,7 @@ def test_the_whole_text_counts_and_its_neighbours_do_not(model):
 
 
 def test_labels_that_cannot_be_told_apart_get_honest_scores_and_are_rejected(spark):
-    rows = [(number, text, f"{name} {number % 2}" if name == "north" else name) for number, text, name in TRAINING[:360]]
+    rows = [(n, text, f"{name} {n % 2}" if name == "north" else name) for n, text, name in TRAINING[:360]]
     twins = fit_classifier(documents(spark, rows), "lang")
     unseen = [prose(f"unseen {number}", 30, name) for name in ("north", "south") for number in range(100)]
     posteriors, rejected = twins.predict(unseen)

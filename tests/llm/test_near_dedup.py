@@ -31,19 +31,26 @@ def classes_by_hand(rows):
     ids = defaultdict(list)
     for doc_id, text, *_ in rows:
         ids[text or ""].append(doc_id)
-    return Counter((row[0], min((i for text in members[row[1] or ""] for i in ids[text]), key=id_order)) for row in rows)
+    leaders = {text: min((doc_id for other in members[text] for doc_id in ids[other]), key=id_order) for text in bags}
+    return Counter((row[0], leaders[row[1] or ""]) for row in rows)
 
 
 def signed(*weight_lists, size):
     weights = np.concatenate(weight_lists, dtype=float)
-    elements = np.concatenate([np.random.default_rng(0).integers(0, 2**63, len(own), np.uint64) for own in weight_lists])
+    universe = np.random.default_rng(0).integers(0, 2**63, 10_000, np.uint64)
+    elements = np.concatenate([universe[: len(own)] for own in weight_lists])
     owner = np.repeat(np.arange(len(weight_lists)), [len(own) for own in weight_lists])
     return signatures(elements[weights > 0], weights[weights > 0], owner[weights > 0], len(weight_lists), size)
 
 
 @pytest.mark.parametrize(
     "one, other",
-    [([1], [3]), ([0.5, 2.25, 0], [1.5, 2, 0.7]), ([1] * 9_000 + [0] * 1_000, [0] * 1_000 + [1] * 9_000), ([1, 0], [0, 1])],
+    [
+        ([1], [3]),
+        ([0.5, 2.25, 0], [1.5, 2, 0.7]),
+        ([1] * 9_000 + [0] * 1_000, [0] * 1_000 + [1] * 9_000),
+        ([1, 0], [0, 1]),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(one, other):
     ours, theirs = signed(one, other, size=4_000)
@@ -84,7 +91,7 @@ def test_comparisons_in_a_crowd_of_loose_copies_grow_with_the_crowd_and_not_its_
     verify, comparisons = near_dedup._verify, []
 
     def counting(contests, texts, rule):
-        sides = contests.groupBy("contest").agg((F.count_if("on_right") * F.count_if(~F.col("on_right"))).alias("pairs"))
+        sides = contests.groupBy("contest").agg(F.expr("count_if(on_right) * count_if(NOT on_right) AS pairs"))
         comparisons.append(sum(row.pairs for row in sides.collect()))
         return verify(contests, texts, rule)
 

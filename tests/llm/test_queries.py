@@ -120,12 +120,13 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_pa
     packed = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
 
     tables = [pq.read_table(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert {tuple(table.column_names) for table in tables} == {tuple(pq.read_schema(f"{folder}/documents.parquet").names)}
-    identified, distinct, unlike, mixed = ([(row["doc_id"], row["text"]) for row in table.to_pylist()] for table in tables)
+    assert all(table.column_names == pq.read_schema(f"{folder}/documents.parquet").names for table in tables)
+    identified, distinct, unlike, mixed = ([(row["doc_id"], row["text"]) for row in own.to_pylist()] for own in tables)
 
     assert {row[:2] for row in [*clean, *copies, *near_copies]} <= set(identified)
     assert all(re.search("[a-z]", text) for _, text in identified)
     assert len(distinct) == len({text.replace(" ", "") for _, text in identified})
-    assert Counter(row[0] for row in unlike) == Counter({leader for _, leader in classes_by_hand(distinct)}) + Counter([10_008])
+    # Two different texts have the id 10,008.
+    assert Counter(row[0] for row in unlike) == Counter([*{leader for _, leader in classes_by_hand(distinct)}, 10_008])
     assert set(mixed) < set(unlike) < set(distinct) < set(identified) and len(set(mixed)) == len(mixed)
     assert sum(piece.length for piece in packed) == sum(len(plain_ids(text)) + 1 for _, text in mixed)

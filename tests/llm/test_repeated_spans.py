@@ -45,7 +45,7 @@ def assert_sorted_as_by_python(content, depth):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.sampled_from([b"a" * 40, b"ab" * 17, b"\x00" * 31, b"\xff", b"c"]), max_size=25), st.integers(32, 110))
+@given(st.lists(st.sampled_from([b"a" * 40, b"ab" * 17, b"\0" * 31, b"\xff", b"c"]), max_size=25), st.integers(32, 110))
 def test_suffixes_with_long_ties_are_sorted_to_the_exact_depth(parts, depth):
     assert_sorted_as_by_python(b"a" * depth + b"".join(parts), depth)
 

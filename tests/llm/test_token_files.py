@@ -71,7 +71,8 @@ def test_rare_wide_ids_are_escaped_instead_of_widening_their_words():
 
 
 def test_a_shard_gives_single_documents_and_notices_damage():
-    content = Shard(pa.array([7, None]), np.array([0, 2_000, 3_000]), pack(np.arange(3_000, dtype=np.uint32))).to_bytes()
+    tokens = pack(np.arange(3_000, dtype=np.uint32))
+    content = Shard(pa.array([7, None]), np.array([0, 2_000, 3_000]), tokens).to_bytes()
     shard = Shard.from_bytes(content)
     assert shard.doc_ids.to_pylist() == [7, None] and shard.document(1).tolist() == list(range(2_000, 3_000))
     for damaged in (content[:-1], content[1:]):
