@@ -2,12 +2,13 @@
 
 A suffix array of the whole corpus would be many times its size, so suffixes are dealt into buckets that
 can be sorted apart. A suffix's *window* is its first `length` bytes, and its *anchor* is the substring of
-that window with the least hash. Equal windows have equal anchors and so share a bucket. Neighbouring
-suffixes mostly do too, and travel together as one *fragment* of text.
+that window with the least hash. Equal windows have equal anchors, and one anchor has one bucket.
 
 1. Anchors alone are shuffled. A suffix whose anchor is unique is alone in its bucket, and is settled.
-2. The other fragments are cut from the texts, and identical ones reduced to the earliest.
-3. Buckets that are still crowded, as around a very common line, are divided by longer anchors.
+   The bucket of any other anchor is named after the place where it first occurs. So the suffixes of a
+   copied passage share one, and travel together as one *fragment* of text.
+2. The fragments are cut from the texts, and identical ones reduced to the earliest.
+3. Those with very common anchors, which would crowd their buckets, are dealt out by longer anchors.
 4. Tasks sort the buckets with a difference cover. The earliest of equal neighbours is an original.
 5. All other suffixes of step 2 repeat one, and their windows are cut out.
 
@@ -15,12 +16,12 @@ Hashes only decide where a suffix is sorted. What is removed is decided by compa
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.llm.arrays import (
@@ -29,8 +30,10 @@ from fundtally.llm.arrays import (
     bounds_of,
     chunks,
     flat_bytes,
+    list_array,
     marked_runs,
     mix,
+    owners,
     ranges,
     run_bounds,
     whole_groups,
@@ -39,11 +42,23 @@ from fundtally.llm.corpus import IDENTITY, identity, precedence, whole_text
 from fundtally.llm.difference_cover import MIN_DEPTH, SuffixSorter
 from fundtally.llm.tasks import Workspace
 from fundtally.operators.keyed import attach, pair_with
-from fundtally.session import materialize
+from fundtally.session import materialize, shuffle_tasks
 
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 _ANCHOR_CHUNK_BYTES = 1 << 15
-_SORTED_BYTES = 1 << 20
+# The anchors of this much text are matched in memory at a time, and this much text is sorted at a time.
+_SHARD_BYTES = 1 << 23
+_SORTED_BYTES = 1 << 18
+
+# A bucket holds the repeats of one stretch of a document, by anchors that occur up to so many times.
+_STRETCH_BYTES = 1 << 14
+_RARE = 32
+# The bucket of all commoner anchors, until they are dealt out anew.
+_COMMON = 0
+
+# Anchors are too many to be rows of their own, so a row holds all that one batch has for one shard.
+_PARCELS = "shard long, doc_id array<long>, digest array<long>, start array<int>, count array<int>, key array<long>"
+_FRAGMENTS = "doc_id long, digest long, start long, content binary, bucket long"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -75,98 +90,153 @@ def _anchor_runs(texts: pa.Array, length: int, anchor_length: int) -> np.ndarray
     return np.hstack(found)
 
 
-def _list_anchors(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    """Give each run of suffixes a `meeting` at which it finds another run if its anchor is not unique.
+def _parcels(documents: pa.RecordBatch, starts, counts, keys, address: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Bundle runs of suffixes by the shard to which their address belongs."""
+    shard = (address % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    bounds = run_bounds(shard[order])
+    runs = [starts[order].astype(np.int32), counts[order].astype(np.int32), keys[order]]
+    columns = [*documents.take(order).columns, *runs]
+    bundled = [shard[order[bounds[:-1]]].astype(np.int64), *(list_array(column, bounds) for column in columns)]
+    return pa.record_batch(bundled, names=["shard", *IDENTITY, "start", "count", "key"])
+
+
+def _opened(parcels: pa.Table) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
+    flat = [column.combine_chunks().flatten() for column in parcels.columns[1:]]
+    return pa.record_batch(flat[:2], names=IDENTITY), *(column.to_numpy() for column in flat[2:])
+
+
+def _document_hashes(documents: pa.RecordBatch) -> np.ndarray:
+    ids = documents["doc_id"].fill_null(0).to_numpy()
+    return mix(ids.view(np.uint64)).view(np.int64) + documents["digest"].to_numpy()
 
-    An anchor that repeats within a batch holds a meeting of its own there, and sends only its first run to
-    the general one. So the commonest anchor brings one row per batch together.
+
+def _opens_document(documents: pa.RecordBatch) -> np.ndarray:
+    """For rows in the order of their documents, whether each is the first of its own."""
+    opens = np.zeros(len(documents) + 1, bool)
+    for column in (documents["doc_id"].is_null(), documents["doc_id"].fill_null(0), documents["digest"]):
+        opens[run_bounds(np.asarray(column))] = True
+    return opens[:-1]
+
+
+def _list_anchors(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Send each run of suffixes to the shard of its anchor.
+
+    Once a batch has sent enough runs to show that an anchor is common, the others need not go there.
     """
     for batch in batches:
-        owner, starts, counts, anchors = _anchor_runs(batch["content"], length, anchor_length)
-        _, firsts, kind, sizes = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-        local = np.flatnonzero(sizes[kind] > 1)
-        runs = np.concatenate([firsts, local])
-        meetings = np.concatenate([anchors[firsts], anchors[local] ^ batch["salt"][0].as_py()])
-        order = np.argsort(runs, kind="stable")
-        runs, documents = runs[order], batch.select(IDENTITY).take(owner[runs[order]])
-        columns = [*documents.columns, starts[runs], counts[runs], meetings[order]]
-        yield pa.record_batch(columns, names=[*IDENTITY, "start", "count", "meeting"])
-
-
-def _suspect_runs(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """Per document, the `runs` of suffixes whose anchor occurs more than once."""
-    # In sorted order a task that is run again makes the same batches, and so the same meetings.
-    salted = texts.sortWithinPartitions(*IDENTITY).withColumn("salt", F.xxhash64(*IDENTITY, F.spark_partition_id()))
-    anchors = salted.mapInArrow(
-        partial(_list_anchors, length=length, anchor_length=anchor_length),
-        "doc_id long, digest long, start long, count long, meeting long",
+        batch = batch.filter(_opens_document(batch))
+        owner, starts, counts, anchors = _anchor_runs(batch["content"], length, length // 3)
+        documents, order = batch.select(IDENTITY).take(owner), np.argsort(anchors)
+        spared = np.empty(len(order), bool)
+        spared[order] = ranges(0, np.diff(run_bounds(anchors[order]))) > _RARE
+        address = np.where(spared, _document_hashes(documents), anchors)
+        yield _parcels(documents, starts, counts, np.where(spared, _COMMON, anchors), address, shards)
+
+
+def _name_buckets(parcels: pa.Table, shards: int) -> pa.Table:
+    """Send the runs whose anchor is not unique back to their documents, with their buckets."""
+    documents, starts, counts, anchors = _opened(parcels)
+    order = np.argsort(anchors)
+    bounds = run_bounds(anchors[order])
+    group, home = owners(bounds), _document_hashes(documents)[order]
+    # Any occurrence would do as the first, so long as neighbouring anchors tend to agree on it.
+    first_stretch = np.minimum.reduceat(home + starts[order] // _STRETCH_BYTES, bounds[:-1])[group]
+    occurrences = np.diff(bounds)[group]
+    is_common = (occurrences > _RARE) | (anchors[order] == _COMMON)
+    buckets, suspect = np.where(is_common, _COMMON, 2 * first_stretch + 1), is_common | (occurrences > 1)
+    runs = order[suspect]
+    return pa.table(_parcels(documents.take(runs), starts[runs], counts[runs], buckets[suspect], home[suspect], shards))
+
+
+def _join_runs(parcels: pa.Table) -> pa.Table:
+    """One row per document, in which runs that follow on each other and have one bucket are one."""
+    documents, starts, counts, buckets = _opened(parcels)
+    order = _in_corpus_order(documents.append_column("start", pa.array(starts)))
+    order = order[_opens_document(documents.take(order)) | (np.diff(starts[order], prepend=-1) != 0)]
+    documents, starts, ends, buckets = documents.take(order), starts[order], (starts + counts)[order], buckets[order]
+
+    opens = _opens_document(documents)
+    first = np.flatnonzero(opens | (starts != np.roll(ends, 1)) | (buckets != np.roll(buckets, 1)))
+    fields = [starts[first], np.maximum.reduceat(ends, first) - starts[first], buckets[first]]
+    runs = pa.StructArray.from_arrays(fields, names=["start", "count", "bucket"])
+    runs = list_array(runs, np.flatnonzero(np.append(opens[first], True)))
+    return pa.table(documents.filter(opens).append_column("runs", runs))
+
+
+def _in_corpus_order(rows: pa.RecordBatch) -> np.ndarray:
+    return pc.sort_indices(rows, [(name, "ascending") for name in (*IDENTITY, "start")]).to_numpy()
+
+
+def _suspect_runs(texts: DataFrame, length: int) -> DataFrame:
+    """Per document, the `runs` of suffixes whose anchor occurs more than once, each with its bucket."""
+    (size,) = texts.agg(F.sum(F.length("content"))).first()
+    shards = max(4 * shuffle_tasks(texts.sparkSession), (size or 0) // _SHARD_BYTES)
+    return (
+        # In sorted order, a task that is run again makes the same batches and spares the same runs.
+        texts.sortWithinPartitions(*IDENTITY)
+        .mapInArrow(partial(_list_anchors, length=length, shards=shards), _PARCELS)
+        .groupBy("shard")
+        .applyInArrow(lambda parcels: _name_buckets(parcels, shards), _PARCELS)
+        .groupBy("shard")
+        .applyInArrow(_join_runs, "doc_id long, digest long, runs array<struct<start: int, count: int, bucket: long>>")
     )
-    attended = anchors.withColumn("present", F.count("*").over(Window.partitionBy("meeting"))).where("present > 1")
-    return attended.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "count")).alias("runs"))
 
 
 def _cut_fragments(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
     def fragment(run: Column) -> Column:
-        content = F.substring("content", (run["start"] + 1).cast("int"), (run["count"] + length - 1).cast("int"))
-        return F.struct(run["start"].alias("start"), content.alias("content"))
+        content = F.substring("content", run["start"] + 1, run["count"] + length - 1)
+        return run.dropFields("count").withField("content", content)
 
     return pair_with(texts, suspects, IDENTITY).select(*IDENTITY, F.inline(F.transform("runs", fragment)))
 
 
-def _recut(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in chunks(batch["content"]):
-            rows = batch[chunk]
-            owner, starts, counts, anchors = _anchor_runs(rows["content"], length, anchor_length)
-            content = rows["content"]
-            if len(owner) > len(rows):
-                (data, bounds), sizes = flat_bytes(content), counts + length - 1
-                content = binary_array(data[ranges(bounds[owner] + starts, sizes)], bounds_of(sizes))
-            places = [*rows.select(IDENTITY).take(owner).columns, rows["start"].to_numpy()[owner] + starts]
-            yield pa.record_batch([*places, content, anchors], names=[*IDENTITY, "start", "content", "anchor"])
-
-
-def _distinct_fragments(fragments: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """Cut fragments so that each has one `anchor` of this length, and keep the earliest of identical ones."""
-    anchored = fragments.mapInArrow(
-        partial(_recut, length=length, anchor_length=anchor_length),
-        "doc_id long, digest long, start long, content binary, anchor long",
-    )
+def _earliest_of_each(fragments: DataFrame) -> DataFrame:
     earliest = F.min(F.struct(precedence().alias("document"), "start")).alias("place")
-    distinct = anchored.groupBy("anchor", "content").agg(earliest)
-    return distinct.select("place.document.doc_id", "place.document.digest", "place.start", "content", "anchor")
+    distinct = fragments.groupBy("bucket", "content").agg(earliest)
+    return distinct.select("place.document.doc_id", "place.document.digest", "place.start", "content", "bucket")
+
 
+def _at_anchors(rows: pa.RecordBatch, length: int, anchor_length: int) -> pa.RecordBatch:
+    owner, starts, counts, anchors = _anchor_runs(rows["content"], length, anchor_length)
+    (data, bounds), sizes = flat_bytes(rows["content"]), counts + length - 1
+    content = binary_array(data[ranges(bounds[owner] + starts, sizes)], bounds_of(sizes))
+    places = [*rows.select(IDENTITY).take(owner).columns, rows["start"].to_numpy()[owner] + starts]
+    return pa.record_batch([*places, content, anchors], names=[*IDENTITY, "start", "content", "bucket"])
+
+
+def _recut(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+    """Cut fragments so that each has one anchor of this length, its new bucket. Most pieces are then copies, and go."""
+    for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["content"], _SORTED_BYTES)):
+        rows = rows.take(_in_corpus_order(rows))
+        parts = chunks(rows["content"], _ANCHOR_CHUNK_BYTES)
+        pieces = pa.concat_batches([_at_anchors(rows[part], length, anchor_length) for part in parts])
+        yield pieces.take(np.unique(pieces["content"].dictionary_encode().indices, return_index=True)[1])
 
-def _into_buckets(work: Workspace, fragments: DataFrame, length: int, anchor_lengths: list[int], limit: int):
-    """Give every fragment an anchor that few others have. The longest anchor is the whole window."""
-    buckets = []
-    for anchor_length in anchor_lengths:
-        fragments = work.table(_distinct_fragments(fragments, length, anchor_length))
-        if anchor_length == length:
-            break
-        crowded = work.table(fragments.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"))
-        if crowded.isEmpty():
-            break
-        buckets.append(fragments.join(crowded, "anchor", "left_anti"))
-        fragments = fragments.join(crowded, "anchor", "left_semi").drop("anchor")
-    return reduce(DataFrame.unionByName, buckets, fragments)
+
+def _deal_out(work: Workspace, common: DataFrame, length: int, limit: int) -> DataFrame:
+    """Deal fragments out by a longer anchor, and those of buckets that are still crowded by their whole windows."""
+
+    def recut(fragments: DataFrame, anchor_length: int) -> DataFrame:
+        cut = partial(_recut, length=length, anchor_length=anchor_length)
+        return _earliest_of_each(fragments.mapInArrow(cut, _FRAGMENTS))
+
+    dealt = work.table(recut(common, length * 4 // 5))
+    crowded = work.table(dealt.groupBy("bucket").count().where(F.col("count") > limit).select("bucket"))
+    windows = recut(dealt.join(crowded, "bucket", "left_semi"), length)
+    return dealt.join(crowded, "bucket", "left_anti").unionByName(windows)
 
 
 def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """List the runs of suffixes whose window occurs nowhere earlier."""
-    for rows in whole_groups(batches, "anchor", "content", _SORTED_BYTES):
-        sizes = np.diff(run_bounds(rows["anchor"].to_numpy()))
-        in_order = pc.sort_indices(rows, [(name, "ascending") for name in (*IDENTITY, "start")]).to_numpy()
-        # The windows of one fragment all differ, as each has the anchor in another place.
-        rows, contested = rows.take(in_order), np.repeat(sizes > 1, sizes)[in_order]
-        counts = pc.binary_length(rows["content"]).to_numpy() - length + 1
+    for rows in whole_groups(batches, "bucket", "content", _SORTED_BYTES):
+        rows = rows.take(_in_corpus_order(rows))
+        data, bounds = flat_bytes(rows["content"])
+        counts = np.diff(bounds) - length + 1
         suffix_bounds = bounds_of(counts)
         original = np.ones(suffix_bounds[-1], bool)
-        if contested.any():
-            data, bounds = flat_bytes(rows["content"].filter(contested))
-            suffixes = ranges(suffix_bounds[:-1][contested], counts[contested])
-            for order, repeats in SuffixSorter(data, length).sorted_buckets(ranges(bounds[:-1], counts[contested])):
-                original[suffixes[order[repeats]]] = False
+        for order, repeats in SuffixSorter(data, length).sorted_buckets(ranges(bounds[:-1], counts)):
+            original[order[repeats]] = False
 
         first, after = marked_runs(original, suffix_bounds)
         owner = np.searchsorted(suffix_bounds, first, "right") - 1
@@ -175,6 +245,10 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield pa.record_batch([*documents.columns, starts, after - first], names=[*IDENTITY, "start", "count"])
 
 
+def _edges_of(runs: Column) -> Column:
+    return F.flatten(F.transform(runs, lambda run: F.array(run["start"], run["start"] + run["count"])))
+
+
 def _spans_of(edges: np.ndarray, length: int) -> list[dict]:
     """The bytes covered by repeating suffixes, from where the runs of suspects and of originals begin and end.
 
@@ -202,20 +276,22 @@ def find_repeated_spans(documents: DataFrame, length: int = 100, bucket_fragment
         return pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
 
     texts = documents.select(*identity(), whole_text().cast("binary").alias("content"))
-    anchor_lengths = [length // 3, length * 4 // 5, length]
     with Workspace(documents.sparkSession, "repeated-spans") as work:
-        suspects = work.table(_suspect_runs(texts, length, anchor_lengths[0]))
-        buckets = _into_buckets(work, _cut_fragments(texts, suspects, length), length, anchor_lengths, bucket_fragments)
+        suspects = work.table(_suspect_runs(texts, length))
+        fragments = work.table(_earliest_of_each(_cut_fragments(texts, suspects, length)))
+        is_common = F.col("bucket") == _COMMON
         originals = (
-            buckets.repartition("anchor")
-            .sortWithinPartitions("anchor")
+            fragments.where(~is_common)
+            .unionByName(_deal_out(work, fragments.where(is_common), length, bucket_fragments))
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
             .mapInArrow(partial(_sort_buckets, length=length), "doc_id long, digest long, start long, count long")
             .groupBy(*IDENTITY)
             .agg(F.collect_list(F.struct("start", "count")).alias("originals"))
         )
-        runs = F.concat("runs", F.coalesce("originals", F.array()))
-        edges = F.flatten(F.transform(runs, lambda run: F.array(run["start"], run["start"] + run["count"])))
-        spans = materialize(attach(suspects, originals, IDENTITY).select(*IDENTITY, covered_spans(edges).alias("spans")))
+        edges = F.concat(_edges_of(F.col("runs")), _edges_of(F.coalesce("originals", F.array())))
+        spans = attach(suspects, originals, IDENTITY).select(*IDENTITY, covered_spans(edges).alias("spans"))
+        spans = materialize(spans)
     return spans.where(F.size("spans") > 0)
 
 
