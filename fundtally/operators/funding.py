@@ -4,12 +4,14 @@
 adjustment of its position; `position_funding` counts each of them once instead.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.instructions import has_ids, is_unidentified
 from fundtally.functions.money import add_prior_capital, or_zero, total, unfunded_capital
-from fundtally.operators.keyed import attach, attach_every
+from fundtally.operators.keyed import attach, attach_every, hot_key_condition
 from fundtally.operators.register import any_unfunded, sum_commitments
 from fundtally.schemas import POSITION
 
@@ -23,14 +25,14 @@ FUNDING_COLUMNS = [
 HELD_AMOUNTS = ["market_value", "total_contributions", "capital_returned"]
 
 
-def attach_holdings(rows: DataFrame, holdings: DataFrame) -> DataFrame:
+def attach_holdings(rows: DataFrame, holdings: DataFrame, join: Callable = attach_every) -> DataFrame:
     """Add the platform's figures for each row's position, once per holding."""
-    return attach_every(rows, holdings.select(*POSITION, *HELD_AMOUNTS), POSITION)
+    return join(rows, holdings.select(*POSITION, *HELD_AMOUNTS), POSITION)
 
 
-def attach_transfer_adjustments(rows: DataFrame, adjustments: DataFrame) -> DataFrame:
+def attach_transfer_adjustments(rows: DataFrame, adjustments: DataFrame, join: Callable = attach_every) -> DataFrame:
     """Add the capital that moved before each row's position was transferred in, once per adjustment."""
-    return attach_every(rows, adjustments.select(*POSITION, "prior_calls", "prior_returned"), POSITION)
+    return join(rows, adjustments.select(*POSITION, "prior_calls", "prior_returned"), POSITION)
 
 
 def _with_prior_capital(rows: DataFrame) -> DataFrame:
@@ -49,7 +51,11 @@ def _settle(rows: DataFrame, commitment: str) -> DataFrame:
 
 def with_unfunded_capital(rows: DataFrame, holdings: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Set each row's own commitment against the figures of its whole position."""
-    return _settle(attach_transfer_adjustments(attach_holdings(rows, holdings), adjustments), "original_commitment")
+    # One count usually shows that neither table has a hot key, and spares counting each.
+    keys = holdings.select(POSITION).union(adjustments.select(POSITION))
+    join = attach if hot_key_condition(keys, POSITION) is None else attach_every
+    held = attach_holdings(rows, holdings, join)
+    return _settle(attach_transfer_adjustments(held, adjustments, join), "original_commitment")
 
 
 def backfill_unidentified(rows: DataFrame) -> DataFrame:

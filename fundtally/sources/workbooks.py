@@ -26,6 +26,7 @@ _DAYS_TO_1904 = 1_462
 _BLOCK = schema_of(
     headers=T.MapType(TEXT, T.ArrayType(TEXT)),
     dates_1904=T.BooleanType(),
+    opens_file=T.BooleanType(),
     tab_no=INT,
     sheet=TEXT,
     rows=T.ArrayType(schema_of(row_no=INT, cells=T.ArrayType(TEXT))),
@@ -63,8 +64,8 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
                     headers, blocks, dates_1904 = {}, [], None
                 file_columns = [*batch.slice(index, 1).drop_columns("content").columns]
                 file_columns += [pa.array([list(headers.items()) or None], headers_type), [dates_1904]]
-                for tab_no, sheet, rows in blocks or [(None, None, [[]])]:
-                    yield pa.record_batch([*file_columns, [tab_no], [sheet], rows], schema=arrow_schema)
+                for number, (tab_no, sheet, rows) in enumerate(blocks or [(None, None, [[]])]):
+                    yield pa.record_batch([*file_columns, [number == 0], [tab_no], [sheet], rows], schema=arrow_schema)
 
     return spread(files, "file_id").mapInArrow(unpack_all, schema)
 

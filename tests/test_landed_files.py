@@ -8,7 +8,7 @@ import pytest
 from fundtally.queries import controls, files, ledger, report, report_sql, streams
 from tests import plain_readers as plain
 from tests.plain_sql import run_sql
-from tests.tables import assert_same_rows, pick, read_table, write_book
+from tests.tables import REGISTER_HEADERS, assert_same_rows, pick, read_table, write_book
 
 
 def test_ledger_export_load(result_of, data_dir):
@@ -67,6 +67,25 @@ def test_stream_ledger_exports(result_of, data_dir):
     assert_same_rows(result_of(streams.stream_ledger_exports), expected)
 
 
+def test_register_layout_drift(result_of, data_dir):
+    meanings = {header.lower(): header for header in REGISTER_HEADERS} | {"first trade date": "Last Trade Date"}
+    expected = []
+    for file in read_table(data_dir, "register_workbooks"):
+        sheets = plain.sheets_of(file["content"]) or {}
+        for sheet in sheets.keys() & {"Alternatives", "Historical"}:
+            headers, records = set(sheets[sheet].get(1, {}).values()), plain.records(sheets[sheet]).values()
+            missing = set(REGISTER_HEADERS) - headers
+            expected += [(file["file_id"], sheet, header, "missing", None, len(records)) for header in missing]
+            for header in headers - set(REGISTER_HEADERS):
+                wording = header.strip().lower()
+                meaning = "Received" if wording.startswith("received in ") else meanings.get(wording)
+                finding = ("reworded", meaning) if meaning in missing else ("unknown", None)
+                filled = sum(record[header] is not None for record in records)
+                expected.append((file["file_id"], sheet, header, *finding, filled))
+    assert expected
+    assert Counter(tuple(row.values()) for row in result_of(files.register_layout_drift)) == Counter(expected)
+
+
 def all_cells(folder):
     return [
         dict(file_id=file["file_id"], sheet=sheet, row_no=n, column_no=at, header=rows.get(1, {}).get(at), value=text)
@@ -195,6 +214,20 @@ def test_daily_report_from_files(result_of, data_dir, landed_as_stored):
     assert_same_rows(result_of(report.daily_report_from_files), expected)
 
 
+def test_earlier_runs_of_a_series_change_no_later_report(run_query, sample_dir):
+    runs, loaded = run_query(report.daily_run_cycle, sample_dir), 0
+    history, exported = read_table(sample_dir, "ledger_entries"), plain.export_rows(sample_dir)
+    for run in runs:
+        known, loaded = [row for row in exported if row["export_date"] <= run["run_date"]], loaded + run["new_rows"]
+        assert (loaded, run["transactions"]) == (len(known), len(plain.current(history + known)))
+
+    alone = run_query(report.daily_report_from_files, sample_dir)
+    unfunded = [row["unfunded_capital"] or 0 for row in alone if row["status"] == "Open"]
+    in_force = date(2025, 7, 10), len(unfunded), len(alone) - len(unfunded), sum(unfunded)
+    assert [run["outcome"] for run in runs[2:]] == ["published", "no_holdings"]
+    assert {tuple(run.values())[4:] for run in runs[2:]} == {in_force}
+
+
 def test_report_status_changes(result_of, data_dir, landed_as_stored):
     old, new = (
         {(row["top_owner"], row["instrument"]): row["status"] for row in run_sql(folder, report_sql.REPORT_OPEN_STATUS)}

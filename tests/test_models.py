@@ -49,6 +49,12 @@ def test_the_forecast_beats_expecting_no_calls(run_query, sample_dir):
     assert error <= 0.75 * float(sum(row["actual"] for row in rows))
 
 
+def test_the_forecast_also_holds_for_the_quarter_before(spark, sample_dir):
+    rows = dicts(models.capital_call_forecast(spark, sample_dir, FORECAST_DAY))
+    error = sum(abs(row["predicted"] - float(row["actual"])) for row in rows)
+    assert error <= 0.85 * float(sum(row["actual"] for row in rows))
+
+
 def test_the_forecast_is_the_same_without_later_data(spark, run_query, sample_dir):
     book = Book(spark, sample_dir)
     deliveries = book.deliveries.where(F.col("export_date") <= FORECAST_DAY).repartition(3)
