@@ -112,6 +112,20 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES, row_cost: int = 0) -> list[
     return [slice(start, end) for start, end in pairwise(run_bounds(starts // size).tolist())]
 
 
+def lots(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches to `size` rows. The last lot takes in the rest, so that none is small unless all is."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        while count >= 2 * size:
+            rows = pa.concat_batches(held)
+            yield rows[:size]
+            held, count = [rows[size:]], count - size
+    if count:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, payload: str, size: int) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by a numeric key to about `size` bytes of payload, dividing no key's rows."""
     held: list[pa.RecordBatch] = []

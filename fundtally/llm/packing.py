@@ -8,7 +8,7 @@ Pieces are dealt out evenly, and each task packs some thousands at a time. That
 needed to fill sequences to a fraction of a percent, so nothing would be gained by packing in one place.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtally.llm.arrays import binary_array, bounds_of, chunks, owners, ranges
+from fundtally.llm.arrays import binary_array, bounds_of, chunks, lots, owners, ranges
 from fundtally.llm.corpus import doc_id, whole_text
 from fundtally.llm.tokenizing import ENCODED_BYTES, shared_encoder
 from fundtally.schemas import LONG, schema_of
@@ -96,22 +96,9 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-def _lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in lots of a fixed size. The last takes in the rest, which would pack badly by itself."""
-    held, count = [], 0
-    for batch in batches:
-        held, count = [*held, batch], count + len(batch)
-        while count >= 2 * _PIECES_AT_A_TIME:
-            rows = pa.concat_batches(held)
-            yield rows[:_PIECES_AT_A_TIME]
-            held, count = [rows[_PIECES_AT_A_TIME:]], count - _PIECES_AT_A_TIME
-    if count:
-        yield pa.concat_batches(held)
-
-
 def _place(batches: Iterator[pa.RecordBatch], capacity: Capacity) -> Iterator[pa.RecordBatch]:
     first_free = TaskContext.get().partitionId() << 32
-    for rows in _lots(batches):
+    for rows in lots(batches, _PIECES_AT_A_TIME):
         sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
         placed = rows.append_column("sequence_id", pa.array(first_free + sequences))
         yield placed.append_column("offset", pa.array(offsets))
@@ -128,8 +115,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), expected_pie
     dealt out to so many tasks that each has too few pieces to choose from.
     """
     pieces, spark = pieces.drop("sequence_id", "offset"), pieces.sparkSession
-    lots = (pieces.count() if expected_pieces is None else expected_pieces) // _PIECES_AT_A_TIME
-    tasks = max(1, min(lots, max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)))
+    full_lots = (pieces.count() if expected_pieces is None else expected_pieces) // _PIECES_AT_A_TIME
+    tasks = max(1, min(full_lots, max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)))
     rows = pieces.select(F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"), F.struct("*").alias("row"))
     # The sort mixes the lengths, and makes a task that is run again pack the same lots.
     dealt = rows.repartition(tasks).sortWithinPartitions(F.xxhash64("row"))
