@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fundtally.llm.arrays import binary_array, bounds_of, flat_bytes, reduce_each
+from fundtally.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, reduce_each
 from fundtally.llm.tasks import once_per_worker
 
 # The more text is encoded at a time, the fewer distinct words it has for its size.
@@ -21,20 +21,24 @@ _REMEMBERED_WORDS = 1_000_000
 _ID_LISTS = pa.list_(pa.uint32())
 
 _SPACES = " \t\n\r"
-_STOPS = ".,;:!?"
+# Punctuation that is neither part of a contraction nor of the usual special tokens.
+_STOPS = '!"#$%&()*+,-./:;=?@'
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 _PLAIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
 # Every way in which the word-by-word path cuts a text or bypasses the tokenizer's own preparation.
 _PROBES = [
-    *(f"{space}Word{stop}s and{space}{space}it's{stop}{stop}{space}12{space}" for space in _SPACES for stop in _STOPS),
+    *(f"{gap}Word{stop}é{stop}{gap}{gap}it's{stop}{stop}{gap}12{gap}" for gap in _SPACES for stop in _STOPS),
     *(f"{letter} a{letter}{letter}Z" for letter in _LATIN_LETTERS),
 ]
 
-_SPACE, _STOP, _LETTER = 1, 2, 3
+# Kinds of byte. In UTF-8, the accented Latin letters are two bytes: a lead and a tail.
+_SPACE, _STOP, _LETTER, _LEAD, _TAIL = range(1, 6)
 _BYTE_KINDS = np.zeros(256, np.uint8)
 _BYTE_KINDS[list(_SPACES.encode())] = _SPACE
 _BYTE_KINDS[list(_STOPS.encode())] = _STOP
 _BYTE_KINDS[list(_LATIN_LETTERS.encode("ascii", "ignore"))] = _LETTER
+_BYTE_KINDS["À".encode()[0]] = _LEAD
+_BYTE_KINDS[[letter.encode()[1] for letter in _LATIN_LETTERS if letter >= "À"]] = _TAIL
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -43,7 +47,9 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS.tobytes()), np.uint8)
     printed = kinds != _SPACE
     opens = np.ones(len(data) + 1, bool)
-    opens[1:-1] = ~printed[:-1] | ((kinds[1:] == _STOP) & (kinds[:-1] == _LETTER))
+    ends_letter = kinds == _LETTER
+    ends_letter[1:] |= (kinds[:-1] == _LEAD) & (kinds[1:] == _TAIL)
+    opens[1:-1] = ~printed[:-1] | (ends_letter[:-1] & (kinds[1:] == _STOP))
     opens[bounds] = True
     opens = opens[:-1] & printed
     words = binary_array(data[printed], np.flatnonzero(np.append(opens[printed], True)))
@@ -90,6 +96,18 @@ class TextEncoder:
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), bounds_of(reduce_each(np.add, ids.value_lengths().to_numpy(), bounds))
 
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Words of Latin letters go straight to the tokenizer's model, which takes a third of the time."""
+        ids, bounds, pieces, is_plain = [], [0], self._tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
+        for word in words:
+            if is_plain(word):
+                prepared = word.lower() if word.isascii() else word.translate(self._spelling)
+                ids += [piece.id for piece in pieces(prepared)]
+            else:
+                ids += self._ids_of(word)
+            bounds.append(len(ids))
+        return list_array(np.array(ids, np.uint32), bounds)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words."""
         wanted = pc.index_in(self._words, words)
@@ -98,12 +116,8 @@ class TextEncoder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
 
-        new_words, pieces, is_plain = words.take(unknown), self._tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
-        new_ids = [
-            [piece.id for piece in pieces(word.translate(self._spelling))] if is_plain(word) else self._ids_of(word)
-            for word in new_words.to_pylist()
-        ]
-        ids = pa.concat_arrays([self._ids, pa.array(new_ids, _ID_LISTS)])
+        new_words = words.take(unknown)
+        ids = pa.concat_arrays([self._ids, self._encode_words(new_words.to_pylist())])
         if len(ids) <= _REMEMBERED_WORDS and ids.nbytes <= 32 * _REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
