@@ -42,8 +42,8 @@ class Files:
         return self._system.makeQualified(self._path(path)).toString()
 
     def uri(self, path: str) -> str:
-        """The path in full and percent-encoded, as PyArrow takes it."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+        """The path in full and percent-encoded, with its scheme spelt as PyArrow does."""
+        return re.sub("^s3[an]:", "s3:", self._system.makeQualified(self._path(path)).toUri().toASCIIString())
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a glob pattern."""

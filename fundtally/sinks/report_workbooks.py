@@ -6,7 +6,6 @@ tasks write, so however large an advisor is, the work on one file is bounded by
 """
 
 import logging
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -73,11 +72,6 @@ def _in_file_order(addressed: DataFrame) -> DataFrame:
     return ordered.select(*_WORKBOOK, _file_name().alias("file_name"), "status", *texts)
 
 
-def _arrow_location(spark: SparkSession, folder: str) -> str:
-    """Tasks reach a folder through Arrow, which spells some of Hadoop's schemes differently."""
-    return re.sub("^s3[an]:", "s3:", Files(spark, folder).qualified(folder)).removeprefix("file:")
-
-
 def _write_volumes(ordered: DataFrame, folder: str, draft_folder: str) -> DataFrame:
     """Write every workbook into the folder; the result lists the files.
 
@@ -93,7 +87,7 @@ def _write_volumes(ordered: DataFrame, folder: str, draft_folder: str) -> DataFr
     cells_of = {status: fields(*sheet_headings(status)) for status in headings}
     amounts = {heading for name, heading in REPORT_HEADINGS.items() if REPORT_TYPES[name] != TEXT}
     highlights = {(REPORT_HEADINGS["open_reason"], reason): colour for reason, colour in REASON_COLOURS.items()}
-    locations = [_arrow_location(ordered.sparkSession, path) for path in (folder, draft_folder)]
+    locations = [Files(ordered.sparkSession, path).uri(path) for path in (folder, draft_folder)]
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (system, finished), (_, drafts) = map(FileSystem.from_uri, locations)

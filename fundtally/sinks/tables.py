@@ -174,8 +174,8 @@ def replace_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ())
 
 
 def append_table(rows: DataFrame, root: str, version: int | None = None) -> None:
-    """Add the rows to the table at `root`."""
-    StoredTable(rows.sparkSession, root, rows.schema).append(rows, version)
+    """Add the rows to the table at `root`, in which no row ever replaces another."""
+    StoredTable(rows.sparkSession, root, rows.schema).append(rows, version, in_fewer_files)
 
 
 def in_fewer_files(rows: DataFrame) -> DataFrame:

@@ -43,10 +43,9 @@ def portfolio_snapshots(responses: DataFrame, root: str) -> StreamJob:
         rows = prepare_holdings(newest).unionByName(newest.drop("children"), allowMissingColumns=True)
         side_by_side(
             batch.sparkSession,
-            lambda: table.append(rows, batch_no),
+            lambda: table.append(rows, batch_no, _newest),
             lambda: append_table(malformed(parsed), f"{root}/quarantine", batch_no),
         )
-        table.compact(_newest)
 
     def portfolio_totals() -> DataFrame:
         return _newest(table.read()).groupBy("portfolio_id", "response_id", "snapshot_date").agg(

@@ -12,7 +12,7 @@ from fundtally.plans.activity_store import ActivityStore
 from fundtally.plans.intake import file_quarantine, unusable_files
 from fundtally.schemas import ENTRY_COLUMNS, ENTRY_TYPES, INT, LONG, VERSION_COLUMNS, schema_of
 from fundtally.session import materialize, side_by_side
-from fundtally.sinks.tables import StoredTable
+from fundtally.sinks.tables import StoredTable, in_fewer_files
 from fundtally.sources.ledger_exports import EXPORT_ARRIVAL, audit_exports, export_rows
 from fundtally.sources.workbooks import scan_workbooks
 from fundtally.streaming.jobs import StreamJob, first_sightings, merging
@@ -45,10 +45,9 @@ def exported_transactions(files: DataFrame, root: str) -> StreamJob:
         blocks = materialize(scan_workbooks(batch))
         side_by_side(
             batch.sparkSession,
-            lambda: table.append(merge(export_rows(blocks).withColumn("deliveries", F.lit(1))), batch_no),
-            lambda: quarantine.append(unusable_files(batch, audit_exports(blocks)), batch_no),
+            lambda: table.append(merge(export_rows(blocks).withColumn("deliveries", F.lit(1))), batch_no, merge),
+            lambda: quarantine.append(unusable_files(batch, audit_exports(blocks)), batch_no, in_fewer_files),
         )
-        table.compact(merge)
 
     return StreamJob(files.writeStream.foreachBatch(store), root, lambda: table.merged(merge))
 
