@@ -4,7 +4,7 @@ Two texts are linked if they share a bucket and the weighted Jaccard similarity
 each weighing as much as it occurs, reaches the threshold. Classes are the connected components of all
 such links. No link is lost in a large bucket, and yet its pairs are never listed:
 
-1. Identical texts are one node.
+1. Identical texts are one node, known by a 64-bit hash. Among six billion texts, about two share one by chance.
 2. From crowded buckets go the texts with so many shingles of their own that they can match nothing there.
 3. Every bucket's texts are compared with its most typical one. That joins most near copies in linear time.
 4. Only texts that still share a bucket with another class are compared with it, in tiles of bounded size
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.llm.arrays import list_array, mix, run_bounds, struct_array, whole_groups
+from fundtally.llm.arrays import list_array, lots, mix, run_bounds, struct_array, whole_groups
 from fundtally.llm.corpus import IDENTITY, identity, keep_once, precedence, whole_text
 from fundtally.llm.darts import signatures
 from fundtally.llm.shingles import Shingles, overlaps
@@ -31,6 +31,8 @@ from fundtally.operators.keyed import attach, first_per_key, pair_with
 from fundtally.session import materialize
 
 _ROUNDING = 1e-9
+_LINKS_PER_TASK = 1_000_000
+_SIEVE_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,8 @@ class Likeness:
     tile_shingles: int = 250_000
 
 
-def _content() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256)).alias("content")
+def _node() -> Column:
+    return F.xxhash64(whole_text()).alias("node")
 
 
 def _sign(documents: DataFrame, rule: Likeness) -> DataFrame:
@@ -64,8 +66,8 @@ def _sign(documents: DataFrame, rule: Likeness) -> DataFrame:
         return struct_array(size=shingles.sizes, buckets=list_array(buckets, rule.bands * np.arange(len(texts) + 1)))
 
     signature = text_function(band_signatures, "size long, buckets array<long>", row_cost=4_096)(whole_text())
-    signed = documents.select(*identity(), _content(), signature.alias("signature"))
-    return signed.select(F.monotonically_increasing_id().alias("row"), *IDENTITY, "content", "signature.*")
+    signed = documents.select(*identity(), _node(), signature.alias("signature"))
+    return signed.select(F.monotonically_increasing_id().alias("row"), *IDENTITY, "node", "signature.*")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -75,6 +77,18 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return pair_with(members, buckets.where("members > 1"), ["bucket"])
 
 
+def _texts_of(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """The text of each node that is in a shared bucket.
+
+    Most are not, and are kept out of the shuffle by a bitmap of the members, which has a fixed greatest size.
+    """
+    word, bit = F.pmod(F.shiftright("node", 6), _SIEVE_WORDS), F.expr("shiftleft(1L, int(node & 63))")
+    sieve = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    sifted = documents.select(_node(), whole_text()).join(F.broadcast(sieve), is_marked, "left_semi")
+    return sifted.dropDuplicates(["node"]).join(members, "node", "left_semi")
+
+
 def _thin_out_crowds(members: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
     """Drop the members of crowded buckets that cannot reach the threshold there, and note each one's `oddity`."""
 
@@ -139,6 +153,18 @@ def _verify(contests: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
     return tiles.mapInArrow(partial(_compare_tiles, rule=rule), "node long, parent long")
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in lots(batches, _LINKS_PER_TASK):
+        first, second = (column.to_numpy() for column in links.columns)
+        yield pa.record_batch(list(_spanning_links(first, second)), names=["node", "parent"])
+
+
+def _components(links: DataFrame, about: int) -> DataFrame:
+    """Connected components of `about` so many links. Each task first contracts its share, which spares passes."""
+    shares = links.repartition(1 + about // _LINKS_PER_TASK)
+    return connected_components(shares.mapInArrow(_contract, "node long, parent long"))
+
+
 def _with_hubs(members: DataFrame) -> DataFrame:
     """Give each member the most typical one of its bucket, and keep one of any buckets with the same members."""
     roll_call = F.struct(*[F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"half_{seed}") for seed in (0, 1)])
@@ -157,15 +183,14 @@ def _hub_contests(members: DataFrame) -> DataFrame:
     return contests.withColumns({"label": F.col("node"), "on_right": F.col("node") != F.col("contest")})
 
 
-def _labelled(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
-    """Set `label` to the component of a column's value."""
-    found = attach(rows, components.withColumnRenamed("node", column), [column])
-    return found.withColumn("label", F.coalesce("component", column)).drop("component")
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the component of each row's node as its `label`."""
+    return attach(rows, components, ["node"]).withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
 def _open_contests(members: DataFrame, classes: DataFrame) -> DataFrame:
     """In each bucket that still has several classes, those outside the largest against all but the hub."""
-    others = _labelled(members.where("node != hub and members > 2"), classes, "node")
+    others = _labelled(members.where("node != hub and members > 2"), classes)
     tallies = others.groupBy("bucket", "label").count()
     largest = F.max(F.struct("count", "label"))["label"].alias("largest")
     divided = tallies.groupBy("bucket").agg(largest, F.count("*").alias("classes")).where("classes > 1")
@@ -184,19 +209,16 @@ def near_duplicates(documents: DataFrame, rule: Likeness = Likeness()) -> DataFr
     """
     with Workspace(documents.sparkSession, "near-duplicates") as work:
         rows = work.table(_sign(documents, rule))
-        nodes = work.table(first_per_key(rows, ["content"], ["row"]).drop(*IDENTITY).withColumnRenamed("row", "node"))
-        members = work.table(_shared_buckets(nodes))
-        wanted = work.table(nodes.join(members, "node", "left_semi").select("node", "content"))
-        texts = pair_with(documents.select(_content(), whole_text()), wanted, ["content"])
-        texts = work.table(texts.select("node", "text").dropDuplicates(["node"]))
-
-        members = work.table(_with_hubs(work.table(_thin_out_crowds(members, texts, rule))))
-        stars = connected_components(_verify(work.table(_hub_contests(members)), texts, rule))
-        unions = connected_components(_verify(work.table(_open_contests(members, stars)), texts, rule))
-
-        labels = _labelled(_labelled(wanted, stars, "node"), unions, "label").select("content", "label")
-        labels = nodes.join(labels, "content", "left").select("content", F.coalesce("label", "node").alias("label"))
-        rows = work.table(attach(rows, labels, ["content"]).select("row", *IDENTITY, "label"))
+        members = work.narrow_table(_shared_buckets(first_per_key(rows, ["node"], ["row"])))
+        texts = work.table(_texts_of(members, documents))
+        members = work.narrow_table(_with_hubs(work.narrow_table(_thin_out_crowds(members, texts, rule))))
+
+        with_hubs = work.narrow_table(_hub_contests(members))
+        classes = _components(_verify(with_hubs, texts, rule), with_hubs.count())
+        undecided = work.narrow_table(_open_contests(members, classes))
+        classes = _components(_verify(undecided, texts, rule).union(classes), with_hubs.count() + undecided.count())
+
+        rows = work.narrow_table(_labelled(rows, classes).select("row", *IDENTITY, "label"))
         leaders = rows.groupBy("label").agg(F.min(F.struct(precedence().alias("document"), "row")).alias("leader"))
         verdicts = attach(rows, leaders, ["label"]).select(
             *IDENTITY, F.col("leader.document.doc_id").alias("class_id"), F.expr("row = leader.row").alias("kept")
