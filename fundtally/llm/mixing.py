@@ -26,8 +26,8 @@ from fundtally.session import materialize
 
 logger = logging.getLogger(__name__)
 
-# Keeps the steps finite where the classifier cannot tell two domains apart.
-_RIDGE = 1e-4
+# As a share of all tokens. It keeps a domain that is tiny or hard to tell apart from distorting the others.
+_RIDGE = 0.005
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ def fit_rates(memberships: DataFrame, domains: Sequence, recipe: Recipe) -> Rate
     targets = recipe.targets(domains, available)
     allowed = recipe.tolerance * targets.sum()
     # Weighing the residuals by this inverse makes a full step the right size, however the domains overlap.
-    scaling = np.linalg.pinv(overlap + _RIDGE * np.diag(available), hermitian=True)
+    scaling = np.linalg.inv(overlap + _RIDGE * available.sum() * np.eye(len(domains)))
 
     expected = ahead = model.first_rate * available
     while np.abs(expected - targets).max() > allowed:

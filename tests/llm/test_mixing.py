@@ -47,6 +47,12 @@ def test_targets_out_of_reach_give_the_nearest_mixture_and_a_warning(spark, capl
     assert "can be had" in caplog.text
 
 
+def test_a_domain_that_is_only_a_trace_in_others_does_not_distort_them(spark):
+    posteriors = np.array([[0.9999, 0, 0.0001], [0, 0.999, 0.001]])
+    rates = fitted(spark, np.array([8_000, 2_000]), posteriors, Recipe({"a": 60, "b": 39, "c": 1}))
+    assert rates == pytest.approx([6_000 / 8_000, 3_900 / 2_000], rel=0.01)
+
+
 @pytest.mark.parametrize("weights", [{"a": 1, "z": 1}, {"a": 2, "b": -1}, {"a": 0}])
 def test_senseless_weights_are_refused(weights):
     with pytest.raises(ValueError, match="Weights must"):

@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline on the sample tables, on odd rows and on empty tables."""
 
 import re
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
@@ -18,6 +19,7 @@ from tests.llm.corpora import ODD_ROWS, multilingual, read_corpus, reworded, wri
 from tests.llm.test_near_dedup import classes_by_hand
 from tests.llm.test_repeated_spans import without_repeats
 from tests.tables import assert_same_rows, dicts
+from tests.test_lost_executors import lose_shuffle_output
 
 QUERIES = [
     queries.near_duplicate_classes,
@@ -108,6 +110,17 @@ def test_the_mixture_lifts_small_languages_and_keeps_its_size(results):
     assert [row["rate"] for row in plan] @ tokens == pytest.approx(tokens.sum() * weights / weights.sum(), rel=2e-3)
 
 
+def test_jobs_that_rest_on_an_order_get_through_the_loss_of_shuffle_output(spark, sample_dir, results):
+    jobs = [*QUERIES[1:3], queries.token_file_export, queries.sequence_packing]
+    with ThreadPoolExecutor(1) as pool:
+        disturbed = pool.submit(run_all, spark, jobs, sample_dir)
+        for _ in range(12):
+            time.sleep(0.6)
+            lose_shuffle_output(spark)
+    for job, rows in disturbed.result().items():
+        assert_same_rows(rows, results[job])
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     assert not any(run_all(spark, [corpus_pipeline.run, *QUERIES], write_corpus(tmp_path, [])).values())
 
