@@ -79,6 +79,7 @@ def exact_duplicates(documents: DataFrame, ignored: str = WHITE_SPACE, prefer_lo
 
     Null, empty and blank texts form one group. A null id stays only if no other qualifies. Repeated rows
     all count, and exactly one row of each group is kept.
+    Long texts are compared whole, other columns are ignored, and an empty table gives an empty result.
     """
     ordered = _sorted_by_content(documents, ignored, prefer_longest)
     numbered = materialize(ordered.mapInArrow(_number_runs, _RUNS))

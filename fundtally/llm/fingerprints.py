@@ -84,7 +84,11 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """Give every row its `doc_id` and its `fingerprint`."""
+    """Give every row its `doc_id` and its `fingerprint`, which is `2::` for a null or empty text.
+
+    Null ids and repeated rows are treated like any other, and a long text gets larger pieces. Other columns
+    are ignored, and an empty table gives an empty result.
+    """
     return documents.select(doc_id(), fingerprint(F.col("text")).alias("fingerprint"))
 
 

@@ -33,6 +33,8 @@ def identify_languages(documents: DataFrame, model: SubwordClassifier) -> DataFr
     A text is rejected if the model is not sure enough or has seen too few of its subwords, as with an
     unknown script. A tie goes to the label that sorts first. A text that is null or has no letter is `und`
     with score 0 and is rejected, and so is every text if the model has learnt no language.
+    Null ids and repeated rows are judged like any other, and a long text by all its subwords. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     predicted = documents.select(doc_id(), _prediction(documents.sparkSession, model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

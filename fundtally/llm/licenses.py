@@ -149,6 +149,7 @@ def scan_licenses(
 
     `block_break` is a regular expression that matches only between words. Phrases may span blocks and overlap.
     A text without words, null or not, has no findings. Repeated rows are each scanned.
+    So are long texts, whole, and null ids. Other columns are ignored, and an empty table gives an empty result.
     """
     if not templates or not 0 < threshold <= 1:
         raise ValueError("At least one template and a threshold above 0 and up to 1 are needed.")

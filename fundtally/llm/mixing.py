@@ -157,6 +157,8 @@ def plan_mixture(
     The copies are the rate, rounded up or down by a lot drawn from the document and the seed. Repeated rows
     all count and get the same lot. A text without tokens gets a rate like any other, and affects no total.
     If the model has no domains or the corpus no tokens, all rates are the budget, up to the highest rate.
+    Null ids and labels are classified like any other, and a tie goes to the domain that sorts first. Long texts
+    are read whole, other columns are ignored, and an empty table gives an empty plan.
     """
     memberships = materialize(domain_memberships(documents, model, tokens))
     fitted, domains = fit_rates(memberships, model.labels, recipe), len(model.labels)

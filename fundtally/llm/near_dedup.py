@@ -206,6 +206,7 @@ def near_duplicates(documents: DataFrame, rule: Likeness = Likeness()) -> DataFr
     Words are runs of letters and digits, and case is ignored. A text shorter than a shingle matches only
     texts with the same words, and one without words only identical texts; null is identical to empty.
     Exactly one row of each class is kept, even if it is repeated. A null id leads a class only if all are null.
+    Long texts are compared whole, other columns are ignored, and an empty table gives an empty result.
     """
     with Workspace(documents.sparkSession, "near-duplicates") as work:
         rows = work.table(_sign(documents, rule))

@@ -127,7 +127,10 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), expected_pie
 def pack_documents(
     documents: DataFrame, tokenizer_path: str, end_id: int, capacity: Capacity = Capacity()
 ) -> DataFrame:
-    """`cut_pieces` and then `pack_pieces`."""
+    """`cut_pieces` and then `pack_pieces`, which say what becomes of null and long texts, ties and repeated rows.
+
+    A null id is handed on, other columns are ignored, and an empty table gives no sequences.
+    """
     return pack_pieces(cut_pieces(documents, tokenizer_path, end_id, capacity.tokens), capacity, documents.count())
 
 

@@ -112,6 +112,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
 
     The texts are shuffled once, into ranges of ids. Every row is written, repeated ones too, and null ids
     come last. A null or empty text is just the end id. A folder that already has a manifest is refused.
+    A long text stays in one shard, other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = documents.sparkSession
     files = Files(spark, folder)

@@ -170,6 +170,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, span_threshold: f
 
     A span is a run of words whose marginals each reach `span_threshold`, as offsets in code points from 0 with
     the end left out. A text without words, null or not, has score 0 and no spans.
+    Null ids and repeated rows are scored like any other, and a long text is one chain. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     shared_model = once_per_worker(documents.sparkSession, lambda: model)
 
