@@ -172,7 +172,7 @@ def test_the_name_search_misses_no_best_match(spark, monkeypatch, lane_size):
     assert found == {text: likeness for text, likeness in best.items() if likeness >= 0.5}
 
 
-def test_the_pairs_that_the_name_search_joins_grow_about_as_the_names_do(spark):
+def test_ten_times_the_names_join_far_less_than_a_hundred_times_the_pairs(spark):
     def joined_pairs(count):
         draw = random.Random(count)
         names = {"".join(draw.choices("abcdefghijklmnop", k=draw.randint(10, 16))) + "partners" for _ in range(count)}
