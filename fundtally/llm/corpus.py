@@ -63,6 +63,7 @@ def keep_once(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def repeat_rows(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row, with all its columns, as many times as `plan` has `copies` for its IDENTITY."""
-    copies = plan.where(F.col("copies") > 0).select(F.struct(*IDENTITY).alias("key"), "copies").distinct()
+    # Filtering on the copies here would have Spark work them out twice, in a second Python worker.
+    copies = plan.select(F.struct(*IDENTITY).alias("key"), F.col("copies").cast("int")).distinct()
     rows = _by_identity(documents).join(copies, "key")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

@@ -59,7 +59,7 @@ def test_senseless_weights_are_refused(weights):
         Recipe(weights).targets(["a", "b"], np.ones(2))
 
 
-def test_the_drawn_mixture_has_the_wanted_shares(spark, model):
+def test_the_drawn_mixture_has_the_wanted_shares(spark, model, capsys):
     table = documents(spark, ROWS)
     mixture = mix(table, model, Recipe({"north": 2, "south": 1, "east": 1}))
     words = Counter()
@@ -67,6 +67,8 @@ def test_the_drawn_mixture_has_the_wanted_shares(spark, model):
         words[row.lang] += len(row.text.split())
     total = sum(len(text.split()) for _, text, _ in ROWS)
     assert mixture.columns == table.columns
+    mixture.select("doc_id").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert {name: count / total for name, count in words.items()} == pytest.approx(
         {"north": 0.5, "south": 0.25, "east": 0.25}, abs=0.035
     )
