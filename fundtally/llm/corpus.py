@@ -50,20 +50,25 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def _key(columns: list) -> Column:
+    """As a struct it would be cast for a join, and the texts then shuffled again for the next step on the same key."""
+    return F.struct(*columns).cast("string").alias("key")
+
+
 def _by_identity(documents: DataFrame) -> DataFrame:
     """Each `row` whole in a struct, where its column names clash with nothing, beside its `key`."""
-    return documents.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
+    return documents.select(_key(identity()), F.struct("*").alias("row"))
 
 
 def keep_once(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row, with all its columns, of each document whose IDENTITY is in `chosen`."""
-    rows = _by_identity(documents).join(chosen.select(F.struct(*IDENTITY).alias("key")), "key", "left_semi")
+    rows = _by_identity(documents).join(chosen.select(_key(IDENTITY)), "key", "left_semi")
     return first_per_key(rows, ["key"], [F.col("row").dropFields("text").cast("string")]).select("row.*")
 
 
 def repeat_rows(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row, with all its columns, as many times as `plan` has `copies` for its IDENTITY."""
     # Filtering on the copies here would have Spark work them out twice, in a second Python worker.
-    copies = plan.select(F.struct(*IDENTITY).alias("key"), F.col("copies").cast("int")).distinct()
+    copies = plan.select(_key(IDENTITY), F.col("copies").cast("int")).distinct()
     rows = _by_identity(documents).join(copies, "key")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

@@ -7,8 +7,9 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from fundtally.llm import exact_dedup
+from fundtally.llm.corpus import read_table
 from fundtally.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tests.llm.corpora import ODD_ROWS, documents, id_order, prose
+from tests.llm.corpora import ODD_ROWS, documents, id_order, prose, write_corpus
 
 COMMON_START = "the same opening words in every one of these texts "
 ROWS = [
@@ -46,6 +47,12 @@ def test_the_filter_keeps_the_smallest_id_once_with_all_its_columns(spark):
     assert Counter(row[:2] for row in rows) == Counter([(1, "xy"), (None, "z"), (1, None)])
 
 
+def test_applying_the_choice_shuffles_each_side_once(spark, tmp_path, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_exact_duplicates(read_table(spark, write_corpus(tmp_path, [(1, "x"), (2, "x")]), "documents")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(key") == 2
+
+
 def test_a_large_group_of_copies_is_divided_among_tasks(spark, in_small_parts):
     copies = spark.range(4_000).select(F.col("id").alias("doc_id"), F.lit("the same").alias("text"))
     ordered = exact_dedup._sorted_by_content(copies, " ", prefer_longest=True)
