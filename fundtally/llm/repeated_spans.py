@@ -1,12 +1,10 @@
 """Removal of every long string that has occurred earlier in the corpus, by suffix sorting.
 
 A suffix array of the whole corpus would be many times its size, so suffixes are dealt into buckets that
-can be sorted apart. A suffix's *window* is its first `length` bytes, and its *anchor* is the substring of
-that window with the least hash. Equal windows have equal anchors, and one anchor has one bucket.
+can be sorted apart, by the anchors of their windows; `anchors` explains both terms.
 
-1. Anchors alone are shuffled. A suffix whose anchor is unique is alone in its bucket, and is settled.
-   The bucket of any other anchor is named after the place where it first occurs. So the suffixes of a
-   copied passage share one, and travel together as one *fragment* of text.
+1. A suffix whose anchor is unique is alone in its bucket, and is settled. The others form runs, each of
+   which travels as one *fragment* of text.
 2. The fragments are cut from the texts, and identical ones reduced to the earliest.
 3. Those with very common anchors, which would crowd their buckets, are dealt out by longer anchors.
 4. Tasks sort the buckets with a difference cover. The earliest of equal neighbours is an original.
@@ -24,165 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.llm.arrays import (
-    SliceHashes,
-    binary_array,
-    bounds_of,
-    chunks,
-    flat_bytes,
-    list_array,
-    marked_runs,
-    mix,
-    owners,
-    ranges,
-    run_bounds,
-    whole_groups,
-)
+from fundtally.llm.anchors import ANCHOR_CHUNK_BYTES, COMMON, anchor_runs, in_corpus_order, suspect_runs
+from fundtally.llm.arrays import binary_array, bounds_of, chunks, flat_bytes, marked_runs, ranges, whole_groups
 from fundtally.llm.corpus import IDENTITY, identity, precedence, whole_text
 from fundtally.llm.difference_cover import MIN_DEPTH, SuffixSorter
 from fundtally.llm.tasks import Workspace
 from fundtally.operators.keyed import attach, pair_with
-from fundtally.session import materialize, shuffle_tasks
+from fundtally.session import materialize
 
-_PLACE_BITS = np.uint64(0xFFFFFFFF)
-_ANCHOR_CHUNK_BYTES = 1 << 15
-# The anchors of this much text are matched in memory at a time, and this much text is sorted at a time.
-_SHARD_BYTES = 1 << 23
+# Small buckets are sorted together, up to about this much text.
 _SORTED_BYTES = 1 << 18
-
-# A bucket holds the repeats of one stretch of a document, by anchors that occur up to so many times.
-_STRETCH_BYTES = 1 << 14
-_RARE = 32
-# The bucket of all commoner anchors, until they are dealt out anew.
-_COMMON = 0
-
-# Anchors are too many to be rows of their own, so a row holds all that one batch has for one shard.
-_PARCELS = "shard long, doc_id array<long>, digest array<long>, start array<int>, count array<int>, key array<long>"
 _FRAGMENTS = "doc_id long, digest long, start long, content binary, bucket long"
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
-
-
-def _anchor_runs(texts: pa.Array, length: int, anchor_length: int) -> np.ndarray:
-    """Rows of text number, start, count and anchor hash for the runs of suffixes that share an anchor."""
-    found = [np.empty((4, 0), np.int64)]
-    for chunk in chunks(texts, _ANCHOR_CHUNK_BYTES):
-        data, bounds = flat_bytes(texts[chunk])
-        long_enough = np.diff(bounds) >= length
-        if not long_enough.any():
-            continue
-        hashes = SliceHashes(data).rolling(anchor_length)
-        placed = (hashes & ~_PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
-        least = _sliding_minimum(placed, length - anchor_length + 1)
-        text_edges = bounds[:-1][long_enough], bounds[1:][long_enough] - length + 1
-        edges = np.unique(np.concatenate([run_bounds(least), *text_edges]), return_counts=True)[0]
-        owner = np.searchsorted(bounds, edges[:-1], "right") - 1
-        anchors = mix(hashes[least[edges[:-1]] & _PLACE_BITS]).view(np.int64)
-        runs = np.array([chunk.start + owner, edges[:-1] - bounds[owner], np.diff(edges), anchors])
-        found.append(runs[:, edges[:-1] + length <= bounds[owner + 1]])
-    return np.hstack(found)
-
-
-def _parcels(documents: pa.RecordBatch, starts, counts, keys, address: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Bundle runs of suffixes by the shard to which their address belongs."""
-    shard = (address % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    bounds = run_bounds(shard[order])
-    runs = [starts[order].astype(np.int32), counts[order].astype(np.int32), keys[order]]
-    columns = [*documents.take(order).columns, *runs]
-    bundled = [shard[order[bounds[:-1]]].astype(np.int64), *(list_array(column, bounds) for column in columns)]
-    return pa.record_batch(bundled, names=["shard", *IDENTITY, "start", "count", "key"])
-
-
-def _opened(parcels: pa.Table) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
-    flat = [column.combine_chunks().flatten() for column in parcels.columns[1:]]
-    return pa.record_batch(flat[:2], names=IDENTITY), *(column.to_numpy() for column in flat[2:])
-
-
-def _document_hashes(documents: pa.RecordBatch) -> np.ndarray:
-    ids = documents["doc_id"].fill_null(0).to_numpy()
-    return mix(ids.view(np.uint64)).view(np.int64) + documents["digest"].to_numpy()
-
-
-def _opens_document(documents: pa.RecordBatch) -> np.ndarray:
-    """For rows in the order of their documents, whether each is the first of its own."""
-    opens = np.zeros(len(documents) + 1, bool)
-    for column in (documents["doc_id"].is_null(), documents["doc_id"].fill_null(0), documents["digest"]):
-        opens[run_bounds(np.asarray(column))] = True
-    return opens[:-1]
-
-
-def _list_anchors(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Send each run of suffixes to the shard of its anchor.
-
-    Once a batch has sent enough runs to show that an anchor is common, the others need not go there.
-    """
-    for batch in batches:
-        batch = batch.filter(_opens_document(batch))
-        owner, starts, counts, anchors = _anchor_runs(batch["content"], length, length // 3)
-        documents, order = batch.select(IDENTITY).take(owner), np.argsort(anchors)
-        spared = np.empty(len(order), bool)
-        spared[order] = ranges(0, np.diff(run_bounds(anchors[order]))) > _RARE
-        address = np.where(spared, _document_hashes(documents), anchors)
-        yield _parcels(documents, starts, counts, np.where(spared, _COMMON, anchors), address, shards)
-
-
-def _name_buckets(parcels: pa.Table, shards: int) -> pa.Table:
-    """Send the runs whose anchor is not unique back to their documents, with their buckets."""
-    documents, starts, counts, anchors = _opened(parcels)
-    order = np.argsort(anchors)
-    bounds = run_bounds(anchors[order])
-    group, home = owners(bounds), _document_hashes(documents)[order]
-    # Any occurrence would do as the first, so long as neighbouring anchors tend to agree on it.
-    first_stretch = np.minimum.reduceat(home + starts[order] // _STRETCH_BYTES, bounds[:-1])[group]
-    occurrences = np.diff(bounds)[group]
-    is_common = (occurrences > _RARE) | (anchors[order] == _COMMON)
-    buckets, suspect = np.where(is_common, _COMMON, 2 * first_stretch + 1), is_common | (occurrences > 1)
-    runs = order[suspect]
-    return pa.table(_parcels(documents.take(runs), starts[runs], counts[runs], buckets[suspect], home[suspect], shards))
-
-
-def _join_runs(parcels: pa.Table) -> pa.Table:
-    """One row per document, in which runs that follow on each other and have one bucket are one."""
-    documents, starts, counts, buckets = _opened(parcels)
-    order = _in_corpus_order(documents.append_column("start", pa.array(starts)))
-    order = order[_opens_document(documents.take(order)) | (np.diff(starts[order], prepend=-1) != 0)]
-    documents, starts, ends, buckets = documents.take(order), starts[order], (starts + counts)[order], buckets[order]
-
-    opens = _opens_document(documents)
-    first = np.flatnonzero(opens | (starts != np.roll(ends, 1)) | (buckets != np.roll(buckets, 1)))
-    fields = [starts[first], np.maximum.reduceat(ends, first) - starts[first], buckets[first]]
-    runs = pa.StructArray.from_arrays(fields, names=["start", "count", "bucket"])
-    runs = list_array(runs, np.flatnonzero(np.append(opens[first], True)))
-    return pa.table(documents.filter(opens).append_column("runs", runs))
-
-
-def _in_corpus_order(rows: pa.RecordBatch) -> np.ndarray:
-    return pc.sort_indices(rows, [(name, "ascending") for name in (*IDENTITY, "start")]).to_numpy()
-
-
-def _suspect_runs(texts: DataFrame, length: int) -> DataFrame:
-    """Per document, the `runs` of suffixes whose anchor occurs more than once, each with its bucket."""
-    (size,) = texts.agg(F.sum(F.length("content"))).first()
-    shards = max(4 * shuffle_tasks(texts.sparkSession), (size or 0) // _SHARD_BYTES)
-    return (
-        # In sorted order, a task that is run again makes the same batches and spares the same runs.
-        texts.sortWithinPartitions(*IDENTITY)
-        .mapInArrow(partial(_list_anchors, length=length, shards=shards), _PARCELS)
-        .groupBy("shard")
-        .applyInArrow(lambda parcels: _name_buckets(parcels, shards), _PARCELS)
-        .groupBy("shard")
-        .applyInArrow(_join_runs, "doc_id long, digest long, runs array<struct<start: int, count: int, bucket: long>>")
-    )
-
-
 def _cut_fragments(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
     def fragment(run: Column) -> Column:
         content = F.substring("content", run["start"] + 1, run["count"] + length - 1)
@@ -198,7 +50,7 @@ def _earliest_of_each(fragments: DataFrame) -> DataFrame:
 
 
 def _at_anchors(rows: pa.RecordBatch, length: int, anchor_length: int) -> pa.RecordBatch:
-    owner, starts, counts, anchors = _anchor_runs(rows["content"], length, anchor_length)
+    owner, starts, counts, anchors = anchor_runs(rows["content"], length, anchor_length)
     (data, bounds), sizes = flat_bytes(rows["content"]), counts + length - 1
     content = binary_array(data[ranges(bounds[owner] + starts, sizes)], bounds_of(sizes))
     places = [*rows.select(IDENTITY).take(owner).columns, rows["start"].to_numpy()[owner] + starts]
@@ -208,8 +60,8 @@ def _at_anchors(rows: pa.RecordBatch, length: int, anchor_length: int) -> pa.Rec
 def _recut(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
     """Cut fragments so that each has one anchor of this length, its new bucket. Most pieces are then copies, and go."""
     for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["content"], _SORTED_BYTES)):
-        rows = rows.take(_in_corpus_order(rows))
-        parts = chunks(rows["content"], _ANCHOR_CHUNK_BYTES)
+        rows = in_corpus_order(rows)
+        parts = chunks(rows["content"], ANCHOR_CHUNK_BYTES)
         pieces = pa.concat_batches([_at_anchors(rows[part], length, anchor_length) for part in parts])
         yield pieces.take(np.unique(pieces["content"].dictionary_encode().indices, return_index=True)[1])
 
@@ -222,7 +74,7 @@ def _deal_out(work: Workspace, common: DataFrame, length: int, limit: int) -> Da
         return _earliest_of_each(fragments.mapInArrow(cut, _FRAGMENTS))
 
     dealt = work.table(recut(common, length * 4 // 5))
-    crowded = work.table(dealt.groupBy("bucket").count().where(F.col("count") > limit).select("bucket"))
+    crowded = work.narrow_table(dealt.groupBy("bucket").count().where(F.col("count") > limit).select("bucket"))
     windows = recut(dealt.join(crowded, "bucket", "left_semi"), length)
     return dealt.join(crowded, "bucket", "left_anti").unionByName(windows)
 
@@ -230,7 +82,7 @@ def _deal_out(work: Workspace, common: DataFrame, length: int, limit: int) -> Da
 def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """List the runs of suffixes whose window occurs nowhere earlier."""
     for rows in whole_groups(batches, "bucket", "content", _SORTED_BYTES):
-        rows = rows.take(_in_corpus_order(rows))
+        rows = in_corpus_order(rows)
         data, bounds = flat_bytes(rows["content"])
         counts = np.diff(bounds) - length + 1
         suffix_bounds = bounds_of(counts)
@@ -277,9 +129,9 @@ def find_repeated_spans(documents: DataFrame, length: int = 100, bucket_fragment
 
     texts = documents.select(*identity(), whole_text().cast("binary").alias("content"))
     with Workspace(documents.sparkSession, "repeated-spans") as work:
-        suspects = work.table(_suspect_runs(texts, length))
+        suspects = work.narrow_table(suspect_runs(texts, length))
         fragments = work.table(_earliest_of_each(_cut_fragments(texts, suspects, length)))
-        is_common = F.col("bucket") == _COMMON
+        is_common = F.col("bucket") == COMMON
         originals = (
             fragments.where(~is_common)
             .unionByName(_deal_out(work, fragments.where(is_common), length, bucket_fragments))

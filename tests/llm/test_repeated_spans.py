@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fundtally.llm import difference_cover, repeated_spans
+from fundtally.llm import anchors, difference_cover, repeated_spans
 from fundtally.llm.corpus import identity
 from fundtally.llm.difference_cover import SuffixSorter
 from fundtally.llm.repeated_spans import remove_repeated_spans
@@ -57,7 +57,8 @@ def test_buckets_continue_one_another(monkeypatch):
 
 
 @pytest.mark.parametrize("length, bucket_fragments", [(100, 2_000), (50, 2)])
-def test_just_the_bytes_of_earlier_strings_are_removed(spark, in_small_parts, length, bucket_fragments):
+def test_just_the_bytes_of_earlier_strings_are_removed(spark, in_small_parts, monkeypatch, length, bucket_fragments):
+    monkeypatch.setattr(anchors, "_SHARD_BYTES", 5_000)
     base, code = prose("base", 300), random.Random(0).randbytes(length).hex()
     rows = [
         *ODD_ROWS,
