@@ -1,12 +1,15 @@
 """Licence notices in texts, found by an exact set-similarity join. It uses Spark's own functions only.
 
-A text is divided into blocks, by default its lines. A block matches a template if it has at least a given
-share of the template's distinct words, in any order and among any others. Words are ranked by how many
-blocks of the whole corpus have them, and three filters (Xiao et al., 2008) spare nearly all comparisons
-without losing a match:
+A text is divided into blocks, by default its lines. Each block opens a window, which runs on through as many
+later blocks as the longest template would if it began at the block's last word. So a notice lies whole in the
+window of its first block, wherever and however often it is wrapped.
 
-- length: the block must have as many template words as the match needs;
-- prefix: block and template must share one of the rarest few words of each;
+A window matches a template if it has at least a given share of the template's distinct words, in any order and
+among any others. Words are ranked by how many windows of the whole corpus have them, and three filters
+(Xiao et al., 2008) spare nearly all comparisons without losing a match:
+
+- length: the window must have as many template words as the match needs;
+- prefix: window and template must share one of the rarest few words of each;
 - position: enough words must follow the shared one, on both sides.
 
 Fixed phrases are looked for as well, word for word. The texts are read once and never shuffled.
@@ -77,21 +80,47 @@ def _phrase_places(words: Column, spaced: Column, phrase: list[str]) -> Column:
     return F.when(spaced.contains(" ".join(phrase)), places).otherwise(F.array())
 
 
-def _read_texts(documents: DataFrame, phrases: Sequence[tuple[str, str]], vocabulary: list[str], block_break: str):
-    """Number the rows, and reduce each text to its places of phrases and the template words of its blocks."""
+def _windows(blocks: Column, vocabulary: list[str], reach: int) -> Column:
+    """The template words of each block, its `own`, and those among the `reach` words `ahead`. No block is empty."""
+
+    def telling(words: Column) -> Column:
+        return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+
+    def topped_up(words: Column, block: Column) -> Column:
+        lacking = reach - F.size(words)
+        return F.when(lacking > 0, F.concat(words, F.slice(block["words"], 1, lacking))).otherwise(words)
+
+    def window(block: Column, place: Column) -> Column:
+        ahead = F.aggregate(F.slice(blocks, place + 2, reach), F.array().cast("array<string>"), topped_up)
+        own = telling(block["words"])
+        return F.struct(block["number"].alias("block"), own.alias("own"), telling(ahead).alias("ahead"))
+
+    return F.filter(F.transform(blocks, window), lambda each: F.size(each["own"]) > 0)
+
+
+def _read_texts(
+    documents: DataFrame,
+    phrases: Sequence[tuple[str, str]],
+    vocabulary: list[str],
+    block_break: str,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+):
+    """Number the rows, and reduce each text to its places of phrases and the template words of its windows."""
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     blocks = F.transform(F.split(lowered, block_break), lambda block: F.array_remove(F.split(block, SEPARATORS), ""))
     texts = documents.select(doc_id(), blocks.alias("blocks")).withColumn("words", F.flatten("blocks"))
-    texts = texts.withColumn("spaced", F.array_join("words", " "))
+    numbered = F.transform("blocks", lambda words, number: F.struct(number.alias("number"), words.alias("words")))
+    filled = F.filter(numbered, lambda block: F.size(block["words"]) > 0)
+    texts = texts.withColumns({"spaced": F.array_join("words", " "), "filled": filled})
 
     places = [_phrase_places(F.col("words"), F.col("spaced"), words_of(phrase)) for _, phrase in phrases]
-    telling = F.transform("blocks", lambda block: F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary))))
+    reach = max(len(words_of(text)) for _, text in templates) - 1
     return texts.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.array(*places).cast("array<array<long>>").alias("places"),
-        telling.alias("blocks"),
+        _windows(F.col("filled"), vocabulary, reach).alias("windows"),
     )
 
 
@@ -110,26 +139,31 @@ def _template_prefixes(texts: DataFrame, templates: Sequence[tuple[str, str]], o
 
 def _join_templates(texts: DataFrame, templates: Sequence[tuple[str, str]], vocabulary: list[str], threshold: float):
     """The `matches` of each row that has any."""
-    blocks = texts.select("row", F.posexplode("blocks").alias("block", "words"))
-    frequencies = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    windows = texts.select("row", F.inline("windows")).withColumn("words", F.array_union("own", "ahead"))
+    frequencies = dict(windows.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda word: (frequencies.get(word, 0), word))
     prefixes = _template_prefixes(texts, templates, order, threshold)
     least_needed, last_rank = prefixes.agg(F.min("needed"), F.max("rank")).first()
 
+    def ranked(words: str) -> Column:
+        return F.transform(words, lambda word: F.array_position(F.lit(order), word))
+
     can_match = (F.size("words") >= least_needed) & F.exists("words", lambda word: word.isin(order[:last_rank]))
-    ranked = F.array_sort(F.transform("words", lambda word: F.array_position(F.lit(order), word)))
-    blocks = blocks.where(can_match).select("row", "block", ranked.alias("ranks"))
+    windows = windows.where(can_match).withColumn("ranks", F.array_sort(ranked("words")))
     prefix = F.slice("ranks", 1, F.size("ranks") - least_needed + 1)
-    probes = blocks.select("*", F.posexplode(prefix).alias("place", "rank"))
+    probes = windows.select("*", F.posexplode(prefix).alias("place", "rank"))
 
-    block_rest, template_rest = F.size("ranks") - F.col("place"), F.size("template") - F.col("template_place")
+    window_rest, template_rest = F.size("ranks") - F.col("place"), F.size("template") - F.col("template_place")
     pairs = (
         probes.join(F.broadcast(prefixes), "rank")
-        .where((F.size("ranks") >= F.col("needed")) & (F.least(block_rest, template_rest) >= F.col("needed")))
+        .where((F.size("ranks") >= F.col("needed")) & (F.least(window_rest, template_rest) >= F.col("needed")))
         .withColumn("common", F.array_intersect("ranks", "template"))
         # A pair that shares several rare words counts under the rarest.
         .where((F.size("common") >= F.col("needed")) & (F.array_min("common") == F.col("rank")))
     )
+    # Windows overlap. A match that owes nothing to the block itself is left to the later block that has it.
+    in_own, in_ahead = (F.size(F.array_intersect(ranked(part), "template")) for part in ("own", "ahead"))
+    pairs = pairs.where((in_own >= F.col("needed")) | (in_ahead < F.size("common")))
     match = F.struct("block", "label", (F.size("common") / F.size("template")).alias("containment"))
     return pairs.groupBy("row").agg(F.array_sort(F.collect_list(match)).alias("matches"))
 
@@ -144,10 +178,10 @@ def scan_licenses(
     """Find the phrases and the templates, each a (label, text), in every whole text.
 
     Gives for every row its `doc_id` and `n_words`; its `phrases`, each a start in `word`s from 0 and a `label`;
-    its `matches`, each a `block` from 0, a `label` and a `containment` of at least `threshold`; its distinct
+    its `matches`, each a first `block` from 0, a `label` and a `containment` of at least `threshold`; its distinct
     `labels`, sorted; and a `score`, which is 1 with a phrase, and otherwise the best containment or 0.
 
-    `block_break` is a regular expression that matches only between words. Phrases may span blocks and overlap.
+    `block_break` is a regular expression that matches only between words. Findings may span blocks and overlap.
     A text without words, null or not, has no findings. Repeated rows are each scanned.
     So are long texts, whole, and null ids. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -160,7 +194,7 @@ def scan_licenses(
         return F.transform(places, lambda place: F.struct(place.alias("word"), phrase_labels[number].alias("label")))
 
     with Workspace(documents.sparkSession, "licenses") as work:
-        texts = work.table(_read_texts(documents, phrases, vocabulary, block_break))
+        texts = work.table(_read_texts(documents, phrases, vocabulary, block_break, templates))
         found = texts.join(_join_templates(texts, templates, vocabulary, threshold), "row", "left").select(
             "doc_id",
             "n_words",

@@ -80,7 +80,7 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Label every text with the licences that it names outright or whose wording one of its lines has."""
+    """Label every text with the licences that it names outright or whose wording it has, wrapped or not."""
     return scan_licenses(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_words",

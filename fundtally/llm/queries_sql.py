@@ -40,15 +40,26 @@ places AS (
     FROM texts JOIN phrases ON list_has_all(texts.words, phrases.words)
 ),
 lines AS (
-    SELECT number, {_words("line")} AS words
-    FROM (SELECT number, unnest(string_split(text, chr(10))) AS line FROM texts)
+    SELECT number, len({_words("line")}) AS size, sum(size) OVER (PARTITION BY number ORDER BY line_no)::BIGINT AS stop
+    FROM (
+        SELECT number, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+        FROM (SELECT number, string_split(text, chr(10)) AS parts FROM texts)
+    )
+),
+spans AS (
+    SELECT number, list([stop - size + 1, stop + (SELECT max(len(words)) - 1 FROM templates)]) AS ends
+    FROM lines WHERE size > 0 GROUP BY number
+),
+windows AS (
+    SELECT number, unnest(list_transform(ends, lambda span: words[span[1] : span[2]])) AS words
+    FROM texts JOIN spans USING (number)
 ),
 findings AS (
     SELECT number, label, place, 1.0::DOUBLE AS score FROM places
     UNION ALL
     SELECT number, label, NULL,
-           len(list_intersect(lines.words, templates.words)) / len(list_distinct(templates.words)) AS score
-    FROM lines JOIN templates ON list_has_any(lines.words, templates.words)
+           len(list_intersect(windows.words, templates.words)) / len(list_distinct(templates.words)) AS score
+    FROM windows JOIN templates ON list_has_any(windows.words, templates.words)
     WHERE score >= 0.9
 )
 SELECT any_value(doc_id) AS doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,

@@ -1,14 +1,16 @@
-"""The filtered join against comparing every line with every template."""
+"""The filtered join against comparing every window with every template."""
 
 import random
 import re
 from collections import Counter
 
+import duckdb
 import pytest
 
-from fundtally.llm import licenses
+from fundtally.llm import licenses, queries, queries_sql
 from fundtally.llm.licenses import scan_licenses
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, prose, write_corpus
+from tests.tables import assert_same_rows, dicts
 
 # The notices are made up for the test.
 NOTICES = [
@@ -20,6 +22,25 @@ NOTICES = [
     (6, "under the mİt license"),
 ]
 
+# How common licences begin, wrapped as usual. The copyright holder is made up for the test.
+HEADERS = {
+    "mit": "Copyright (c) Nobody\n\n"
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+    'of this software and associated documentation files (the "Software"), to deal\n',
+    "bsd": "Copyright (c) Nobody\r\n\r\n"
+    "Redistribution and use in source and binary forms, with or without\r\n"
+    "modification, are permitted provided that the following conditions are met:\r\n",
+    "isc": "# Copyright (c) Nobody\n#\n"
+    "# Permission to use, copy, modify, and/or distribute this software for any\n"
+    "# purpose with or without fee is hereby granted, provided that the above\n",
+    "mpl-2": "/* Copyright (c) Nobody\n *\n"
+    " * This Source Code Form is subject to the terms of the Mozilla Public\n"
+    " * License, v. 2.0. If a copy of the MPL was not distributed with this\n",
+    "gpl-3": "Copyright (c) Nobody\nThis program is free software: you can redistribute it and/or modify\n"
+    "it under the terms of the GNU General Public License as published by\n"
+    "the Free Software Foundation, either version 3 of the License, or\n",
+}
+
 
 def test_notices_are_labelled_and_other_texts_left_alone(spark):
     found = scan_licenses(documents(spark, [*NOTICES, *ODD_ROWS])).collect()
@@ -28,6 +49,7 @@ def test_notices_are_labelled_and_other_texts_left_alone(spark):
         1: (["cc-by-nc", "mit"], 1.0),
         2: (["all-rights-reserved", "gpl-3"], 1.0),
         4: (["mit"], 14 / 15),
+        5: (["all-rights-reserved"], 1.0),
     }
     by_id = {row.doc_id: row for row in found}
     assert by_id[1].phrases == [(1, "mit"), (7, "cc-by-nc"), (10, "cc-by-nc")] and by_id[1].n_words == 13
@@ -35,6 +57,33 @@ def test_notices_are_labelled_and_other_texts_left_alone(spark):
     assert [by_id[number].n_words for number in (10_001, 10_002, 10_003, 10_006)] == [0, 0, 0, 40_000]
 
 
+def test_a_wrapped_header_is_found_once_at_its_first_line(spark):
+    found = scan_licenses(documents(spark, list(enumerate(HEADERS.values())))).collect()
+    assert {row.doc_id: row.matches for row in found} == {n: [(2, label, 1.0)] for n, label in enumerate(HEADERS)}
+
+
+def test_a_template_is_found_wherever_and_however_often_it_is_wrapped(spark):
+    templates, cases = [*licenses.TEMPLATES, ("long", " ".join(f"w{number}" for number in range(40)))], []
+    for label, template in templates:
+        words = licenses.words_of(template)
+        wrapped = [" ".join([*words[:cut], "\n", *words[cut:]]) for cut in range(1, len(words))]
+        cases += [(label, text) for text in (*wrapped, "\n".join(words), ("\n *" * 50).join(words))]
+    rows = [(number, f"{prose(1, 30)} {text} {prose(2, 30)}") for number, (_, text) in enumerate(cases)]
+    found = {row.doc_id: row.matches for row in scan_licenses(documents(spark, rows), templates).collect()}
+    assert [case for number, case in enumerate(cases) if (0, case[0], 1.0) not in found[number]] == []
+
+
+def test_a_window_ends_with_the_longest_template_in_spark_and_in_sql(spark, tmp_path):
+    longest = max(len(licenses.words_of(text)) for _, text in licenses.TEMPLATES)
+    texts = [*HEADERS.values(), *(f"All rights\n{prose(0, gap)} reserved" for gap in (longest - 2, longest - 1)), None]
+    found = dicts(queries.license_findings(spark, write_corpus(tmp_path, list(enumerate(texts)))).orderBy("doc_id"))
+    assert [row["labels"] for row in found] == [*HEADERS, "all-rights-reserved", "", ""]
+    with duckdb.connect() as connection:
+        connection.sql("CREATE TABLE documents (doc_id BIGINT, text VARCHAR)")
+        connection.executemany("INSERT INTO documents VALUES (?, ?)", list(enumerate(texts)))
+        assert_same_rows(found, connection.sql(queries_sql.LICENSE_FINDINGS).to_arrow_table().to_pylist())
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
 def test_the_filters_lose_no_match(spark, threshold):
     dice, vocabulary = random.Random(0), [f"w{number}" for number in range(30)]
@@ -44,13 +93,16 @@ def test_the_filters_lose_no_match(spark, threshold):
 
     templates = [(f"t{number}", line(16) + " absent" * (number == 0)) for number in range(12)]
     rows = [(number, "\n".join(line(40) for _ in range(5))) for number in range(120)]
-    expected = Counter(
-        (doc_id, block, label, share)
-        for doc_id, text in rows
-        for block, words in enumerate(text.split("\n"))
-        for label, template in templates
-        if (share := len({*template.split()} & {*words.split()}) / len({*template.split()})) >= threshold
-    )
+    reach, expected = max(len(template.split()) for _, template in templates) - 1, Counter()
+    for doc_id, text in rows:
+        lines = text.split("\n")
+        for block, words in enumerate(lines):
+            own, ahead = {*words.split()}, {*" ".join(lines[block + 1 :]).split()[:reach]}
+            for label, template in templates:
+                wanted = {*template.split()}
+                share, alone, later = (len(wanted & part) / len(wanted) for part in (own | ahead, own, ahead))
+                if alone >= threshold or (share >= threshold and share > later):
+                    expected[doc_id, block, label, share] += 1
     found = scan_licenses(documents(spark, rows), templates, phrases=[], threshold=threshold).collect()
     assert expected and Counter((row.doc_id, *match) for row in found for match in row.matches) == expected
 
