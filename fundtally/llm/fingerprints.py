@@ -4,8 +4,12 @@ A text is cut wherever a rolling hash of the last few bytes falls into a range t
 size on average, and each piece becomes one character. An edit changes only the characters of the pieces
 it touches. A fingerprint reads `block size:signature:signature at twice the block size`.
 
-The block size is the smallest power of two that leaves at most 64 pieces, so a signature is never cut
-short and covers its text evenly. Both functions here are column expressions, and neither shuffles.
+A repeated word or line has few hashes, which fall into the range at every repeat or never. So a hash does not
+cut if it has occurred within the last block, and a stretch of over four blocks without a cut is divided at its
+locally least hashes. The block size is the smallest power of two that leaves at most 64 pieces, so a signature
+is never cut short and covers its text evenly.
+
+Both functions here are column expressions, and neither shuffles.
 """
 
 import string
@@ -22,17 +26,37 @@ from fundtally.llm.tasks import text_function
 
 WINDOW = 7
 MAX_PIECES = 64
-_SMALLEST_BLOCK_BITS = 1
-_LARGEST_BLOCK_BITS = 40
+_SMALLEST_BLOCK = 2
+_LONGEST_PIECE_BLOCKS = 4
 _ALPHABET = np.frombuffer((string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode(), np.uint8)
 
 
-def _block_bits(triggers: np.ndarray) -> int:
-    """The exponent of the smallest block size at which fewer than MAX_PIECES of these hashes cut."""
-    if len(triggers) < MAX_PIECES:
-        return _SMALLEST_BLOCK_BITS
-    one_too_many = int(np.partition(triggers, MAX_PIECES - 1)[MAX_PIECES - 1])
-    return min(65 - one_too_many.bit_length(), _LARGEST_BLOCK_BITS)
+def _cuts(triggers: np.ndarray, block_size: int) -> list[int]:
+    """The places of the hashes that cut a text at one block size, in order."""
+    hits = np.flatnonzero(triggers < (1 << 64) // block_size)
+    hits = hits[triggers[hits].argsort(kind="stable")]
+    fresh = np.ones(len(hits), bool)
+    fresh[1:] = (triggers[hits[1:]] != triggers[hits[:-1]]) | (hits[1:] - hits[:-1] > block_size)
+
+    cuts = []
+    for cut, end in pairwise([-1, *np.sort(hits[fresh]).tolist(), len(triggers)]):
+        if end - cut > _LONGEST_PIECE_BLOCKS * block_size:
+            # The least hash is at the same point of every repeat, so these pieces fall back into step after an edit.
+            while end - cut > 2 * block_size:
+                cut += block_size + int(triggers[cut + block_size : cut + 2 * block_size].argmin())
+                cuts.append(cut)
+        cuts.append(end)
+    return cuts[:-1]
+
+
+def _divide(triggers: np.ndarray) -> tuple[int, list[int]]:
+    """The smallest block size at which fewer than MAX_PIECES of these hashes cut, and their places."""
+    block_size = _SMALLEST_BLOCK
+    while MAX_PIECES * _LONGEST_PIECE_BLOCKS * block_size <= len(triggers):
+        block_size *= 2
+    while len(cuts := _cuts(triggers, block_size)) >= MAX_PIECES:
+        block_size *= 2
+    return block_size, cuts
 
 
 def _piecewise_hashes(texts: pa.Array) -> pa.Array:
@@ -42,11 +66,10 @@ def _piecewise_hashes(texts: pa.Array) -> pa.Array:
     block_sizes, starts, ends = [], [], []
     for start, end in pairwise(bounds.tolist()):
         triggers = rolling[start : max(start, end - WINDOW)]
-        bits = _block_bits(triggers)
-        block_sizes.append(1 << bits)
-        fine = np.flatnonzero(triggers < 1 << (64 - bits))
-        for cuts in (fine, fine[triggers[fine] < 1 << (63 - bits)]):
-            edges = [start, *(start + WINDOW + cuts).tolist(), end] if end > start else []
+        block_size, fine = _divide(triggers)
+        block_sizes.append(block_size)
+        for cuts in (fine, _cuts(triggers, 2 * block_size)):
+            edges = [start, *(start + WINDOW + cut for cut in cuts), end] if end > start else []
             starts.append(edges[:-1])
             ends.extend(edges[1:])
 

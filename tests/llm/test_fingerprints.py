@@ -19,8 +19,13 @@ def fingerprint_by_hand(text):
     rolling = SliceHashes(content).rolling(WINDOW).tolist()[:-1]
 
     def edges(block_size):
-        cuts = [end for end, value in enumerate(rolling, WINDOW) if value * block_size < 2**64]
-        return sorted({0, *cuts, len(content)})
+        hits = [place for place, value in enumerate(rolling) if value * block_size < 2**64]
+        cuts = [place for place in hits if rolling[place] not in rolling[max(0, place - block_size) : place]]
+        for cut, end in pairwise([-1, *cuts, len(rolling)]):
+            too_long = end - cut > 4 * block_size
+            while too_long and end - cut > 2 * block_size:
+                cuts.append(cut := min(range(cut + block_size, cut + 2 * block_size), key=rolling.__getitem__))
+        return sorted({0, *(WINDOW + cut for cut in cuts), len(content)})
 
     def signature(block_size):
         pieces = [content[start:end] for start, end in pairwise(edges(block_size))]
@@ -64,3 +69,18 @@ def test_an_insertion_anywhere_shows_but_leaves_the_text_recognisable(spark, pla
     versions = spark.createDataFrame(rows, "text string, longer string, other string, near_edit string")
     for row in compare_versions(versions, "text", {"edit": "longer", "other": "other"}).collect():
         assert 0.7 < row.near_edit < 1 and row.near_other < 0.25
+
+
+def test_a_repetitive_text_is_covered_evenly_and_stays_near_its_edit(spark):
+    # The repeated words and lines are made up for the test.
+    units = ["a", *(f"{prose(seed, words)}\n" for words in (1, 2, 5, 12) for seed in range(5))]
+    texts = [(unit * 4_000)[:4_000] for unit in units]
+    texts += ["".join(f"{word} " * 100 for word in prose(seed, 20).split())[:4_000] for seed in range(5)]
+    plain = prose("plain", 1_000)[:4_000]
+    rows = [(text, text[:3_000] + plain[:1_000], plain) for text in texts]
+    rows += [(text, plain[:101] + text, plain) for text in texts]
+    rows += [(plain, plain[:3_000] + text[:1_000], text) for text in texts]
+    versions = spark.createDataFrame(rows, "text string, edited string, other string")
+    for row in compare_versions(versions, "text", {"edit": "edited", "other": "other"}).collect():
+        assert MAX_PIECES // 4 <= len(row.fingerprint.split(":")[1]) <= MAX_PIECES
+        assert 0.5 < row.near_edit < 1 and row.near_other < 0.25
