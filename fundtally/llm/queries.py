@@ -1,8 +1,11 @@
-"""The corpus operators with their production settings, each over the whole `documents` table of a folder."""
+"""The corpus operators with their production settings, each over a whole table of a folder."""
+
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtally.llm.clustering import cluster_vectors
 from fundtally.llm.corpus import doc_id, read_table
 from fundtally.llm.exact_dedup import exact_duplicates
 from fundtally.llm.language import identify_languages
@@ -98,3 +101,16 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents")
     model = fit_classifier(documents.where(~_held_out()), "lang")
     return identify_languages(documents, model).select("doc_id", _held_out(), "lang_pred", "score", "rejected")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Assign every embedding of 64 components to one of 8 centroids, with the inertia and a digest of each."""
+    found = cluster_vectors(read_table(spark, sf_dir, "embeddings"), clusters=8, dimensions=64, seed=3)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(F.lit(found.inertia).cast("array<long>"), "cluster"),
+            "inertia": F.lit(sum(found.inertia)).cast("long"),
+            "centroid_sha256": F.get(F.lit(digests).cast("array<string>"), "cluster"),
+        }
+    )

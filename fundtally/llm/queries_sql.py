@@ -69,3 +69,45 @@ SELECT any_value(doc_id) AS doc_id, any_value(len(words)) AS n_words, count(plac
 FROM texts LEFT JOIN findings USING (number)
 GROUP BY number
 """
+
+
+def _nearest(iteration: int) -> str:
+    return f"""nearest_{iteration} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster,
+           list_sum(list_transform(list_zip(vector, centroid), lambda pair: (pair[1] - pair[2]) * (pair[1] - pair[2])))
+               ::BIGINT AS distance
+    FROM vectors, centroids_{iteration}
+    QUALIFY row_number() OVER (PARTITION BY number ORDER BY distance, cluster) = 1
+)"""
+
+
+def _means(iteration: int) -> str:
+    return f"""centroids_{iteration + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(mean, centroid) AS centroid
+    FROM centroids_{iteration} LEFT JOIN (
+        SELECT cluster, list(((total - (total % size + size) % size) // size)::BIGINT ORDER BY component) AS mean
+        FROM (
+            SELECT cluster, component, sum(vector[component]) AS total, count(*) AS size
+            FROM nearest_{iteration}, range(1, 65) AS components(component) GROUP BY ALL
+        )
+        GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, vec_id,
+           list_transform(embedding, lambda part: floor(1024 * part::DOUBLE)::BIGINT) AS vector
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda part: isfinite(part))) = 64
+),
+centroids_0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('3:' || vec_id), vector) - 1)::INT AS cluster, vector AS centroid
+    FROM vectors QUALIFY cluster < 8
+),
+{", ".join(f"{_nearest(iteration)}, {_means(iteration)}" for iteration in range(10))}, {_nearest(10)}
+SELECT vec_id, cluster, distance, sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM nearest_10 JOIN centroids_10 USING (cluster)
+"""

@@ -67,21 +67,37 @@ class Workspace:
         self._spark = spark
         self._files = Files(spark, shared_folder(spark))
         self._folder = self._files.new_folder(f"{shared_folder(spark)}/{purpose}-")
-        self._tables = 0
+        self._tables: dict[DataFrame, str] = {}
+        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *_) -> None:
+        for rows in self._cached:
+            rows.unpersist()
         self._files.remove_own(self._folder)
 
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows on the executors once they are computed. What is lost there is computed again."""
+        self._cached.append(rows.persist())
+        return rows
+
+    def release(self, rows: DataFrame) -> None:
+        """Give up rows that came from `cached` or `table`, once nothing can need them again."""
+        if rows in self._cached:
+            self._cached.remove(rows.unpersist())
+        if rows in self._tables:
+            self._files.remove_own(self._tables.pop(rows))
+
     def table(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back, which cuts their lineage."""
-        self._tables += 1
-        path = f"{self._folder}/{self._tables}"
+        path = self._files.new_folder(f"{self._folder}/")
         with freeing_shuffle_files(self._spark):
             rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-        return self._spark.read.schema(rows.schema).parquet(path)
+        stored = self._spark.read.schema(rows.schema).parquet(path)
+        self._tables[stored] = path
+        return stored
 
     def narrow_table(self, rows: DataFrame) -> DataFrame:
         """`table` for rows that are far smaller than the corpus, and would otherwise make many tiny files."""

@@ -15,6 +15,7 @@ import pytest
 
 import corpus_pipeline
 from fundtally.llm import queries, queries_sql
+from tests.llm import embeddings
 from tests.llm.corpora import ODD_ROWS, multilingual, read_corpus, reworded, write_corpus
 from tests.llm.test_near_dedup import classes_by_hand
 from tests.llm.test_repeated_spans import without_repeats
@@ -31,6 +32,7 @@ QUERIES = [
     queries.sequence_packing,
     queries.license_findings,
     queries.language_predictions,
+    queries.embedding_clusters,
 ]
 
 
@@ -53,10 +55,11 @@ def checksum(ids):
     return crc32(np.array(ids, "<u4").tobytes())
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.license_findings])
+@pytest.mark.parametrize("query", [query for query in QUERIES if hasattr(queries_sql, query.__name__.upper())])
 def test_results_equal_those_of_plain_sql(results, sample_dir, query):
     with duckdb.connect() as connection:
-        connection.sql(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{sample_dir}/documents.parquet')")
+        for table in ("documents", "embeddings"):
+            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sample_dir}/{table}.parquet')")
         expected = connection.sql(getattr(queries_sql, query.__name__.upper())).to_arrow_table().to_pylist()
     assert_same_rows(results[query], expected)
 
@@ -122,6 +125,7 @@ def test_jobs_that_rest_on_an_order_get_through_the_loss_of_shuffle_output(spark
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
+    pq.write_table(embeddings.arrow_table([]), tmp_path / "embeddings.parquet")
     assert not any(run_all(spark, [corpus_pipeline.run, *QUERIES], write_corpus(tmp_path, [])).values())
 
 
