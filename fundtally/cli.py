@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from fundtally.errors import ReconciliationError
 from fundtally.plans.daily_run import current_report, run_daily_report
+from fundtally.plans.ledger_history import carry_over_ledger
 from fundtally.queries import controls, files, ledger, measures, models, register, report, streams
 from fundtally.session import build_session
 from fundtally.sinks.report_sheets import export_sheets
 from fundtally.sinks.report_workbooks import write_advisor_workbooks, write_workbooks
-from fundtally.sinks.tables import superseded_folders
+from fundtally.sinks.superseded import superseded_folders
 from fundtally.sources.book import DeskHabits
 
 
@@ -68,9 +69,15 @@ def _parser() -> argparse.ArgumentParser:
     daily.set_defaults(command=_daily)
 
     superseded = commands.add_parser("superseded", help="list the folders of an output that are no longer read")
-    superseded.add_argument("output", help="the folder of one table, export, delivery or series of reports")
+    superseded.add_argument("output", help="the output folder of any job")
+    superseded.add_argument("--past-reports", action="store_true", help="also the reports of all days but the latest")
     superseded.set_defaults(command=_superseded)
 
+    carry_over = commands.add_parser("carry-over", help="start a new ledger folder from the current entries of one")
+    carry_over.add_argument("ledger", help="the output of ledger_refresh, or the folder `ledger` in that of daily")
+    carry_over.add_argument("new_ledger", help="the folder that takes its place")
+    carry_over.set_defaults(command=_carry_over)
+
     for name, query in catalog().items():
         about, accepted = inspect.getdoc(query), inspect.signature(query).parameters
         run = commands.add_parser(name, help=about.splitlines()[0], description=about)
@@ -106,13 +113,19 @@ def _daily(arguments: argparse.Namespace) -> None:
         print(f"Workbooks written: {write_advisor_workbooks(latest, f'{output}/workbooks')}")
     elif arguments.workbooks == "firm":
         print(f"Workbook written: {write_workbooks(latest, f'{output}/workbooks', F.lit('firm'))}")
+    for folder, size in superseded_folders(spark, output, past_reports=True).items():
+        print(f"Superseded, {size} bytes: {folder}")
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
-    for folder in superseded_folders(build_session(arguments.master), arguments.output):
+    for folder in superseded_folders(build_session(arguments.master), arguments.output, arguments.past_reports):
         print(folder)
 
 
+def _carry_over(arguments: argparse.Namespace) -> None:
+    carry_over_ledger(build_session(arguments.master), arguments.ledger, arguments.new_ledger)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     options = {name: value for name in ("day", "days", "output", "strict") if (value := getattr(arguments, name, None))}
     if "header" in arguments:

@@ -11,6 +11,9 @@ _own_folders: set[str] = set()
 # Folders that it has made only to hold one of those. Others may write there too, so they go only when empty.
 _own_parents: set[str] = set()
 
+# Matches the value within a marker, and neither checksums nor the drafts of runs that came too late.
+CLAIMED_VALUE = "[^_.]*"
+
 
 def _escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
@@ -54,6 +57,11 @@ class Files:
         """The names of what a folder holds; none if it does not exist."""
         return [path.rpartition("/")[2] for path in self.matching(folder, "*")]
 
+    def folders_in(self, folder: str) -> list[str]:
+        """The names of the folders within a folder."""
+        found = self._system.globStatus(self._path(f"{_escaped(folder)}/*"))
+        return [status.getPath().getName() for status in found or [] if status.isDirectory()]
+
     def bytes_in(self, folder: str) -> int:
         """The size of all files under a folder."""
         return self._system.getContentSummary(self._path(folder)).getLength() if self.exists(folder) else 0
@@ -66,6 +74,28 @@ class Files:
         """Create a folder, and those above it, unless it exists."""
         self._system.mkdirs(self._path(path))
 
+    def claimed(self, marker: str) -> str | None:
+        """The value of a marker, or None if nobody has made a `claim` to it."""
+        return min((path.rpartition("/")[2] for path in self.matching(marker, CLAIMED_VALUE)), default=None)
+
+    def claim(self, marker: str, value: str) -> str:
+        """Give a marker, whose name starts with an underscore, a value unless it has one. Returns the one it has.
+
+        A marker is a folder with one empty file, named after the value. It is made under another name and then
+        renamed, which only one of several runs can achieve: the others find the name taken and end up beneath it.
+        """
+        if standing := self.claimed(marker):
+            return standing
+        draft = self.new_folder(f"{marker}-")
+        self.touch(f"{draft}/{value}")
+        self._system.rename(self._path(draft), self._path(marker))
+        self.remove_own(draft)
+        if (standing := self.claimed(marker)) is None:
+            raise OSError(f"Could not create {marker}.")
+        if standing == value:
+            _own_folders.add(self.qualified(marker))
+        return standing
+
     def new_folder(self, prefix: str) -> str:
         """A path that starts with the prefix and has never been used. What is written there is this run's own."""
         folder = f"{prefix}{uuid.uuid4().hex}"

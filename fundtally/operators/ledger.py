@@ -76,10 +76,12 @@ def union_transactions(history: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_transactions(history: DataFrame, batch: DataFrame, arrival: Sequence[str] = ("src_order",)) -> DataFrame:
-    """Apply a batch to the history: one row per transaction, with the `action` the batch had on it."""
-    transactions = union_transactions(history, batch).groupBy("txn_id")
-    contest = transactions.agg(
+def upsert_transactions(versions: DataFrame, arrival: Sequence[str] = ("src_order",)) -> DataFrame:
+    """Apply the rows that are `from_batch` to the others: one row per transaction, with the batch's `action` on it.
+
+    The rows come from `union_transactions`, or from a bucketed table that holds both, which spares the shuffle.
+    """
+    contest = versions.groupBy("txn_id").agg(
         latest_version([*VERSION_COLUMNS, "src_order", "from_batch"], ["from_batch", *arrival]).alias("winner"),
         latest_version(VERSION_COLUMNS, arrival, among=~F.col("from_batch")).alias("stored"),
         F.bool_or("from_batch").alias("delivered"),

@@ -20,27 +20,27 @@ from fundtally.operators.keyed import first_per_key
 from fundtally.operators.ledger import dedupe_latest
 from fundtally.schemas import DATE, ENTRY_TYPES, LONG, POSITION, TEXT, TOTAL, VERSION_COLUMNS, schema_of
 from fundtally.sinks.editions import Editions
-from fundtally.sinks.tables import KeyedTable
+from fundtally.sinks.tables import BATCH, BucketedTable
 
 _VERSIONS = schema_of(**ENTRY_TYPES, src_order=LONG)
 _SUBTOTALS = schema_of(owner_id=LONG, entity_id=LONG, type=TEXT, trade_date=DATE, entries=LONG, value=TOTAL)
-_CHANGES = schema_of(owner_id=LONG, entity_id=LONG, change=TEXT, **ACTIVITY_TYPES, batch_no=LONG)
+_CHANGES = schema_of(owner_id=LONG, entity_id=LONG, change=TEXT, **ACTIVITY_TYPES)
 _SNAPSHOTS = schema_of(known_on=DATE, owner_id=LONG, entity_id=LONG, **ACTIVITY_TYPES)
 
 
 class ActivityStore:
     """A position summary in which each batch of deliveries recomputes only the positions it affects.
 
-    Beneath it lie two narrow tables: the versions of the transactions, and the subtotals of each position by
-    type and day. Days are kept apart so that a last date can fall back when its only entry is withdrawn.
-    A batch looks up its transactions in the first and its positions in the second, and appends what it
-    changes to both. Compaction folds replaced versions and withdrawn amounts away.
+    It is three bucketed tables with a partition per batch: the versions of the transactions, the subtotals of each
+    position by type and day, and the changes to the summary. Days are kept apart so that a last date can fall back
+    when its only entry is withdrawn. A batch is joined with each table bucket by bucket, so nothing that is stored
+    is shuffled, and it appends only what it changes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._versions = KeyedTable(spark, f"{root}/versions", _VERSIONS, ["txn_id"])
-        self._subtotals = KeyedTable(spark, f"{root}/subtotals", _SUBTOTALS, POSITION)
-        self._changes = KeyedTable(spark, f"{root}/summary", _CHANGES, POSITION)
+        self._versions = BucketedTable(spark, f"{root}/versions", _VERSIONS, ["txn_id"])
+        self._subtotals = BucketedTable(spark, f"{root}/subtotals", _SUBTOTALS, POSITION)
+        self._changes = BucketedTable(spark, f"{root}/summary", _CHANGES, POSITION)
         if self._changes.exists() and not self._versions.exists():
             raise CorruptTableError(f"{root} has a summary without the versions behind it. Start a new folder.")
 
@@ -50,43 +50,47 @@ class ActivityStore:
 
     def changes(self, batch_no: int) -> DataFrame:
         """The positions that a batch inserted, updated or deleted."""
-        return self._changes.appended(batch_no).drop("batch_no")
+        return _rows_of(self._changes, batch_no)
 
     def apply(self, deliveries: DataFrame, batch_no: int) -> None:
-        """Apply a batch. Numbers must rise; a batch that was stopped or done may be applied again."""
-        upcoming = self._changes.next_version()
-        if batch_no < upcoming:
-            return
-        self._versions.append(dedupe_latest(deliveries), batch_no)
-        arrived = self._versions.appended(batch_no)
-        movements = arrived.withColumn("entries", F.lit(1))
-        if upcoming:
-            movements = _movements(self._versions.lookup(arrived, before=batch_no), arrived)
-        signed = counted_entries(movements).withColumn("value", F.col("entries") * F.col("value"))
-        self._subtotals.append(_add_up(signed), batch_no)
+        """Apply a batch. Numbers must rise; a batch that was stopped or done may be applied again.
+
+        Once its versions are stored, a batch takes effect even if its run stops: the next one completes it.
+        """
+        if (upcoming := self._versions.next_batch()) > self._changes.next_batch():
+            self._complete(upcoming - 1)
+        if self._versions.append(dedupe_latest(deliveries), batch_no):
+            self._complete(batch_no)
 
-        affected = self._subtotals.appended(batch_no)
-        if upcoming:
-            figures = summarize_activity(_add_up(self._subtotals.lookup(affected)))
-            changes = activity_changes(_standing(self._changes.lookup(affected)), figures)
-        else:
-            changes = summarize_activity(affected).withColumn("change", F.lit("inserted"))
-        self._changes.append(changes.withColumn("batch_no", F.lit(batch_no).cast(LONG)), batch_no, _last_changes)
-        # Only now, because a batch that is applied again needs the tables as they were before it.
-        self._versions.compact(dedupe_latest)
-        self._subtotals.compact(_add_up)
-
-
-def _movements(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each version that takes effect, as 1 more of the `entries`, and the one that it replaces, as 1 less."""
-    rivals = known.withColumn("was_known", F.lit(True)).unionByName(arrived.withColumn("was_known", F.lit(False)))
-    contest = rivals.groupBy("txn_id").agg(
-        latest_version(VERSION_COLUMNS, among=F.col("was_known")).alias("old"),
-        latest_version(VERSION_COLUMNS).alias("new"),
-    )
-    old, new = F.col("old"), F.col("new")
-    both = F.array(old.withField("entries", F.lit(-1)), new.withField("entries", F.lit(1)))
-    return contest.where(~old.eqNullSafe(new)).select(F.inline(F.array_compact(both)))
+    def _complete(self, batch_no: int) -> None:
+        signed = counted_entries(self._movements(batch_no)).withColumn("value", F.col("entries") * F.col("value"))
+        self._subtotals.append(_add_up(signed), batch_no)
+        self._changes.append(self._effects(batch_no), batch_no)
+
+    def _movements(self, batch_no: int) -> DataFrame:
+        """Each version that takes effect, as 1 more of the `entries`, and the one that it replaces, as 1 less."""
+        arrived = _rows_of(self._versions, batch_no)
+        if not self._changes.exists():
+            return arrived.withColumn("entries", F.lit(1))
+        contest = self._versions.matching(arrived).groupBy("txn_id").agg(
+            latest_version(VERSION_COLUMNS, among=F.col(BATCH) < batch_no).alias("old"),
+            latest_version(VERSION_COLUMNS).alias("new"),
+        )
+        old, new = F.col("old"), F.col("new")
+        both = F.array(old.withField("entries", F.lit(-1)), new.withField("entries", F.lit(1)))
+        return contest.where(~old.eqNullSafe(new)).select(F.inline(F.array_compact(both)))
+
+    def _effects(self, batch_no: int) -> DataFrame:
+        """How the summary of the positions whose subtotals a batch has changed differs from the stored one."""
+        affected = _rows_of(self._subtotals, batch_no)
+        if not self._changes.exists():
+            return summarize_activity(affected).withColumn("change", F.lit("inserted"))
+        figures = summarize_activity(_add_up(self._subtotals.matching(affected)))
+        return activity_changes(_standing(self._changes.matching(affected)), figures)
+
+
+def _rows_of(table: BucketedTable, batch_no: int) -> DataFrame:
+    return table.read().where(F.col(BATCH) == batch_no).drop(BATCH)
 
 
 def _add_up(subtotals: DataFrame) -> DataFrame:
@@ -95,12 +99,9 @@ def _add_up(subtotals: DataFrame) -> DataFrame:
     return sums.where("entries != 0 OR value != 0")
 
 
-def _last_changes(changes: DataFrame) -> DataFrame:
-    return first_per_key(changes, POSITION, [F.desc("batch_no")])
-
-
 def _standing(changes: DataFrame) -> DataFrame:
-    return _last_changes(changes).where(F.col("change") != "deleted").drop("change", "batch_no")
+    latest = first_per_key(changes, POSITION, [F.desc(BATCH)])
+    return latest.where(F.col("change") != "deleted").drop("change", BATCH)
 
 
 def backfill_activity(deliveries: DataFrame, days: Sequence[date], root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from fundtally.functions.instructions import has_ids
 from fundtally.functions.money import total
 from fundtally.operators.funding import HELD_AMOUNTS
 from fundtally.schemas import DATE, LONG, POSITION, TEXT, TOTAL, schema_of
-from fundtally.sinks.tables import StoredTable
+from fundtally.sinks.tables import current_table, replace_table
 
 _FIGURES = schema_of(
     owner_id=LONG, entity_id=LONG, snapshot_date=DATE, **dict.fromkeys(HELD_AMOUNTS, TOTAL), action=TEXT
@@ -16,7 +16,7 @@ _FIGURES = schema_of(
 
 def open_figures(holdings: DataFrame, root: str) -> None:
     """Start the table under `root` from a past snapshot, unless it has been started."""
-    if not StoredTable(holdings.sparkSession, root, _FIGURES).exists():
+    if current_table(holdings.sparkSession, root, _FIGURES).isEmpty():
         merge_holdings(holdings, root)
 
 
@@ -25,12 +25,12 @@ def merge_holdings(holdings: DataFrame, root: str) -> DataFrame:
 
     A position's new figures replace its old ones. Positions that the holdings leave out carry on.
     """
-    table = StoredTable(holdings.sparkSession, root, _FIGURES)
+    stored = current_table(holdings.sparkSession, root, _FIGURES)
     arriving = holdings.where(has_ids()).groupBy(*POSITION).agg(
         F.max("snapshot_date").alias("snapshot_date"), *[total(name).alias(name) for name in HELD_AMOUNTS]
     )
     figures = F.struct("snapshot_date", *HELD_AMOUNTS)
-    both = table.read().select(*POSITION, figures.alias("old")).join(
+    both = stored.select(*POSITION, figures.alias("old")).join(
         arriving.select(*POSITION, figures.alias("new")), POSITION, "full"
     )
     old, new = F.col("old"), F.col("new")
@@ -41,4 +41,4 @@ def merge_holdings(holdings: DataFrame, root: str) -> DataFrame:
         .otherwise("updated")
     )
     merged = both.select(*POSITION, F.coalesce(new, old).alias("figures"), action.alias("action"))
-    return table.replace(merged.select(*POSITION, "figures.*", "action"))
+    return replace_table(merged.select(*POSITION, "figures.*", "action"), root)

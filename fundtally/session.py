@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # The JVM never compiles a longer method, which typing many columns in one step can generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A JSON object may repeat a key, of which the last counts. Spark would refuse the whole document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream state never expires here, so it belongs on disk and is checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -109,6 +112,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors until the block ends. Unlike `materialize`, it leaves nothing behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps together, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

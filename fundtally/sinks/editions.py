@@ -1,21 +1,24 @@
 """Publishing by marker, so that readers see an output completely or not at all.
 
-Every attempt to write an edition gets a new folder, `<root>/<key>=<label>/attempt=<id>`. It counts
-only once it holds the seal, a small file that is written last. A run that stops half way leaves an
-unsealed folder that nobody reads, and the edition before it stays intact. Nothing is overwritten,
-so this needs no atomic rename of folders and works on object stores too.
+Every attempt to write an edition gets a new folder, `<root>/<key>=<label>/attempt=<id>`. It counts only once
+the label's one seal, `_PUBLISHED`, names it. A run that stops half way leaves a folder that nobody reads, and
+nothing is ever overwritten.
+
+Of runs that write the same label at the same time, the first to seal it stands. The others remove what they
+wrote and fail. That rests on renaming the seal in one step, as HDFS and local disks do. On an object store that
+cannot, readers still see whole editions, but each output should be left to one run at a time.
 
 An edition that has been replaced is retired once its successor is sealed. A run removes only what it has
 written itself. What earlier runs have left is listed by `superseded_folders`, for its owner to remove.
-
-Different labels may be written at the same time, but each should be by only one run. A run that
-finds its label taken when it comes to seal gives up; that is a safety net, not a lock.
 """
 
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtally.errors import ConcurrentRunError, CorruptTableError, NoInputError
-from fundtally.files import Files
+from fundtally.files import CLAIMED_VALUE, Files
 from fundtally.schemas import no_rows
 
 _SEAL = "_PUBLISHED"
@@ -40,7 +43,7 @@ class Edition(NamedTuple):
 
 
 class Editions:
-    """The outputs kept under one root, each filed under a label such as a day or a version."""
+    """The outputs kept under one root, each filed under a label such as a day or a batch."""
 
     def __init__(self, spark: SparkSession, root: str, key: str):
         self.spark = spark
@@ -53,18 +56,18 @@ class Editions:
         for name in self._files.names_in(self.root):
             if not name.startswith((f"{self.key}=", "_", ".")):
                 raise CorruptTableError(f"{self.root} holds something that was not published there: {name}")
-        seals = self._files.matching(self.root, f"{self.key}=*/attempt=*/{_SEAL}.*")
-        return {edition.label: edition for edition in sorted(map(self._sealed_by, seals))}
-
-    def attempts(self) -> list[str]:
-        """The folders of all editions, complete or not."""
+        seals = self._files.matching(self.root, f"{self.key}=*/{_SEAL}/{CLAIMED_VALUE}")
+        by_label = groupby(sorted(map(self._sealed_by, seals)), attrgetter("label"))
+        return {label: next(editions) for label, editions in by_label}
+
+    def unused_folders(self, only_latest: bool) -> list[str]:
+        """The attempts that were never sealed and, if only the latest label counts, the folders of the others."""
+        published = list(self.published().values())
+        replaced = {posixpath.dirname(edition.folder) for edition in published[:-1] if only_latest}
         found = self._files.matching(self.root, f"{self.key}=*/attempt=*")
-        return ["/".join([self.root, *path.split("/")[-2:]]) for path in sorted(found)]
-
-    def sealed(self, label: str) -> Edition | None:
-        """The complete edition of one label, found without listing the others."""
-        seals = self._files.matching(f"{self.root}/{self.key}={label}", f"attempt=*/{_SEAL}.*")
-        return max(map(self._sealed_by, seals), default=None)
+        attempts = {"/".join([self.root, *path.split("/")[-2:]]) for path in found}
+        unsealed = attempts - {edition.folder for edition in published}
+        return sorted(replaced | {folder for folder in unsealed if posixpath.dirname(folder) not in replaced})
 
     def current_folder(self) -> str:
         """The folder of the edition with the greatest label."""
@@ -85,17 +88,17 @@ class Editions:
         self._seal(label, folder)
 
     @contextmanager
-    def replacing(self) -> Iterator[str]:
-        """`publishing` under the next number, and then retiring all earlier editions."""
+    def replacing(self, spared: int = 0) -> Iterator[str]:
+        """`publishing` under the next number, and then retiring the earlier editions but for the last `spared`."""
         earlier = self.published()
         with self.publishing(f"{int(max(earlier, default=0)) + 1:010d}") as folder:
             yield folder
-        self.retire(earlier.values())
+        self.retire(list(reversed(earlier.values()))[spared:])
 
     def retire(self, editions: Iterable[Edition]) -> None:
         """Remove those of some superseded editions that this run has written."""
         for edition in editions:
-            if self._files.remove_own(edition.folder):
+            if self._files.remove_own(self._seal_of(edition.label)) and self._files.remove_own(edition.folder):
                 logger.info("Retired %s", edition.folder)
 
     def publish_partitions(self, rows: DataFrame, labels: Sequence[str]) -> None:
@@ -103,6 +106,7 @@ class Editions:
         attempt = f"run{uuid.uuid4().hex}"
         rows.withColumn("attempt", F.lit(attempt)).write.partitionBy(self.key, "attempt").parquet(self.root, "append")
         for label in labels:
+            self._files.make_folder(self._folder(label, attempt))
             self._seal(label, self._folder(label, attempt))
 
     def verified(self, edition: Edition) -> str:
@@ -129,14 +133,19 @@ class Editions:
     def _folder(self, label: str, attempt: str) -> str:
         return f"{self.root}/{self.key}={label}/attempt={attempt}"
 
+    def _seal_of(self, label: str) -> str:
+        return f"{self.root}/{self.key}={label}/{_SEAL}"
+
     def _seal(self, label: str, folder: str) -> None:
-        """The seal is empty, so it appears at once, and its name records the size of the edition."""
-        if self.sealed(label):
-            raise ConcurrentRunError(f"Another run has published {self.key}={label} under {self.root}.")
+        """The seal's value is the attempt and its size."""
         size = self._files.bytes_in(folder)
-        self._files.touch(f"{folder}/{_SEAL}.{size}")
+        value = f"{folder.rpartition('=')[2]}.{size}"
+        if self._files.claim(self._seal_of(label), value) != value:
+            self._files.remove_own(folder)
+            raise ConcurrentRunError(f"Another run has published {self.key}={label} under {self.root}.")
         logger.info("Published %s (%d bytes)", folder, size)
 
     def _sealed_by(self, seal: str) -> Edition:
-        label, attempt = (part.partition("=")[2] for part in seal.split("/")[-3:-1])
-        return Edition(label, self._folder(label, attempt), int(seal.rpartition(".")[2]))
+        *_, labelled, _, value = seal.split("/")
+        label, (attempt, size) = labelled.partition("=")[2], value.split(".")
+        return Edition(label, self._folder(label, attempt), int(size))

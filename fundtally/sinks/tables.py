@@ -1,206 +1,151 @@
-"""Parquet tables that survive stopped and repeated runs."""
+"""The Parquet tables that jobs keep: those that are replaced whole, and those that grow by a partition per batch.
 
-from collections.abc import Callable, Collection, Sequence
+Either way Spark writes a new folder, which counts once it is sealed. So a stopped run changes nothing.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+import uuid
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtally.errors import NoInputError
 from fundtally.files import Files
-from fundtally.operators.keyed import keep_matching
-from fundtally.schemas import INT, schema_of
-from fundtally.sinks.editions import Edition, Editions
+from fundtally.schemas import LONG, no_rows, schema_of
+from fundtally.session import shuffle_tasks
+from fundtally.sinks.editions import Editions
+
+BATCH = "batch"
+EDITION = "edition"
+
+
+def replace_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store the rows as the table at `root` and return them as stored. They may derive from what it held.
+
+    The edition that they replace is left to its running readers until the next replacement.
+    """
+    with Editions(rows.sparkSession, root, EDITION).replacing(spared=1) as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    return current_table(rows.sparkSession, root, rows.schema)
 
-# A table that consists of this many editions is due for compaction.
-COMPACTION_THRESHOLD = 16
-KEY_BUCKETS = 1_024
 
-_KEY = "table_versions"
-# The keys of the outputs in which each edition replaces the one before. Dated ones all stay.
-_REPLACED_KEYS = ("export", "delivery")
+def current_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """What `replace_table` last stored at `root`. An absent table is empty."""
+    editions = Editions(spark, root, EDITION)
+    return editions.read(list(editions.published().values())[-1:], schema)
 
-Merge = Callable[[DataFrame], DataFrame]
 
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the table of either kind that a job keeps at `root`, for readers who do not know its schema."""
+    grows = bool(Files(spark, root).matching(root, f"{BATCH}=*"))
+    editions = Editions(spark, root, BATCH if grows else EDITION)
+    published = list(editions.published().values())
+    return editions.read_as_stored(published if grows else published[-1:]).drop(EDITION)
 
-class StoredTable:
-    """A table whose writes are numbered versions, each of which happens completely or not at all.
 
-    Every edition is labelled with the versions that it stands for: an append with its own, a
-    replacement with all so far. Readers take the editions that no later one stands in for. The others
-    are left to running readers until the next replacement or compaction, and are retired then.
+class BatchTable:
+    """A table that is partitioned by `batch` and only ever gains partitions.
 
-    A write that names its version happens once, however often it is repeated. Streams pass their
-    batch number for that.
+    A write that names its batch happens once, however often it is repeated. Streams pass their batch number.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()):
-        self.schema = schema
-        self._partition_by = list(partition_by)
-        self._editions = Editions(spark, root, _KEY)
+        self._spark = spark
+        self._columns = schema.names
+        self._schema = schema_of(**{field.name: field.dataType for field in schema}, **{BATCH: LONG})
+        self._partition_by = partition_by
+        self._batches = Editions(spark, root, BATCH)
 
     def exists(self) -> bool:
-        """Whether any write has been completed."""
-        return self.next_version() > 0
+        """Whether any batch has been stored."""
+        return self.next_batch() > 0
 
-    def next_version(self) -> int:
-        """The number that the next write gets."""
-        return _next_version(self._listing())
+    def next_batch(self) -> int:
+        """The least number that a new batch can have."""
+        return max(map(int, self._batches.published()), default=-1) + 1
 
     def verify(self) -> None:
         """Raise CorruptTableError unless the table's files are still those that were sealed."""
-        for edition in _in_use(self._listing()):
-            self._editions.verified(edition)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the table, now or as they were before a version. An absent table is empty."""
-        return self._editions.read(_in_use(self._listing(), before), self.schema)
-
-    def merged(self, merge: Merge) -> DataFrame:
-        """What `merge` makes of the rows, where every write has been merged already. One alone needs no shuffle."""
-        in_use = _in_use(self._listing())
-        rows = self._editions.read(in_use, self.schema)
-        return merge(rows) if len(in_use) > 1 else rows
-
-    def appended(self, version: int) -> DataFrame:
-        """The rows that one version added."""
-        edition = self._editions.sealed(_label(version, version))
-        if edition is None:
-            raise NoInputError(f"{self._editions.root} holds no append numbered {version}.")
-        return self._editions.read([edition], self.schema)
-
-    def append(self, rows: DataFrame, version: int | None = None, merge: Merge | None = None) -> bool:
-        """Add rows, unless the version given has been written already, and say so. With `merge`, then `compact`."""
-        listing = self._listing()
-        version = _next_version(listing) if version is None else version
-        is_new = version >= _next_version(listing)
-        if is_new:
-            listing.append(self._write(rows, version, version))
-        if merge:
-            self._compact(merge, listing)
-        return is_new
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table and return them as stored. They may derive from the table."""
-        listing = self._listing()
-        edition = self._write(rows, 0, _next_version(listing))
-        self._retire_unused(listing)
-        return self._editions.read([edition], self.schema)
-
-    def compact(self, merge: Merge) -> None:
-        """Once many appends have piled up, store what the latest ones amount to, so that reads stay cheap.
-
-        An older edition is included only when the newer ones outweigh it, so a large table is not
-        rewritten for the sake of a few small batches.
-        """
-        self._compact(merge, self._listing())
-
-    def _compact(self, merge: Merge, listing: list[Edition]) -> None:
-        older = _in_use(listing)
-        if len(older) < COMPACTION_THRESHOLD:
-            return
-        newer = [older.pop(), older.pop()]
-        while older and older[-1].size <= sum(edition.size for edition in newer):
-            newer.append(older.pop())
-        self._write(merge(self._editions.read(newer, self.schema)), _versions(newer[-1])[0], _versions(newer[0])[-1])
-        self._retire_unused(listing)
+        for batch in self._batches.published().values():
+            self._batches.verified(batch)
 
-    def _listing(self) -> list[Edition]:
-        return list(self._editions.published().values())
+    def read(self) -> DataFrame:
+        """The rows stored so far, each with its `batch`. An absent table is empty."""
+        return self._batches.read(list(self._batches.published().values()), self._schema)
 
-    def _retire_unused(self, listing: list[Edition]) -> None:
-        self._editions.retire(set(listing) - set(_in_use(listing)))
+    def append(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Add the rows as a batch, unless the table has got that far already, and say whether they were added."""
+        upcoming = self.next_batch()
+        if batch is not None and batch < upcoming:
+            return False
+        with self._batches.publishing(f"{upcoming if batch is None else batch:010d}") as folder:
+            self._write(rows.select(self._columns), folder)
+        return True
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(*self._partition_by).parquet(folder)
 
-    def _write(self, rows: DataFrame, first_version: int, last_version: int) -> Edition:
-        label = _label(first_version, last_version)
-        with self._editions.publishing(label) as folder:
-            self._arranged(rows).write.partitionBy(*self._partition_by).parquet(folder)
-        return self._editions.sealed(label)
 
+class BucketedTable(BatchTable):
+    """A BatchTable that Spark buckets by some keys, so that windows, groups and joins on them need no shuffle.
 
-class KeyedTable(StoredTable):
-    """A table in which the rows of given keys are found without reading the others.
-
-    Each file is sorted by a hash bucket of the key, so Parquet's statistics let a scan skip the row groups
-    and pages of the buckets that are not asked for.
+    It is an external table of the session's catalog, where it is declared when it is first read. So it needs no
+    metastore, and dropping it loses nothing. It has as many buckets as the session that wrote its first batch had
+    shuffle partitions. A bucket is one task's work, so a batch should hold few rows per key.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, root, schema)
-        self._keys = keys
-
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows, now or before a version, whose key occurs in the other table."""
-        buckets = [str(number) for (number,) in wanted.select(self._bucket()).distinct().collect()]
-        as_stored = StructType([*self.schema, *schema_of(_bucket=INT)])
-        rows = self._editions.read(_in_use(self._listing(), before), as_stored)
-        near = rows.where(f"_bucket IN ({', '.join(buckets)})" if buckets else "false").drop("_bucket")
-        return keep_matching(near, wanted, self._keys)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self._keys), KEY_BUCKETS).alias("_bucket")
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self._bucket()).sortWithinPartitions("_bucket")
-
-
-def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the table that a job keeps at `root`, for readers who do not know its schema."""
-    editions = Editions(spark, root, _KEY)
-    return editions.read_as_stored(_in_use(editions.published().values())).drop(_KEY, "_bucket")
-
-
-def superseded_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders of any one output that new readers do not use: replaced editions, and attempts never sealed.
-
-    Their owner may remove them while no job is writing to that output.
-    """
-    keys = [name.partition("=")[0] for name in Files(spark, root).names_in(root) if "=" in name]
-    editions = Editions(spark, root, min(keys, default=_KEY))
-    in_use = list(editions.published().values())
-    if editions.key == _KEY:
-        in_use = _in_use(in_use)
-    elif editions.key in _REPLACED_KEYS:
-        in_use = in_use[-1:]
-    return sorted(set(editions.attempts()) - {edition.folder for edition in in_use})
-
-
-def replace_table(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the rows as the table at `root`, in place of what it held, and return them as stored."""
-    return StoredTable(rows.sparkSession, root, rows.schema, partition_by).replace(rows)
-
-
-def append_table(rows: DataFrame, root: str, version: int | None = None) -> None:
-    """Add the rows to the table at `root`, in which no row ever replaces another."""
-    StoredTable(rows.sparkSession, root, rows.schema).append(rows, version, in_fewer_files)
-
-
-def in_fewer_files(rows: DataFrame) -> DataFrame:
-    """The `merge` for tables in which no row ever replaces another."""
-    return rows.hint("rebalance")
-
-
-def _next_version(editions: Collection[Edition]) -> int:
-    return max((_versions(edition).stop for edition in editions), default=0)
-
-
-def _in_use(editions: Collection[Edition], before: int | None = None) -> list[Edition]:
-    """From the newest edition backwards, skip whatever the editions taken so far stand for."""
-    in_use = []
-    for edition in sorted(editions, key=lambda each: (-_versions(each).stop, each.label)):
-        if before is None or _versions(edition).stop <= before:
-            in_use.insert(0, edition)
-            before = _versions(edition).start
-    return in_use
-
-
-def _label(first_version: int, last_version: int) -> str:
-    return f"{first_version:08d}-{last_version:08d}"
-
-
-def _versions(edition: Edition) -> range:
-    first, last = map(int, edition.label.split("-"))
-    return range(first, last + 1)
+        self._keys = list(keys)
+        self._files = Files(spark, root)
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets, which is fixed from the first time that anybody asks."""
+        wanted = min(shuffle_tasks(self._spark), int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        return int(self._files.claim(f"{self._batches.root}/_BUCKETS", str(wanted)))
+
+    def read(self) -> DataFrame:
+        """The rows stored so far, each with its `batch`. An absent table is empty."""
+        folders = {int(label): self._batches.verified(batch) for label, batch in self._batches.published().items()}
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        # The catalog is consulted only when the rows are computed, by which time it may know of later batches.
+        return self._spark.table(self._declare(folders)).where(F.col(BATCH) <= max(folders))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in a smaller table, and any with a null key. Only that table is shuffled.
+
+        A join that matched null with null would not be on the keys themselves, and could not use the buckets.
+        """
+        keys = wanted.select(self._keys).distinct().repartition(self.buckets, *self._keys)
+        rows = self.read().join(keys.withColumn("_wanted", F.lit(True)).hint("shuffle_hash"), self._keys, "left")
+        return rows.where(F.greatest("_wanted", *map(F.isnull, self._keys))).drop("_wanted")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Spark writes buckets only into a table. A passing one keeps the batch from readers until it is sealed."""
+        staging = f"fundtally_staging_{uuid.uuid4().hex}"
+        writer = rows.repartition(self.buckets, *self._keys).write.bucketBy(self.buckets, *self._keys)
+        writer.sortBy(*self._keys).saveAsTable(staging, "parquet", path=self._files.qualified(folder))
+        self._spark.sql(f"DROP TABLE {staging}")
+
+    def _declare(self, folders: dict[int, str]) -> str:
+        """Enter the table and its sealed batches in the catalog, and give its name there."""
+
+        def location(folder: str) -> str:
+            escaped = self._files.qualified(folder).replace("\\", "\\\\").replace("'", "\\'")
+            return f"LOCATION '{escaped}'"
+
+        # The first batch's folder is unique, so a table that is started anew at the same place gets another name.
+        name = f"fundtally_{hashlib.sha256(location(folders[min(folders)]).encode()).hexdigest()[:32]}"
+        keys = ", ".join(self._keys)
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._schema.toDDL()}) "
+            f"USING parquet OPTIONS (ignoreCorruptFiles false) PARTITIONED BY ({BATCH}) "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS {location(self._batches.root)}"
+        )
+        partitions = [f"PARTITION ({BATCH} = {batch}) {location(folder)}" for batch, folder in folders.items()]
+        self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        return name

@@ -41,12 +41,16 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
 
     An export's id also depends on its bytes, so a file that is repaired or extended counts as a new one, and one
     that is merely copied does not. `landing` sorts them by day, then by time of modification, then by name.
+
+    The `stamp` is a hash of a file's place, length and time of modification. It comes from the listing of the
+    folder, so neither reading it nor filtering on it opens a file.
     """
     day_number = F.unix_date("export_date").cast(LONG)
     file_id = F.shiftleft(day_number, _HASH_BITS) + F.shiftrightunsigned(F.xxhash64("path", "content"), 64 - _HASH_BITS)
     landing = F.format_string("%06d %015d %s", day_number, F.unix_millis("modificationTime"), "path")
-    files = _files(spark, folder, "xlsx", "export_date")
-    return files.withColumn("file_id", file_id).select(*LEDGER_EXPORTS.names, landing.alias("landing"))
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = _files(spark, folder, "xlsx", "export_date").withColumn("file_id", file_id)
+    return files.select(*LEDGER_EXPORTS.names, landing.alias("landing"), stamp.alias("stamp"))
 
 
 def response_files(spark: SparkSession, folder: str) -> DataFrame:

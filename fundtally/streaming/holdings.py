@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.money import total
 from fundtally.operators.funding import HELD_AMOUNTS
-from fundtally.operators.keyed import keep_matching
-from fundtally.session import materialize, side_by_side
-from fundtally.sinks.tables import StoredTable, append_table
+from fundtally.plans.intake import add_to_quarantine
+from fundtally.session import cached
+from fundtally.sinks.tables import BATCH, BatchTable
 from fundtally.sources.holdings_responses import (
     HOLDING_ROWS,
     malformed,
+    newest_of_stored,
     newest_results,
     parse_responses,
     prepare_holdings,
@@ -19,13 +20,14 @@ from fundtally.sources.holdings_responses import (
 from fundtally.streaming.jobs import StreamJob
 
 
-def _table(spark: SparkSession, root: str) -> StoredTable:
+def _table(spark: SparkSession, root: str) -> BatchTable:
     """Each stored result has a row without `child_no`, so that even an empty one replaces the last."""
-    return StoredTable(spark, f"{root}/table", HOLDING_ROWS)
+    return BatchTable(spark, f"{root}/table", HOLDING_ROWS)
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    return keep_matching(rows, newest_results(rows.where(F.col("child_no").isNull())), ["response_id"])
+    in_force = newest_results(rows.where(F.col("child_no").isNull()))
+    return rows.join(in_force, [BATCH, "response_id"], "left_semi").drop(BATCH)
 
 
 def streamed_holdings(spark: SparkSession, root: str) -> DataFrame:
@@ -38,14 +40,11 @@ def portfolio_snapshots(responses: DataFrame, root: str) -> StreamJob:
     table = _table(responses.sparkSession, root)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        parsed = materialize(parse_responses(batch))
-        newest = newest_results(results(parsed))
-        rows = prepare_holdings(newest).unionByName(newest.drop("children"), allowMissingColumns=True)
-        side_by_side(
-            batch.sparkSession,
-            lambda: table.append(rows, batch_no, _newest),
-            lambda: append_table(malformed(parsed), f"{root}/quarantine", batch_no),
-        )
+        with cached(parse_responses(batch)) as parsed:
+            newest = newest_of_stored(results(parsed))
+            rows = prepare_holdings(newest).unionByName(newest.drop("children"), allowMissingColumns=True)
+            table.append(rows, batch_no)
+            add_to_quarantine(malformed(parsed), root, batch_no)
 
     def portfolio_totals() -> DataFrame:
         return _newest(table.read()).groupBy("portfolio_id", "response_id", "snapshot_date").agg(

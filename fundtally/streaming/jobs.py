@@ -14,10 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fundtally.files import Files, as_pattern
+from fundtally.operators.keyed import first_per_key
 from fundtally.schemas import no_rows
 from fundtally.session import apply_job_settings
 from fundtally.sinks.editions import Editions
-from fundtally.sinks.tables import StoredTable
+from fundtally.sinks.tables import BATCH, BatchTable, BucketedTable
 
 # A batch takes up to this much input for each core, so a long backlog is worked off in steps.
 BATCH_BYTES_PER_CORE = 128 << 20
@@ -42,14 +43,13 @@ class StreamJob:
         return self.table()
 
 
-def watch_table(spark: SparkSession, path: str, schema: StructType, **limits: int | None) -> DataFrame:
+def watch_table(spark: SparkSession, path: str, schema: StructType, **limits: int) -> DataFrame:
     """A Parquet table as a stream: first the files that it has, then those that land in its folder.
 
     `limits` are Spark's options for the size of a batch, in place of BATCH_BYTES_PER_CORE.
     """
     limits = limits or {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    reader = apply_job_settings(spark).readStream.schema(schema)
-    reader = reader.options(**{name: limit for name, limit in limits.items() if limit is not None})
+    reader = apply_job_settings(spark).readStream.schema(schema).options(**limits)
     # By default Spark skips a file whose timestamp is a week behind the newest one that it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # A stream cannot be given the path of a single file, but it can be given a pattern for it.
@@ -87,21 +87,31 @@ def first_sightings(stream: DataFrame, kept: Sequence[str]) -> DataFrame:
     return seen.where("is_new").select(*kept)
 
 
-def merging(stream: DataFrame, root: str, merge: Callable[[DataFrame], DataFrame]) -> StreamJob:
-    """Keep a table of what `merge` makes of the whole stream, such as the latest row or the sum per key.
-
-    `merge` must accept its own results as input. A batch then stores only what its own rows amount
-    to, at a cost that does not grow with the table, and compaction and readers merge the rest.
-    """
-    spark = stream.sparkSession
-    table = StoredTable(spark, f"{root}/table", merge(no_rows(spark, stream.schema)).schema)
+def storing(
+    stream: DataFrame, table: BatchTable, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> DataStreamWriter:
+    """Run a stateful stream in update mode, and append what `prepare` makes of each batch to a table, once."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        if not table.append(merge(batch), batch_no, merge):
+        if not table.append(prepare(batch), batch_no):
             # The rows are stored already, but Spark commits a batch's state only as it is read.
             batch.write.format("noop").mode("append").save()
 
-    return StreamJob(stream.writeStream.outputMode("update").foreachBatch(store), root, lambda: table.merged(merge))
+    return stream.writeStream.outputMode("update").foreachBatch(store)
+
+
+def updating(aggregated: DataFrame, keys: Sequence[str], root: str) -> StreamJob:
+    """Keep the result of a streaming aggregation as a table.
+
+    Spark's state store holds the row of each key, and gives out those that a batch has touched. They become a
+    partition of a table that is bucketed by the keys, from which the latest of each is read without a shuffle.
+    """
+    table = BucketedTable(aggregated.sparkSession, f"{root}/table", aggregated.schema, keys)
+
+    def current() -> DataFrame:
+        return first_per_key(table.read(), keys, [F.desc(BATCH)]).drop(BATCH)
+
+    return StreamJob(storing(aggregated, table), root, current)
 
 
 def appending(rows: DataFrame, root: str) -> StreamJob:

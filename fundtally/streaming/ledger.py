@@ -1,28 +1,32 @@
 """Streams of ledger rows and ledger workbooks."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.entries import latest_version
 from fundtally.functions.money import total
-from fundtally.operators.ledger import LOOKBACK_DAYS, dedupe_latest
+from fundtally.operators.ledger import LOOKBACK_DAYS
 from fundtally.plans.activity_store import ActivityStore
-from fundtally.plans.intake import file_quarantine, unusable_files
-from fundtally.schemas import ENTRY_COLUMNS, ENTRY_TYPES, INT, LONG, VERSION_COLUMNS, schema_of
-from fundtally.session import materialize, side_by_side
-from fundtally.sinks.tables import StoredTable, in_fewer_files
+from fundtally.plans.intake import add_to_quarantine, unusable_files
+from fundtally.schemas import DATE, ENTRY_COLUMNS, ENTRY_TYPES, INT, LONG, TEXT, TOTAL, VERSION_COLUMNS, schema_of
+from fundtally.session import cached
+from fundtally.sinks.tables import BatchTable, BucketedTable
 from fundtally.sources.ledger_exports import EXPORT_ARRIVAL, audit_exports, export_rows
 from fundtally.sources.workbooks import scan_workbooks
-from fundtally.streaming.jobs import StreamJob, first_sightings, merging
+from fundtally.streaming.jobs import StreamJob, first_sightings, storing, updating
 
 _EXPORTED = schema_of(**ENTRY_TYPES, file_id=LONG, row_no=INT, deliveries=LONG)
+_VOLUMES = schema_of(trade_date=DATE, type=TEXT, versions=LONG, gross_value=TOTAL)
 
 
 def latest_transactions(deliveries: DataFrame, root: str) -> StreamJob:
-    """Keep the current version of every transaction. The table is all the state that this needs."""
-    return merging(deliveries.select(*ENTRY_COLUMNS, "src_order"), root, dedupe_latest)
+    """Keep the current version of every transaction.
+
+    The state is that one version per id. It is chosen in the reading tasks first, so a much repeated id, or the
+    missing one, sends a single row from each.
+    """
+    latest = deliveries.groupBy("txn_id").agg(latest_version([*VERSION_COLUMNS, "src_order"]).alias("current"))
+    return updating(latest.select("txn_id", "current.*"), ["txn_id"], root)
 
 
 def position_activity(deliveries: DataFrame, root: str) -> StreamJob:
@@ -31,25 +35,25 @@ def position_activity(deliveries: DataFrame, root: str) -> StreamJob:
     return StreamJob(deliveries.writeStream.foreachBatch(store.apply), root, store.summary)
 
 
+def _latest_exported(rows: DataFrame) -> DataFrame:
+    current = latest_version([*VERSION_COLUMNS, *EXPORT_ARRIVAL], EXPORT_ARRIVAL).alias("current")
+    transactions = rows.groupBy("txn_id").agg(current, F.sum("deliveries").alias("deliveries"))
+    return transactions.select("txn_id", "current.*", "deliveries")
+
+
 def exported_transactions(files: DataFrame, root: str) -> StreamJob:
-    """Upsert the rows of ledger workbooks as they land, and quarantine the unusable files."""
-    table = StoredTable(files.sparkSession, f"{root}/table", _EXPORTED)
-    quarantine = file_quarantine(files, root)
+    """Upsert the rows of ledger workbooks as they land, and quarantine the unusable files.
 
-    def merge(rows: DataFrame) -> DataFrame:
-        current = latest_version([*VERSION_COLUMNS, *EXPORT_ARRIVAL], EXPORT_ARRIVAL).alias("current")
-        merged = rows.groupBy("txn_id").agg(current, F.sum("deliveries").alias("deliveries"))
-        return merged.select("txn_id", "current.*", "deliveries")
+    Both come from unpacking each file once, so this is done batch by batch and not by a streaming aggregation.
+    """
+    table = BucketedTable(files.sparkSession, f"{root}/table", _EXPORTED, ["txn_id"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        blocks = materialize(scan_workbooks(batch))
-        side_by_side(
-            batch.sparkSession,
-            lambda: table.append(merge(export_rows(blocks).withColumn("deliveries", F.lit(1))), batch_no, merge),
-            lambda: quarantine.append(unusable_files(batch, audit_exports(blocks)), batch_no, in_fewer_files),
-        )
+        with cached(scan_workbooks(batch)) as blocks:
+            table.append(_latest_exported(export_rows(blocks).withColumn("deliveries", F.lit(1))), batch_no)
+            add_to_quarantine(unusable_files(batch, audit_exports(blocks)), root, batch_no)
 
-    return StreamJob(files.writeStream.foreachBatch(store), root, lambda: table.merged(merge))
+    return StreamJob(files.writeStream.foreachBatch(store), root, lambda: _latest_exported(table.read()))
 
 
 def _sum_volumes(rows: DataFrame, day_column: str = "trade_date") -> DataFrame:
@@ -64,14 +68,11 @@ def lookback_volumes(deliveries: DataFrame, root: str, days: int = LOOKBACK_DAYS
     """
     dated = deliveries.where(F.col("trade_date").isNotNull()).select(ENTRY_COLUMNS)
     versions = first_sightings(dated, ["trade_date", "type", "value"])
-    daily = merging(
-        versions.select("trade_date", "type", F.lit(1).alias("versions"), F.abs("value").alias("gross_value")),
-        root,
-        _sum_volumes,
-    )
+    counted = versions.select("trade_date", "type", F.lit(1).alias("versions"), F.abs("value").alias("gross_value"))
+    daily = BatchTable(deliveries.sparkSession, f"{root}/table", _VOLUMES)
 
     def periods() -> DataFrame:
         window_ends = F.sequence("trade_date", F.date_add("trade_date", days))
-        return _sum_volumes(daily.table().withColumn("window_end", F.explode(window_ends)), "window_end")
+        return _sum_volumes(daily.read().withColumn("window_end", F.explode(window_ends)), "window_end")
 
-    return replace(daily, table=periods)
+    return StreamJob(storing(counted, daily, _sum_volumes), root, periods)

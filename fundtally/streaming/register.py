@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from fundtally.files import Files
 from fundtally.functions.entries import PAYMENT_TYPES
 from fundtally.functions.instructions import has_ids, is_buy
-from fundtally.operators.keyed import drop_matching, first_per_key
+from fundtally.operators.keyed import drop_matching
 from fundtally.operators.ledger import filter_types
 from fundtally.operators.register import open_flags
 from fundtally.schemas import POSITION
-from fundtally.session import materialize, shuffle_tasks
-from fundtally.sinks.tables import KeyedTable, in_fewer_files
-from fundtally.streaming.jobs import StreamJob, appending, merging
+from fundtally.session import cached, materialize, shuffle_tasks
+from fundtally.sinks.tables import BATCH, BucketedTable
+from fundtally.streaming.jobs import StreamJob, appending, updating
 
 PAYMENT_WINDOW_DAYS = 30
 # Every instruction is kept once per lane, so their number does not follow the cluster without end.
@@ -22,11 +22,8 @@ _ALERT = ["txn_id", *POSITION, "type", "trade_date", "value"]
 
 
 def position_open_flags(register: DataFrame, root: str) -> StreamJob:
-    """Keep each position's number of instructions, open flag and subscription date.
-
-    State is one row per position. Of the updates stored for it, the newest has counted the most.
-    """
-    return merging(open_flags(register), root, lambda rows: first_per_key(rows, POSITION, [F.desc("instructions")]))
+    """Keep each position's number of instructions, open flag and subscription date. State is one row per position."""
+    return updating(open_flags(register), POSITION, root)
 
 
 def unregistered_payments(deliveries: DataFrame, register: DataFrame, root: str) -> StreamJob:
@@ -38,17 +35,14 @@ def unregistered_payments(deliveries: DataFrame, register: DataFrame, root: str)
     """
     inflows = filter_types(deliveries, [*PAYMENT_TYPES, "Transfer In"])
     inflows = inflows.where(F.col("txn_id").isNotNull() & has_ids()).select(_ALERT)
-    alerts = KeyedTable(register.sparkSession, f"{root}/table", inflows.schema, ["txn_id"])
+    alerts = BucketedTable(register.sparkSession, f"{root}/table", inflows.schema, ["txn_id"])
     registered = materialize(register.where(has_ids()).select(POSITION).distinct())
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        unregistered = batch.join(registered, POSITION, "left_anti").distinct()
-        if alerts.exists():
-            unregistered = materialize(unregistered)
-            unregistered = drop_matching(unregistered, alerts.lookup(unregistered), _ALERT)
-        alerts.append(unregistered, batch_no, in_fewer_files)
+        with cached(batch.join(registered, POSITION, "left_anti").distinct()) as unregistered:
+            alerts.append(drop_matching(unregistered, alerts.matching(unregistered), _ALERT), batch_no)
 
-    return StreamJob(inflows.writeStream.foreachBatch(store), root, alerts.read)
+    return StreamJob(inflows.writeStream.foreachBatch(store), root, lambda: alerts.read().drop(BATCH))
 
 
 def _lanes_of(spark: SparkSession, root: str) -> int:

@@ -7,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from fundtally import files
 from fundtally.cli import catalog
 from fundtally.files import Files
 from fundtally.session import build_session
@@ -95,6 +96,31 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def final_plan(capsys, settings):
+    """Run a query and give the plan that adaptive execution ended with."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+
+    def run(rows):
+        rows.collect()
+        rows.explain()
+        return capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
+
+    return run
+
+
+@pytest.fixture
+def in_a_new_process(spark, monkeypatch):
+    """Make the package forget which folders it has made, and the catalog which tables it has."""
+
+    def restart():
+        monkeypatch.setattr(files, "_own_folders", set())
+        for table in spark.sql("SHOW TABLES LIKE 'fundtally_*'").collect():
+            spark.sql(f"DROP TABLE {table.tableName}")
+
+    return restart
+
+
 @pytest.fixture
 def stopped_before_sealing(monkeypatch):
     """Expect a job to die after writing an edition whose path contains a text, and before sealing it."""
@@ -102,10 +128,10 @@ def stopped_before_sealing(monkeypatch):
 
     @contextmanager
     def stop(text):
-        def touch_or_stop(files, path):
+        def touch_or_stop(system, path):
             if text in path:
                 raise InterruptedError("stopped by the test")
-            touch(files, path)
+            touch(system, path)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
             patch.setattr(Files, "touch", touch_or_stop)

@@ -19,7 +19,7 @@ from fundtally.sinks import xlsx
 from fundtally.sinks.editions import Editions
 from fundtally.sinks.report_sheets import export_sheets, read_sheet
 from fundtally.sinks.report_workbooks import describe_workbooks, list_volumes, write_advisor_workbooks, write_workbooks
-from fundtally.sinks.tables import superseded_folders
+from fundtally.sinks.superseded import superseded_folders
 from fundtally.sources.xlsx import read_sheets
 from tests import brute_force
 from tests import plain_readers as plain

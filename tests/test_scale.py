@@ -17,7 +17,6 @@ from fundtally.operators.ordered import OrderedGroups
 from fundtally.operators.report import position_report
 from fundtally.queries import controls, ledger, measures, report
 from fundtally.session import materialize
-from fundtally.sinks.tables import KeyedTable
 from fundtally.sources.book import Book
 from tests import brute_force
 from tests.tables import assert_same_rows, dicts, frame, values
@@ -42,19 +41,6 @@ def as_if_large(settings, monkeypatch):
     )
 
 
-@pytest.fixture
-def final_plan(capsys, settings):
-    """Run a query and give the plan that adaptive execution ended with."""
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
-
-    def run(rows):
-        rows.collect()
-        rows.explain()
-        return capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
-
-    return run
-
-
 def with_hot_position(spark, table):
     """Rows of which a third have no ids and the same names, and the others their own, in several partitions."""
     draw, rows = random.Random(0), []
@@ -115,16 +101,6 @@ def test_a_key_that_is_hot_in_any_table_of_the_funding_join_is_divided(spark, as
     assert max(tasks.values()) < 1_000
 
 
-def test_a_small_batch_is_looked_up_by_bucket_without_shuffling_the_table(spark, odd_dir, tmp_path, final_plan):
-    deliveries = Book(spark, odd_dir).deliveries
-    table = KeyedTable(spark, str(tmp_path), deliveries.schema, ["owner_id"])
-    table.append(deliveries)
-    found = table.lookup(deliveries.where("owner_id IS NULL"))
-    plan = final_plan(found)
-    assert "EqualTo(_bucket," in plan and "Exchange" not in plan.partition("FileScan")[0]
-    assert_same_rows(dicts(found), dicts(deliveries.where("owner_id IS NULL")))
-
-
 def test_versions_are_settled_in_each_partition_before_the_shuffle(spark, odd_dir, final_plan):
     plan = final_plan(ledger.position_activity(spark, odd_dir))
     assert re.search(r"Exchange hashpartitioning\(txn_id.*\n.*WindowGroupLimit .* Partial", plan)

@@ -1,99 +1,143 @@
-"""A stored table shows each write completely or not at all, and notices damage."""
+"""A stored table shows each write completely or not at all, notices damage, and is read without a shuffle."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundtally import files
 from fundtally.errors import ConcurrentRunError, CorruptTableError
 from fundtally.files import Files
+from fundtally.plans import ledger_history
+from fundtally.plans.activity_store import ActivityStore
+from fundtally.plans.reporting import once_per_day, read_all_days
 from fundtally.schemas import LONG, schema_of
-from fundtally.sinks import tables
 from fundtally.sinks.editions import Editions
-from fundtally.sinks.tables import StoredTable
+from fundtally.sinks.superseded import superseded_folders
+from fundtally.sinks.tables import BatchTable, BucketedTable, current_table, read_table, replace_table
+from fundtally.sources.book import Book
+from tests.tables import values
+
+IDS = schema_of(id=LONG)
 
 
 @pytest.fixture
 def root(tmp_path):
-    return str(tmp_path / "the table")
+    return str(tmp_path / "the owner's table")
 
 
-@pytest.fixture
-def table(spark, root):
-    return StoredTable(spark, root, schema_of(id=LONG))
+@pytest.fixture(params=["plain", "bucketed"])
+def table(request, spark, root):
+    return BatchTable(spark, root, IDS) if request.param == "plain" else BucketedTable(spark, root, IDS, ["id"])
 
 
 def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
-def test_an_absent_table_is_empty_and_has_its_schema(table):
+def shuffled_scans(plan):
+    """The scans of a plan that lie beneath an exchange."""
+    found, exchanges = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        exchanges = [above for above in exchanges if above < depth] + [depth] * ("Exchange" in line)
+        if exchanges and "FileScan" in line:
+            found.append(line)
+    return found
+
+
+def test_an_absent_table_is_empty_and_has_its_schema(spark, table, root):
     assert not table.exists()
-    assert (ids(table.read()), table.read().schema) == ([], table.schema)
+    assert (ids(table.read()), table.read().columns) == ([], ["id", "batch"])
+    assert current_table(spark, root, IDS).isEmpty() and not Path(root).exists()
 
 
-def test_appends_add_up_and_a_replacement_starts_anew(spark, table, root):
+def test_batches_add_up_and_a_reader_keeps_to_those_it_began_with(spark, table, root):
     table.append(spark.range(2))
-    table.append(spark.range(2, 3))
     earlier_reader = table.read()
-    assert ids(table.replace(table.read().where("id > 0"))) == [1, 2]
-    table.append(spark.range(9, 10))
-    assert ids(table.read()) == ids(tables.read_table(spark, root)) == [1, 2, 9]
-    assert ids(table.read(before=2)) == ids(earlier_reader) == [0, 1, 2]
-    assert len(tables.superseded_folders(spark, root)) == 2
+    table.append(spark.range(2, 3))
+    assert values(table.read(), "id", "batch") == [(0, 0), (1, 0), (2, 1)]
+    assert (ids(read_table(spark, root)), ids(earlier_reader)) == ([0, 1, 2], [0, 1])
+    assert not superseded_folders(spark, root)
 
 
-def test_a_numbered_append_happens_once(spark, table):
-    for version in (4, 4, 7, 4):
-        table.append(spark.range(version, version + 1), version)
-    assert (ids(table.read()), ids(table.appended(7))) == ([4, 7], [7])
+def test_a_numbered_batch_is_added_once(spark, table):
+    assert [table.append(spark.range(batch, batch + 1), batch) for batch in (4, 4, 7, 4)] == [True, False, True, False]
+    assert values(table.read(), "id", "batch") == [(4, 4), (7, 7)]
 
 
-def test_a_write_that_fails_or_stops_changes_nothing(spark, table, stopped_before_sealing):
-    table.replace(spark.range(2))
+def test_a_write_that_fails_or_stops_changes_nothing(spark, table, root, stopped_before_sealing):
+    table.append(spark.range(2))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.replace(spark.range(9).select(F.floor(1 / (F.col("id") - 8)).alias("id")))
-    with stopped_before_sealing("the table"):
+        table.append(spark.range(9).select(F.floor(1 / (F.col("id") - 8)).alias("id")))
+    with stopped_before_sealing("batch="):
         table.append(spark.range(5))
     assert ids(table.read()) == [0, 1]
     table.append(spark.range(5, 6))
     assert ids(table.read()) == [0, 1, 5]
+    assert len(superseded_folders(spark, root)) == 1
 
 
-def test_compaction_merges_small_appends_and_leaves_a_large_base_alone(spark, table, root, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_THRESHOLD", 4)
-    table.append(spark.range(100, 50_000))
-    for number in range(7):
-        table.append(spark.range(number + 1))
-        table.compact(lambda rows: rows.distinct())
-    assert ids(table.read().where("id < 100")) == list(range(7))
-    assert table.read().count() == 49_907
-    assert not any("=00000000-" in folder for folder in tables.superseded_folders(spark, root))
-
-
-def test_the_folders_of_a_stream_stay_few_over_many_batches(spark, table, root, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_THRESHOLD", 6)
-    for batch_no in range(50):
-        table.append(spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no, lambda rows: rows.coalesce(1))
-        assert len(list(Path(root).iterdir())) < 12
-    assert ids(table.read()) == list(range(50))
+def test_a_damaged_table_is_not_read(spark, table, tmp_path):
+    table.append(spark.range(100))
+    next(tmp_path.rglob("part-*.parquet")).write_bytes(b"cut")
+    with pytest.raises(CorruptTableError):
+        table.read()
 
 
-def test_a_replaced_edition_outlasts_one_more_write_for_its_readers(spark, table, root):
-    readers = [table.replace(spark.range(size)) for size in (1, 2, 3)]
-    assert (ids(readers[1]), ids(readers[2])) == ([0, 1], [0, 1, 2])
+def test_a_later_process_with_other_settings_keeps_the_buckets(spark, root, settings, in_a_new_process, final_plan):
+    for partitions in ("3", "7"):
+        in_a_new_process()
+        settings({"spark.sql.shuffle.partitions": partitions})
+        table = BucketedTable(spark, root, IDS, ["id"])
+        table.append(spark.range(100))
+    assert len(list(Path(root).rglob("part-*.parquet"))) == 2 * 3
+    counted = table.read().groupBy("id").count()
+    assert "Exchange" not in final_plan(counted) and values(counted, "count") == [(2,)] * 100
+    found = table.matching(spark.range(98, 105))
+    assert not shuffled_scans(final_plan(found)) and ids(found) == [98, 98, 99, 99]
+
+
+def test_current_entries_are_read_without_a_shuffle(spark, odd_dir, root, final_plan):
+    book = Book(spark, odd_dir)
+    ledger_history.open_entries(book.deliveries.where("src_order < 500"), f"{root}/upserted")
+    assert "Exchange" not in final_plan(ledger_history.upsert_batch(book.deliveries, f"{root}/upserted"))
+    for condition in ("file_id > 3", "true"):
+        entries = ledger_history.refresh_ledger(book.ledger_exports.where(condition), root, book.deliveries)
+    assert "Exchange" not in final_plan(entries)
+    assert "SelectedBucketsCount: 1 out of" in final_plan(entries.where("txn_id = 'T1'"))
+
+
+def test_a_batch_of_the_summary_shuffles_nothing_but_itself(spark, odd_dir, root, final_plan, settings):
+    deliveries, store = Book(spark, odd_dir).deliveries, ActivityStore(spark, root)
+    store.apply(deliveries.where("src_order < 880"), 0)
+    settings({"spark.sql.shuffle.partitions": "9"})
+    store.apply(deliveries.where("src_order >= 880"), 1)
+    for step in (store._movements(1), store._effects(1), store.summary()):
+        plan = final_plan(step)
+        assert "Bucketed: true" in plan and "Broadcast" not in plan
+        assert all("L = 1)" in scan.partition("PartitionFilters")[2] for scan in shuffled_scans(plan))
+
+
+def test_a_replacement_may_derive_from_the_table_and_spares_its_last_readers(spark, root):
+    readers = [replace_table(spark.range(3), root)]
+    for least in (1, 2):
+        readers.append(replace_table(current_table(spark, root, IDS).where(f"id >= {least}"), root))
+    assert (ids(readers[1]), ids(readers[2]), ids(read_table(spark, root))) == ([1, 2], [2], [2])
     assert len(list(Path(root).iterdir())) == 2
 
 
-def test_what_an_earlier_run_wrote_is_listed_and_never_removed(spark, table, root, monkeypatch):
-    table.replace(spark.range(1))
-    (of_earlier_run,) = map(str, Path(root).glob("*/*"))
-    monkeypatch.setattr(files, "_own_folders", set())
+def test_what_an_earlier_run_wrote_is_listed_and_never_removed(spark, root, in_a_new_process):
+    replace_table(spark.range(1), root)
+    (of_earlier_run,) = map(str, Path(root).iterdir())
+    written = set(Path(of_earlier_run).rglob("*"))
+    in_a_new_process()
     for size in (2, 3):
-        table.replace(spark.range(size))
-    assert not Files(spark, root).remove_own(of_earlier_run) and not Files(spark, root).remove_own(root)
-    assert Path(of_earlier_run).exists() and of_earlier_run in tables.superseded_folders(spark, root)
+        replace_table(spark.range(size), root)
+    assert not any(Files(spark, root).remove_own(str(path)) for path in (root, of_earlier_run, *written))
+    assert set(Path(of_earlier_run).rglob("*")) == written and of_earlier_run in superseded_folders(spark, root)
 
 
 def test_of_two_overlapping_runs_the_first_to_finish_stands(spark, root):
@@ -103,15 +147,26 @@ def test_of_two_overlapping_runs_the_first_to_finish_stands(spark, root):
     assert days.current_folder() == faster
 
 
-def test_a_damaged_table_is_not_read(spark, table, tmp_path):
-    table.replace(spark.range(100))
-    next(tmp_path.rglob("part-*.parquet")).write_bytes(b"cut")
-    with pytest.raises(CorruptTableError):
-        table.read()
+def test_of_runs_that_have_all_found_the_day_unsealed_one_publishes(spark, root, monkeypatch):
+    touch, about_to_seal = Files.touch, threading.Barrier(3, timeout=60)
+
+    def touch_and_wait(files, path):
+        touch(files, path)
+        about_to_seal.wait()
+
+    def run(number):
+        return once_per_day(spark, root, date(2025, 6, 30), spark.range(number, number + 1).write.parquet)
+
+    monkeypatch.setattr(Files, "touch", touch_and_wait)
+    with ThreadPoolExecutor(3) as pool:
+        runs = [pool.submit(run, number) for number in range(3)]
+    (winner,) = [number for number, each in enumerate(runs) if not isinstance(each.exception(), ConcurrentRunError)]
+    assert [("published", str(folder)) for folder in Path(root).glob("*/attempt=*")] == [runs[winner].result()]
+    assert ids(read_all_days(spark, root)) == [winner]
 
 
 def test_a_folder_with_foreign_content_is_not_written_to(spark, tmp_path):
     Path(tmp_path, "notes.txt").write_text("kept by somebody else")
     with pytest.raises(CorruptTableError, match="notes.txt"):
-        tables.replace_table(spark.range(1), str(tmp_path))
+        replace_table(spark.range(1), str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
