@@ -88,6 +88,19 @@ def test_json_numbers_keep_every_digit_and_text_is_left_alone(spark):
     assert values(holdings_of(spark, body), "entity_id", "market_value", "position_owner") == [expected]
 
 
+def test_json_with_exponents_non_numbers_and_repeated_keys(spark):
+    body = result_body({"node_id": "ID", "value": float("nan"), "cost_basis": float("-inf"), "position": "FIRST"})
+    body = body.replace('"ID"', "9.007199254740993E15").replace('"FIRST"', '"first", "position": "last 1e5"')
+    columns = ["entity_id", "market_value", "cost_value", "position_owner"]
+    assert values(holdings_of(spark, body), *columns) == [(2**53 + 1, None, None, "last 1e5")]
+
+
+def test_a_body_is_parsed_once(spark, capsys, settings):
+    settings({"spark.sql.debug.maxToStringFields": "1000"})
+    holdings_of(spark, result_body({})).explain()
+    assert re.findall("(?i)json", capsys.readouterr().out) == ["Json"]
+
+
 def test_an_absent_key_has_a_default_and_an_explicit_null_has_none(spark):
     holdings = holdings_of(spark, result_body({"value": None, "position": None}))
     columns = ["market_value", "position_owner", "cost_value", "ownership_type", "owner_id"]
