@@ -6,9 +6,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundtally.cli import main
 from fundtally.errors import NoInputError
+from fundtally.plans import daily_run
 from fundtally.plans.daily_run import current_report, run_daily_report
 from fundtally.queries.files import (
     holdings_current_snapshot,
@@ -19,7 +21,7 @@ from fundtally.queries.files import (
     register_workbook_cells,
 )
 from fundtally.queries.ledger import ledger_refresh
-from fundtally.queries.report import daily_run_cycle
+from fundtally.queries.report import daily_report_warnings, daily_run_cycle
 from fundtally.sinks.report_sheets import read_sheet
 from fundtally.sources.book import DeskHabits
 from tests import plain_readers as plain
@@ -161,6 +163,89 @@ def test_repaired_and_extended_exports_are_loaded_and_moved_ones_are_not(spark,
     assert days_loaded(shutil.copytree(inbox, tmp_path / "else where", copy_function=shutil.copy)) == [6, 7, 8, 9]
 
 
+@pytest.mark.parametrize("job", [ledger_export_load, ledger_refresh])
+def test_a_run_opens_only_the_exports_that_are_new(spark, tmp_path, output, settings, job):
+    """Spark is told to fail on opening any file that is longer than the new ones."""
+
+    def one_entry(txn_id):
+        return workbook({"Sheet1": [LEDGER_HEADERS, [txn_id]]})
+
+    def run(folder, longest):
+        settings({"spark.sql.sources.binaryFile.maxLength": str(longest)})
+        return [txn_id for (txn_id,) in values(job(spark, str(folder), output), "txn_id")]
+
+    inbox, new_size = tmp_path / "in box", len(one_entry("N1"))
+    land_export(inbox, "old feed", one_entry("an old one"), at=1_000)
+    land_export(inbox, "old junk", b"made-up junk" * new_size, at=1_000)
+    assert run(inbox, 10**6) == run(inbox, 0) == ["an old one"]
+    land_export(inbox, "new + first", one_entry("N1"), at=1_000)
+    assert run(inbox, new_size) == ["N1", "an old one"]
+
+    # A copy of the folder is read once, to recognise its files, and then no more.
+    copy = shutil.copytree(inbox, tmp_path / "copy", copy_function=shutil.copy)
+    assert run(copy, 10**6) == ["N1", "an old one"]
+    land_export(copy, "new + second", one_entry("N2"), at=1_000)
+    assert run(copy, new_size) == ["N1", "N2", "an old one"]
+    assert len(stored_rows(f"{output}/quarantine")) == 1
+
+
+def test_row_counts_come_from_the_one_pass_over_the_ledger(spark, inbox, output, monkeypatch):
+    passed, ledger_up_to = spark.sparkContext.accumulator(0), daily_run.ledger_up_to
+
+    @F.udf("boolean")
+    def noting(_):
+        passed.add(1)
+        return True
+
+    monkeypatch.setattr(daily_run, "ledger_up_to", lambda *arguments: ledger_up_to(*arguments).where(noting("value")))
+    counts = stored_rows(f"{run_daily_report(spark, DAY, inbox, output).folder}/row_counts")
+    assert passed.value == 1
+    assert {row["open_reason"] or row["stage"]: row["row_count"] for row in counts if row["row_count"]} == {
+        **dict.fromkeys(["ledger exports", "holdings responses", "register workbooks"], 2),
+        **dict.fromkeys(["ledger entries", "holdings", "register", "Not Received"], 1),
+    }
+
+
+def test_rows_are_counted_even_if_none_of_them_reaches_the_report(spark, inbox, output):
+    sheets = {"Alternatives": [REGISTER_HEADERS], "Historical": [REGISTER_HEADERS], "CA,TI": [ADJUSTMENT_HEADERS]}
+    land(inbox, {"register_workbooks/east desk.xlsx": workbook(sheets)})
+    counts = stored_rows(f"{run_daily_report(spark, DAY, inbox, output).folder}/row_counts")
+    by_stage = {row["stage"]: row["row_count"] for row in counts}
+    assert [by_stage[stage] for stage in ("ledger entries", "register", "report")] == [1, 0, 0]
+
+
+def test_the_daily_run_warns_of_a_reworded_flag_and_still_publishes(spark, inbox, output, caplog):
+    land(inbox, {"register_workbooks/east desk.xlsx": desk_register("Received in Custody")})
+    published = run_daily_report(spark, DAY, inbox, output)
+    assert values(published.report, *SHOWN) == [("Open", "Unfunded Capital", 600, "07/08/2025")]
+    warnings = stored_rows(f"{published.folder}/warnings")
+    assert {row["warning"]: row["header"] for row in warnings} == {"reworded_flag": "Received", "stale_holding": ""}
+    assert "Received" in {row["stands_for"] for row in stored_rows(f"{published.folder}/layout_findings")}
+    assert "'Received in Custody' stands for 'Received' in 1 rows" in caplog.text
+    assert "1 times reworded_flag" in caplog.text
+
+    for folder in (inbox, f"{inbox}/not read again"):
+        assert dicts(daily_report_warnings(spark, folder, DAY, f"{output}/alone")) == warnings
+
+
+def test_each_process_replaces_the_last_ones_report_and_lists_what_it_leaves(
+    spark, inbox, output, in_a_new_process, capsys
+):
+    land(inbox, {"ledger_exports/export_date=2025-07-11/feed.xlsx": export("2025-07-11")})
+    for day in (DAY, NEXT_DAY):
+        in_a_new_process()
+        assert main(["daily", inbox, output, "--day", str(day), "--csv"]) == 0
+    announced = [line.partition(": ")[2] for line in capsys.readouterr().out.splitlines() if "Superseded" in line]
+    assert announced == [f"{output}/reports/report_date={DAY}", f"{output}/sheets/export=0000000001"]
+    assert main(["superseded", output, "--past-reports"]) == 0
+    assert capsys.readouterr().out.splitlines() == announced
+
+    for folder in announced:
+        shutil.rmtree(folder)
+    assert values(current_report(spark, output), "last_buy") == [("07/11/2025",)]
+    assert values(read_sheet(spark, f"{output}/sheets", "Open"), "Last Buy/Contribution") == [("07/11/2025",)]
+
+
 def test_a_tie_between_exports_of_one_day_goes_to_the_one_that_landed_last(spark, inbox, output):
     for name, at, winner in [("m", 2_000, "m"), ("z", 1_000, "m"), ("a", 3_000, "a"), ("b", 3_000, "b")]:
         land_export(inbox, name, workbook({"Sheet1": [LEDGER_HEADERS, ["T1", None, None, 1, 10, name]]}), at)

@@ -1,5 +1,6 @@
 """The queries over workbooks and JSON bodies agree with reading those files row by row."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -8,7 +9,7 @@ import pytest
 from fundtally.queries import controls, files, ledger, report, report_sql, streams
 from tests import plain_readers as plain
 from tests.plain_sql import run_sql
-from tests.tables import REGISTER_HEADERS, assert_same_rows, pick, read_table, write_book
+from tests.tables import REGISTER_HEADERS, assert_same_rows, grouped, pick, read_table, write_book
 
 
 def test_ledger_export_load(result_of, data_dir):
@@ -124,6 +125,34 @@ def test_register_prepare(result_of, data_dir):
     assert_same_rows(result_of(files.register_prepare), plain.register_rows(data_dir))
 
 
+def test_daily_report_warnings(result_of, data_dir):
+    held, expected = grouped(plain.current_holdings(data_dir), "owner_id", "entity_id"), []
+    books = {file["file_id"]: plain.sheets_of(file["content"]) for file in read_table(data_dir, "register_workbooks")}
+    for row in plain.register_rows(data_dir):
+        sheets, found = books[row["file_id"]], []
+        record = plain.records({n: sheets[row["sheet"]].get(n, {}) for n in (1, row["row_no"])})[row["row_no"]]
+        wordings = [re.sub("(?s)^received in .*", "received", header.strip().lower()) for header in record]
+        for flag in {"Received", "Fully Funded?", "Initial Trade Executed"} - set(record):
+            found.append(("reworded_flag" if flag.lower() in wordings else "missing_flag", flag))
+        has_last = any("Last Trade Date" in plain.headers(sheets[name]) for name in ("Alternatives", "Historical"))
+        for header in REGISTER_HEADERS + ["First Trade Date"] * (not has_last):
+            if record.get(header) is not None and plain.typed(header, record[header]) is None:
+                found.append(("junk_cell", header))
+
+        position = row["owner_id"], row["entity_id"]
+        doubts = {
+            "not_reported": row["top_owner"] is None,
+            "no_holding": None not in position and not held[position],
+            "null_id_holding": None in position and held[position],
+            "stale_holding": any(holding["snapshot_date"] < date(2025, 7, 10) for holding in held[position]),
+        }
+        found += [(warning, "") for warning, applies in doubts.items() if applies]
+        shown = pick(row, ["file_id", "sheet", "row_no", "top_owner", "original_commitment"])
+        expected += [shown | {"warning": warning, "header": header} for warning, header in found]
+    assert len({row["warning"] for row in expected}) >= 5
+    assert_same_rows(result_of(report.daily_report_warnings), expected)
+
+
 def test_transfer_adjustment_load(result_of, data_dir):
     assert_same_rows(result_of(files.transfer_adjustment_load), plain.adjustment_rows(data_dir))
 
