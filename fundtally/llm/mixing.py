@@ -2,16 +2,18 @@
 
 A classifier gives each document its posteriors over the domains, so that at a sampling rate r it adds
 r x tokens x posterior to each. The rates minimise the squared distance between these expected totals and the
-targets, within 0 and a highest rate, by accelerated projected gradient descent from a uniform rate.
+targets, within 0 and a highest rate, by projected gradient descent from a uniform rate.
 
-A document's gradient is its posteriors times one short vector that all share. So no rates are stored
-between iterations: each is one aggregation over a narrow table, in which tasks replay the steps so far.
-Nothing is grouped by domain, so it does not matter how large one is.
+A document's gradient is its posteriors times one short vector that all share. An iteration is one aggregation
+over a narrow table. It tries projected steps of many lengths, along that gradient and along the one scaled by the
+overlap of the domains, and takes the one that gets nearest. That needs few iterations, so no rates are stored
+between them: tasks replay the steps so far. Nothing is grouped by domain, so it does not matter how large one is.
 """
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ from fundtally.session import materialize
 
 logger = logging.getLogger(__name__)
 
-# As a share of all tokens. It keeps a domain that is tiny or hard to tell apart from distorting the others.
-_RIDGE = 0.005
+# The lengths that are tried, as multiples of a step that cannot overshoot.
+_STEP_LENGTHS = 4.0 ** np.arange(12)
 
 
 @dataclass(frozen=True)
@@ -37,12 +39,16 @@ class Recipe:
     `weights` are the domains' relative shares; a domain that is not named gets none. Without them, a domain
     weighs its tokens to the power `exponent`, which lifts the small ones. `budget` is the size of the mixture
     relative to the corpus, and `max_rate` the most times that a document may be expected in it.
+
+    A budget of None is the largest, up to 1, at which no domain falls short by more than the share `slack` of
+    the mixture. The slack keeps a mere trace of a domain from shrinking all others to match it.
     """
 
     weights: Mapping[object, float] | None = None
     exponent: float = 0.7
-    budget: float = 1.0
+    budget: float | None = 1.0
     max_rate: float = 4.0
+    slack: float = 0.005
     tolerance: float = 1e-4
     seed: int = 0
 
@@ -54,26 +60,33 @@ class Recipe:
             weights = np.array([self.weights.get(domain, 0) for domain in domains], float)
             if set(self.weights) - set(domains) or weights.min() < 0 or not weights.any():
                 raise ValueError(f"Weights must be of the domains {list(domains)}, not negative and not all 0.")
-        return self.budget * available.sum() * weights / weights.sum()
+        shares = weights / weights.sum()
+        if self.budget is not None:
+            return self.budget * available.sum() * shares
+        limiting = shares > self.slack
+        sizes = self.max_rate * available[limiting] / (shares[limiting] - self.slack)
+        return sizes.min(initial=min(1, self.max_rate) * available.sum()) * shares
 
 
 @dataclass(frozen=True)
 class RateModel:
-    """The steps of the descent, from which the rate of any document follows, and the totals that they reach."""
+    """The steps of the descent, from which the rate of any document follows, and the totals that they reach.
+
+    A step is a vector over the domains, and the share of the way to its projection that was gone.
+    """
 
     first_rate: float
     max_rate: float
-    steps: tuple[np.ndarray, ...] = ()
+    steps: tuple[tuple[np.ndarray, float], ...] = ()
     targets: np.ndarray | None = None
     expected: np.ndarray | None = None
 
-    def replay(self, posteriors: np.ndarray) -> np.ndarray:
-        """Two rows: the rates after all steps, and the point ahead of them at which the next gradient is taken."""
-        rates = ahead = np.full(len(posteriors), self.first_rate)
-        for number, step in enumerate(self.steps):
-            previous, rates = rates, np.clip(ahead - (posteriors * step).sum(axis=1), 0, self.max_rate)
-            ahead = rates + number / (number + 3) * (rates - previous)
-        return np.array([rates, ahead])
+    def rates(self, posteriors: np.ndarray) -> np.ndarray:
+        """The rates of some documents after all steps."""
+        rates = np.full(len(posteriors), float(self.first_rate))
+        for step, share in self.steps:
+            rates = (1 - share) * rates + share * np.clip(rates - (posteriors * step).sum(axis=1), 0, self.max_rate)
+        return np.minimum(rates, self.max_rate)
 
 
 def _word_counts(texts: pa.Array) -> np.ndarray:
@@ -123,30 +136,52 @@ def _totals(memberships: DataFrame, domains: int, rows: int, rates: Callable[[np
     return totals.reshape(rows, domains)
 
 
+def _trial_steps(residual: np.ndarray, overlap: np.ndarray, tokens: float) -> np.ndarray:
+    """Steps of all lengths along the gradient, and along the gradient times the damped inverse of an overlap."""
+    damping, (strengths, axes) = tokens / _STEP_LENGTHS[:, None], np.linalg.eigh(overlap)
+    return np.vstack([residual / damping, (residual @ axes / (np.maximum(strengths, 0) + damping)) @ axes.T])
+
+
+def _trial_rates(posteriors: np.ndarray, model: RateModel, steps: np.ndarray) -> np.ndarray:
+    """Rows: how each step would change the rates; how an endless one would; the posteriors of those within bounds."""
+    rates = model.rates(posteriors)
+    stepped = np.clip(rates - steps @ posteriors.T, 0, model.max_rate)
+    farthest = model.max_rate * (posteriors @ steps[0] < 0)
+    return np.vstack([stepped - rates, farthest - rates, posteriors.T * ((rates > 0) & (rates < model.max_rate))])
+
+
 def fit_rates(memberships: DataFrame, domains: Sequence, recipe: Recipe) -> RateModel:
-    """Descend until every expected total is within the recipe's tolerance of its target, or none gets closer.
+    """Descend until the totals are within the recipe's tolerance of the targets, or of the least distance from them.
 
     The tolerance is a share of the whole mixture. Targets that no rates can reach give the nearest mixture
     and a warning. `memberships` is read once per iteration, so it should be materialized.
     """
-    model = RateModel(min(recipe.budget, recipe.max_rate), recipe.max_rate)
     overlap = _totals(memberships, len(domains), len(domains), np.transpose)
     available = overlap.sum(axis=0)
     if not available.any():
-        return model
+        return RateModel(min(1 if recipe.budget is None else recipe.budget, recipe.max_rate), recipe.max_rate)
     targets = recipe.targets(domains, available)
-    allowed = recipe.tolerance * targets.sum()
-    # Weighing the residuals by this inverse makes a full step the right size, however the domains overlap.
-    scaling = np.linalg.inv(overlap + _RIDGE * available.sum() * np.eye(len(domains)))
-
-    expected = ahead = model.first_rate * available
-    while np.abs(expected - targets).max() > allowed:
-        model = replace(model, steps=(*model.steps, scaling @ (ahead - targets)))
-        previous, (expected, ahead) = expected, _totals(memberships, len(domains), 2, model.replay)
-        if np.abs(expected - previous).max() <= allowed / 10:
-            logger.warning("Of %s, %s tokens are wanted but %s can be had", domains, targets.round(), expected.round())
+    model = RateModel(min(targets.sum() / available.sum(), recipe.max_rate), recipe.max_rate)
+    residual, allowed = model.first_rate * available - targets, recipe.tolerance * targets.sum()
+
+    while np.abs(residual).max() > allowed:
+        steps = _trial_steps(residual, overlap, available.sum())
+        trials = partial(_trial_rates, model=model, steps=steps)
+        totals = _totals(memberships, len(domains), len(steps) + 1 + len(domains), trials)
+        changes, (farthest,), overlap = np.split(totals, [len(steps), len(steps) + 1])
+        shares = np.clip(-(changes @ residual) / np.maximum((changes**2).sum(axis=1), np.finfo(float).tiny), 0, 1)
+        distance, distances = np.linalg.norm(residual), np.linalg.norm(residual + shares[:, None] * changes, axis=1)
+        best = distances.argmin()
+        # No rates get further towards the targets than those at the very end of the projected gradient.
+        if -(farthest @ residual) <= allowed * distance or distances[best] >= distance:
+            level = logging.WARNING if recipe.budget is not None else logging.INFO
+            reached = (targets + residual).round()
+            logger.log(level, "Of %s, %s tokens are wanted but %s can be had", domains, targets.round(), reached)
             break
-    return replace(model, targets=targets, expected=expected)
+        model = replace(model, steps=(*model.steps, (steps[best], shares[best])))
+        residual = residual + shares[best] * changes[best]
+    logger.info("Fitted the rates in %d steps", len(model.steps))
+    return replace(model, targets=targets, expected=targets + residual)
 
 
 def plan_mixture(
@@ -165,7 +200,7 @@ def plan_mixture(
 
     @F.arrow_udf("double")
     def fitted_rate(posteriors: pa.Array) -> pa.Array:
-        return pa.array(fitted.replay(_matrix(posteriors, domains))[0])
+        return pa.array(fitted.rates(_matrix(posteriors, domains)))
 
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     domain = F.get(F.lit([str(label) for label in model.labels]).cast("array<string>"), likeliest - 1)

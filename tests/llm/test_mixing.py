@@ -1,6 +1,7 @@
 """Mixtures reach their targets, also where documents belong to several domains."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ def model(spark):
 
 def fitted(spark, tokens, posteriors, recipe):
     memberships = spark.createDataFrame(pa.table({"n_tokens": tokens, "posteriors": posteriors.tolist()}))
-    return fit_rates(memberships, list("abc")[: posteriors.shape[1]], recipe).replay(posteriors)[0]
+    return fit_rates(memberships, list("abc")[: posteriors.shape[1]], recipe).rates(posteriors)
 
 
 def test_without_active_bounds_the_rates_are_the_least_squares_solution(spark):
@@ -47,6 +48,42 @@ def test_targets_out_of_reach_give_the_nearest_mixture_and_a_warning(spark, capl
     assert "can be had" in caplog.text
 
 
+def least_distance(contributions, targets, max_rate):
+    """Try every way to hold rates at 0 or at the highest, and fit the others."""
+    distances = []
+    for held in map(np.array, product([0, max_rate, np.nan], repeat=len(contributions))):
+        free, rates = np.isnan(held), np.nan_to_num(held)
+        rates[free] = np.linalg.lstsq(contributions[free].T, targets - rates @ contributions)[0]
+        if 0 <= rates.min() and rates.max() <= max_rate:
+            distances.append(np.linalg.norm(rates @ contributions - targets))
+    return min(distances)
+
+
+def test_soft_members_get_as_near_as_they_can_to_targets_out_of_reach(spark):
+    rates = fitted(spark, np.array([1_000, 1_000]), np.array([[0.8, 0.2], [0.6, 0.4]]), Recipe({"a": 1, "b": 3}))
+    assert rates == pytest.approx([0, 45 / 26], abs=1e-3)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_distance_is_that_of_bounded_least_squares(spark, seed):
+    dice = np.random.default_rng(seed)
+    tokens, posteriors, weights = dice.integers(1, 500, 6), dice.dirichlet([3, 1, 0.5], 6), dice.dirichlet([1, 2, 4])
+    rates = fitted(spark, tokens, posteriors, Recipe(dict(zip("abc", weights)), max_rate=2))
+    contributions, targets = tokens[:, None] * posteriors, tokens.sum() * weights
+    least = least_distance(contributions, targets, 2)
+    assert least > 1 and np.linalg.norm(rates @ contributions - targets) == pytest.approx(least, abs=1e-4 * sum(tokens))
+
+
+@pytest.mark.parametrize(
+    "tokens, rates",
+    [([700], [1]), ([500, 500], [1, 1]), ([10**9, 1], [1, 1]), ([900, 100], [0.5 * 100 / 0.495 / 900, 1])],
+    ids=["one domain", "balanced", "a trace", "lopsided"],
+)
+def test_an_open_budget_drops_only_what_the_weights_call_for(spark, tokens, rates):
+    recipe = Recipe(exponent=0.7 if 1 in tokens else 0, budget=None, max_rate=1)
+    assert fitted(spark, np.array(tokens), np.eye(len(tokens)), recipe) == pytest.approx(rates, abs=1e-3)
+
+
 def test_a_domain_that_is_only_a_trace_in_others_does_not_distort_them(spark):
     posteriors = np.array([[0.9999, 0, 0.0001], [0, 0.999, 0.001]])
     rates = fitted(spark, np.array([8_000, 2_000]), posteriors, Recipe({"a": 60, "b": 39, "c": 1}))
@@ -79,7 +116,7 @@ def test_odd_rows_get_a_rate_and_the_plan_does_not_depend_on_partitions(spark, m
     one, other = (plan_mixture(documents(spark, rows, parts), model).collect() for parts in (1, 5))
     assert Counter((row.doc_id, row.copies) for row in one) == Counter((row.doc_id, row.copies) for row in other)
     assert len(one) == len(rows) and all(0 <= row.rate <= 4 and abs(row.copies - row.rate) < 1 for row in one)
-    assert {row.n_tokens for row in one if row.doc_id in (10_001, 10_002, 10_003)} == {0}
+    assert {(row.n_tokens, row.domain) for row in one if row.doc_id in (10_001, 10_002, 10_003)} == {(0, "east")}
     drawn = Counter(row.doc_id for row in mix(documents(spark, rows), model).collect())
     assert drawn == Counter(row.doc_id for row in one for _ in range(row.copies))
 
