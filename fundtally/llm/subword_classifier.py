@@ -1,12 +1,14 @@
 """A linear softmax over the averaged embeddings of hashed subwords (Joulin et al., 2016).
 
-It is trained by stochastic gradient descent on excerpts of all lengths, so that its probabilities also
-mean something for a text of a few words. Texts kept out of training set its temperature and the limits
-below which a prediction is rejected.
+It is trained by stochastic gradient descent on every text of its sample, cut into excerpts of varying length, so
+that its probabilities also mean something for a text of a few words. Texts kept out of training set its
+temperature and the limits below which a prediction is rejected.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,12 +23,29 @@ _BUCKET_BITS = 18
 _NO_SUBWORD = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# A text is read this many characters at a time.
+_SLICE = 1 << 16
+
 _DIMENSIONS = 16
 _BATCH = 64
-_STEPS_PER_LABEL = 100
-_LEARNING_RATE = 0.5
-_LONGEST_EXCERPT = 64
-_CALIBRATION_EXCERPTS = 4_000
+_SHORTEST_EXCERPT = 10
+# An excerpt runs on to the end of its last word, if that is within this many characters.
+_LONGEST_OVERHANG = 16
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Training:
+    """The descent passes over all training texts `epochs` times, and over few ones until it has `least_steps`.
+
+    An excerpt has up to about `longest_excerpt` characters. The learning rate falls to 0 on the way.
+    """
+
+    epochs: int = 1
+    least_steps: int = 300
+    longest_excerpt: int = 400
+    learning_rate: float = 0.5
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -68,18 +87,30 @@ class SubwordClassifier:
     min_confidence: float = 0.0
     min_familiarity: float = 0.0
 
-    def logits(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text its score for each label, and its familiarity: the share of its subwords seen in training."""
+    def _sums(self, texts: Sequence[str]) -> np.ndarray:
+        """Per text the number of its subwords, that of those seen in training, and the sum of their embeddings."""
         buckets, bounds = _subwords(texts)
 
         def totals(values: np.ndarray) -> np.ndarray:
             return reduce_each(np.add, values.sum(axis=0, dtype=np.float32), bounds).astype(np.float64)
 
-        counts = np.maximum(totals(buckets != _NO_SUBWORD), 1)
+        looked_up = [totals(table.take(buckets)) for table in (self.seen, *self.embeddings)]
+        return np.column_stack([totals(buckets != _NO_SUBWORD), *looked_up])
+
+    def logits(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Per text its score for each label, and its familiarity: the share of its subwords seen in training."""
+        sums = self._sums([text[:_SLICE] for text in texts])
+        for number, text in enumerate(texts):
+            for cut in range(_SLICE, len(text), _SLICE):
+                # What two slices count twice, or only because they end there, is just what their overlap has.
+                back = cut - _LONGEST_SUBWORD + 1
+                following, overlap = self._sums([text[back : cut + _SLICE], text[back:cut]])
+                sums[number] += following - overlap
+        means = sums[:, 1:] / np.maximum(sums[:, :1], 1)
         logits = np.zeros((len(texts), len(self.labels)))
-        for dimension, weights in zip(self.embeddings, self.weights):
-            logits += np.outer(totals(dimension.take(buckets)) / counts, weights)
-        return logits, totals(self.seen.take(buckets)) / counts
+        for dimension, weights in zip(means.T[1:], self.weights):
+            logits += np.outer(dimension, weights)
+        return logits, means[:, 0]
 
     def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per text the probability of each label, all equal if it has no letters, and whether it is rejected."""
@@ -89,50 +120,64 @@ class SubwordClassifier:
         return posteriors, unsure | (familiarity <= self.min_familiarity)
 
 
-def _excerpts(texts: Sequence[str], classes: np.ndarray, count: int, random) -> Iterator[tuple[list[str], np.ndarray]]:
-    """Endless batches of runs of words, with every class equally likely and short runs as common as long ones."""
-    sizes = np.array([len(text) for text in texts], float)
-    chances = sizes / np.bincount(classes, sizes)[classes]
-    while True:
-        picks = random.choice(len(texts), count, p=chances / chances.sum())
-        lengths = np.rint(2 * (_LONGEST_EXCERPT / 2) ** random.random(count)).astype(int)
-        yield [_excerpt(texts[pick], length, random.random()) for pick, length in zip(picks, lengths)], classes[picks]
-
-
-def _excerpt(text: str, words: int, where: float) -> str:
-    """Some words from a relative place on. Sixteen characters count as a word where there are no spaces."""
-    place = int(where * len(text))
-    start = max(text.rfind(" ", 0, place) + 1, place - 16)
-    return " ".join(text[start : start + 16 * words].split()[:words])
-
-
-def _train(texts: Sequence[str], classes: np.ndarray, labels: list, random) -> SubwordClassifier:
-    embeddings = np.zeros((_DIMENSIONS, _NO_SUBWORD + 1), np.float32)
+def _cut_up(text: str, longest: int, random) -> Iterator[str]:
+    """The whole text as runs of words, with short runs as common as long ones."""
+    start = 0
+    while start < len(text):
+        end = start + int(_SHORTEST_EXCERPT * (longest / _SHORTEST_EXCERPT) ** random.random())
+        end = max(end, text.find(" ", end, end + _LONGEST_OVERHANG))
+        yield text[start:end]
+        start = end
+
+
+def _excerpts(texts: Sequence[str], classes: np.ndarray, longest: int, random) -> tuple[np.ndarray, np.ndarray]:
+    """All excerpts of the texts and their classes. Those of a class with fewer are repeated until it has as many."""
+    by_class = {number: [] for number in np.unique(classes)}
+    for text, number in zip(texts, classes):
+        by_class[number] += _cut_up(text, longest, random)
+    most = max(map(len, by_class.values()), default=0)
+    excerpts = [own[place % len(own)] for own in by_class.values() for place in range(most)]
+    return np.array(excerpts, object), np.repeat(list(by_class), most)
+
+
+def _averaging(texts: Sequence[str], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that some texts have, and the share of each in each text. `places` is scratch space per bucket."""
+    buckets, bounds = _subwords(texts)
+    is_subword = buckets != _NO_SUBWORD
+    features, example = buckets[is_subword], np.broadcast_to(owners(bounds), buckets.shape)[is_subword]
+    places[features] = np.arange(len(features))
+    used = features[places[features] == np.arange(len(features))]
+    places[used] = np.arange(len(used))
+    counts = np.bincount(example * len(used) + places[features], minlength=len(texts) * len(used))
+    counts = counts.reshape(len(texts), len(used)).astype(np.float32)
+    return used, counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+
+def _train(excerpts: np.ndarray, classes: np.ndarray, labels: list, training: Training, random) -> SubwordClassifier:
+    table = np.zeros((_NO_SUBWORD + 1, _DIMENSIONS), np.float32)
     weights = random.normal(0, 1, (_DIMENSIONS, len(labels)))
-    seen = np.zeros(_NO_SUBWORD + 1, bool)
-    steps = _STEPS_PER_LABEL * len(labels)
-    for step, (batch, truth) in zip(range(steps), _excerpts(texts, classes, _BATCH, random)):
-        buckets, bounds = _subwords(batch)
-        is_subword = buckets != _NO_SUBWORD
-        features, example = buckets[is_subword], np.broadcast_to(owners(bounds), buckets.shape)[is_subword]
-        shares = 1 / np.maximum(np.bincount(example, minlength=_BATCH), 1)
-        hidden = np.array([np.bincount(example, dimension[features], _BATCH) for dimension in embeddings]) * shares
-
-        errors = _softmax(hidden.T @ weights)
-        errors[np.arange(_BATCH), truth] -= 1
-        errors *= _LEARNING_RATE * (1 - step / steps)
-        for dimension, gradient in zip(embeddings, (weights @ errors.T * shares).astype(np.float32)):
-            np.subtract.at(dimension, features, gradient[example])
-        weights -= hidden @ errors / _BATCH
-        seen[features] = True
+    seen, places = np.zeros(_NO_SUBWORD + 1, bool), np.zeros(_NO_SUBWORD, np.intp)
+    epochs = max(training.epochs, -(-training.least_steps * _BATCH // max(len(excerpts), 1)))
+    order = np.concatenate([random.permutation(len(excerpts)) for _ in range(epochs)])
+    for first in range(0, len(order), _BATCH):
+        batch = order[first : first + _BATCH]
+        used, shares = _averaging(excerpts[batch], places)
+        hidden = shares @ table[used]
+        errors = _softmax(hidden @ weights)
+        errors[np.arange(len(batch)), classes[batch]] -= 1
+        errors *= training.learning_rate * (1 - first / len(order))
+        table[used] -= shares.T @ (errors @ weights.T).astype(np.float32)
+        weights -= hidden.T @ errors / _BATCH
+        seen[used] = True
+    embeddings = np.ascontiguousarray(table.T)
     if len(labels) < _DIMENSIONS:
         # Both maps are linear, so with few labels it is cheaper to average their product.
         embeddings, weights = weights.T.astype(np.float32) @ embeddings, np.eye(len(labels))
     return SubwordClassifier(labels, embeddings, weights, seen)
 
 
-def _calibrated(model: SubwordClassifier, texts: list[str], truth: np.ndarray, precision: float) -> SubwordClassifier:
-    logits, familiarity = model.logits(texts)
+def _calibrated(model: SubwordClassifier, texts: np.ndarray, truth: np.ndarray, precision: float) -> SubwordClassifier:
+    logits, familiarity = map(np.concatenate, zip(*map(model.logits, batched(texts, 8 * _BATCH))))
     known = familiarity > 0
     if not known.any():
         return model
@@ -162,23 +207,24 @@ def fit_classifier(
     max_rows: int = 4_000,
     max_bytes: int = 8_000_000,
     precision: float = 0.97,
+    training: Training = Training(),
 ) -> SubwordClassifier:
     """Learn a label from a `labelled_sample` of at most `max_rows` documents and `max_bytes` of text.
 
     Every fifth text of each label is kept out of training, if it has that many. The limit of confidence is
     the lowest at which the accepted excerpts of those texts are right in the share `precision` of cases.
-    Without labelled text the model has no labels and rejects everything.
+    Without labelled text the model has no labels and rejects everything, which is logged as a warning.
     """
     texts, names = labelled_sample(documents, label, max_rows, max_bytes, labels)
     distinct = sorted(set(names))
+    if not distinct:
+        logger.warning("No text has a %s to learn from, so the classifier will reject every text", label)
     texts, classes = np.array(texts, object), np.array([distinct.index(name) for name in names], int)
     spared = np.zeros(len(texts), bool)
     for number in range(len(distinct)):
         spared[np.flatnonzero(classes == number)[4::5]] = True
 
-    random = np.random.default_rng(0)
-    model = _train(texts[~spared], classes[~spared], distinct, random)
-    if not spared.any():
-        return model
-    excerpts, truth = next(_excerpts(texts[spared], classes[spared], _CALIBRATION_EXCERPTS, random))
-    return _calibrated(model, excerpts, truth, precision)
+    random, longest = np.random.default_rng(0), training.longest_excerpt
+    learnt, unseen = (_excerpts(texts[own], classes[own], longest, random) for own in (~spared, spared))
+    model = _train(*learnt, distinct, training, random)
+    return _calibrated(model, *unseen, precision) if spared.any() else model

@@ -1,13 +1,16 @@
 """Language identification on held-out texts, and the samples that classifiers learn from."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+import regex
 
+from fundtally.llm import subword_classifier
 from fundtally.llm.language import drop_unidentified, identify_languages
 from fundtally.llm.sampling import labelled_sample
-from fundtally.llm.subword_classifier import fit_classifier
+from fundtally.llm.subword_classifier import Training, fit_classifier
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, multilingual, prose
 
 TRAINING = [*multilingual({"north": 300, "south": 60, "east": 20}), *ODD_ROWS]
@@ -40,6 +43,45 @@ def test_the_whole_text_counts_and_its_neighbours_do_not(model):
     assert model.labels[alone.argmax()] == "east" and among_others == pytest.approx(alone)
 
 
+def posteriors_by_hand(model, text):
+    buckets = []
+    for word in regex.findall(r"[\p{L}\p{M}]+", text.lower()):
+        marked = f"\0{word}\0"
+        for subword in (marked[at : at + size] for size in range(1, 5) for at in range(len(marked) - size + 1)):
+            value = 1
+            for letter in subword:
+                value = ((value ^ value >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+            buckets += [value >> 14] * (subword != "\0")
+    odds = np.exp(model.embeddings[:, buckets].mean(axis=1, dtype=float) @ model.weights)
+    return odds / odds.sum()
+
+
+@pytest.mark.parametrize("slice_size", [3, 7, subword_classifier._SLICE])
+def test_posteriors_are_the_softmax_of_the_mean_subword_however_a_text_is_sliced(model, monkeypatch, slice_size):
+    monkeypatch.setattr(subword_classifier, "_SLICE", slice_size)
+    texts = ["a", "Fjø, la 12  zhi... ", f"{prose(1, 40)} -- {prose(2, 40, 'south').upper()}", "xu" * 50]
+    expected = np.array([posteriors_by_hand(model, text) for text in texts])
+    assert model.predict(texts)[0] == pytest.approx(expected, rel=1e-3)
+
+
+def test_a_tie_goes_to_the_label_that_sorts_first(spark, model):
+    undecided = replace(model, weights=0 * model.weights)
+    assert identify_languages(documents(spark, [(1, "fjø")]), undecided).collect() == [(1, "east", 1 / 3, True)]
+
+
+def test_every_epoch_covers_all_of_the_training_texts(spark, monkeypatch):
+    averaging, read = subword_classifier._averaging, Counter()
+
+    def noting(excerpts, places):
+        read.update(word for excerpt in excerpts for word in excerpt.split())
+        return averaging(excerpts, places)
+
+    monkeypatch.setattr(subword_classifier, "_averaging", noting)
+    rows = multilingual({"north": 4}, words=40_000)
+    fit_classifier(documents(spark, rows), "lang", training=Training(epochs=2, least_steps=0))
+    assert read == Counter(word for _, text, _ in rows * 2 for word in text.split())
+
+
 def test_labels_that_cannot_be_told_apart_get_honest_scores_and_are_rejected(spark):
     rows = [(n, text, f"{name} {n % 2}" if name == "north" else name) for n, text, name in TRAINING[:360]]
     twins = fit_classifier(documents(spark, rows), "lang")
@@ -49,9 +91,10 @@ def test_labels_that_cannot_be_told_apart_get_honest_scores_and_are_rejected(spa
     assert rejected[:100].mean() > 0.8 and not rejected[100:].any()
 
 
-def test_without_any_labels_every_text_is_undetermined(spark):
+def test_without_any_labels_every_text_is_undetermined(spark, caplog):
     table = documents(spark, [(1, "some text", None)])
     assert identify_languages(table, fit_classifier(table, "lang")).collect() == [(1, "und", 0, True)]
+    assert "reject every text" in caplog.text
 
 
 def test_samples_are_bounded_balanced_and_repeatable(spark):
