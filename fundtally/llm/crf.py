@@ -11,6 +11,7 @@ from itertools import cycle, islice
 import numpy as np
 
 _SCORE_LIMIT = 30.0
+_TOKENS_AT_A_TIME = 1 << 16
 # A feature moves at full speed once its errors in a batch are well above this, so rare ones are not memorised.
 _DAMPING = 4.0
 
@@ -40,8 +41,14 @@ def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndar
 
 def _forward(evidence: np.ndarray, links: np.ndarray) -> np.ndarray:
     """The odds of tag 1 at each token, given the tokens up to it."""
-    ones = np.ones(len(evidence))
-    return _scan(ones, ones, evidence, evidence * links)
+    odds = evidence.copy()
+    for start in range(0, len(odds), _TOKENS_AT_A_TIME):
+        if start:
+            odds[start] *= (1 + links[start] * odds[start - 1]) / (1 + odds[start - 1])
+        block = slice(start, start + _TOKENS_AT_A_TIME)
+        ones = np.ones_like(odds[block])
+        odds[block] = _scan(ones, ones, odds[block], odds[block] * links[block])
+    return odds
 
 
 @dataclass
@@ -52,12 +59,27 @@ class ChainModel:
     bias: float = -8.0
     coupling: float = 0.0
 
+    def evidence(self, features: np.ndarray) -> np.ndarray:
+        """The odds of tag 1 that each token would have by itself."""
+        scores = self.bias + self.weights.take(features).sum(axis=0, dtype=np.float64)
+        return np.exp(np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT))
+
+    def _links(self, bounds: np.ndarray) -> np.ndarray:
+        """The factor for tagging both a token and the one before it with 1."""
+        links = np.full(bounds[-1] + 1, np.exp(self.coupling))
+        links[bounds] = 1
+        return links
+
+    def token_marginals(self, evidence: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The first of the `marginals`, from the tokens' evidence and with few arrays of their number."""
+        links = self._links(bounds)
+        odds = _forward(evidence, links[:-1])
+        odds *= _forward(evidence[::-1], links[:0:-1])[::-1]
+        return np.divide(odds, odds + evidence, out=odds)
+
     def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """By the forward-backward algorithm, the probability of tag 1 for each token, and for it and the next."""
-        scores = self.bias + self.weights.take(chains.features).sum(axis=0, dtype=np.float64)
-        evidence = np.exp(np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT))
-        links = np.full(len(scores) + 1, np.exp(self.coupling))
-        links[chains.bounds] = 1
+        evidence, links = self.evidence(chains.features), self._links(chains.bounds)
         forward = _forward(evidence, links[:-1])
         backward = _forward(evidence[::-1], links[:0:-1])[::-1]
         odds = forward * backward / evidence

@@ -2,8 +2,11 @@
 
 The field learns from labelled tokens. Where only whole documents are labelled, the tokens to blame are
 worked out first: words and stems that turn up in toxic documents, and hardly elsewhere, far more often
-than chance allows. The marginals of a text's words add up to its expected number of toxic words, which is
-weighed against its length to give its score. Scoring is one pass over the texts, without a shuffle.
+than chance allows. In a toxic document with none of those the tags are latent, and are estimated given that at
+least one of its words is toxic. That is how rare insults are learnt.
+
+The marginals of a text's words add up to its expected number of toxic words, which is weighed against its length
+to give its score. Scoring is one pass over the texts, without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -29,7 +32,7 @@ from fundtally.llm.corpus import doc_id, whole_text
 from fundtally.llm.crf import ChainModel, Chains, fit_chains
 from fundtally.llm.sampling import labelled_sample
 from fundtally.llm.tasks import once_per_worker, text_function
-from fundtally.llm.words import Words
+from fundtally.llm.words import WordFigures, Words
 
 _BUCKET_BITS = 20
 _STEM_LENGTHS = (3, 4, 5, 7)
@@ -37,9 +40,23 @@ _ENDING_LENGTH = 4
 _BATCH_BYTES = 1 << 17
 # A word is only blamed if it is this many times as common in toxic documents as in clean ones.
 _MIN_ODDS_RATIO = 15
+# Any rare word can explain the one document that has it.
+_EXPLAINED_BY_CHANCE = 1
+_MIN_EXPLAINED = 2
+_MISLABELLED = 0.002
+_ESTIMATION_STEPS = 20
 _FIRST_WEIGHTS = (2.0, 2.0, 0.0)
 
 
+@dataclass(frozen=True)
+class Tagging:
+    """The words of some texts, the marginal probability that each is toxic, and per text what its score is made of."""
+
+    words: WordFigures
+    marginals: np.ndarray
+    evidence: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The tagger, and the logistic weights that turn what it finds in a text into a score.
@@ -51,12 +68,13 @@ class ToxicityModel:
     tagger: ChainModel
     weights: tuple[float, float, float] = _FIRST_WEIGHTS
 
-    def tag(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The marginal probability that each word is toxic, and per text what its score is made of."""
-        marginals, _ = self.tagger.marginals(_chains(_traits(words), words.bounds))
+    def tag(self, texts: Sequence[str]) -> Tagging:
+        """Tag the words of some texts, each of which is one chain."""
+        words = WordFigures(texts, lambda some: self.tagger.evidence(_features(_traits(some))))
+        marginals = self.tagger.token_marginals(words.figures, words.bounds)
         expected, lengths = reduce_each(np.add, marginals, words.bounds), np.diff(words.bounds)
         evidence = np.ones(len(lengths)), np.log(expected + 0.05), np.log((lengths + 50) / 300)
-        return marginals, np.column_stack(evidence)
+        return Tagging(words, marginals, np.column_stack(evidence))
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -69,10 +87,10 @@ def _traits(words: Words) -> np.ndarray:
     return np.array([words.hashes(), *stems, words.suffix_hashes(_ENDING_LENGTH)])
 
 
-def _chains(traits: np.ndarray, bounds: np.ndarray) -> Chains:
+def _features(traits: np.ndarray) -> np.ndarray:
     # Each row reads other bits of its hashes, so that a short word and its stem are different features.
     shifts = 8 * np.arange(len(traits), dtype=np.uint64)[:, None]
-    return Chains(((traits >> shifts) & ((1 << _BUCKET_BITS) - 1)).astype(np.int32), bounds)
+    return ((traits >> shifts) & ((1 << _BUCKET_BITS) - 1)).astype(np.int32)
 
 
 def _first_of_each(values: np.ndarray) -> np.ndarray:
@@ -81,8 +99,25 @@ def _first_of_each(values: np.ndarray) -> np.ndarray:
     return firsts
 
 
+def _latent_culprits(word: np.ndarray, document: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """The words that best explain why some documents are toxic, by expectation maximisation.
+
+    Each word has a chance of making a document toxic. Given that one of a toxic document's words did, its blame is
+    shared out by those chances, which are then estimated anew from the blame that each word has had.
+    """
+    distinct, kind = np.unique(word, return_inverse=True)
+    uses, kind, document = np.bincount(kind), kind[in_toxic], document[in_toxic]
+    blame = np.bincount(kind, minlength=len(distinct))
+    blame *= blame * (~in_toxic).sum() >= _MIN_ODDS_RATIO * (uses - blame) * in_toxic.sum()
+    for _ in range(_ESTIMATION_STEPS):
+        chances = (np.maximum(blame - _EXPLAINED_BY_CHANCE, 0) / uses)[kind]
+        harmless = (1 - _MISLABELLED) * np.exp(np.bincount(document, np.log1p(-chances)))
+        blame = np.bincount(kind, chances / (1 - harmless[document]), len(distinct))
+    return distinct[blame >= _MIN_EXPLAINED]
+
+
 def _tokens_to_blame(traits: np.ndarray, document: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
-    """Tag the tokens of toxic documents that have a trait which sets those documents apart.
+    """Tag the tokens of toxic documents that have a trait which sets those apart, or that explain the rest.
 
     A word is evidence once per document and once per pair of neighbours. Neither a word that a text
     repeats nor the ordinary words of a much copied toxic text can then pass for offensive.
@@ -103,6 +138,8 @@ def _tokens_to_blame(traits: np.ndarray, document: np.ndarray, in_toxic: np.ndar
         surprise = toxic * np.log(share / toxic_share) + clean * np.log((1 - share + 1e-12) / (1 - toxic_share))
         lopsided = toxic / toxic_total >= _MIN_ODDS_RATIO * clean / clean_total
         blamed |= (lopsided & (surprise >= np.log(10 * len(distinct))))[trait]
+    unexplained = counts & ~np.isin(document, document[blamed & in_toxic])
+    blamed |= np.isin(word, _latent_culprits(word[unexplained], document[unexplained], in_toxic[unexplained]))
     return blamed & in_toxic
 
 
@@ -115,7 +152,7 @@ def fit_from_spans(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int
         for text_start, text_spans in zip(words.text_starts, spans[chunk]):
             for span in text_spans:
                 tags[slice(*np.searchsorted(words.starts, text_start + np.array(span)))] = True
-        batches.append((_chains(_traits(words), words.bounds), tags))
+        batches.append((Chains(_features(_traits(words)), words.bounds), tags))
     return ToxicityModel(fit_chains(batches, 1 << _BUCKET_BITS))
 
 
@@ -139,7 +176,7 @@ def fit_from_labels(texts: Sequence[str], is_toxic: Sequence[bool], toxic_share:
     if len(set(is_toxic)) < 2:
         return ToxicityModel(fit_chains([], 1 << _BUCKET_BITS), (-10.0, 0.0, 0.0))
     model = fit_from_spans(texts, _spans_to_blame(texts, is_toxic))
-    evidence = np.vstack([model.tag(Words(texts[chunk]))[1] for chunk in chunks(pa.array(texts))])
+    evidence = np.vstack([model.tag(texts[chunk]).evidence for chunk in chunks(pa.array(texts))])
     truth = np.array(is_toxic)
     counts = np.where(truth, toxic_share / truth.mean(), (1 - toxic_share) / (1 - truth.mean()))
 
@@ -176,13 +213,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, span_threshold: f
     shared_model = once_per_worker(documents.sparkSession, lambda: model)
 
     def tag_toxic_words(texts: pa.Array) -> pa.Array:
-        words = Words(texts.to_pylist())
-        marginals, evidence = shared_model().tag(words)
-        scores = _logistic(evidence @ shared_model().weights) * (np.diff(words.bounds) > 0)
-        first, after = marked_runs(marginals >= span_threshold, words.bounds)
-        owner = np.searchsorted(words.bounds, first, "right") - 1
-        origin = words.text_starts[owner]
-        spans = struct_array(start=words.starts[first] - origin, end=words.ends[after - 1] - origin)
+        tagging = shared_model().tag(texts.to_pylist())
+        bounds, (starts, ends) = tagging.words.bounds, tagging.words.places
+        scores = _logistic(tagging.evidence @ shared_model().weights) * (np.diff(bounds) > 0)
+        first, after = marked_runs(tagging.marginals >= span_threshold, bounds)
+        owner = np.searchsorted(bounds, first, "right") - 1
+        spans = struct_array(start=starts[first].astype(np.int64), end=ends[after - 1].astype(np.int64))
         return struct_array(score=scores, spans=list_array(spans, bounds_of(np.bincount(owner, minlength=len(texts)))))
 
     tagged = text_function(tag_toxic_words, "score double, spans array<struct<start: long, end: long>>")

@@ -1,6 +1,8 @@
 """The words of a batch of texts, as places in one array of code points."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,10 @@ from fundtally.llm.arrays import SliceHashes, bounds_of, flat_bytes
 LETTERS = r"[\pL\pM]"
 LETTERS_AND_DIGITS = r"[\pL\pM\pN]"
 
+# A long text is read in pieces of about this many characters, which end at white space or common punctuation.
+_PIECE = 1 << 18
+_BETWEEN_WORDS = re.compile(r"[\s\x00-/:-@\[-`{-\x7f、。，]")
+
 _CODE_POINTS = 0x110000
 _folding_tables: dict[tuple[str, int], np.ndarray] = {}
 
@@ -65,3 +71,38 @@ class Words:
     def suffix_hashes(self, length: int) -> np.ndarray:
         """A hash of the last characters of each word."""
         return self._hashes.of(np.maximum(self.starts, self.ends - length), self.ends)
+
+
+def _pieces(texts: Sequence[str]) -> Iterator[tuple[Sequence[int], int, Sequence[str]]]:
+    """Short texts together and long ones piece by piece, with the numbers of the texts and the offset in them."""
+    for is_long, numbered in groupby(enumerate(texts), lambda entry: len(entry[1]) > _PIECE):
+        numbers, alike = zip(*numbered)
+        if not is_long:
+            yield numbers, 0, alike
+            continue
+        for number, text in zip(numbers, alike):
+            start = 0
+            while start < len(text):
+                gap = _BETWEEN_WORDS.search(text, start + _PIECE)
+                end = gap.start() if gap else len(text)
+                yield [number], start, [text[start:end]]
+                start = end
+
+
+class WordFigures:
+    """One of the `figures` that `describe` gives for each word of some texts, however long they are.
+
+    `places` has a row with each word's start in its text and one with its end, and `bounds` divides the words among
+    the texts. Unlike Words, this keeps nothing per character.
+    """
+
+    def __init__(self, texts: Sequence[str], describe: Callable[[Words], np.ndarray]):
+        figures, places, counts = [], [], np.zeros(len(texts), np.int64)
+        for numbers, offset, pieces in _pieces(texts):
+            words = Words(pieces)
+            sizes = np.diff(words.bounds)
+            shifts = np.repeat(offset - words.text_starts, sizes)
+            figures.append(describe(words))
+            places.append(np.array([words.starts + shifts, words.ends + shifts], np.int32))
+            counts[list(numbers)] += sizes
+        self.figures, self.places, self.bounds = np.concatenate(figures), np.hstack(places), bounds_of(counts)
