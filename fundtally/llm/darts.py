@@ -19,6 +19,8 @@ from fundtally.llm.arrays import GOLDEN, mix, ranges
 _POISSON_LIMITS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 _DARTS_IN_REGION = np.searchsorted(_POISSON_LIMITS, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
+_ELEMENTS_AT_A_TIME = 1 << 17
+
 
 def _throw(elements: np.ndarray, weights: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The element, hash and rank of each dart below its element's weight with a rank within its reach."""
@@ -46,12 +48,12 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, set
     # This many hits fill every coordinate of most sets. The others are tried again with twice as many.
     hits, unfilled = size * (math.log(size) + 2), totals > 0
     while unfilled.any():
-        chosen = unfilled[owner]
-        elements, weights, owner = elements[chosen], weights[chosen], owner[chosen]
-        element, darts, ranks = _throw(elements, weights, hits / totals[owner])
-        cells = owner[element] * size + (((mix(darts) >> 32) * np.uint64(size)) >> 32).view(np.int64)
-        np.minimum.at(earliest, cells, ranks)
-        first = ranks == earliest[cells]
-        winners[cells[first]] = darts[first]
+        for start in range(0, len(owner), _ELEMENTS_AT_A_TIME):
+            chosen = start + np.flatnonzero(unfilled[owner[start : start + _ELEMENTS_AT_A_TIME]])
+            element, darts, ranks = _throw(elements[chosen], weights[chosen], hits / totals[owner[chosen]])
+            cells = owner[chosen[element]] * size + (((mix(darts) >> 32) * np.uint64(size)) >> 32).view(np.int64)
+            np.minimum.at(earliest, cells, ranks)
+            first = ranks == earliest[cells]
+            winners[cells[first]] = darts[first]
         hits, unfilled = 2 * hits, unfilled & np.isinf(earliest.reshape(sets, size)).any(axis=1)
     return winners.reshape(sets, size)

@@ -1,14 +1,16 @@
 """Near duplicates, by banding DartMinHash signatures and verifying what shares a bucket.
 
-Two texts are linked if they share a bucket and the weighted Jaccard similarity of their word shingles,
-each weighing as much as it occurs, reaches the threshold. Classes are the connected components of all
-such links. No link is lost in a large bucket, and yet its pairs are never listed:
+Texts are linked only if the weighted Jaccard similarity of their word shingles, each weighing as much as it
+occurs, reaches the threshold. Classes are the connected components of the links. No link within a bucket is
+lost, however large it is, and yet its pairs are never listed:
 
 1. Identical texts are one node, known by a 64-bit hash. Among six billion texts, about two share one by chance.
 2. From crowded buckets go the texts with so many shingles of their own that they can match nothing there.
 3. Every bucket's texts are compared with its most typical one. That joins most near copies in linear time.
-4. Only texts that still share a bucket with another class are compared with it, in tiles of bounded size
-   that give back just enough links to span what they found.
+4. Only texts that still share a bucket with another class are compared with it. If the bucket is crowded, as by
+   the pages of one template, they must also share one of their rarest shingles, as any two alike enough do.
+
+Comparisons are made in tiles of bounded size, which give back just enough links to span what they found.
 """
 
 from collections.abc import Iterator
@@ -18,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtally.llm.arrays import list_array, lots, mix, run_bounds, struct_array, whole_groups
@@ -89,16 +91,21 @@ def _texts_of(members: DataFrame, documents: DataFrame) -> DataFrame:
     return sifted.dropDuplicates(["node"]).join(members, "node", "left_semi")
 
 
-def _thin_out_crowds(members: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
-    """Drop the members of crowded buckets that cannot reach the threshold there, and note each one's `oddity`."""
+def _units_of(members: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
+    """A row for each `unit` of each member's `node`: its shingles, with their repeats told apart."""
 
     def list_shingles(chunk: pa.Array) -> pa.Array:
         shingles = Shingles(chunk, rule.shingle_words)
         return list_array(shingles.units(), shingles.bounds)
 
+    wanted = texts.join(members.select("node").distinct(), "node")
+    return wanted.select("node", F.explode(text_function(list_shingles, "array<long>")("text")).alias("unit"))
+
+
+def _thin_out_crowds(members: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
+    """Drop the members of crowded buckets that cannot reach the threshold there, and note each one's `oddity`."""
     is_crowded = F.col("members") > rule.crowd
-    in_crowds = texts.join(members.where(is_crowded).select("node").distinct(), "node")
-    units = in_crowds.select("node", F.explode(text_function(list_shingles, "array<long>")("text")).alias("unit"))
+    units = _units_of(members.where(is_crowded), texts, rule)
     holders = units.groupBy("unit").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     unshared = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("unshared"))
 
@@ -165,13 +172,18 @@ def _components(links: DataFrame, about: int) -> DataFrame:
     return connected_components(shares.mapInArrow(_contract, "node long, parent long"))
 
 
+def _roll_call(*columns: str) -> Column:
+    """Aggregate: 128 bits that are the same for groups with the same rows."""
+    halves = [F.bit_xor(F.xxhash64(*columns, F.lit(seed))).alias(f"half_{seed}") for seed in (0, 1)]
+    return F.struct(*halves).alias("roll_call")
+
+
 def _with_hubs(members: DataFrame) -> DataFrame:
     """Give each member the most typical one of its bucket, and keep one of any buckets with the same members."""
-    roll_call = F.struct(*[F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"half_{seed}") for seed in (0, 1)])
     buckets = members.groupBy("bucket").agg(
-        F.min(F.struct("oddity", "node"))["node"].alias("hub"),
+        F.min(F.struct("oddity", "size", "node"))["node"].alias("hub"),
         F.count("*").alias("members"),
-        roll_call.alias("roll_call"),
+        _roll_call("node"),
     )
     distinct = first_per_key(buckets.where("members > 1"), ["roll_call"], ["bucket"]).drop("roll_call")
     return pair_with(members.drop("oddity"), distinct, ["bucket"])
@@ -188,16 +200,68 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return attach(rows, components, ["node"]).withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
-def _open_contests(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """In each bucket that still has several classes, those outside the largest against all but the hub."""
+def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members, but for the hubs, of the buckets in which those still are of several classes."""
     others = _labelled(members.where("node != hub and members > 2"), classes)
-    tallies = others.groupBy("bucket", "label").count()
-    largest = F.max(F.struct("count", "label"))["label"].alias("largest")
-    divided = tallies.groupBy("bucket").agg(largest, F.count("*").alias("classes")).where("classes > 1")
-    sides = F.when(F.col("label") == F.col("largest"), F.lit([True])).otherwise(F.lit([False, True]))
-    return pair_with(others, divided, ["bucket"]).select(
-        F.col("bucket").alias("contest"), "node", "size", "label", F.explode(sides).alias("on_right")
+    divided = others.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("is_divided")).where("is_divided")
+    return pair_with(others, divided, ["bucket"]).select("bucket", "members", "node", "size", "label")
+
+
+def _by_rare_shingles(work: Workspace, members: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
+    """Put texts into a `group` for each shingle that can be the rarest which they have in common with a similar one.
+
+    All that two texts share is then that shingle and commoner ones, whose number limits the size of the partner: the
+    `reach` (Xiao et al., 2008). The smaller of the two `leads`, which takes a reach of at least its own size.
+    """
+    units = work.table(_units_of(members, texts, rule))
+    shared = pair_with(units, units.groupBy("unit").count().where("count > 1"), ["unit"])
+    most_in_common = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "unit"))
+    size, reach, leads = F.col("size"), F.col("reach"), F.col("leads")
+    rare = work.narrow_table(
+        shared.withColumn("most_in_common", most_in_common)
+        .join(members.select("node", "size", "label").distinct(), "node")
+        .withColumn("reach", F.col("most_in_common") * (1 + 1 / rule.threshold + _ROUNDING) - size)
+        .where(reach >= rule.threshold * size)
+        .select(F.col("unit").alias("group"), "node", size, "label", reach, (reach >= size).alias("leads"))
+    )
+    leaders = rare.where(leads).groupBy("group").agg(F.min(size).alias("smallest"), F.max(reach).alias("farthest"))
+    return pair_with(rare, leaders, ["group"]).where((reach >= F.col("smallest")) & (size <= F.col("farthest")))
+
+
+def _open_groups(work: Workspace, undecided: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
+    """Groups such that every similar pair of an undecided bucket is in one, where one of the two `leads`."""
+    columns, is_crowded = ["group", "node", "size", "label", "leads"], F.col("members") > rule.crowd
+    groups = undecided.where(~is_crowded).withColumns({"group": F.col("bucket"), "leads": F.lit(True)}).select(columns)
+    if undecided.where(is_crowded).isEmpty():
+        return groups
+    return work.narrow_table(groups.union(_by_rare_shingles(work, undecided.where(is_crowded), texts, rule)[columns]))
+
+
+def _open_contests(groups: DataFrame) -> DataFrame:
+    """Each group's leaders against its members, but none of its largest class against each other.
+
+    Of groups with the same members one is enough, and one of a single class is settled.
+    """
+    tallies = groups.groupBy("group", "label").agg(F.count("*").alias("count"), _roll_call("node", "leads"))
+    divided = tallies.groupBy("group").agg(
+        F.max(F.struct("count", "label"))["label"].alias("largest"),
+        F.count("*").alias("classes"),
+        _roll_call("roll_call"),
+    )
+    distinct = first_per_key(divided.where("classes > 1"), ["roll_call"], ["group"])
+
+    def seat(is_taken: Column, contest: int, on_right: bool) -> Column:
+        place = F.struct(F.xxhash64("group", F.lit(contest)).alias("contest"), F.lit(on_right).alias("on_right"))
+        return F.when(is_taken, place)
+
+    leads, in_largest = F.col("leads"), F.col("label") == F.col("largest")
+    seats = F.array(
+        seat(leads & ~in_largest, contest=0, on_right=False),
+        seat(F.lit(True), contest=0, on_right=True),
+        seat(leads & in_largest, contest=1, on_right=False),
+        seat(~leads & ~in_largest, contest=1, on_right=True),
     )
+    return pair_with(groups, distinct, ["group"]).select("node", "size", "label", F.inline(F.array_compact(seats)))
 
 
 def near_duplicates(documents: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
@@ -216,8 +280,9 @@ def near_duplicates(documents: DataFrame, rule: Likeness = Likeness()) -> DataFr
 
         with_hubs = work.narrow_table(_hub_contests(members))
         classes = _components(_verify(with_hubs, texts, rule), with_hubs.count())
-        undecided = work.narrow_table(_open_contests(members, classes))
-        classes = _components(_verify(undecided, texts, rule).union(classes), with_hubs.count() + undecided.count())
+        groups = _open_groups(work, work.narrow_table(_undecided(members, classes)), texts, rule)
+        contests = work.narrow_table(_open_contests(groups))
+        classes = _components(_verify(contests, texts, rule).union(classes), with_hubs.count() + contests.count())
 
         rows = work.narrow_table(_labelled(rows, classes).select("row", *IDENTITY, "label"))
         leaders = rows.groupBy("label").agg(F.min(F.struct(precedence().alias("document"), "row")).alias("leader"))

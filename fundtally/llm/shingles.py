@@ -6,9 +6,24 @@ import numpy as np
 import pyarrow as pa
 
 from fundtally.llm.arrays import GOLDEN, SliceHashes, bounds_of, chunks, owners, ranges
-from fundtally.llm.words import Words
+from fundtally.llm.words import WordFigures, Words
 
 _COLUMNS_AT_A_TIME = 4_096
+_SHINGLES_AT_A_TIME = 1 << 17
+
+
+def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of some texts in the order of their words, and how many each text has."""
+    words = WordFigures(texts.to_pylist(), Words.hashes)
+    lengths = np.diff(words.bounds)
+    counts = np.maximum(lengths - width + 1, lengths > 0)
+    starts, widths = ranges(words.bounds[:-1], counts), np.repeat(np.minimum(lengths, width).astype(np.int16), counts)
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SHINGLES_AT_A_TIME):
+        some = slice(first, first + _SHINGLES_AT_A_TIME)
+        covered, places = words.figures[starts[first] : starts[some][-1] + width], starts[some] - starts[first]
+        hashes[some] = SliceHashes(covered).of(places, places + widths[some])
+    return hashes, counts
 
 
 class Shingles:
@@ -18,16 +33,8 @@ class Shingles:
     """
 
     def __init__(self, texts: pa.Array, width: int):
-        hashes, sizes = [], []
-        for chunk in chunks(texts):
-            words = Words(texts[chunk].to_pylist())
-            lengths = np.diff(words.bounds)
-            counts = np.maximum(lengths - width + 1, lengths > 0)
-            starts = ranges(words.bounds[:-1], counts)
-            ends = starts + np.repeat(np.minimum(lengths, width), counts)
-            hashes.append(SliceHashes(words.hashes()).of(starts, ends))
-            sizes.append(counts)
-        self.hashes, self.sizes = np.concatenate(hashes), np.concatenate(sizes)
+        parts = (_shingle_hashes(texts[chunk], width) for chunk in chunks(texts))
+        self.hashes, self.sizes = map(np.concatenate, zip(*parts))
         self.bounds = bounds_of(self.sizes)
         for start, end in pairwise(self.bounds.tolist()):
             self.hashes[start:end].sort()

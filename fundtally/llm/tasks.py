@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from fundtally.files import Files
 from fundtally.llm.arrays import CHUNK_BYTES, chunks
-from fundtally.session import shared_folder, shuffle_tasks
+from fundtally.session import shared_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Shuffles are sized for texts, which take at least this many times the bytes of a few numbers about each.
-_TEXT_TO_FACTS = 16
 
 
 def text_function(
@@ -101,5 +99,4 @@ class Workspace:
 
     def narrow_table(self, rows: DataFrame) -> DataFrame:
         """`table` for rows that are far smaller than the corpus, and would otherwise make many tiny files."""
-        tasks = max(self._spark.sparkContext.defaultParallelism, shuffle_tasks(self._spark) // _TEXT_TO_FACTS)
-        return self.table(rows.coalesce(tasks))
+        return self.table(rows.hint("rebalance"))

@@ -4,11 +4,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from fundtally.llm import near_dedup
+from fundtally.llm import darts, near_dedup, shingles, words
 from fundtally.llm.darts import signatures
 from fundtally.llm.near_dedup import Likeness, near_duplicates
 from tests.llm.corpora import ODD_ROWS, documents, id_order, prose, reworded
@@ -18,8 +19,8 @@ def classes_by_hand(rows):
     """Per row its id and the smallest id that it reaches through any chain of texts that are 0.8 alike."""
     bags, holders = {}, defaultdict(list)
     for text in {row[1] or "" for row in rows}:
-        words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
-        bags[text] = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
+        said = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+        bags[text] = Counter(tuple(said[start : start + 5]) for start in range(max(len(said) - 4, bool(said))))
         for shingle in bags[text]:
             holders[shingle].append(text)
     members = {text: {text} for text in bags}
@@ -64,6 +65,17 @@ def test_a_signature_does_not_depend_on_the_other_sets():
     assert together[0].all() and not together[1].any()
 
 
+def test_a_text_that_is_read_in_pieces_has_the_same_signature(monkeypatch):
+    def signatures_of(texts):
+        return signatures(*shingles.Shingles(pa.array(texts), 5).weighted(), len(texts), 125)
+
+    texts = ["two words", f"{prose(1, 300)} " * 2, "", f"{'a' * 99}、{prose(2, 50)} ... "]
+    whole = signatures_of(texts)
+    for module, limit in {words: "_PIECE", shingles: "_SHINGLES_AT_A_TIME", darts: "_ELEMENTS_AT_A_TIME"}.items():
+        monkeypatch.setattr(module, limit, 13)
+    assert np.array_equal(signatures_of(texts), whole)
+
+
 @pytest.mark.parametrize("rule", [Likeness(), Likeness(crowd=4, tile_texts=5)], ids=["usual", "tiny tiles"])
 def test_classes_are_those_of_comparing_all_pairs(spark, rule):
     base, chain, passage = prose("base", 200), prose("chain", 400).split(), prose("passage", 50)
@@ -87,17 +99,46 @@ def test_classes_are_those_of_comparing_all_pairs(spark, rule):
     assert kept == Counter({class_id for _, class_id in expected}) + Counter([10_008])
 
 
-def test_comparisons_in_a_crowd_of_loose_copies_grow_with_the_crowd_and_not_its_square(spark, monkeypatch):
-    verify, comparisons = near_dedup._verify, []
+@pytest.fixture
+def effort(monkeypatch):
+    """Counts the pairs that are compared, and the texts that are called up for it."""
+    verify, counts = near_dedup._verify, Counter()
 
     def counting(contests, texts, rule):
-        sides = contests.groupBy("contest").agg(F.expr("count_if(on_right) * count_if(NOT on_right) AS pairs"))
-        comparisons.append(sum(row.pairs for row in sides.collect()))
+        sides = contests.groupBy("contest").agg(F.count_if("on_right"), F.count_if(~F.col("on_right")))
+        for _, rights, lefts in sides.collect():
+            counts.update(pairs=rights * lefts, texts=rights + lefts)
         return verify(contests, texts, rule)
 
     monkeypatch.setattr(near_dedup, "_verify", counting)
+    return counts
+
+
+def twinned_pages(count, own_words):
+    """Pages of one template, each with some words of its own, and each crawled again with one more."""
+    template = prose("template", 160)
+    own = [" ".join(f"p{page}w{word}" for word in range(own_words(page))) for page in range(count // 2)]
+    return [(number, f"{template} {own[number // 2]}{' again' * (number % 2)}") for number in range(count)]
+
+
+def test_pages_of_one_template_are_classed_as_by_comparing_all_pairs(spark):
+    rows = twinned_pages(160, lambda page: 12 + page % 40)
+    rows += [(1_000 + number, reworded(text, 0.01, number // 2)) for number, text in rows[:80]]
+    found = near_duplicates(documents(spark, rows), Likeness(bands=40, band_size=1, crowd=1)).collect()
+    assert Counter((row.doc_id, row.class_id) for row in found) == classes_by_hand(rows)
+
+
+def test_work_on_twinned_pages_grows_with_their_number_and_not_its_square(spark, effort):
+    for count in (2_000, 8_000):
+        effort.clear()
+        found = near_duplicates(documents(spark, twinned_pages(count, lambda page: 25 + page % 20))).collect()
+        assert all(row.class_id == row.doc_id - row.doc_id % 2 for row in found)
+        assert max(effort["pairs"], effort["texts"]) < 6 * count
+
+
+def test_comparisons_in_a_crowd_of_loose_copies_grow_with_the_crowd_and_not_its_square(spark, effort):
     base = prose("base", 150)
     rows = [(number, reworded(base, 0.025, number)) for number in range(3_000)]
     sizes = Counter(row.class_id for row in near_duplicates(documents(spark, rows)).collect())
     assert 1_000 < max(sizes.values()) < 2_500
-    assert sum(comparisons) < 10 * len(rows)
+    assert effort["pairs"] < 10 * len(rows)
