@@ -12,13 +12,17 @@ among any others. Words are ranked by how many windows of the whole corpus have
 - prefix: window and template must share one of the rarest few words of each;
 - position: enough words must follow the shared one, on both sides.
 
+A match gives its label only if it is a notice of that very licence. The wording of a general licence is contained
+in that of its variants, so a window with a word that marks a variant is not. And the few words of a very short
+template meet by chance, so the text must have them in a row.
+
 Fixed phrases are looked for as well, word for word. The texts are read once and never shuffled.
 """
 
 import math
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +46,14 @@ TEMPLATES = (
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("cc-by", "Creative Commons Attribution International License"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nc", "Creative Commons Attribution Non-Commercial"),
     ("cc-by-nc", "Licensed under CC BY-NC"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivs"),
+    ("cc-by-nd", "Creative Commons Attribution No Derivatives"),
+    ("cc-by-nd", "Licensed under CC BY-ND"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by-sa", "Creative Commons Attribution Share Alike"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
     ("cc0", "CC0 Public Domain Dedication"),
     ("gpl-2", "GNU General Public License version 2"),
@@ -56,11 +66,24 @@ TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+# For the labels of general licences, the words that turn their names into those of other licences.
+VARIANT_WORDS = {
+    "cc-by": "NonCommercial Commercial NC NoDerivatives NoDerivs Derivatives ND ShareAlike Alike SA",
+    "gpl-2": "Affero Lesser",
+    "gpl-3": "Affero Lesser",
+}
+
+# A template of up to this many words must stand in the text word for word.
+VERBATIM_WORDS = 3
+
 # What lies between words once A to Z are in lower case: all of ASCII but letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
+# Texts, each after its label.
+type Labelled = Sequence[tuple[str, str]]
+
 
 def words_of(text: str) -> list[str]:
     """The words of a phrase or a template."""
@@ -100,12 +123,12 @@ def _windows(blocks: Column, vocabulary: list[str], reach: int) -> Column:
 
 def _read_texts(
     documents: DataFrame,
-    phrases: Sequence[tuple[str, str]],
+    phrases: Labelled,
     vocabulary: list[str],
     block_break: str,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Labelled = TEMPLATES,
 ):
-    """Number the rows, and reduce each text to its places of phrases and the template words of its windows."""
+    """Number the rows, and reduce each text to its phrases, its short templates and its windows' template words."""
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     blocks = F.transform(F.split(lowered, block_break), lambda block: F.array_remove(F.split(block, SEPARATORS), ""))
     texts = documents.select(doc_id(), blocks.alias("blocks")).withColumn("words", F.flatten("blocks"))
@@ -115,34 +138,46 @@ def _read_texts(
 
     places = [_phrase_places(F.col("words"), F.col("spaced"), words_of(phrase)) for _, phrase in phrases]
     reach = max(len(words_of(text)) for _, text in templates) - 1
+    short = [" ".join(words) for _, text in templates if len(words := words_of(text)) <= VERBATIM_WORDS]
+    padded = F.concat(F.lit(" "), "spaced", F.lit(" "))
+    verbatim = F.array(F.lit(""), *[F.when(padded.contains(f" {words} "), words).otherwise("") for words in short])
     return texts.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.array(*places).cast("array<array<long>>").alias("places"),
+        verbatim.alias("verbatim"),
         _windows(F.col("filled"), vocabulary, reach).alias("windows"),
     )
 
 
-def _template_prefixes(texts: DataFrame, templates: Sequence[tuple[str, str]], order: list[str], threshold: float):
+def _template_prefixes(
+    texts: DataFrame, templates: Labelled, variants: Mapping[str, str], order: list[str], threshold: float
+):
     """One row for each of the rarest words of each template, of which any match must have one."""
     ranks = {word: rank for rank, word in enumerate(order, 1)}
     entries = []
     for label, text in templates:
         ranked = sorted({ranks[word] for word in words_of(text)})
         needed = max(1, math.ceil(threshold * len(ranked) - 1e-9))
-        entries.append(F.struct(F.lit(label), F.lit(ranked).cast("array<long>"), F.lit(needed)))
+        of_variants = [ranks[word] for word in words_of(variants[label])] if label in variants else []
+        wording = " ".join(words) if len(words := words_of(text)) <= VERBATIM_WORDS else ""
+        sets = [F.expr(f"array({', '.join(map(str, some))})").cast("array<long>") for some in (ranked, of_variants)]
+        entries.append(F.struct(F.lit(label), *sets, F.lit(needed), F.lit(wording)))
     rows = texts.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
     prefix = F.slice("template", 1, F.size("template") - F.col("needed") + 1)
-    return rows.toDF("label", "template", "needed").select("*", F.posexplode(prefix).alias("template_place", "rank"))
+    rows = rows.toDF("label", "template", "of_variants", "needed", "wording")
+    return rows.select("*", F.posexplode(prefix).alias("template_place", "rank"))
 
 
-def _join_templates(texts: DataFrame, templates: Sequence[tuple[str, str]], vocabulary: list[str], threshold: float):
-    """The `matches` of each row that has any."""
-    windows = texts.select("row", F.inline("windows")).withColumn("words", F.array_union("own", "ahead"))
+def _join_templates(
+    texts: DataFrame, templates: Labelled, variants: Mapping[str, str], vocabulary: list[str], threshold: float
+):
+    """The `matches` of each row that has any, and those of them that are `notices`."""
+    windows = texts.select("row", "verbatim", F.inline("windows")).withColumn("words", F.array_union("own", "ahead"))
     frequencies = dict(windows.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda word: (frequencies.get(word, 0), word))
-    prefixes = _template_prefixes(texts, templates, order, threshold)
+    prefixes = _template_prefixes(texts, templates, variants, order, threshold)
     least_needed, last_rank = prefixes.agg(F.min("needed"), F.max("rank")).first()
 
     def ranked(words: str) -> Column:
@@ -165,21 +200,27 @@ def _join_templates(texts: DataFrame, templates: Sequence[tuple[str, str]], voca
     in_own, in_ahead = (F.size(F.array_intersect(ranked(part), "template")) for part in ("own", "ahead"))
     pairs = pairs.where((in_own >= F.col("needed")) | (in_ahead < F.size("common")))
     match = F.struct("block", "label", (F.size("common") / F.size("template")).alias("containment"))
-    return pairs.groupBy("row").agg(F.array_sort(F.collect_list(match)).alias("matches"))
+    is_notice = ~F.arrays_overlap("ranks", "of_variants") & F.array_contains("verbatim", F.col("wording"))
+    return pairs.groupBy("row").agg(
+        F.array_sort(F.collect_list(match)).alias("matches"),
+        F.array_sort(F.collect_list(F.when(is_notice, match))).alias("notices"),
+    )
 
 
 def scan_licenses(
     documents: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
-    phrases: Sequence[tuple[str, str]] = PHRASES,
+    templates: Labelled = TEMPLATES,
+    phrases: Labelled = PHRASES,
     threshold: float = 0.9,
     block_break: str = "\n",
+    variant_words: Mapping[str, str] = VARIANT_WORDS,
 ) -> DataFrame:
     """Find the phrases and the templates, each a (label, text), in every whole text.
 
     Gives for every row its `doc_id` and `n_words`; its `phrases`, each a start in `word`s from 0 and a `label`;
-    its `matches`, each a first `block` from 0, a `label` and a `containment` of at least `threshold`; its distinct
-    `labels`, sorted; and a `score`, which is 1 with a phrase, and otherwise the best containment or 0.
+    its `matches`, each a first `block` from 0, a `label` and a `containment` of at least `threshold`; those of them
+    that are `notices`; the distinct `labels` of phrases and notices, sorted; and a `score`, which is 1 with a
+    phrase, and otherwise the best containment of a notice or 0.
 
     `block_break` is a regular expression that matches only between words. Findings may span blocks and overlap.
     A text without words, null or not, has no findings. Repeated rows are each scanned.
@@ -187,7 +228,7 @@ def scan_licenses(
     """
     if not templates or not 0 < threshold <= 1:
         raise ValueError("At least one template and a threshold above 0 and up to 1 are needed.")
-    vocabulary = sorted({word for _, text in templates for word in words_of(text)})
+    vocabulary = sorted({word for _, text in [*templates, *variant_words.items()] for word in words_of(text)})
     phrase_labels = F.lit([label for label, _ in phrases]).cast("array<string>")
 
     def labelled(places: Column, number: Column) -> Column:
@@ -195,13 +236,14 @@ def scan_licenses(
 
     with Workspace(documents.sparkSession, "licenses") as work:
         texts = work.table(_read_texts(documents, phrases, vocabulary, block_break, templates))
-        found = texts.join(_join_templates(texts, templates, vocabulary, threshold), "row", "left").select(
+        matched = _join_templates(texts, templates, variant_words, vocabulary, threshold)
+        found = texts.join(matched, "row", "left").select(
             "doc_id",
             "n_words",
             F.array_sort(F.flatten(F.transform("places", labelled))).alias("phrases"),
-            F.coalesce("matches", F.array()).alias("matches"),
+            *[F.coalesce(name, F.array()).alias(name) for name in ("matches", "notices")],
         )
         found = materialize(found)
-    labels = F.array_sort(F.array_union("phrases.label", "matches.label"))
-    score = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("matches.containment"), F.lit(0.0)))
+    labels = F.array_sort(F.array_union("phrases.label", "notices.label"))
+    score = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0)))
     return found.withColumns({"labels": labels, "score": score})

@@ -2,7 +2,7 @@
 
 import string
 
-from fundtally.llm.licenses import PHRASES, SEPARATORS, TEMPLATES
+from fundtally.llm.licenses import PHRASES, SEPARATORS, TEMPLATES, VARIANT_WORDS, VERBATIM_WORDS
 
 EXACT_DUPLICATE_GROUPS = r"""
 WITH normalised AS (
@@ -22,6 +22,10 @@ def _words(text: str) -> str:
     return f"list_filter(regexp_split_to_array({lowered}, '{SEPARATORS}'), lambda word: word <> '')"
 
 
+def _spaced(words: str) -> str:
+    return f"' ' || array_to_string({words}, ' ') || ' '"
+
+
 def _labelled_words(entries) -> str:
     values = ", ".join(f"('{label}', '{text}')" for label, text in entries)
     return f"SELECT label, {_words('text')} AS words FROM (VALUES {values}) AS entries(label, text)"
@@ -33,6 +37,7 @@ WITH texts AS MATERIALIZED (
 ),
 phrases AS ({_labelled_words(PHRASES)}),
 templates AS ({_labelled_words(TEMPLATES)}),
+variants AS ({_labelled_words(VARIANT_WORDS.items())}),
 places AS (
     SELECT number, label, unnest(list_filter(
         range(len(texts.words)), lambda place: texts.words[place + 1 : place + len(phrases.words)] = phrases.words
@@ -54,13 +59,21 @@ windows AS (
     SELECT number, unnest(list_transform(ends, lambda span: words[span[1] : span[2]])) AS words
     FROM texts JOIN spans USING (number)
 ),
+verbatim AS (
+    SELECT number, templates.words
+    FROM texts JOIN templates ON len(templates.words) <= {VERBATIM_WORDS}
+    WHERE contains({_spaced("texts.words")}, {_spaced("templates.words")})
+),
 findings AS (
     SELECT number, label, place, 1.0::DOUBLE AS score FROM places
     UNION ALL
-    SELECT number, label, NULL,
+    SELECT windows.number, label, NULL,
            len(list_intersect(windows.words, templates.words)) / len(list_distinct(templates.words)) AS score
     FROM windows JOIN templates ON list_has_any(windows.words, templates.words)
-    WHERE score >= 0.9
+    LEFT JOIN variants USING (label)
+    LEFT JOIN verbatim ON verbatim.number = windows.number AND verbatim.words = templates.words
+    WHERE score >= 0.9 AND NOT list_has_any(windows.words, coalesce(variants.words, []))
+      AND (len(templates.words) > {VERBATIM_WORDS} OR verbatim.words IS NOT NULL)
 )
 SELECT any_value(doc_id) AS doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,
        min(place) AS first_word, max(place) AS last_word,

@@ -41,6 +41,25 @@ HEADERS = {
     "the Free Software Foundation, either version 3 of the License, or\n",
 }
 
+# Texts that have all the words of a licence which they are not under, with their true labels.
+LOOKALIKES = {
+    "Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "License:\nCreative Commons Attribution\nNon-Commercial 4.0 International": "cc-by-nc",
+    "Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+    "GNU Affero General Public License version 3": "agpl-3",
+    "GNU Lesser General Public License version 2.1": "lgpl",
+    "We reserved a table for all of us, and talked about voting rights.": "",
+}
+
+
+def test_a_match_that_is_no_notice_is_kept_and_gives_no_label(spark):
+    apart = f"GNU General Public License version 2\n{prose(0, 30)}\nGNU Lesser General Public License"
+    rows = list(enumerate([*LOOKALIKES, apart, "Creative Commons Attribution 4.0 International License"]))
+    *lookalikes, both, general = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [",".join(row.labels) for row in lookalikes] == list(LOOKALIKES.values())
+    assert all(len(row.matches) > len(row.notices) for row in lookalikes) and lookalikes[-1].score == 0
+    assert (both.labels, general.labels) == (["gpl-2", "lgpl"], ["cc-by"])
+
 
 def test_notices_are_labelled_and_other_texts_left_alone(spark):
     found = scan_licenses(documents(spark, [*NOTICES, *ODD_ROWS])).collect()
@@ -75,9 +94,10 @@ def test_a_template_is_found_wherever_and_however_often_it_is_wrapped(spark):
 
 def test_a_window_ends_with_the_longest_template_in_spark_and_in_sql(spark, tmp_path):
     longest = max(len(licenses.words_of(text)) for _, text in licenses.TEMPLATES)
-    texts = [*HEADERS.values(), *(f"All rights\n{prose(0, gap)} reserved" for gap in (longest - 2, longest - 1)), None]
+    texts = [*HEADERS.values(), *(f"CC0 public domain\n{prose(0, longest - n)} dedication" for n in (2, 1)), None]
+    texts += LOOKALIKES
     found = dicts(queries.license_findings(spark, write_corpus(tmp_path, list(enumerate(texts)))).orderBy("doc_id"))
-    assert [row["labels"] for row in found] == [*HEADERS, "all-rights-reserved", "", ""]
+    assert [row["labels"] for row in found] == [*HEADERS, "cc0", "", "", *LOOKALIKES.values()]
     with duckdb.connect() as connection:
         connection.sql("CREATE TABLE documents (doc_id BIGINT, text VARCHAR)")
         connection.executemany("INSERT INTO documents VALUES (?, ?)", list(enumerate(texts)))
@@ -110,6 +130,6 @@ def test_the_filters_lose_no_match(spark, threshold):
 def test_no_step_runs_python_or_a_nested_loop(spark, capsys):
     vocabulary = sorted({word for _, text in licenses.TEMPLATES for word in licenses.words_of(text)})
     texts = licenses._read_texts(documents(spark, NOTICES), licenses.PHRASES, vocabulary, "\n")
-    licenses._join_templates(texts, licenses.TEMPLATES, vocabulary, 0.9).explain()
+    licenses._join_templates(texts, licenses.TEMPLATES, {}, vocabulary, 0.9).explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan)
