@@ -13,6 +13,7 @@ Both functions here are column expressions, and neither shuffles.
 """
 
 import string
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -28,18 +29,39 @@ WINDOW = 7
 MAX_PIECES = 64
 _SMALLEST_BLOCK = 2
 _LONGEST_PIECE_BLOCKS = 4
+_BYTES_AT_A_TIME = 1 << 21
 _ALPHABET = np.frombuffer((string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode(), np.uint8)
 
 
-def _cuts(triggers: np.ndarray, block_size: int) -> list[int]:
-    """The places of the hashes that cut a text at one block size, in order."""
-    hits = np.flatnonzero(triggers < (1 << 64) // block_size)
-    hits = hits[triggers[hits].argsort(kind="stable")]
-    fresh = np.ones(len(hits), bool)
-    fresh[1:] = (triggers[hits[1:]] != triggers[hits[:-1]]) | (hits[1:] - hits[:-1] > block_size)
+class _LongTriggers:
+    """The rolling hashes of a text, worked out anew for each slice since they would take eight times its memory."""
+
+    def __init__(self, content: np.ndarray):
+        self._content = content[:-1]
+
+    def __len__(self) -> int:
+        return max(0, len(self._content) - WINDOW + 1)
+
+    def __getitem__(self, places: slice) -> np.ndarray:
+        return SliceHashes(self._content[places.start : places.stop + WINDOW - 1]).rolling(WINDOW)
 
+
+def _fresh_hits(triggers: np.ndarray | _LongTriggers, block_size: int) -> Iterator[int]:
+    """The places of the hashes in the range of a block size that have not occurred within the last block."""
+    for start in range(0, len(triggers), _BYTES_AT_A_TIME):
+        origin = max(0, start - block_size)
+        some = triggers[origin : start + _BYTES_AT_A_TIME]
+        hits = np.flatnonzero(some < (1 << 64) // block_size)
+        hits = hits[some[hits].argsort(kind="stable")]
+        fresh = hits >= start - origin
+        fresh[1:] &= (some[hits[1:]] != some[hits[:-1]]) | (hits[1:] - hits[:-1] > block_size)
+        yield from (origin + np.sort(hits[fresh])).tolist()
+
+
+def _cuts(triggers: np.ndarray | _LongTriggers, block_size: int) -> list[int]:
+    """The places of the hashes that cut a text at one block size, in order."""
     cuts = []
-    for cut, end in pairwise([-1, *np.sort(hits[fresh]).tolist(), len(triggers)]):
+    for cut, end in pairwise([-1, *_fresh_hits(triggers, block_size), len(triggers)]):
         if end - cut > _LONGEST_PIECE_BLOCKS * block_size:
             # The least hash is at the same point of every repeat, so these pieces fall back into step after an edit.
             while end - cut > 2 * block_size:
@@ -49,7 +71,7 @@ def _cuts(triggers: np.ndarray, block_size: int) -> list[int]:
     return cuts[:-1]
 
 
-def _divide(triggers: np.ndarray) -> tuple[int, list[int]]:
+def _divide(triggers: np.ndarray | _LongTriggers) -> tuple[int, list[int]]:
     """The smallest block size at which fewer than MAX_PIECES of these hashes cut, and their places."""
     block_size = _SMALLEST_BLOCK
     while MAX_PIECES * _LONGEST_PIECE_BLOCKS * block_size <= len(triggers):
@@ -61,11 +83,12 @@ def _divide(triggers: np.ndarray) -> tuple[int, list[int]]:
 
 def _piecewise_hashes(texts: pa.Array) -> pa.Array:
     data, bounds = flat_bytes(texts)
-    hashes = SliceHashes(data)
-    rolling = hashes.rolling(WINDOW)
+    if at_once := len(data) <= _BYTES_AT_A_TIME:
+        hashes = SliceHashes(data)
+        rolling = hashes.rolling(WINDOW)
     block_sizes, starts, ends = [], [], []
     for start, end in pairwise(bounds.tolist()):
-        triggers = rolling[start : max(start, end - WINDOW)]
+        triggers = rolling[start : max(start, end - WINDOW)] if at_once else _LongTriggers(data[start:end])
         block_size, fine = _divide(triggers)
         block_sizes.append(block_size)
         for cuts in (fine, _cuts(triggers, 2 * block_size)):
@@ -73,7 +96,11 @@ def _piecewise_hashes(texts: pa.Array) -> pa.Array:
             starts.append(edges[:-1])
             ends.extend(edges[1:])
 
-    pieces = hashes.of(np.array([start for some in starts for start in some], int), np.array(ends, int))
+    spans = np.array([[start for some in starts for start in some], ends], int)
+    if at_once:
+        pieces = hashes.of(*spans)
+    else:
+        pieces = np.concatenate([SliceHashes(data[start:end]).of([0], [end - start]) for start, end in spans.T])
     characters = _ALPHABET[pieces >> 58].tobytes().decode()
     signatures = [characters[start:end] for start, end in pairwise(bounds_of([len(some) for some in starts]).tolist())]
     parts = zip(block_sizes, signatures[0::2], signatures[1::2])

@@ -1,22 +1,53 @@
 """Fingerprints against cutting each text by itself, and their likeness on known cases."""
 
 import string
+from functools import reduce
 from itertools import count, pairwise
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundtally.llm.arrays import SliceHashes
+from fundtally.llm import fingerprints
 from fundtally.llm.fingerprints import MAX_PIECES, WINDOW, compare_versions, fingerprint_documents, likeness
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 BASE_64 = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
+GOLDEN = 0x9E3779B97F4A7C15
+
+
+def polynomial(content):
+    return reduce(lambda value, byte: (value * GOLDEN + byte + 1) % 2**64, reversed(content), 0)
+
+
+def piece_hash(content):
+    value = polynomial(content)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def likeness_by_hand(first, second):
+    def by_size(fingerprint):
+        size, fine, coarse = fingerprint.split(":")
+        return {int(size): fine, 2 * int(size): coarse}
+
+    def closeness(one, other):
+        costs = list(range(len(other) + 1))
+        for letter in one:
+            above, costs = costs, [costs[0] + 1]
+            for place, theirs in enumerate(other):
+                costs.append(min(costs[-1] + 1, above[place + 1] + 1, above[place] + (letter != theirs)))
+        return 1 - costs[-1] / max(len(one), len(other), 1)
+
+    ours, theirs = by_size(first), by_size(second)
+    return max((closeness(ours[size], theirs[size]) for size in ours.keys() & theirs.keys()), default=0)
 
 
 def fingerprint_by_hand(text):
-    content = np.frombuffer((text or "").encode(), np.uint8)
-    rolling = SliceHashes(content).rolling(WINDOW).tolist()[:-1]
+    content = (text or "").encode()
+    windows = [polynomial(content[start : start + WINDOW]) for start in range(len(content) - WINDOW)]
+    rolling = [(value ^ value >> 29) * GOLDEN % 2**64 for value in windows]
 
     def edges(block_size):
         hits = [place for place, value in enumerate(rolling) if value * block_size < 2**64]
@@ -29,7 +60,7 @@ def fingerprint_by_hand(text):
 
     def signature(block_size):
         pieces = [content[start:end] for start, end in pairwise(edges(block_size))]
-        return "".join(BASE_64[SliceHashes(piece).of([0], [len(piece)])[0] >> 58] for piece in pieces)
+        return "".join(BASE_64[piece_hash(piece) >> 58] for piece in pieces)
 
     size = next(2**bits for bits in count(1) if len(edges(2**bits)) <= MAX_PIECES + 1)
     return f"{size}:{signature(size)}:{signature(2 * size)}"
@@ -43,6 +74,25 @@ def test_a_fingerprint_depends_on_its_whole_text_and_nothing_else(spark):
     assert dict(found)[10_001] == dict(found)[10_002] == "2::"
 
 
+def test_a_text_that_is_hashed_in_slices_has_the_same_fingerprint(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_BYTES_AT_A_TIME", 50)
+    texts = ["", "tiny", prose(1, 900), "again " * 700, "a" * 999]
+    assert fingerprints._piecewise_hashes(pa.array(texts)).to_pylist() == list(map(fingerprint_by_hand, texts))
+
+
+def test_versions_are_as_near_as_their_fingerprints_made_by_hand(spark):
+    texts = [prose(words, words) for words in (0, 1, 20, 150, 170, 600)]
+    rows = [(text, text[: len(text) * 3 // 4] + other[: len(text) // 4], other) for text in texts for other in texts]
+    versions = spark.createDataFrame([*rows, (None, "", None)], "text string, edited string, next string")
+    for row in compare_versions(versions, "text", {"edited": "edited", "next": "next"}).collect():
+        own, *others = map(fingerprint_by_hand, row[:3])
+        assert [row.near_edited, row.near_next] == pytest.approx([likeness_by_hand(own, other) for other in others])
+
+
+def test_an_empty_table_has_no_fingerprints(spark):
+    assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
 def test_likeness_is_the_edit_distance_at_a_common_block_size(spark):
     cases = [
         ("8:ABCD:XY", "8:ABCD:XY", 1.0),
