@@ -21,6 +21,7 @@ from fundtally.llm.arrays import (
     chunks,
     flat_bytes,
     list_array,
+    lots,
     mix,
     owners,
     ranges,
@@ -38,12 +39,15 @@ _STRETCH_BYTES = 1 << 14
 ANCHOR_CHUNK_BYTES = 1 << 15
 # The anchors of this much text are matched in memory at a time.
 _SHARD_BYTES = 1 << 22
+# A longer text is gone through in slices that overlap by a window.
+_SLICE_BYTES = 1 << 20
+_RUNS_AT_A_TIME = 1 << 17
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 # A run's `key` is first its anchor and then its bucket.
 _RUN = pa.schema(dict(doc_id=pa.int64(), digest=pa.int64(), start=pa.int32(), count=pa.int32(), key=pa.int64()))
-# Runs are too many to be rows of their own, so a row holds all that one batch has for one shard.
-_PARCELS = "shard long, doc_id array<long>, digest array<long>, start array<int>, count array<int>, key array<long>"
+# Each run is a row of its own, so what is shuffled for it does not depend on the number of shards.
+_ADDRESSED = "doc_id long, digest long, start int, count int, key long, shard long"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -83,16 +87,12 @@ def in_corpus_order(rows: pa.RecordBatch) -> pa.RecordBatch:
     return rows.take(pc.sort_indices(rows, [(name, "ascending") for name in (*IDENTITY, "start")]))
 
 
-def _parcels(runs: pa.RecordBatch, addresses: np.ndarray, shards: int) -> pa.RecordBatch:
-    shard = (addresses % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    bounds = run_bounds(shard[order])
-    bundled = [list_array(column, bounds) for column in runs.take(order).columns]
-    return pa.record_batch([shard[order[bounds[:-1]]].astype(np.int64), *bundled], names=["shard", *_RUN.names])
+def _addressed(runs: pa.RecordBatch, addresses: np.ndarray, shards: int) -> pa.RecordBatch:
+    return runs.append_column("shard", pa.array(addresses % shards))
 
 
-def _opened(parcels: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch([parcels[name].flatten() for name in _RUN.names], schema=_RUN)
+def _received(shard: Batches) -> Batches:
+    return (pa.record_batch(runs.columns[:-1], schema=_RUN) for runs in lots(shard, _RUNS_AT_A_TIME))
 
 
 def _with_keys(runs: pa.RecordBatch, keys: np.ndarray | int) -> pa.RecordBatch:
@@ -119,21 +119,32 @@ def _is_surplus(anchors: np.ndarray) -> np.ndarray:
     return surplus
 
 
-def _to_anchors(texts: pa.RecordBatch, length: int, shards: int) -> pa.RecordBatch:
+def _runs_by_slice(contents: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """`anchor_runs` of the first slices of all texts, and then of each further slice. No run spans two slices."""
+    width = _SLICE_BYTES + length - 1
+    yield anchor_runs(pc.binary_slice(contents, 0, width), length, length // 3)
+    sizes = pc.binary_length(contents).to_numpy()
+    for number in np.flatnonzero(sizes > width).tolist():
+        for start in range(_SLICE_BYTES, sizes[number] - length + 1, _SLICE_BYTES):
+            piece = pc.binary_slice(contents[number : number + 1], start, start + width)
+            yield anchor_runs(piece, length, length // 3) + [[number], [start], [0], [0]]
+
+
+def _to_anchors(texts: pa.RecordBatch, length: int, shards: int) -> Batches:
     """Send each run to the shard of its anchor. Surplus runs have their bucket already, and may go anywhere."""
     texts = texts.filter(_opens_document(texts))
-    owner, starts, counts, anchors = anchor_runs(texts["content"], length, length // 3)
-    surplus = _is_surplus(anchors)
-    documents = texts.select(IDENTITY).take(owner)
-    runs = pa.record_batch([*documents.columns, starts, counts, np.where(surplus, COMMON, anchors)], schema=_RUN)
-    return _parcels(runs, np.where(surplus, _document_hashes(runs), anchors), shards)
+    for owner, starts, counts, anchors in _runs_by_slice(texts["content"], length):
+        surplus = _is_surplus(anchors)
+        documents = texts.select(IDENTITY).take(owner)
+        runs = pa.record_batch([*documents.columns, starts, counts, np.where(surplus, COMMON, anchors)], schema=_RUN)
+        yield _addressed(runs, np.where(surplus, _document_hashes(runs), anchors), shards)
 
 
 def _with_buckets(shard: Batches) -> Batches:
     """The runs of a shard whose anchor is not unique. However common one is, only a few of its runs are held."""
     runs = pa.RecordBatch.from_pylist([], _RUN)
-    for parcels in shard:
-        runs = pa.concat_batches([runs, _opened(parcels)])
+    for arrived in _received(shard):
+        runs = pa.concat_batches([runs, arrived])
         anchors = runs["key"].to_numpy()
         settled = _is_surplus(anchors) | (anchors == COMMON)
         yield _with_keys(runs.filter(settled), COMMON)
@@ -151,8 +162,8 @@ def _with_buckets(shard: Batches) -> Batches:
 def _join_runs(shard: Batches) -> Batches:
     """One row per document, in which runs that follow on each other and have one bucket are one."""
     runs = pa.RecordBatch.from_pylist([], _RUN)
-    for parcels in shard:
-        runs = in_corpus_order(pa.concat_batches([runs, _opened(parcels)]))
+    for arrived in _received(shard):
+        runs = in_corpus_order(pa.concat_batches([runs, arrived]))
         runs = runs.filter(_opens_document(runs) | (np.diff(runs["start"], prepend=-1) != 0))
 
     starts, counts, buckets = (runs[name].to_numpy() for name in ("start", "count", "key"))
@@ -171,17 +182,17 @@ def suspect_runs(texts: DataFrame, length: int) -> DataFrame:
     shards = 1 + (size or 0) // _SHARD_BYTES
 
     def send_to_anchors(batches: Batches) -> Batches:
-        return (_to_anchors(batch, length, shards) for batch in batches)
+        return (runs for batch in batches for runs in _to_anchors(batch, length, shards))
 
     def send_back(shard: Batches) -> Batches:
-        return (_parcels(runs, _document_hashes(runs), shards) for runs in _with_buckets(shard))
+        return (_addressed(runs, _document_hashes(runs), shards) for runs in _with_buckets(shard))
 
     return (
         # In sorted order, a task that is run again makes the same batches and takes the same runs for surplus.
         texts.sortWithinPartitions(*IDENTITY)
-        .mapInArrow(send_to_anchors, _PARCELS)
+        .mapInArrow(send_to_anchors, _ADDRESSED)
         .groupBy("shard")
-        .applyInArrow(send_back, _PARCELS)
+        .applyInArrow(send_back, _ADDRESSED)
         .groupBy("shard")
         .applyInArrow(_join_runs, "doc_id long, digest long, runs array<struct<start: int, count: int, bucket: long>>")
     )

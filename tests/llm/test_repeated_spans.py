@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,6 +60,8 @@ def test_buckets_continue_one_another(monkeypatch):
 @pytest.mark.parametrize("length, bucket_fragments", [(100, 2_000), (50, 2)])
 def test_just_the_bytes_of_earlier_strings_are_removed(spark, in_small_parts, monkeypatch, length, bucket_fragments):
     monkeypatch.setattr(anchors, "_SHARD_BYTES", 5_000)
+    monkeypatch.setattr(anchors, "_SLICE_BYTES", 1_000)
+    monkeypatch.setattr(anchors, "_RUNS_AT_A_TIME", 50)
     base, code = prose("base", 300), random.Random(0).randbytes(length).hex()
     rows = [
         *ODD_ROWS,
@@ -87,6 +90,12 @@ def test_the_bucket_of_a_very_common_line_is_divided(spark):
         assert buckets.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 20
 
 
+def test_what_is_shuffled_for_a_text_does_not_grow_with_the_corpus():
+    texts = pa.record_batch({"doc_id": [1, 2], "digest": [1, 2], "content": [prose(n, 9_000).encode() for n in (1, 2)]})
+    sent = [pa.Table.from_batches(anchors._to_anchors(texts, 100, shards)) for shards in (1, 10**7)]
+    assert len({(len(runs), runs.nbytes) for runs in sent}) == 1 and sent[0].nbytes < 1.3 * texts.nbytes
+
+
 def test_very_short_repeats_are_refused(spark):
     with pytest.raises(ValueError, match="at least 32"):
         remove_repeated_spans(documents(spark, []), length=8)
