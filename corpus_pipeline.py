@@ -22,17 +22,20 @@ from fundtally.llm.tasks import freeing_shuffle_files
 from fundtally.llm.tokenizing import tokenizer_file
 from fundtally.session import scratch_folder
 
-# Duplicates have just been removed, so the mixture repeats nothing: it thins out the large domains instead.
-MIXTURE = Recipe(budget=2 / 3, max_rate=1.0)
+# Duplicates have just been removed, so the mixture repeats nothing: it thins out the large domains instead,
+# and no more than it takes to give the small ones their weight.
+MIXTURE = Recipe(budget=None, max_rate=1.0)
 
 
 def _language_model(spark: SparkSession, sf_dir: str) -> SubwordClassifier:
     return fit_classifier(read_table(spark, sf_dir, "documents"), "lang")
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: SubwordClassifier | None = None
+) -> DataFrame:
     """Drop texts without letters, and those that are not clearly in a `lang` of the folder's documents."""
-    return drop_unidentified(docs, _language_model(spark, sf_dir))
+    return drop_unidentified(docs, model or _language_model(spark, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +50,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
-def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_domains(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: SubwordClassifier | None = None, recipe: Recipe = MIXTURE
+) -> DataFrame:
     """Sample the documents so that the smaller languages gain weight. Those without a `lang` are classified too."""
-    return mix(docs, _language_model(spark, sf_dir), MIXTURE)
+    return mix(docs, model or _language_model(spark, sf_dir), recipe)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,16 +72,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, recipe: Recipe = MIXTURE) -> DataFrame:
     """Apply the stages to the folder's `documents`, and give the result of the last.
 
     Each stage's result is written as Parquet to `<output>/<name>`, where the next one reads it. The output
-    must be a new folder; by default it is one under spark.checkpoint.dir.
+    must be a new folder; by default it is one under spark.checkpoint.dir. The `recipe` is that of the mixing.
     """
     docs = read_table(spark, sf_dir, "documents")
     output = output or scratch_folder(spark, "corpus")
+    model = _language_model(spark, sf_dir)
+    options = {identify_language: {"model": model}, mix_domains: {"model": model, "recipe": recipe}}
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
+        result = stage(spark, docs, sf_dir, **options.get(stage, {}))
         with freeing_shuffle_files(spark):
             result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
