@@ -1,13 +1,14 @@
 """Preparation of text corpora for training language models.
 
-The operators take a DataFrame with a long `doc_id` and a string `text`. Unless one says otherwise:
+The operators on documents take a DataFrame with a long `doc_id` and a string `text`; those on embeddings and
+conversations name their columns themselves. Unless one says otherwise:
 
 - a null text is an empty one, and bytes that are not UTF-8 read as U+FFFD;
 - every input row gets a result, also if its id is null or the row is repeated;
 - rows are ordered by id, null ids last, and rows with one id by a hash of their text;
 - other columns are never read, whatever their names, and filters hand them on untouched;
 - an empty table gives an empty result with the usual columns;
-- texts are processed whole, so a task needs memory in proportion to the longest one.
+- texts are processed whole, so a task needs several times the memory of the longest one.
 """
 
 import sys

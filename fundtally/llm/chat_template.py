@@ -56,7 +56,10 @@ class ChatTemplate:
 
     def escaped(self, text: Column) -> Column:
         """The text without any control string."""
-        return F.regexp_replace(text, rf"(?s)\\|(?={_any_of(self.control_strings)}).", r"$0\\")
+        broken_up = ["\\", *self.control_strings]
+        # Looking for the first characters alone is much faster than trying every string at every place.
+        firsts = re.escape("".join(sorted({string[0] for string in broken_up})))
+        return F.regexp_replace(text, rf"(?s)[{firsts}](?<=(?={_any_of(broken_up)}).)", r"$0\\")
 
     def unescaped(self, text: Column) -> Column:
         """The text that `escaped` was given."""

@@ -71,7 +71,7 @@ def assert_round_trip(windows, rows):
     expected, turns, learnt = defaultdict(list), defaultdict(list), defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda row: (id_order(row[1]), row[2] or "", row[3] or "")):
         expected[conv_id].append((role or "", text or ""))
-    for conv_id, _, own, texts in windows.select("conv_id", "start", new_turns(), learnt_texts()).sort("start").collect():
+    for conv_id, own, texts in windows.sort("start").select("conv_id", new_turns(), learnt_texts()).collect():
         turns[conv_id] += own
         learnt[conv_id] += texts
     assert turns == expected

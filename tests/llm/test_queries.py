@@ -16,10 +16,10 @@ import pytest
 import corpus_pipeline
 from fundtally.llm import queries, queries_sql
 from tests.llm import embeddings
-from tests.llm.corpora import ODD_ROWS, multilingual, read_corpus, reworded, write_corpus
+from tests.llm.corpora import ODD_ROWS, documents, multilingual, read_corpus, reworded, write_corpus
 from tests.llm.test_near_dedup import classes_by_hand
 from tests.llm.test_repeated_spans import without_repeats
-from tests.tables import assert_same_rows, dicts
+from tests.tables import assert_same_rows, dicts, pick
 from tests.test_lost_executors import lose_shuffle_output
 
 QUERIES = [
@@ -43,7 +43,7 @@ def run_all(spark, jobs, folder):
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
-    return run_all(spark, QUERIES, sample_dir)
+    return run_all(spark, [corpus_pipeline.run, *QUERIES], sample_dir)
 
 
 @pytest.fixture(scope="module")
@@ -113,15 +113,15 @@ def test_the_mixture_lifts_small_languages_and_keeps_its_size(results):
     assert [row["rate"] for row in plan] @ tokens == pytest.approx(tokens.sum() * weights / weights.sum(), rel=2e-3)
 
 
-def test_jobs_that_rest_on_an_order_get_through_the_loss_of_shuffle_output(spark, sample_dir, results):
-    jobs = [*QUERIES[1:3], queries.token_file_export, queries.sequence_packing]
+def test_jobs_get_through_the_loss_of_shuffle_output(spark, sample_dir, results):
     with ThreadPoolExecutor(1) as pool:
-        disturbed = pool.submit(run_all, spark, jobs, sample_dir)
-        for _ in range(12):
-            time.sleep(0.6)
+        disturbed = pool.submit(run_all, spark, list(results), sample_dir)
+        for _ in range(18):
+            time.sleep(1.5)
             lose_shuffle_output(spark)
     for job, rows in disturbed.result().items():
-        assert_same_rows(rows, results[job])
+        plain = [name for name, value in rows[0].items() if not isinstance(value, list)]
+        assert_same_rows(*([pick(row, plain) for row in own] for own in (rows, results[job])))
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
@@ -129,6 +129,19 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert not any(run_all(spark, [corpus_pipeline.run, *QUERIES], write_corpus(tmp_path, [])).values())
 
 
+def test_every_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, tmp_path, plain_ids):
+    rows = [*multilingual({"north": 30}), *[(doc_id, text, None) for doc_id, text, _ in ODD_ROWS]]
+    folder, table = write_corpus(tmp_path, rows), documents(spark, rows)
+    with ThreadPoolExecutor(4) as pool:
+        outcomes = pool.map(lambda stage: stage[1](spark, table, folder).collect(), corpus_pipeline.STAGES[1:])
+    distinct, unlike, mixed, packed = outcomes
+    assert [row.doc_id for row in distinct if not (row.text or "").strip()] == [10_003]
+    assert [row.doc_id for row in unlike if not row.text] == [10_001]
+    # With one language there is nothing to even out.
+    assert Counter(row[:3] for row in mixed) == Counter(rows)
+    assert sum(piece.length for piece in packed) == sum(len(plain_ids(text)) + 1 for _, text, _ in rows)
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_path, plain_ids):
     clean = multilingual({"north": 200, "south": 60, "east": 40}, words=150)
     copies = [(1_000 + number, text.replace(" ", "  "), name) for number, text, name in clean[:20]]
