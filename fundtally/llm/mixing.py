@@ -6,8 +6,8 @@ targets, within 0 and a highest rate, by projected gradient descent from a unifo
 
 A document's gradient is its posteriors times one short vector that all share. An iteration is one aggregation
 over a narrow table. It tries projected steps of many lengths, along that gradient and along the one scaled by the
-overlap of the domains, and takes the one that gets nearest. That needs few iterations, so no rates are stored
-between them: tasks replay the steps so far. Nothing is grouped by domain, so it does not matter how large one is.
+overlap of the domains, and takes the one that gets nearest. That mostly needs few iterations, so no rates are
+stored between them: tasks replay the steps so far. Nothing is grouped by domain, so one may be of any size.
 """
 
 import logging
@@ -143,10 +143,9 @@ def _trial_steps(residual: np.ndarray, overlap: np.ndarray, tokens: float) -> np
 
 
 def _trial_rates(posteriors: np.ndarray, model: RateModel, steps: np.ndarray) -> np.ndarray:
-    """Rows: how each step would change the rates; how an endless one would; the posteriors of those within bounds."""
-    rates = model.rates(posteriors)
-    stepped = np.clip(rates - steps @ posteriors.T, 0, model.max_rate)
-    farthest = model.max_rate * (posteriors @ steps[0] < 0)
+    """Rows: how each step would change the rates; how it would if endless; the posteriors of those within bounds."""
+    rates, falls = model.rates(posteriors), np.einsum("sd,nd->sn", steps, posteriors)
+    stepped, farthest = np.clip(rates - falls, 0, model.max_rate), model.max_rate * (falls < 0)
     return np.vstack([stepped - rates, farthest - rates, posteriors.T * ((rates > 0) & (rates < model.max_rate))])
 
 
@@ -164,16 +163,18 @@ def fit_rates(memberships: DataFrame, domains: Sequence, recipe: Recipe) -> Rate
     model = RateModel(min(targets.sum() / available.sum(), recipe.max_rate), recipe.max_rate)
     residual, allowed = model.first_rate * available - targets, recipe.tolerance * targets.sum()
 
+    unavoidable = 0.0
     while np.abs(residual).max() > allowed:
         steps = _trial_steps(residual, overlap, available.sum())
         trials = partial(_trial_rates, model=model, steps=steps)
-        totals = _totals(memberships, len(domains), len(steps) + 1 + len(domains), trials)
-        changes, (farthest,), overlap = np.split(totals, [len(steps), len(steps) + 1])
+        totals = _totals(memberships, len(domains), 2 * len(steps) + len(domains), trials)
+        changes, farthest, overlap = np.split(totals, [len(steps), 2 * len(steps)])
+        # What is still missing in the direction of an endless step is missing at any rates.
+        unavoidable = max(unavoidable, *((residual + farthest) * steps).sum(axis=1) / np.linalg.norm(steps, axis=1))
         shares = np.clip(-(changes @ residual) / np.maximum((changes**2).sum(axis=1), np.finfo(float).tiny), 0, 1)
         distance, distances = np.linalg.norm(residual), np.linalg.norm(residual + shares[:, None] * changes, axis=1)
         best = distances.argmin()
-        # No rates get further towards the targets than those at the very end of the projected gradient.
-        if -(farthest @ residual) <= allowed * distance or distances[best] >= distance:
+        if distance <= unavoidable + allowed or distances[best] >= distance:
             level = logging.WARNING if recipe.budget is not None else logging.INFO
             reached = (targets + residual).round()
             logger.log(level, "Of %s, %s tokens are wanted but %s can be had", domains, targets.round(), reached)
