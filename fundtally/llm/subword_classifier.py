@@ -28,6 +28,8 @@ _SLICE = 1 << 16
 
 _DIMENSIONS = 16
 _BATCH = 64
+# Larger matrix products are handed to threads, whose waiting costs many times what they save.
+_BUCKETS_AT_A_TIME = 240
 _SHORTEST_EXCERPT = 10
 # An excerpt runs on to the end of its last word, if that is within this many characters.
 _LONGEST_OVERHANG = 16
@@ -162,11 +164,14 @@ def _train(excerpts: np.ndarray, classes: np.ndarray, labels: list, training: Tr
     for first in range(0, len(order), _BATCH):
         batch = order[first : first + _BATCH]
         used, shares = _averaging(excerpts[batch], places)
-        hidden = shares @ table[used]
+        parts = [slice(start, start + _BUCKETS_AT_A_TIME) for start in range(0, len(used) + 1, _BUCKETS_AT_A_TIME)]
+        rows = table.take(used, axis=0)
+        hidden = sum(shares[:, part] @ rows[part] for part in parts)
         errors = _softmax(hidden @ weights)
         errors[np.arange(len(batch)), classes[batch]] -= 1
         errors *= training.learning_rate * (1 - first / len(order))
-        table[used] -= shares.T @ (errors @ weights.T).astype(np.float32)
+        gradients = (errors @ weights.T).astype(np.float32)
+        table[used] = rows - np.vstack([shares[:, part].T @ gradients for part in parts])
         weights -= hidden.T @ errors / _BATCH
         seen[used] = True
     embeddings = np.ascontiguousarray(table.T)
