@@ -139,8 +139,8 @@ def cluster_vectors(
     with Workspace(spark, "clusters") as work:
         last_written = blocks
         for iteration in range(1, iterations + 1):
-            is_written = iteration % _ITERATIONS_PER_TABLE == 0
-            spent, blocks = blocks, (work.table if is_written else work.cached)(scan(_reassign, _BLOCK))
+            is_written, reassigned = iteration % _ITERATIONS_PER_TABLE == 0, scan(_reassign, _BLOCK)
+            spent, blocks = blocks, work.table(reassigned, huge_rows=True) if is_written else work.cached(reassigned)
             totals += _net_moves(blocks, totals.shape)
             if spent is not last_written:
                 work.release(spent)

@@ -228,7 +228,7 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, rule: MiningRu
         anchor_blocks = -(-anchor_count // block_rows)
         # Smaller blocks keep more cores busy, but each sends its own best pairs to the shuffle.
         row_blocks = max(-(-count // block_rows), min(spark.sparkContext.defaultParallelism, count // _SMALLEST_BLOCK))
-        anchors, packed = rows.where("is_anchor"), materialize(_in_blocks(rows, row_blocks))
+        anchors, packed = rows.where("is_anchor"), work.table(_in_blocks(rows, row_blocks), huge_rows=True)
 
         def against_all_rows(anchors: DataFrame, choose: Callable[..., Iterator]) -> RDD:
             tiles = _tiles(_in_blocks(anchors, anchor_blocks), anchor_blocks, packed, row_blocks)

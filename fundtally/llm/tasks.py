@@ -88,11 +88,13 @@ class Workspace:
         if rows in self._tables:
             self._files.remove_own(self._tables.pop(rows))
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, huge_rows: bool = False) -> DataFrame:
         """Write the rows and read them back, which cuts their lineage."""
+        # Parquet would put at least a hundred rows into a group, and a task reads a group at once.
+        sizing = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1 if huge_rows else 100}
         path = self._files.new_folder(f"{self._folder}/")
         with freeing_shuffle_files(self._spark):
-            rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+            rows.write.options(**sizing).parquet(path, compression="zstd")
         stored = self._spark.read.schema(rows.schema).parquet(path)
         self._tables[stored] = path
         return stored
