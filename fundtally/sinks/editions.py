@@ -50,6 +50,7 @@ class Editions:
         self.root = root
         self.key = key
         self._files = Files(spark, root)
+        self._intact: set[Edition] = set()
 
     def published(self) -> dict[str, Edition]:
         """The complete editions by label, in the order of the labels."""
@@ -110,9 +111,10 @@ class Editions:
             self._seal(label, self._folder(label, attempt))
 
     def verified(self, edition: Edition) -> str:
-        """The folder of an edition, or an error if its files are no longer those that were sealed."""
-        if self._files.bytes_in(edition.folder) != edition.size:
+        """The folder of an edition, or an error if its files are no longer those that were sealed. Checked once."""
+        if edition not in self._intact and self._files.bytes_in(edition.folder) != edition.size:
             raise CorruptTableError(f"{edition.folder} has changed since it was published")
+        self._intact.add(edition)
         return edition.folder
 
     def read(self, editions: Sequence[Edition], schema: StructType) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundtally.errors import CorruptTableError
 from fundtally.files import Files
 from fundtally.schemas import LONG, no_rows, schema_of
 from fundtally.session import shuffle_tasks
@@ -67,8 +68,10 @@ class BatchTable:
         return max(map(int, self._batches.published()), default=-1) + 1
 
     def verify(self) -> None:
-        """Raise CorruptTableError unless the table's files are still those that were sealed."""
-        for batch in self._batches.published().values():
+        """For a table that numbers its own batches: raise CorruptTableError if one has changed or left a gap."""
+        for number, batch in enumerate(self._batches.published().values()):
+            if int(batch.label) != number:
+                raise CorruptTableError(f"Batch {number} of {self._batches.root} is gone.")
             self._batches.verified(batch)
 
     def read(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fundtally.errors import CorruptTableError
 from fundtally.files import Files, as_pattern
 from fundtally.operators.keyed import first_per_key
 from fundtally.schemas import no_rows
@@ -34,6 +35,9 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, for instance with `processingTime="1 minute"`."""
+        files = Files(SparkSession.active(), self.root)
+        if not files.exists(f"{self.root}/checkpoint") and files.matching(self.root, f"*/{BATCH}=*"):
+            raise CorruptTableError(f"{self.root} has lost its checkpoint, so new batches would pass for stored ones.")
         writer = self.writer.option("checkpointLocation", f"{self.root}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

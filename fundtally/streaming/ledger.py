@@ -1,6 +1,6 @@
 """Streams of ledger rows and ledger workbooks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.entries import latest_version
@@ -29,6 +29,16 @@ def latest_transactions(deliveries: DataFrame, root: str) -> StreamJob:
     return updating(latest.select("txn_id", "current.*"), ["txn_id"], root)
 
 
+def transactions_in_state(spark: SparkSession, root: str) -> DataFrame:
+    """The table of `latest_transactions`, read from the state of its last complete batch.
+
+    That costs one row per transaction, however many batches there have been, which suits a job that is always on.
+    """
+    state = spark.read.format("statestore").load(f"{root}/checkpoint")
+    version, _rank = state.schema["value"].dataType.names
+    return state.select("key.txn_id", f"value.{version}.*")
+
+
 def position_activity(deliveries: DataFrame, root: str) -> StreamJob:
     """Keep the position summary. A correction withdraws every effect of the version it replaces."""
     store = ActivityStore(deliveries.sparkSession, root)
