@@ -98,7 +98,7 @@ def _units_of(members: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame
         shingles = Shingles(chunk, rule.shingle_words)
         return list_array(shingles.units(), shingles.bounds)
 
-    wanted = texts.join(members.select("node").distinct(), "node")
+    wanted = texts.join(members, "node", "left_semi")
     return wanted.select("node", F.explode(text_function(list_shingles, "array<long>")("text")).alias("unit"))
 
 

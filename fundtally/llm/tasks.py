@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from fundtally.files import Files
 from fundtally.llm.arrays import CHUNK_BYTES, chunks
-from fundtally.session import shared_folder
+from fundtally.session import shared_folder, shuffle_tasks
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffles are sized for texts, which take at least this many times the bytes of a few numbers about each.
+_TEXT_TO_FACTS = 16
 
 
 def text_function(
@@ -100,5 +102,9 @@ class Workspace:
         return stored
 
     def narrow_table(self, rows: DataFrame) -> DataFrame:
-        """`table` for rows that are far smaller than the corpus, and would otherwise make many tiny files."""
-        return self.table(rows.hint("rebalance"))
+        """`table` for rows that are far smaller than the corpus, and would otherwise make many tiny files.
+
+        They are shuffled to the few tasks that write them, so that the work which yields them keeps all its own.
+        """
+        tasks = max(self._spark.sparkContext.defaultParallelism, shuffle_tasks(self._spark) // _TEXT_TO_FACTS)
+        return self.table(rows.repartition(tasks))
