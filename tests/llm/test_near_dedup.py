@@ -1,7 +1,7 @@
 """Signatures against the similarity that they estimate, and classes against comparing all pairs."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fundtally.llm import darts, near_dedup, shingles, words
 from fundtally.llm.darts import signatures
 from fundtally.llm.near_dedup import Likeness, near_duplicates
+from fundtally.llm.tasks import Workspace
 from tests.llm.corpora import ODD_ROWS, documents, id_order, prose, reworded
 
 
@@ -36,6 +37,13 @@ def classes_by_hand(rows):
     return Counter((row[0], leaders[row[1] or ""]) for row in rows)
 
 
+def twinned_pages(count, own_words):
+    """Pages of one template, each with some words of its own, and each crawled again with one more."""
+    template = prose("template", 160)
+    own = [" ".join(f"p{page}w{word}" for word in range(own_words(page))) for page in range(count // 2)]
+    return [(number, f"{template} {own[number // 2]}{' again' * (number % 2)}") for number in range(count)]
+
+
 def signed(*weight_lists, size):
     weights = np.concatenate(weight_lists, dtype=float)
     universe = np.random.default_rng(0).integers(0, 2**63, 10_000, np.uint64)
@@ -87,6 +95,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark, rule):
         *[(300 + number, f"{passage} {prose(number, number % 25)}") for number in range(100)],
         *[(400 + number, "copied word for word, many times") for number in range(150)],
         *[(600 + count, " ".join(numbered[:count])) for count in (14, 12, 10)],
+        *[(800 + number, text) for number, text in twinned_pages(80, lambda page: 12 + page)],
         (700, "Too Short!"),
         (701, "too, short"),
         (702, "short too"),
@@ -114,18 +123,27 @@ def effort(monkeypatch):
     return counts
 
 
-def twinned_pages(count, own_words):
-    """Pages of one template, each with some words of its own, and each crawled again with one more."""
-    template = prose("template", 160)
-    own = [" ".join(f"p{page}w{word}" for word in range(own_words(page))) for page in range(count // 2)]
-    return [(number, f"{template} {own[number // 2]}{' again' * (number % 2)}") for number in range(count)]
-
-
-def test_pages_of_one_template_are_classed_as_by_comparing_all_pairs(spark):
-    rows = twinned_pages(160, lambda page: 12 + page % 40)
-    rows += [(1_000 + number, reworded(text, 0.01, number // 2)) for number, text in rows[:80]]
-    found = near_duplicates(documents(spark, rows), Likeness(bands=40, band_size=1, crowd=1)).collect()
-    assert Counter((row.doc_id, row.class_id) for row in found) == classes_by_hand(rows)
+def test_every_similar_pair_of_a_crowded_bucket_meets_in_a_contest(spark):
+    pages = [text for _, text in twinned_pages(60, lambda page: 5 + 2 * page)]
+    pages += [" ".join(prose("chain", 300).split()[3 * number : 90 + 4 * number]) for number in range(40)]
+    bags, labels = shingles.Shingles(pa.array(pages), 5), [node % 3 and node for node in range(len(pages))]
+    units = [set(own) for own in np.split(bags.units(), bags.bounds[1:-1])]
+    members = [(0, len(pages), node, len(units[node]), label) for node, label in enumerate(labels)]
+    undecided = spark.createDataFrame(members, ["bucket", "members", "node", "size", "label"])
+    with Workspace(spark, "crowd") as work:
+        texts = spark.createDataFrame(list(enumerate(pages)), ["node", "text"])
+        seats = near_dedup._open_contests(near_dedup._open_groups(work, undecided, texts, Likeness())).collect()
+
+    sides = defaultdict(lambda: ([], []))
+    for seat in seats:
+        sides[seat.contest][seat.on_right].append(seat.node)
+    met = {frozenset(pair) for both in sides.values() for pair in product(*both)}
+    similar = {
+        frozenset([one, other])
+        for one, other in combinations(range(len(pages)), 2)
+        if labels[one] != labels[other] and 5 * len(units[one] & units[other]) >= 4 * len(units[one] | units[other])
+    }
+    assert len(similar) > 300 and similar <= met and len(met) < 3 * len(similar)
 
 
 def test_work_on_twinned_pages_grows_with_their_number_and_not_its_square(spark, effort):
