@@ -153,7 +153,8 @@ def fit_rates(memberships: DataFrame, domains: Sequence, recipe: Recipe) -> Rate
     """Descend until the totals are within the recipe's tolerance of the targets, or of the least distance from them.
 
     The tolerance is a share of the whole mixture. Targets that no rates can reach give the nearest mixture
-    and a warning. `memberships` is read once per iteration, so it should be materialized.
+    and a warning. Without a budget, the descent also ends once it is slow and has less than the slack to gain.
+    `memberships` is read once per iteration, so it should be materialized.
     """
     overlap = _totals(memberships, len(domains), len(domains), np.transpose)
     available = overlap.sum(axis=0)
@@ -163,7 +164,7 @@ def fit_rates(memberships: DataFrame, domains: Sequence, recipe: Recipe) -> Rate
     model = RateModel(min(targets.sum() / available.sum(), recipe.max_rate), recipe.max_rate)
     residual, allowed = model.first_rate * available - targets, recipe.tolerance * targets.sum()
 
-    unavoidable = 0.0
+    unavoidable, slack = 0.0, recipe.slack * targets.sum() if recipe.budget is None else 0
     while np.abs(residual).max() > allowed:
         steps = _trial_steps(residual, overlap, available.sum())
         trials = partial(_trial_rates, model=model, steps=steps)
@@ -174,7 +175,8 @@ def fit_rates(memberships: DataFrame, domains: Sequence, recipe: Recipe) -> Rate
         shares = np.clip(-(changes @ residual) / np.maximum((changes**2).sum(axis=1), np.finfo(float).tiny), 0, 1)
         distance, distances = np.linalg.norm(residual), np.linalg.norm(residual + shares[:, None] * changes, axis=1)
         best = distances.argmin()
-        if distance <= unavoidable + allowed or distances[best] >= distance:
+        gain, most_to_gain = distance - distances[best], distance - unavoidable
+        if gain <= 0 or most_to_gain <= allowed or (gain <= allowed and most_to_gain <= slack):
             level = logging.WARNING if recipe.budget is not None else logging.INFO
             reached = (targets + residual).round()
             logger.log(level, "Of %s, %s tokens are wanted but %s can be had", domains, targets.round(), reached)
