@@ -12,7 +12,7 @@ _own_folders: set[str] = set()
 _own_parents: set[str] = set()
 
 # Matches the value within a marker, and neither checksums nor the drafts of runs that came too late.
-CLAIMED_VALUE = "[^_.]*"
+_CLAIMED_VALUE = "[^_.]*"
 
 
 def _escaped(path: str) -> str:
@@ -29,7 +29,8 @@ class Files:
     """Looks at, makes and marks folders on the file system of the given location."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -51,7 +52,11 @@ class Files:
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a glob pattern."""
         found = self._system.globStatus(self._path(f"{_escaped(folder)}/{pattern}"))
-        return [status.getPath().toString() for status in found or []]
+        if not found:
+            return []
+        # They are joined inside the JVM, since fetching them one by one takes three calls for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0").split("\0")
 
     def names_in(self, folder: str) -> list[str]:
         """The names of what a folder holds; none if it does not exist."""
@@ -76,7 +81,7 @@ class Files:
 
     def claimed(self, marker: str) -> str | None:
         """The value of a marker, or None if nobody has made a `claim` to it."""
-        return min((path.rpartition("/")[2] for path in self.matching(marker, CLAIMED_VALUE)), default=None)
+        return min((path.rpartition("/")[2] for path in self.matching(marker, _CLAIMED_VALUE)), default=None)
 
     def claim(self, marker: str, value: str) -> str:
         """Give a marker, whose name starts with an underscore, a value unless it has one. Returns the one it has.

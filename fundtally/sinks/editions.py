@@ -17,8 +17,6 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby
-from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -26,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtally.errors import ConcurrentRunError, CorruptTableError, NoInputError
-from fundtally.files import CLAIMED_VALUE, Files
+from fundtally.files import Files
 from fundtally.schemas import no_rows
 
 _SEAL = "_PUBLISHED"
@@ -50,16 +48,20 @@ class Editions:
         self.root = root
         self.key = key
         self._files = Files(spark, root)
+        self._sealed: dict[str, Edition] = {}
         self._intact: set[Edition] = set()
 
     def published(self) -> dict[str, Edition]:
-        """The complete editions by label, in the order of the labels."""
-        for name in self._files.names_in(self.root):
-            if not name.startswith((f"{self.key}=", "_", ".")):
+        """The complete editions by label, in the order of the labels. A seal never changes, so each is read once."""
+        labels = []
+        for name in sorted(self._files.names_in(self.root)):
+            if name.startswith(f"{self.key}="):
+                labels.append(name.partition("=")[2])
+            elif not name.startswith(("_", ".")):
                 raise CorruptTableError(f"{self.root} holds something that was not published there: {name}")
-        seals = self._files.matching(self.root, f"{self.key}=*/{_SEAL}/{CLAIMED_VALUE}")
-        by_label = groupby(sorted(map(self._sealed_by, seals)), attrgetter("label"))
-        return {label: next(editions) for label, editions in by_label}
+        editions = (self._sealed.get(label) or self._read_seal(label) for label in labels)
+        self._sealed = {edition.label: edition for edition in editions if edition}
+        return dict(self._sealed)
 
     def unused_folders(self, only_latest: bool) -> list[str]:
         """The attempts that were never sealed and, if only the latest label counts, the folders of the others."""
@@ -99,6 +101,7 @@ class Editions:
     def retire(self, editions: Iterable[Edition]) -> None:
         """Remove those of some superseded editions that this run has written."""
         for edition in editions:
+            self._sealed.pop(edition.label, None)
             if self._files.remove_own(self._seal_of(edition.label)) and self._files.remove_own(edition.folder):
                 logger.info("Retired %s", edition.folder)
 
@@ -147,7 +150,8 @@ class Editions:
             raise ConcurrentRunError(f"Another run has published {self.key}={label} under {self.root}.")
         logger.info("Published %s (%d bytes)", folder, size)
 
-    def _sealed_by(self, seal: str) -> Edition:
-        *_, labelled, _, value = seal.split("/")
-        label, (attempt, size) = labelled.partition("=")[2], value.split(".")
+    def _read_seal(self, label: str) -> Edition | None:
+        if (value := self._files.claimed(self._seal_of(label))) is None:
+            return None
+        attempt, size = value.split(".")
         return Edition(label, self._folder(label, attempt), int(size))

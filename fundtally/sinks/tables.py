@@ -149,6 +149,8 @@ class BucketedTable(BatchTable):
             f"USING parquet OPTIONS (ignoreCorruptFiles false) PARTITIONED BY ({BATCH}) "
             f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS {location(self._batches.root)}"
         )
-        partitions = [f"PARTITION ({BATCH} = {batch}) {location(folder)}" for batch, folder in folders.items()]
-        self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        known = {row.partition for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if new := [batch for batch in folders if f"{BATCH}={batch}" not in known]:
+            partitions = [f"PARTITION ({BATCH} = {batch}) {location(folders[batch])}" for batch in new]
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
         return name

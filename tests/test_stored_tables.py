@@ -68,6 +68,31 @@ def test_a_numbered_batch_is_added_once(spark, table):
     assert values(table.read(), "id", "batch") == [(4, 4), (7, 7)]
 
 
+def test_a_batch_looks_at_no_seal_of_those_before_it(spark, table, monkeypatch):
+    for batch in range(3):
+        table.append(spark.range(batch, batch + 1))
+    table.read()
+    claimed, looked_at = Files.claimed, []
+    monkeypatch.setattr(Files, "claimed", lambda files, marker: looked_at.append(marker) or claimed(files, marker))
+    table.append(spark.range(3, 4))
+    assert ids(table.read()) == [0, 1, 2, 3]
+    assert {Path(marker).parent.name for marker in looked_at} == {"batch=0000000003"}
+
+
+def test_a_lasting_reader_sees_later_seals_and_outlives_its_catalog_entry(
+    spark, root, stopped_before_sealing, in_a_new_process
+):
+    reader, writer = (BucketedTable(spark, root, IDS, ["id"]) for _ in range(2))
+    writer.append(spark.range(1))
+    with stopped_before_sealing("batch="):
+        writer.append(spark.range(7, 8))
+    assert ids(reader.read()) == [0]
+    writer.append(spark.range(1, 2))
+    assert ids(reader.read()) == [0, 1]
+    in_a_new_process()
+    assert ids(reader.read()) == [0, 1]
+
+
 def test_a_write_that_fails_or_stops_changes_nothing(spark, table, root, stopped_before_sealing):
     table.append(spark.range(2))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
