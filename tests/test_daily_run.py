@@ -189,6 +189,16 @@ def test_a_run_opens_only_the_exports_that_are_new(spark, tmp_path, output, sett
     assert len(stored_rows(f"{output}/quarantine")) == 1
 
 
+@pytest.mark.parametrize("job", [ledger_export_load, ledger_refresh])
+def test_a_backlog_too_long_to_pick_from_is_loaded_whole_and_once(spark, tmp_path, output, monkeypatch, job):
+    monkeypatch.setattr("fundtally.plans.intake.MOST_PICKED_FILES", 2)
+    for txn_ids in (["A"], ["B", "C", "D", "E"]):
+        for txn_id in txn_ids:
+            land_export(tmp_path / "backlog", txn_id, workbook({"Sheet1": [LEDGER_HEADERS, [txn_id]]}), at=1_000)
+        loaded = job(spark, str(tmp_path / "backlog"), output)
+    assert values(loaded, "txn_id") == [(txn_id,) for txn_id in "ABCDE"]
+
+
 def test_row_counts_come_from_the_one_pass_over_the_ledger(spark, inbox, output, monkeypatch):
     passed, ledger_up_to = spark.sparkContext.accumulator(0), daily_run.ledger_up_to
 
