@@ -74,6 +74,10 @@ class ChatTemplate:
             closer = F.when(role == name, closes).otherwise(closer)
         return F.concat(opener, self.escaped(text), closer)
 
+    def divided(self, rendered: Column) -> Column:
+        """The turns of a rendered text as they stand in it, marks and escapes included."""
+        return F.array_remove(F.split(rendered, f"(?<={_any_of(self._closers)})"), "")
+
     def parse(self, rendered: Column) -> Column:
         """The turns of a rendered text, as an array of `role` and `text`."""
         before_name, after_name, _ = self.other_marks
