@@ -121,6 +121,7 @@ def cluster_vectors(
     An embedding takes no part if it is null, does not have `dimensions` components, or has one that is null or not
     finite. Repeated rows each count and each get a result. So do null ids, which are drawn last. Fewer vectors than
     `clusters` give as many centroids as there are vectors, and an empty table none. Other columns are ignored.
+    A component so large at this `scale` that a distance might not fit in 64 bits fails the job.
     """
     if not 1 <= clusters <= MAX_CLUSTERS or dimensions < 1:
         raise ValueError(f"From 1 to {MAX_CLUSTERS} clusters and at least one dimension are needed.")

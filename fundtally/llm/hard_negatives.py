@@ -217,6 +217,7 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, rule: MiningRu
     A row takes no part if its id, label or embedding is null, or a component is null or not finite. Of rows with
     one id, repeated or not, only one does: an anchor if there is one, and the least by label and vector. Shorter
     vectors, empty ones too, go on with zeros. Other columns are ignored, and an empty table gives an empty result.
+    A component so large at the rule's scale that a score might not fit in 64 bits fails the job.
     """
     spark = embeddings.sparkSession
     with Workspace(spark, "hard-negatives") as work:
