@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtally.schemas import LEDGER, LEDGER_EXPORTS, REGISTER, RESPONSES
 from fundtally.session import scratch_folder
 from fundtally.sources.book import Book
+from fundtally.sources.landed_files import export_files, response_files
 from fundtally.streaming import holdings, ledger, register
-from fundtally.streaming.jobs import watch_in_steps, watch_table
+from fundtally.streaming.jobs import watch_in_steps, watch_landed, watch_table
 
 
 def _deliveries(book: Book) -> DataFrame:
@@ -45,9 +46,10 @@ def stream_ledger_exports(spark: SparkSession, data_dir: str, output: str | None
     """Maintain a table of transactions from a stream of ledger workbooks.
 
     Each transaction shows the file and row of its current version and how often it was delivered.
+    The workbooks may land as rows of a table or as loose files.
     """
     book, root = Book(spark, data_dir), output or scratch_folder(spark, "exported")
-    files = watch_table(spark, book.path("ledger_exports"), LEDGER_EXPORTS)
+    files = watch_landed(book, "ledger_exports", LEDGER_EXPORTS, export_files)
     return ledger.exported_transactions(files, root).catch_up()
 
 
@@ -64,9 +66,10 @@ def stream_holdings_snapshots(spark: SparkSession, data_dir: str, output: str |
     """Maintain each portfolio's newest holdings from a stream of poll responses.
 
     A newer snapshot replaces the older one as a whole. One row per portfolio sums up what is stored.
+    The responses may land as rows of a table or as loose files.
     """
     book, root = Book(spark, data_dir), output or scratch_folder(spark, "snapshots")
-    responses = watch_table(spark, book.path("holdings_responses"), RESPONSES)
+    responses = watch_landed(book, "holdings_responses", RESPONSES, response_files)
     return holdings.portfolio_snapshots(responses, root).catch_up()
 
 

@@ -48,6 +48,11 @@ class Book:
         """Where a table lies: a Parquet file, or a folder of them."""
         return f"{self.folder}/{table}.parquet"
 
+    def loose_folder(self, table: str) -> str | None:
+        """The folder of files that stands in for a table, or None if there is none or the table itself is there."""
+        folder = f"{self.folder}/{table}"
+        return folder if self._exists(folder) and not self._exists(self.path(table)) else None
+
     @cached_property
     def deliveries(self) -> DataFrame:
         """Every ledger row ever delivered, with all repeats and superseded versions."""
@@ -117,7 +122,6 @@ class Book:
         return schemas.conform_schema(self._scan(table), schema, table)
 
     def _landed(self, table: str, schema: StructType, read_files: Callable[..., DataFrame]) -> DataFrame:
-        loose_files = f"{self.folder}/{table}"
-        if self._exists(loose_files) and not self._exists(self.path(table)):
-            return read_files(self.spark, loose_files)
+        if folder := self.loose_folder(table):
+            return read_files(self.spark, folder)
         return self._table(table, schema)

@@ -6,20 +6,29 @@ when the folder is moved. Files that belong to a day lie in a subfolder named af
     register_workbooks/east desk.xlsx
     ledger_exports/export_date=2025-07-10/feed 1.xlsx
     holdings_responses/snapshot_date=2025-07-10/whole firm.json
+
+A file outside such a subfolder fails a batch job. A stream could never get past it, and gives it a null day instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fundtally.files import Files
 from fundtally.schemas import DATE, LEDGER_EXPORTS, LONG, REGISTER_WORKBOOKS, RESPONSES
 
 # An export's id is its day followed by this many bits of its hash, so that later days have greater ids.
 _HASH_BITS = 44
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+MISPLACED = "misplaced"
 
 
-def _files(spark: SparkSession, folder: str, suffix: str, day_column: str | None = None) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*.{suffix}", recursiveFileLookup=True)
+def _files(
+    spark: SparkSession, folder: str, suffix: str, day_column: str | None = None, stream: DataStreamReader | None = None
+) -> DataFrame:
+    reader = (stream.schema(_BINARY_FILE) if stream else spark.read).format("binaryFile")
+    reader = reader.options(pathGlobFilter=f"*.{suffix}", recursiveFileLookup=True)
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     inner_path = F.substr("path", F.lit(len(Files(spark, folder).qualified(folder)) + 2))
     files = reader.load(folder).withColumns({"path": inner_path, "file_id": F.xxhash64(inner_path), "file_name": name})
@@ -28,7 +37,7 @@ def _files(spark: SparkSession, folder: str, suffix: str, day_column: str | None
     # Taken from the file's metadata, so that a filter on the day skips other files without opening them.
     day = F.regexp_extract("_metadata.file_path", rf".*/{day_column}=(\d{{4}}-\d\d-\d\d)/", 1).try_cast(DATE)
     misplaced = F.concat("_metadata.file_path", F.lit(f" is not in a folder named {day_column}=yyyy-MM-dd"))
-    return files.withColumn(day_column, F.coalesce(day, F.raise_error(misplaced)))
+    return files.withColumn(day_column, day if stream else F.coalesce(day, F.raise_error(misplaced)))
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,8 +45,8 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return _files(spark, folder, "xlsx").select(REGISTER_WORKBOOKS.names)
 
 
-def export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files in the folders of their export days.
+def export_files(spark: SparkSession, folder: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """The xlsx files in the folders of their export days. Given the reader of a `stream`, they come as they land.
 
     An export's id also depends on its bytes, so a file that is repaired or extended counts as a new one, and one
     that is merely copied does not. `landing` sorts them by day, then by time of modification, then by name.
@@ -45,15 +54,15 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
     The `stamp` is a hash of a file's place, length and time of modification. It comes from the listing of the
     folder, so neither reading it nor filtering on it opens a file.
     """
-    day_number = F.unix_date("export_date").cast(LONG)
+    day_number = F.coalesce(F.unix_date("export_date"), F.lit(0)).cast(LONG)
     file_id = F.shiftleft(day_number, _HASH_BITS) + F.shiftrightunsigned(F.xxhash64("path", "content"), 64 - _HASH_BITS)
     landing = F.format_string("%06d %015d %s", day_number, F.unix_millis("modificationTime"), "path")
     stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = _files(spark, folder, "xlsx", "export_date").withColumn("file_id", file_id)
+    files = _files(spark, folder, "xlsx", "export_date", stream).withColumn("file_id", file_id)
     return files.select(*LEDGER_EXPORTS.names, landing.alias("landing"), stamp.alias("stamp"))
 
 
-def response_files(spark: SparkSession, folder: str) -> DataFrame:
+def response_files(spark: SparkSession, folder: str, stream: DataStreamReader | None = None) -> DataFrame:
     """Saved JSON bodies in the folders of their snapshot days. Files of one name are of one portfolio."""
     response = {
         "response_id": F.col("file_id"),
@@ -64,4 +73,4 @@ def response_files(spark: SparkSession, folder: str) -> DataFrame:
         "http_status": F.lit(200),
         "body": F.col("content").cast("string"),
     }
-    return _files(spark, folder, "json", "snapshot_date").withColumns(response).select(RESPONSES.names)
+    return _files(spark, folder, "json", "snapshot_date", stream).withColumns(response).select(RESPONSES.names)

@@ -1,54 +1,103 @@
-"""The stream of responses to holdings requests."""
+"""The stream of responses to holdings requests.
+
+Every day brings a whole snapshot, so most of what the job has stored is superseded. It therefore keeps two tables:
+the holdings, and a narrow one with a row per result, bucketed by portfolio. The narrow one tells a batch which of its
+results are newer than those in force, and tells a reader which partitions of the holdings still count.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtally.errors import CorruptTableError
+from fundtally.files import Files
 from fundtally.functions.money import total
 from fundtally.operators.funding import HELD_AMOUNTS
+from fundtally.operators.keyed import first_per_key
 from fundtally.plans.intake import add_to_quarantine
+from fundtally.schemas import DATE, LONG, schema_of
 from fundtally.session import cached
-from fundtally.sinks.tables import BATCH, BatchTable
+from fundtally.sinks.tables import BATCH, BatchTable, BucketedTable
 from fundtally.sources.holdings_responses import (
     HOLDING_ROWS,
     malformed,
-    newest_of_stored,
     newest_results,
     parse_responses,
     prepare_holdings,
     results,
 )
+from fundtally.sources.landed_files import MISPLACED
 from fundtally.streaming.jobs import StreamJob
 
+_RESULTS = schema_of(portfolio_id=LONG, response_id=LONG, snapshot_date=DATE)
+_STORED_RESULT = [BATCH, "response_id"]
+
+
+class SnapshotStore:
+    """Each portfolio's newest holdings: those of its latest day and, of several, of the greatest response id."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        if Files(spark, root).exists(f"{root}/table"):
+            raise CorruptTableError(f"{root} keeps its snapshots in another layout. Start a new folder.")
+        self._holdings = BatchTable(spark, f"{root}/holdings", HOLDING_ROWS)
+        self._results = BucketedTable(spark, f"{root}/results", _RESULTS, ["portfolio_id"])
+
+    def apply(self, found: DataFrame, batch_no: int) -> None:
+        """Store those of a batch's results that replace one in force. They should be cheap to read twice.
 
-def _table(spark: SparkSession, root: str) -> BatchTable:
-    """Each stored result has a row without `child_no`, so that even an empty one replaces the last."""
-    return BatchTable(spark, f"{root}/table", HOLDING_ROWS)
+        The holdings are written first, and count once their results are. A batch may be applied again.
+        """
+        with cached(self._newer(newest_results(found.select(_RESULTS.names)))) as newer:
+            self._holdings.append(prepare_holdings(found.join(newer, "response_id", "left_semi")), batch_no)
+            self._results.append(newer, batch_no)
 
+    def holdings(self) -> DataFrame:
+        """The rows of the results in force."""
+        in_force = self._in_force()
+        return self._partitions_of(in_force).join(in_force, _STORED_RESULT, "left_semi").drop(BATCH)
 
-def _newest(rows: DataFrame) -> DataFrame:
-    in_force = newest_results(rows.where(F.col("child_no").isNull()))
-    return rows.join(in_force, [BATCH, "response_id"], "left_semi").drop(BATCH)
+    def totals(self) -> DataFrame:
+        """Each portfolio's result in force, with the number of its `holdings` and their sums. An empty one has 0."""
+        in_force = self._in_force()
+        figures = [F.count("*").alias("holdings"), *[total(name).alias(name) for name in HELD_AMOUNTS]]
+        sums = self._partitions_of(in_force).groupBy(_STORED_RESULT).agg(*figures)
+        or_zero = [F.coalesce(name, F.lit(0)).alias(name) for name in ("holdings", *HELD_AMOUNTS)]
+        return in_force.join(sums, _STORED_RESULT, "left").select(*_RESULTS.names, *or_zero)
+
+    def _in_force(self) -> DataFrame:
+        return newest_results(self._results.read())
+
+    def _newer(self, arrived: DataFrame) -> DataFrame:
+        """The results that outdo all stored ones of their portfolio. One that is sent again does not."""
+        if not self._results.exists():
+            return arrived
+        rivals = newest_results(self._results.matching(arrived)).unionByName(arrived, allowMissingColumns=True)
+        order = [F.desc("snapshot_date"), F.desc("response_id"), F.asc_nulls_last(BATCH)]
+        return first_per_key(rivals, ["portfolio_id"], order).where(F.col(BATCH).isNull()).drop(BATCH)
+
+    def _partitions_of(self, stored_results: DataFrame) -> DataFrame:
+        """The holdings of the batches in which the results came. At most one number per partition is collected."""
+        batches = [row[BATCH] for row in stored_results.select(BATCH).distinct().collect()]
+        return self._holdings.read().where(F.col(BATCH).isin(batches))
 
 
 def streamed_holdings(spark: SparkSession, root: str) -> DataFrame:
     """The holdings of each portfolio's newest result, as kept by `portfolio_snapshots`."""
-    return _newest(_table(spark, root).read()).where(F.col("child_no").isNotNull())
+    return SnapshotStore(spark, root).holdings()
 
 
 def portfolio_snapshots(responses: DataFrame, root: str) -> StreamJob:
-    """Keep each portfolio's newest holdings and quarantine malformed bodies. The job's table sums them up."""
-    table = _table(responses.sparkSession, root)
+    """Keep each portfolio's newest holdings. The job's table sums them up.
+
+    Malformed bodies are quarantined, and so are loose files that lie outside the folder of a day.
+    """
+    snapshots = SnapshotStore(responses.sparkSession, root)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(parse_responses(batch)) as parsed:
-            newest = newest_of_stored(results(parsed))
-            rows = prepare_holdings(newest).unionByName(newest.drop("children"), allowMissingColumns=True)
-            table.append(rows, batch_no)
-            add_to_quarantine(malformed(parsed), root, batch_no)
-
-    def portfolio_totals() -> DataFrame:
-        return _newest(table.read()).groupBy("portfolio_id", "response_id", "snapshot_date").agg(
-            F.count("child_no").alias("holdings"), *[total(name).alias(name) for name in HELD_AMOUNTS]
-        )
-
-    return StreamJob(responses.writeStream.foreachBatch(store), root, portfolio_totals)
+        has_day = F.col("snapshot_date").isNotNull()
+        with cached(parse_responses(batch.where(has_day))) as parsed:
+            snapshots.apply(results(parsed), batch_no)
+            unusable = malformed(parsed)
+            misplaced = batch.where(~has_day).withColumn("outcome", F.lit(MISPLACED)).select(unusable.columns)
+            add_to_quarantine(unusable.union(misplaced), root, batch_no)
+
+    return StreamJob(responses.writeStream.foreachBatch(store), root, snapshots.totals)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fundtally.errors import CorruptTableError
@@ -20,6 +20,7 @@ from fundtally.schemas import no_rows
 from fundtally.session import apply_job_settings
 from fundtally.sinks.editions import Editions
 from fundtally.sinks.tables import BATCH, BatchTable, BucketedTable
+from fundtally.sources.book import Book
 
 # A batch takes up to this much input for each core, so a long backlog is worked off in steps.
 BATCH_BYTES_PER_CORE = 128 << 20
@@ -47,19 +48,33 @@ class StreamJob:
         return self.table()
 
 
+def _file_stream(spark: SparkSession, **limits: int) -> DataStreamReader:
+    limits = limits or {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    # By default Spark skips a file whose timestamp is a week behind the newest one that it has seen.
+    return apply_job_settings(spark).readStream.options(maxFileAge="36500d", **limits)
+
+
 def watch_table(spark: SparkSession, path: str, schema: StructType, **limits: int) -> DataFrame:
     """A Parquet table as a stream: first the files that it has, then those that land in its folder.
 
     `limits` are Spark's options for the size of a batch, in place of BATCH_BYTES_PER_CORE.
     """
-    limits = limits or {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    reader = apply_job_settings(spark).readStream.schema(schema).options(**limits)
-    # By default Spark skips a file whose timestamp is a week behind the newest one that it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = _file_stream(spark, **limits).schema(schema)
     # A stream cannot be given the path of a single file, but it can be given a pattern for it.
     return reader.parquet(as_pattern(path) if Files(spark, path).is_file(path) else path)
 
 
+def watch_landed(book: Book, table: str, schema: StructType, read_files: Callable[..., DataFrame]) -> DataFrame:
+    """A book's table of landed files as a stream, or else the folder of loose files that stands in for it.
+
+    Spark notes each path in the checkpoint, finds the new ones in the listing, and never opens an old one again.
+    So a file must be whole when it gets its name, and a repaired one needs a new name.
+    """
+    if folder := book.loose_folder(table):
+        return read_files(book.spark, folder, _file_stream(book.spark))
+    return watch_table(book.spark, book.path(table), schema)
+
+
 def watch_in_steps(spark: SparkSession, path: str, schema: StructType, root: str, steps: int = 3) -> DataFrame:
     """`watch_table`, taking what is there in several batches so that a stop does not lose all progress.
 

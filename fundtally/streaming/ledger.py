@@ -11,11 +11,13 @@ from fundtally.plans.intake import add_to_quarantine, unusable_files
 from fundtally.schemas import DATE, ENTRY_COLUMNS, ENTRY_TYPES, INT, LONG, TEXT, TOTAL, VERSION_COLUMNS, schema_of
 from fundtally.session import cached
 from fundtally.sinks.tables import BatchTable, BucketedTable
+from fundtally.sources.landed_files import MISPLACED
 from fundtally.sources.ledger_exports import EXPORT_ARRIVAL, audit_exports, export_rows
 from fundtally.sources.workbooks import scan_workbooks
 from fundtally.streaming.jobs import StreamJob, first_sightings, storing, updating
 
-_EXPORTED = schema_of(**ENTRY_TYPES, file_id=LONG, row_no=INT, deliveries=LONG)
+_ARRIVAL = ["landing", *EXPORT_ARRIVAL]
+_EXPORTED = schema_of(**ENTRY_TYPES, landing=TEXT, file_id=LONG, row_no=INT, deliveries=LONG)
 _VOLUMES = schema_of(trade_date=DATE, type=TEXT, versions=LONG, gross_value=TOTAL)
 
 
@@ -46,7 +48,7 @@ def position_activity(deliveries: DataFrame, root: str) -> StreamJob:
 
 
 def _latest_exported(rows: DataFrame) -> DataFrame:
-    current = latest_version([*VERSION_COLUMNS, *EXPORT_ARRIVAL], EXPORT_ARRIVAL).alias("current")
+    current = latest_version([*VERSION_COLUMNS, *_ARRIVAL], _ARRIVAL).alias("current")
     transactions = rows.groupBy("txn_id").agg(current, F.sum("deliveries").alias("deliveries"))
     return transactions.select("txn_id", "current.*", "deliveries")
 
@@ -55,15 +57,24 @@ def exported_transactions(files: DataFrame, root: str) -> StreamJob:
     """Upsert the rows of ledger workbooks as they land, and quarantine the unusable files.
 
     Both come from unpacking each file once, so this is done batch by batch and not by a streaming aggregation.
+    Loose files break ties by their `landing`, as in the daily run. One without an export day is unusable.
     """
+    if "landing" not in files.columns:
+        files = files.withColumn("landing", F.lit(None).cast(TEXT))
     table = BucketedTable(files.sparkSession, f"{root}/table", _EXPORTED, ["txn_id"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
         with cached(scan_workbooks(batch)) as blocks:
-            table.append(_latest_exported(export_rows(blocks).withColumn("deliveries", F.lit(1))), batch_no)
-            add_to_quarantine(unusable_files(batch, audit_exports(blocks)), root, batch_no)
+            has_day = F.col("export_date").isNotNull()
+            rows = export_rows(blocks.where(has_day)).withColumn("deliveries", F.lit(1))
+            audit = audit_exports(blocks).withColumn("outcome", F.when(has_day, F.col("outcome")).otherwise(MISPLACED))
+            table.append(_latest_exported(rows), batch_no)
+            add_to_quarantine(unusable_files(batch, audit), root, batch_no)
 
-    return StreamJob(files.writeStream.foreachBatch(store), root, lambda: _latest_exported(table.read()))
+    def current() -> DataFrame:
+        return _latest_exported(table.read()).drop("landing")
+
+    return StreamJob(files.writeStream.foreachBatch(store), root, current)
 
 
 def _sum_volumes(rows: DataFrame, day_column: str = "trade_date") -> DataFrame:
