@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +109,21 @@ def _first_centroids(vectors: DataFrame, clusters: int, seed: int) -> np.ndarray
     return np.array([row.vector for row in drawn.toLocalIterator()], np.int64)
 
 
+def _taking_part(embeddings: DataFrame, dimensions: int, scale: int) -> DataFrame:
+    return embeddings.where((F.size("embedding") == dimensions) & is_finite()).select(vec_id(), quantized(scale))
+
+
+def _check_shape(clusters: int, dimensions: int) -> None:
+    if not 1 <= clusters <= MAX_CLUSTERS or dimensions < 1:
+        raise ValueError(f"From 1 to {MAX_CLUSTERS} clusters and at least one dimension are needed.")
+
+
+def _inertia(assignments: DataFrame, clusters: int) -> list[int]:
+    """Summed as decimals, since distances that each fit in 64 bits need not do so together."""
+    sums = dict(assignments.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38, 0)"))).collect())
+    return [int(sums.get(cluster, 0)) for cluster in range(clusters)]
+
+
 def cluster_vectors(
     embeddings: DataFrame, clusters: int, dimensions: int, iterations: int = 10, scale: int = 1_024, seed: int = 0
 ) -> Clustering:
@@ -123,13 +139,26 @@ def cluster_vectors(
     `clusters` give as many centroids as there are vectors, and an empty table none. Other columns are ignored.
     A component so large at this `scale` that a distance might not fit in 64 bits fails the job.
     """
-    if not 1 <= clusters <= MAX_CLUSTERS or dimensions < 1:
-        raise ValueError(f"From 1 to {MAX_CLUSTERS} clusters and at least one dimension are needed.")
-    spark = embeddings.sparkSession
-    blocks = embeddings.where((F.size("embedding") == dimensions) & is_finite()).select(vec_id(), quantized(scale))
-    points = earlier = _first_centroids(blocks, clusters, seed).reshape(-1, dimensions)
+    _check_shape(clusters, dimensions)
+    points = _first_centroids(_taking_part(embeddings, dimensions, scale), clusters, seed).reshape(-1, dimensions)
     if not len(points):
-        return Clustering(points, [], spark.createDataFrame([], _ASSIGNMENT))
+        return Clustering(points, [], embeddings.sparkSession.createDataFrame([], _ASSIGNMENT))
+    return cluster_from(embeddings, points, iterations, scale)
+
+
+def cluster_from(embeddings: DataFrame, start: ArrayLike, iterations: int = 0, scale: int = 1_024) -> Clustering:
+    """`cluster_vectors` from given centroids: rows of whole numbers at this `scale`, such as an earlier run's.
+
+    Without iterations, it assigns new embeddings to the clusters that there are. With some, it goes on exactly as
+    the earlier run would have, or lets the clusters follow a table that has grown. Odd rows fare as they do there,
+    and an empty table leaves the centroids where they are.
+    """
+    points = earlier = as_matrix(pa.array(list(np.asarray(start, np.int64)), pa.list_(pa.int64()))).astype(np.int64)
+    if not np.array_equal(points, start):
+        raise ValueError("Centroids must be whole numbers, in steps of 1 / scale.")
+    _check_shape(*points.shape)
+    spark, dimensions = embeddings.sparkSession, points.shape[1]
+    blocks = _taking_part(embeddings, dimensions, scale)
 
     def scan(step: Callable[..., Batches], schema: str) -> DataFrame:
         centroids = Centroids(points, earlier)
@@ -154,5 +183,4 @@ def cluster_vectors(
                 logger.info("The centroids have come to rest after %d iterations", iteration)
                 break
         assignments = materialize(scan(_assignments, _ASSIGNMENT))
-    inertia = dict(assignments.groupBy("cluster").sum("distance").collect())
-    return Clustering(points, [inertia.get(cluster, 0) for cluster in range(len(points))], assignments)
+    return Clustering(points, _inertia(assignments, len(points)), assignments)
