@@ -11,6 +11,7 @@ only the open windows, never the pairs of an anchor.
 
 A pair is left out of the shuffle only if it lies in no window, or if its own block has enough better ones in each.
 So the result is that of sorting all pairs. Nothing is grouped by label or by vector, and either may be very common.
+Copies of a row tie with every anchor, so a block has only as many of them scored as could be chosen.
 """
 
 import pickle
@@ -67,24 +68,40 @@ class MiningRule:
         if min(self.positives, self.negatives) < 1 or not 0 <= self.floor_percent <= 100:
             raise ValueError("At least one positive, one negative and a floor from 0 to 100 percent are needed.")
 
+    @property
+    def useful_copies(self) -> int:
+        """How many rows of one label and vector can be chosen for an anchor, which may itself be one of them."""
+        return max(self.positives + 1, self.negatives)
+
     def floor(self, score):
         """The lowest score in the window of a positive, worked out so that it cannot overflow."""
         hundreds, rest = divmod(score, 100)
         return hundreds * self.floor_percent - (-rest * self.floor_percent // 100)
 
 
-def _pack(rows: pa.Table) -> pa.Table:
+def _first_copies(block: Block, copies: int) -> Block:
+    """The block with only the `copies` smallest ids of the rows that agree in label and vector."""
+    content = np.hstack([block["label"][:, None].view(np.uint8), block["vector"].view(np.uint8)])
+    _, kinds = np.unique(content.view(f"V{content.shape[1]}").ravel(), return_inverse=True)
+    by_kind = np.argsort(kinds, kind="stable")
+    kept = np.sort(by_kind[_places(kinds[by_kind]) < copies])
+    return {name: column[kept] for name, column in block.items()}
+
+
+def _pack(rows: pa.Table, copies: int | None) -> pa.Table:
     rows = rows.sort_by([("label", "ascending"), ("vec_id", "ascending")])
     block = {name: rows[name].to_numpy() for name in ("vec_id", "label")}
     block["vector"] = as_matrix(rows["vector"].combine_chunks())
     if "ceilings" in rows.column_names:
         block["ceilings"] = rows["ceilings"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    if copies is not None:
+        block = _first_copies(block, copies)
     return pa.table({"block": rows["block"][:1], "packed": [pickle.dumps(block)]})
 
 
-def _in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+def _in_blocks(rows: DataFrame, blocks: int, copies: int | None = None) -> DataFrame:
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-    return dealt.groupBy("block").applyInArrow(_pack, "block long, packed binary")
+    return dealt.groupBy("block").applyInArrow(lambda block: _pack(block, copies), "block long, packed binary")
 
 
 def _tiles(anchors: DataFrame, anchor_blocks: int, rows: DataFrame, row_blocks: int) -> RDD:
@@ -199,14 +216,18 @@ def _with_ceilings(anchors: DataFrame, positives: DataFrame, rule: MiningRule) -
     return anchors.join(positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(ceilings), "vec_id")
 
 
-def _taking_part(embeddings: DataFrame, is_anchor: Column, rule: MiningRule) -> DataFrame:
-    rows = embeddings.where(is_finite()).select(
-        vec_id(), F.col("label").cast("long").alias("label"), quantized(rule.scale), is_anchor.alias("is_anchor")
+def _taking_part(embeddings: DataFrame, is_anchor: Column, is_candidate: Column, rule: MiningRule) -> DataFrame:
+    roles = is_anchor.eqNullSafe(True).alias("is_anchor"), is_candidate.eqNullSafe(True).alias("is_candidate")
+    rows = embeddings.where(is_finite() & (is_anchor | is_candidate)).select(
+        vec_id(), F.col("label").cast("long").alias("label"), quantized(rule.scale), *roles
     )
-    return first_per_key(rows.dropna(subset=["vec_id", "label"]), ["vec_id"], [F.desc("is_anchor"), "label", "vector"])
+    preferred = [F.desc("is_anchor"), "label", "vector", F.desc("is_candidate")]
+    return first_per_key(rows.dropna(subset=["vec_id", "label"]), ["vec_id"], preferred)
 
 
-def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, rule: MiningRule = MiningRule()) -> DataFrame:
+def mine_hard_negatives(
+    embeddings: DataFrame, is_anchor: Column, rule: MiningRule = MiningRule(), is_candidate: Column | bool = True
+) -> DataFrame:
     """Mine a table with a `vec_id`, an `embedding` and a whole-number `label` for the rows that meet `is_anchor`.
 
     A row's score is its inner product with the anchor. Higher scores come first, and ties go to the smaller id.
@@ -214,6 +235,9 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, rule: MiningRu
     `anchor_id`, `positive_id`, `rank` from 1, `negative_id`, `positive_score` and `negative_score`. A positive with
     an empty window gives no row; unless the floor is 100 percent, that is so for any that scores below zero.
 
+    Only rows that meet `is_candidate` become positives or negatives. For a table of questions and passages, that
+    keeps one question from being mined for another. A condition that is null is not met.
+
     A row takes no part if its id, label or embedding is null, or a component is null or not finite. Of rows with
     one id, repeated or not, only one does: an anchor if there is one, and the least by label and vector. Shorter
     vectors, empty ones too, go on with zeros. Other columns are ignored, and an empty table gives an empty result.
@@ -221,15 +245,17 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, rule: MiningRu
     """
     spark = embeddings.sparkSession
     with Workspace(spark, "hard-negatives") as work:
-        rows = work.table(_taking_part(embeddings, is_anchor, rule))
-        count, anchor_count, width = rows.agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector"))).first()
-        if not anchor_count:
+        rows = work.table(_taking_part(embeddings, is_anchor, F.lit(is_candidate), rule))
+        sizes = rows.agg(F.count_if("is_candidate"), F.count_if("is_anchor"), F.max(F.size("vector")))
+        count, anchor_count, width = sizes.first()
+        if not anchor_count or not count:
             return spark.createDataFrame([], _TRIPLET)
         block_rows = max(1, rule.block_components // max(1, width))
         anchor_blocks = -(-anchor_count // block_rows)
         # Smaller blocks keep more cores busy, but each sends its own best pairs to the shuffle.
         row_blocks = max(-(-count // block_rows), min(spark.sparkContext.defaultParallelism, count // _SMALLEST_BLOCK))
-        anchors, packed = rows.where("is_anchor"), work.table(_in_blocks(rows, row_blocks), huge_rows=True)
+        anchors = rows.where("is_anchor")
+        packed = work.table(_in_blocks(rows.where("is_candidate"), row_blocks, rule.useful_copies), huge_rows=True)
 
         def against_all_rows(anchors: DataFrame, choose: Callable[..., Iterator]) -> RDD:
             tiles = _tiles(_in_blocks(anchors, anchor_blocks), anchor_blocks, packed, row_blocks)

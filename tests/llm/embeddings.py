@@ -8,7 +8,9 @@ import pyarrow as pa
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = ["vector", "bounds", "moves", "cluster", "distance", "block", "ceilings", "is_anchor", "_place"]
+CLASHING_COLUMNS = [
+    "vector", "bounds", "moves", "cluster", "distance", "block", "ceilings", "is_anchor", "is_candidate", "_place",
+]
 
 
 def blobs(count, dimensions, labels, seed=0, noise=0.3):
