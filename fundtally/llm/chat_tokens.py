@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from fundtally.llm.arrays import bounds_of, list_array, struct_array
 from fundtally.llm.chat_template import ChatTemplate
+from fundtally.llm.chat_windows import WindowBudget
 from fundtally.llm.tasks import once_per_worker
 
 
@@ -69,3 +70,27 @@ def tokenize_windows(windows: DataFrame, tokenizer: str, template: ChatTemplate
 
     encoded = encode_windows(template.divided(F.col("text")), "loss_spans")
     return windows.withColumns({name: encoded[name] for name in ("input_ids", "loss_mask")})
+
+
+def budgeted_examples(tokenized: DataFrame, budget: WindowBudget = WindowBudget()) -> DataFrame:
+    """Training examples of at most `budget.tokens`, from tokenized windows that were made with this budget.
+
+    An example has its window's `conv_id` and `start`, its `piece` from 0, its `input_ids` and its `loss_mask`.
+    A window that fits is one piece. One whose turn is too long becomes several, where a trainer would truncate it.
+    Each opens with the system turn, then repeats the tokens before it: `budget.history_tokens`, but at most half of
+    the room that is left. Those are not under the mask, so every target is still learnt exactly once.
+
+    Repeated rows are divided alike, other columns are left out, and an empty table gives an empty result.
+    """
+    system = F.col("system_tokens").cast("int")
+    room = budget.tokens - system
+    overlap = F.least(F.lit(budget.history_tokens), F.floor(room / 2).cast("int"))
+    last_offset = F.greatest(F.size("input_ids") - overlap - 1, system)
+    offsets = F.posexplode(F.sequence(system, last_offset, room - overlap)).alias("piece", "offset")
+    pieces = tokenized.select("conv_id", "start", "system_tokens", "input_ids", "loss_mask", offsets)
+
+    first, repeated = F.col("offset") + 1, F.when(F.col("piece") > 0, overlap).otherwise(0)
+    ids = F.concat(F.slice("input_ids", 1, system), F.slice("input_ids", first, room))
+    unlearnt = F.array_repeat(F.lit(False), system + repeated)
+    mask = F.concat(unlearnt, F.slice("loss_mask", first + repeated, room - repeated))
+    return pieces.select("conv_id", "start", "piece", ids.alias("input_ids"), mask.alias("loss_mask"))

@@ -137,11 +137,13 @@ def format_conversations(
     """Turn rows of `conv_id`, `turn`, `role` and `text` into windows. The tokenizer file counts each turn by itself.
 
     A window has its `conv_id`; its `start`, the tokens of the conversation before its first new turn; its `text`
-    and `n_tokens`; the number of `repeated_turns` with which it opens; and its `loss_spans`. Those are the new
-    assistant texts, with their closing marks if `learn_endings` is set, in code points from 0 with the end left out.
+    and `n_tokens`, of which `system_tokens` are the system turn's; the number of `repeated_turns` with which it
+    opens; and its `loss_spans`. Those are the new assistant texts, with their closing marks if `learn_endings` is
+    set, in code points from 0 with the end left out.
 
     The system turn is one that opens its conversation and leaves room in a window; any other is an ordinary turn.
     No turn is cut or dropped. One that is too long gets a window without history, whose `n_tokens` exceed the budget.
+    `chat_tokens.budgeted_examples` divides such a window by its tokens.
 
     A null role or text is an empty one, and null ids are one conversation. Turns go by number, nulls last, and ties
     by role and the beginning of the text. A repeated row is a repeated turn. Other columns are ignored, and an
@@ -149,11 +151,13 @@ def format_conversations(
     """
     sections = _TURNS.process(_rendered_turns(conversations, tokenizer, template), partial(_sections, budget=budget))
     tokens = F.aggregate("turns", F.lit(0).cast("long"), lambda total, turn: total + turn["end"] - turn["start"])
+    opening = F.get("turns", 0)
     return _windows(sections, budget).select(
         "conv_id",
         "start",
         F.array_join("turns.rendered", "").alias("text"),
         tokens.alias("n_tokens"),
+        F.when(opening["retained"], opening["end"]).otherwise(0).alias("system_tokens"),
         F.size(F.filter("turns", lambda turn: turn["start"] < F.col("start"))).alias("repeated_turns"),
         _loss_spans(template, learn_endings).alias("loss_spans"),
     )

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundtally.llm.chat_template import ChatTemplate
-from fundtally.llm.chat_tokens import tokenize_windows
-from fundtally.llm.chat_windows import format_conversations
-from tests.llm.test_chat import BUDGET, ODD_TURNS, conversations
+from fundtally.llm.chat_tokens import budgeted_examples, tokenize_windows
+from fundtally.llm.chat_windows import WindowBudget, format_conversations
+from tests.llm.test_chat import BUDGET, ODD_TURNS, conversations, talk
 
 
 @pytest.fixture
@@ -52,3 +52,35 @@ def test_a_template_must_reserve_the_special_tokens(spark, tokenizer_path):
     template = ChatTemplate(reserved=("<|startoftext|>",))
     with pytest.raises(ValueError, match="endoftext"):
         tokenize_windows(spark.range(0), tokenizer_path, template)
+
+
+def pieces_by_hand(window, budget):
+    """The (id, is learnt) pairs of each piece, filled token by token."""
+    tokens, kept = list(zip(window.input_ids, window.loss_mask)), window.system_tokens
+    pieces, history = [tokens[:kept]], min(budget.history_tokens, (budget.tokens - kept) // 2)
+    for token in tokens[kept:]:
+        if len(pieces[-1]) == budget.tokens:
+            pieces.append(tokens[:kept] + [(seen, False) for seen, _ in pieces[-1][budget.tokens - history :]])
+        pieces[-1].append(token)
+    return pieces
+
+
+@pytest.mark.parametrize("budget", [WindowBudget(120, 45), WindowBudget(40, 39), WindowBudget(40, 0)])
+def test_no_example_exceeds_the_budget_and_no_target_is_lost(spark, tokenizer_path, budget):
+    # A made-up reply that is far too long for any of the budgets.
+    rows = [*ODD_TURNS, *talk(1, 30), (1, 30, "assistant", "on and on " * 300)]
+    windows = tokenize_windows(format_conversations(conversations(spark, rows), tokenizer_path, budget), tokenizer_path)
+    whole = windows.collect()
+    expected = {
+        (window.conv_id, window.start, number): piece
+        for window in whole
+        for number, piece in enumerate(pieces_by_hand(window, budget))
+    }
+    examples = budgeted_examples(windows.withColumns({"piece": windows.text, "offset": windows.text}), budget).collect()
+    assert {tuple(row[:3]): list(zip(row.input_ids, row.loss_mask, strict=True)) for row in examples} == expected
+    assert max(len(row.input_ids) for row in examples) == budget.tokens
+    assert sum(sum(row.loss_mask) for row in examples) == sum(sum(window.loss_mask) for window in whole)
+
+    (system,) = {tuple(window.input_ids[: window.system_tokens]) for window in whole if window.conv_id == 1}
+    assert system and all(tuple(row.input_ids[: len(system)]) == system for row in examples if row.conv_id == 1)
+    assert budgeted_examples(windows.limit(0), budget).isEmpty()
