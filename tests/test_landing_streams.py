@@ -13,7 +13,7 @@ from fundtally.schemas import ENTRY_COLUMNS
 from fundtally.sources.book import Book
 from fundtally.sources.holdings_responses import parse_responses, results
 from fundtally.streaming.holdings import SnapshotStore, streamed_holdings
-from tests.tables import LEDGER_HEADERS, frame, lose_last_commit, result_body, stored_rows, values, workbook
+from tests.tables import LEDGER_HEADERS, frame, lose_last_commit, result_body, stored_rows, values, workbook, write_book
 
 
 def land(folder, name, content, second=0):
@@ -119,3 +119,8 @@ def test_snapshots_in_another_layout_are_not_taken_for_none(spark, tmp_path):
     (tmp_path / "table").mkdir()
     with pytest.raises(CorruptTableError, match="another layout"):
         streamed_holdings(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("query", [streams.stream_ledger_exports, streams.stream_holdings_snapshots])
+def test_a_batch_without_rows_stores_none(spark, tmp_path, query):
+    assert query(spark, write_book(tmp_path / "book"), str(tmp_path / "output")).isEmpty()
