@@ -6,6 +6,7 @@ that have landed since.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtally.files import as_pattern
 from fundtally.schemas import LEDGER, LEDGER_EXPORTS, REGISTER, RESPONSES
 from fundtally.session import scratch_folder
 from fundtally.sources.book import Book
@@ -94,4 +95,5 @@ def stream_instruction_payments(spark: SparkSession, data_dir: str, output: str
     It tells a desk that its instruction has been acted on. Either side may arrive first.
     """
     book, root = Book(spark, data_dir), output or scratch_folder(spark, "matches")
-    return register.instruction_payments(_instructions(book), _deliveries(book), root).catch_up()
+    history = spark.read.schema(LEDGER).parquet(as_pattern(book.path("ledger_entries")))
+    return register.instruction_payments(_instructions(book), _deliveries(book), root, history=history).catch_up()

@@ -9,16 +9,18 @@ from fundtally.functions.instructions import has_ids, is_buy
 from fundtally.operators.keyed import drop_matching
 from fundtally.operators.ledger import filter_types
 from fundtally.operators.register import open_flags
-from fundtally.schemas import POSITION
+from fundtally.schemas import INT, LONG, POSITION, no_rows, schema_of
 from fundtally.session import cached, materialize, shuffle_tasks
-from fundtally.sinks.tables import BATCH, BucketedTable
+from fundtally.sinks.editions import Editions
+from fundtally.sinks.tables import BATCH, EDITION, BucketedTable
 from fundtally.streaming.jobs import StreamJob, appending, updating
 
 PAYMENT_WINDOW_DAYS = 30
-# Every instruction is kept once per lane, so their number does not follow the cluster without end.
+# A busy position's instructions are kept once per lane, so their number does not follow the cluster without end.
 MOST_LANES = 128
 
 _ALERT = ["txn_id", *POSITION, "type", "trade_date", "value"]
+_LANES = schema_of(owner_id=LONG, entity_id=LONG, lanes=INT)
 
 
 def position_open_flags(register: DataFrame, root: str) -> StreamJob:
@@ -55,16 +57,49 @@ def _lanes_of(spark: SparkSession, root: str) -> int:
     return int(files.matching(root, "_LANES.*")[0].rpartition(".")[2])
 
 
+def _payments(deliveries: DataFrame) -> DataFrame:
+    return filter_types(deliveries, PAYMENT_TYPES).select("txn_id", "trade_date", *POSITION).dropna()
+
+
+def _busy_positions(history: DataFrame, most_lanes: int) -> DataFrame:
+    """The positions with more than one task's share of the payments, so fewer than the tasks, and their `lanes`."""
+    payments = _payments(history)
+    shares = F.col("count") * shuffle_tasks(history.sparkSession) / payments.agg(F.count("*")).scalar()
+    lanes = F.least(F.ceil(shares), F.lit(most_lanes)).cast("int").alias("lanes")
+    return payments.groupBy(*POSITION).count().select(*POSITION, lanes).where(F.col("lanes") > 1)
+
+
+def _with_lanes(rows: DataFrame, root: str, history: DataFrame | None) -> DataFrame:
+    """Add the number of `lanes` of each row's position. The state rests on it, so it is fixed at the first start."""
+    spark = rows.sparkSession
+    most_lanes, noted = _lanes_of(spark, root), Editions(spark, f"{root}/lanes", EDITION)
+    if not noted.published():
+        if Files(spark, root).exists(f"{root}/checkpoint"):
+            # This checkpoint is from a version in which every position had all lanes.
+            return rows.withColumn("lanes", F.lit(most_lanes))
+        busy = no_rows(spark, _LANES) if history is None else _busy_positions(history, most_lanes)
+        with noted.replacing() as folder:
+            busy.hint("rebalance").write.parquet(folder)
+    busy = spark.read.schema(_LANES).parquet(noted.current_folder())
+    return rows.join(F.broadcast(busy), POSITION, "left").select(*rows.columns, "lanes").fillna({"lanes": 1})
+
+
 def instruction_payments(
-    register: DataFrame, deliveries: DataFrame, root: str, within_days: int = PAYMENT_WINDOW_DAYS
+    register: DataFrame,
+    deliveries: DataFrame,
+    root: str,
+    within_days: int = PAYMENT_WINDOW_DAYS,
+    history: DataFrame | None = None,
 ) -> StreamJob:
     """Match buy instructions with the payments into their position in the days that follow.
 
     The streams meet on the position, a period as long as the window, and a lane. An instruction
     waits in every lane of the one or two periods that it reaches into; a payment has one period and
     one lane. That spreads a busy position over many tasks and compares only rows close in time.
+
+    Each lane costs a copy of the position's instructions in the state. So only the positions that are busy in
+    `history`, a table of deliveries that is counted at the first start, have more than one. It changes no match.
     """
-    lanes = _lanes_of(register.sparkSession, root)
 
     def period(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (within_days + 1))
@@ -73,15 +108,17 @@ def instruction_payments(
     instructions = (
         register.where(has_ids() & is_buy() & instructed.isNotNull())
         .select(F.col("src_order").alias("instruction_order"), *POSITION, instructed)
+        .transform(_with_lanes, root, history)
         .withColumn("period", F.explode(F.sequence(period(instructed), period(F.date_add(instructed, within_days)))))
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .drop("lanes")
     )
     payments = (
-        filter_types(deliveries, PAYMENT_TYPES)
-        .select("txn_id", "trade_date", *POSITION)
-        .dropna()
+        _payments(deliveries)
         .dropDuplicates()
-        .withColumns({"period": period(traded), "lane": F.pmod(F.hash("txn_id"), lanes)})
+        .transform(_with_lanes, root, history)
+        .withColumns({"period": period(traded), "lane": F.pmod(F.hash("txn_id"), "lanes")})
+        .drop("lanes")
     )
     matches = (
         instructions.join(payments, [*POSITION, "period", "lane"])
