@@ -23,6 +23,7 @@ from fundtally.queries.files import (
 from fundtally.queries.ledger import ledger_refresh
 from fundtally.queries.report import daily_report_warnings, daily_run_cycle
 from fundtally.sinks.report_sheets import read_sheet
+from fundtally.sources import book
 from fundtally.sources.book import DeskHabits
 from tests import plain_readers as plain
 from tests.tables import (
@@ -282,6 +283,20 @@ def test_a_series_of_runs_carries_the_ledger_past_refused_days(spark, inbox, out
     assert [folder.name for folder in Path(output, "reports").iterdir()] == ["report_date=2025-07-11"]
 
 
+def test_a_series_of_runs_unpacks_the_registers_once_and_stores_all_of_each_day(spark, inbox, output, monkeypatch):
+    scans, scan = [], book.scan_workbooks
+    monkeypatch.setattr(book, "scan_workbooks", lambda files: scans.append(files) or scan(files))
+    runs = daily_run_cycle(spark, inbox, [DAY, NEXT_DAY], output)
+    assert values(runs, "outcome") == [("published",)] * 2
+    assert len(scans) == 1
+
+    (in_series,) = Path(output).glob("reports/*/attempt=*")
+    alone = Path(run_daily_report(spark, NEXT_DAY, inbox, f"{output}/alone").folder)
+    for part in ("report", "row_counts", "warnings", "layout_findings", "rejected_registers"):
+        assert stored_rows(alone / part)
+        assert sorted(map(str, stored_rows(in_series / part))) == sorted(map(str, stored_rows(alone / part)))
+
+
 def test_a_past_day_is_reported_without_the_exports_stored_since(spark, inbox, output):
     land(inbox, {"ledger_exports/export_date=2025-07-11/feed.xlsx": export("2025-07-11")})
     ledger_refresh(spark, inbox, f"{output}/ledger")
