@@ -5,6 +5,9 @@ and share two of their few rarest trigrams (prefix filtering, Xiao et al., WWW 2
 SIGMOD 2016). So common words such as "fund" or "partners" bring no texts together, and a trigram shared
 by chance does not either. The bar starts at equality and is lowered in steps; a text leaves the search at
 the first step that finds it a match, and most leave early.
+
+Names that differ in one word can all be above a low bar, and such pairs grow with the square of the names. So
+a text is first compared with a few likely candidates. Only the pairs that could equal the best of those are kept.
 """
 
 from functools import reduce
@@ -24,6 +27,10 @@ LANE_SIZE = 2_000
 _BAND_GROWTH = 1.5
 # Trigrams are paired within classes, one for about this many that a match must share, so long texts have few pairs.
 _SHARED_PER_CLASS = 8
+# The columns of a text's sketch, of 64 bits each.
+_SKETCH = [f"sketch_{number}" for number in range(4)]
+# The most candidates that a text tries in one step. Sketches can flatter one, so the likeliest alone would not do.
+_LEADS = 16
 
 
 def trigrams(text: Column | str) -> Column:
@@ -46,22 +53,26 @@ def _tokens(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.explode(trigrams("text")).alias("trigram")).withColumn("trigram", F.xxhash64("trigram"))
 
 
-def _by_rarity(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+def _by_rarity(texts: DataFrame, candidates: DataFrame, floor: float = 0.0) -> DataFrame:
     """Give each text and candidate its `size` and, rarest first, those of its `trigrams` that any candidate has.
 
-    Its 64-bit `sketch` is changed by one bit for each unshared trigram.
+    Each of those flips one bit of its sketch, and the others are counted as `unknown`. The `least` similarity
+    of its best match starts at the floor.
     """
     frequencies = _tokens(candidates).groupBy("trigram").agg(F.count("*").alias("frequency"))
     both = texts.withColumn("is_candidate", F.lit(False)).union(candidates.withColumn("is_candidate", F.lit(True)))
     known = F.collect_list(F.when(F.col("frequency").isNotNull(), F.struct("frequency", "trigram")))
+    bit = F.expr("shiftleft(1L, int(trigram & 63))")
+    word_no = F.when(F.col("frequency").isNotNull(), F.pmod(F.shiftright("trigram", 6), len(_SKETCH)))
     return (
         attach(_tokens(both).drop("text"), frequencies, ["trigram"])
         .groupBy("is_candidate", "digest")
         .agg(
             F.count("*").alias("size"),
             F.sort_array(known)["trigram"].alias("trigrams"),
-            F.bit_xor(F.expr("shiftleft(1L, int(trigram & 63))")).alias("sketch"),
+            *[F.bit_xor(F.when(word_no == n, bit).otherwise(0)).alias(word) for n, word in enumerate(_SKETCH)],
         )
+        .withColumns({"unknown": F.col("size") - F.size("trigrams"), "least": F.lit(floor)})
     )
 
 
@@ -69,6 +80,10 @@ def _band(size: Column) -> Column:
     return F.floor(F.log(_BAND_GROWTH, size))
 
 
+def _own_bar(bar: float) -> Column:
+    return F.greatest("least", F.lit(bar)) - _MARGIN
+
+
 def _keys(rows: DataFrame, bands: Column, bar: float) -> DataFrame:
     """Each text under a `key` for every band and every two of its rarest trigrams that are of one class.
 
@@ -76,7 +91,7 @@ def _keys(rows: DataFrame, bands: Column, bar: float) -> DataFrame:
     lie in a prefix of each that leaves out all but c + 1 of the number that they must share.
     """
     classes = F.floor(F.pow(_BAND_GROWTH, "band") * bar / _SHARED_PER_CLASS) + 1
-    needed = F.ceil(F.col("size") * (bar - _MARGIN))
+    needed = F.ceil(F.col("size") * _own_bar(bar))
     prefix = F.slice("trigrams", 1, F.greatest(F.size("trigrams") - needed + classes + 1, F.lit(0)).cast("int"))
     banded = rows.withColumn("band", F.explode(bands)).withColumns({"classes": classes, "prefix": prefix})
     firsts = banded.drop("trigrams").select("*", F.posexplode("prefix").alias("place", "first"))
@@ -85,7 +100,7 @@ def _keys(rows: DataFrame, bands: Column, bar: float) -> DataFrame:
     later = F.slice("prefix", F.col("place") + F.when(needed > 1, 2).otherwise(1), F.size("prefix"))
     seconds = F.filter(later, lambda second: F.pmod(second, "classes") == F.pmod("first", "classes"))
     key = F.xxhash64("band", "first", "second").alias("key")
-    return firsts.withColumn("second", F.explode(seconds)).select("digest", "size", "sketch", key)
+    return firsts.withColumn("second", F.explode(seconds)).select("digest", "size", "unknown", "least", *_SKETCH, key)
 
 
 def _meetings(probes: DataFrame, index: DataFrame, bar: float) -> DataFrame:
@@ -95,32 +110,49 @@ def _meetings(probes: DataFrame, index: DataFrame, bar: float) -> DataFrame:
     bytes. So entries are dealt into lanes of bounded size, and a probe is copied to each lane.
     """
     size = F.col("size")
-    within_reach = F.sequence(_band(F.ceil(size * (bar - _MARGIN))), _band(F.floor(size / (bar - _MARGIN))))
+    within_reach = F.sequence(_band(F.ceil(size * _own_bar(bar))), _band(F.floor(size / _own_bar(bar))))
     entries = _keys(index, F.array(_band(size)), bar)
     lanes = entries.groupBy("key").agg(F.ceil(F.count("*") / LANE_SIZE).alias("lanes"))
     own_lane = F.coalesce(F.pmod(F.hash("digest"), "lanes"), F.lit(0))
-    entries = attach(entries, lanes.where(F.col("lanes") > 1), ["key"]).withColumn("lane", own_lane)
+    # There is at most one crowded key for every LANE_SIZE entries, so these need not be shuffled to find theirs.
+    entries = attach(entries, F.broadcast(lanes.where(F.col("lanes") > 1)), ["key"]).withColumn("lane", own_lane)
     visitors = pair_with(_keys(probes, within_reach, bar), lanes, ["key"])
     visitors = visitors.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     return visitors.alias("probe").join(entries.alias("entry"), ["key", "lane"])
 
 
-def _promising_pairs(probes: DataFrame, index: DataFrame, bar: float) -> DataFrame:
-    """The pairs that share two rare trigrams and that neither their sizes nor their sketches rule out."""
+def _contenders(probes: DataFrame, index: DataFrame, bar: float) -> DataFrame:
+    """The meetings whose sizes and sketches allow the probe's `least` similarity, with the most that they allow."""
     sizes = F.col("probe.size") + F.col("entry.size")
-    needed = sizes * (bar / (1 + bar) - _MARGIN)
-    differing = F.bit_count(F.col("probe.sketch").bitwiseXOR(F.col("entry.sketch")))
-    possible = (differing <= sizes - 2 * needed) & (F.least("probe.size", "entry.size") >= needed)
-    pairs = _meetings(probes, index, bar).where(possible)
-    return pairs.select("probe.digest", F.col("entry.digest").alias("match_digest")).distinct()
+    differing = sum(F.bit_count(F.col(f"probe.{word}").bitwiseXOR(F.col(f"entry.{word}"))) for word in _SKETCH)
+    unshared = F.greatest(differing + F.col("probe.unknown"), F.abs(F.col("probe.size") - F.col("entry.size")))
+    at_most = (sizes - unshared) / (sizes + unshared)
+    pairs = _meetings(probes, index, bar).where(at_most >= F.col("probe.least") - _MARGIN)
+    return pairs.select("probe.digest", F.col("entry.digest").alias("match_digest"), at_most.alias("at_most"))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the `text` and the `similarity` to pairs of a text's `digest` and a candidate as `match`."""
+    similarity = trigram_similarity(trigrams("text"), trigrams("match")).alias("similarity")
+    return attach(pairs, texts, ["digest"]).select("text", "digest", "match", similarity)
+
+
+def _raised(probes: DataFrame, contenders: DataFrame, texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Raise each probe's `least` to the greatest similarity among its likeliest contenders.
+
+    Those are known by numbers, so that Spark picks them in passing, and neither sorts nor keeps the others.
+    """
+    heats = contenders.groupBy("digest", F.pmod(F.hash("match_digest"), _LEADS))
+    leads = heats.agg(F.max_by(F.xxhash64("match_digest"), "at_most").alias("lead"))
+    numbered = candidates.select(F.xxhash64("digest").alias("lead"), F.col("text").alias("match"))
+    compared = _compared(attach(leads, numbered, ["lead"]), texts)
+    reached = compared.groupBy("digest").agg(F.max("similarity").alias("reached"))
+    return attach(probes, reached, ["digest"]).withColumn("least", F.greatest("least", "reached")).drop("reached")
 
 
 def _best_of(pairs: DataFrame, texts: DataFrame, candidates: DataFrame, bar: float) -> DataFrame:
-    ours = texts.withColumn("ours", trigrams("text"))
-    theirs = candidates.toDF("match", "match_digest").withColumn("theirs", trigrams("match"))
-    compared = attach(attach(pairs, theirs, ["match_digest"]), ours, ["digest"])
-    similarity = trigram_similarity("ours", "theirs").alias("similarity")
-    best = compared.groupBy("text", "digest").agg(F.max(F.struct(similarity, "match")).alias("best"))
+    compared = _compared(attach(pairs, candidates.toDF("match", "match_digest"), ["match_digest"]), texts)
+    best = compared.groupBy("text", "digest").agg(F.max(F.struct("similarity", "match")).alias("best"))
     return best.select("text", "digest", "best.match", "best.similarity").where(F.col("similarity") >= bar)
 
 
@@ -130,12 +162,13 @@ def best_matches(texts: DataFrame, candidates: DataFrame, floor: float) -> DataF
     Texts whose best candidate is below the floor, and those without a trigram, are left out.
     """
     texts, candidates = materialize_all(_distinct_texts(texts), _distinct_texts(candidates))
-    equal = texts.join(candidates, "text", "left_semi")
-    found = [equal.withColumns({"match": F.col("text"), "similarity": F.lit(1.0)})]
+    equal = texts.join(candidates, "text", "left_semi").withColumns({"match": F.col("text"), "similarity": F.lit(1.0)})
 
-    tokens = materialize(_by_rarity(texts.join(candidates, "text", "left_anti"), candidates))
-    index, probes = tokens.where("is_candidate"), tokens.where(~F.col("is_candidate"))
+    tokens = materialize(_by_rarity(texts.join(candidates, "text", "left_anti"), candidates, floor))
+    index, probes, finalists = tokens.where("is_candidate"), tokens.where(~F.col("is_candidate")), []
     for bar in sorted({floor, max(floor, _CLOSE_MATCH)}, reverse=True):
-        found.append(materialize(_best_of(_promising_pairs(probes, index, bar), texts, candidates, bar)))
-        probes = probes.join(found[-1], "digest", "left_anti")
-    return reduce(DataFrame.unionByName, found).drop("digest")
+        probes = materialize(_raised(probes, _contenders(probes, index, bar), texts, candidates))
+        finalists.append(_contenders(probes.where(F.col("least") >= bar), index, bar))
+        probes = probes.where(F.col("least") < bar)
+    pairs = reduce(DataFrame.union, finalists).drop("at_most").distinct()
+    return equal.unionByName(materialize(_best_of(pairs, texts, candidates, floor))).drop("digest")

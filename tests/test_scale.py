@@ -158,3 +158,21 @@ def test_ten_times_the_names_join_far_less_than_a_hundred_times_the_pairs(spark)
         return similarity._meetings(ranked.where("NOT is_candidate"), ranked.where("is_candidate"), 0.7).count()
 
     assert joined_pairs(10_000) < 20 * joined_pairs(1_000)
+
+
+def test_names_that_differ_in_one_word_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw = random.Random(0)
+    names = {"".join(draw.choices("bdfgjkmqvwxyz", k=9)) + "specialopportunitiespartnersviii" for _ in range(300)}
+    texts = {f"{name[:2]}0{name[3:6]}0{name[7:]}" for name in names}
+    compared, best_of = [], similarity._best_of
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return best_of(pairs, *others)
+
+    monkeypatch.setattr(similarity, "_best_of", counting)
+    tables = [spark.createDataFrame([(name,) for name in own], "text string") for own in (texts, names)]
+    found = values(similarity.best_matches(*tables, 0.6), "text", "similarity", "match")
+    best = {(text, *max((brute_force.similarity(text, name), name) for name in names)) for text in texts}
+    assert set(found) == best
+    assert sum(compared) < 10 * len(texts)
